@@ -1,0 +1,63 @@
+"""Jobs that prepare the panel for a model."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearthcast.functions.keys import COUNTY_MONTH
+from hearthcast.functions.numbers import count_true
+from hearthcast.model import features
+from hearthcast.model.features import FEATURES, SEED, VALIDATION_SHARE, TrainingSet
+from hearthcast.operators.panel import build_panel, partial_panel
+from hearthcast.operators.sampling import exact_split
+from hearthcast.sources import files
+from hearthcast.sources.catalog import Catalog
+from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
+from hearthcast.sources.tables import materialize
+
+
+def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop panel rows without a target and fill missing features with their exact medians."""
+    labelled = materialize(features.labelled_rows(build_panel(Catalog(spark, data_dir))))
+    counted = labelled.withColumn("n_filled", count_true(map(F.isnull, FEATURES)))
+    filled = counted.withColumns(features.filled(features.fit_medians(labelled)))
+    return filled.select(*COUNTY_MONTH, *FEATURES, TARGET, "n_filled")
+
+
+def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the medians and the scaler that training uses, and store ``feature_statistics``."""
+    data = TrainingSet.prepare(build_panel(Catalog(spark, data_dir)))
+    return data.store_statistics(files.output_folder(spark, out_dir))
+
+
+def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare the model's input: drop missing targets, fill, split 80/20 and standardise.
+
+    Writes ``training_set``, laid out by side, and ``feature_statistics`` for scoring to reuse.
+    """
+    folder = files.output_folder(spark, out_dir)
+    TrainingSet.prepare(build_panel(Catalog(spark, data_dir))).store(folder)
+    return TrainingSet.load(spark, folder).rows
+
+
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the labelled rows at random so that exactly a fifth, rounded up, is for validation."""
+    labelled = partial_panel(Catalog(spark, data_dir), [TARGET]).where(F.isnotnull(TARGET))
+    side = F.when(F.col("chosen"), "val").otherwise("train")
+    return exact_split(labelled, VALIDATION_SHARE, SEED).withColumn("side", side).drop("chosen")
+
+
+def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, in one pass, the rows that survive each stage from the panel to the two sides."""
+    side = F.when(F.isnotnull(TARGET), features.side_of_row())
+    is_incomplete = count_true(map(F.isnull, PANEL_FEATURES)) > 0
+    return (
+        build_panel(Catalog(spark, data_dir))
+        .withColumn("side", side)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(TARGET).alias("n_with_target"),
+            F.count_if(F.isnotnull(TARGET) & is_incomplete).alias("n_incomplete"),
+            F.count_if(F.col("side") == "train").alias("n_train"),
+            F.count_if(F.col("side") == "val").alias("n_val"),
+        )
+    )
