@@ -10,7 +10,7 @@ _SECONDS_PER_DAY = 86_400
 
 def month_index() -> Column:
     """The index of a row's ``year`` and ``month``."""
-    return F.expr("year * 12 + month - 1")
+    return F.expr("year * 12L + month - 1")
 
 
 def month_index_of(day: Column | str) -> Column:
@@ -19,7 +19,8 @@ def month_index_of(day: Column | str) -> Column:
 
 def year_and_month(index: Column) -> list[Column]:
     """The ``year`` and ``month`` columns of an index."""
-    return [F.floor(index / 12).cast("int").alias("year"), (F.pmod(index, 12) + 1).alias("month")]
+    year, month = F.floor(index / 12), F.pmod(index, 12) + 1
+    return [year.cast("int").alias("year"), month.cast("int").alias("month")]
 
 
 def month_start(index: Column) -> Column:

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.months import MONTHS_OF_YEAR
 from hearthcast.functions.statistics import center_and_spread
-from hearthcast.operators.panel import packed_column, valid_readings
+from hearthcast.operators.panel import packed_measure, valid_readings
 from hearthcast.sources.catalog import Sources
 from hearthcast.sources.tables import materialize
 
+PROFILE_SOURCES = ["avg_temperature", "precipitation"]
+
 
 def warming_trends(sources: Sources) -> DataFrame:
     """Each county's least-squares trend over its complete years, if it has two or more."""
     # The sum is null unless all twelve months have a temperature.
     annual = F.expr(" + ".join(f"avg_temp_f[{month - 1}]" for month in MONTHS_OF_YEAR)) / 12
     return (
-        packed_column(sources, "avg_temp_f")
+        packed_measure(sources, "avg_temp_f")
         .withColumn("annual_f", annual)
         .where("annual_f IS NOT NULL")
         .groupBy("fips")

@@ -1,31 +1,26 @@
 """The feature panel: monthly climate, county hazards and price change, side by side.
 
 The average-temperature table is the *spine*. Each of its rows becomes one panel row, and no other
-source adds or multiplies rows. The other monthly sources are *packed* before they are shuffled:
+source adds or multiplies rows. The other climate sources are *packed* before they are shuffled:
 one row per county and year, holding an array of twelve values. That resolves their repeated keys
-where they are read and leaves a twelfth of the rows to join.
+where they are read and leaves a twelfth of the rows to join. Hazards and home values are joined to
+the county-years too, among which nothing is skewed, and so the spine takes part in one join only.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
-from hearthcast.functions.months import MONTHS_OF_YEAR
+from hearthcast.functions.months import MONTHS_OF_YEAR, month_index
 from hearthcast.functions.numbers import has_value, nan_to_null
+from hearthcast.operators import prices
 from hearthcast.operators.hazards import hazard_features
-from hearthcast.operators.prices import county_price_changes, with_previous_month
-from hearthcast.operators.relational import salted_join, union_all
+from hearthcast.operators.relational import lookup_join, union_all
 from hearthcast.sources.catalog import Sources
-from hearthcast.sources.schemas import (
-    CLIMATE_SOURCES,
-    HAZARD_FEATURES,
-    MEASURES,
-    PANEL_SCHEMA,
-    TARGET,
-)
+from hearthcast.sources.schemas import CLIMATE_SOURCES, HAZARD_FEATURES, MEASURES, TARGET
 from hearthcast.sources.tables import materialize
 
 # The aggregate that resolves several readings of one county-month.
@@ -40,60 +35,91 @@ def valid_readings(rows: DataFrame, measure: str) -> DataFrame:
     return rows.where(F.isnotnull("fips") & has_value(measure))
 
 
-def pack_months(rows: DataFrame, column: str, resolve: str = "max") -> DataFrame:
+def pack_months(rows: DataFrame, column: str, resolve: str) -> DataFrame:
     """One row per county and year, with ``column`` as an array of its twelve months.
 
-    ``months_seen`` has bit ``m`` set if month ``m`` has a row, even one without a value.
+    ``resolve`` names the aggregate for a month's readings. ``months_seen`` has bit ``m`` set if
+    month ``m`` has a row, even one without a value.
     """
-    slots = ", ".join(f"{resolve}(IF(month = {month}, value, NULL))" for month in MONTHS_OF_YEAR)
+    slots = ", ".join(f"{resolve}(value) FILTER (WHERE month = {m})" for m in MONTHS_OF_YEAR)
     return (
         rows.where("fips IS NOT NULL")
-        .select(*COUNTY_MONTH, nan_to_null(column).alias("value"))
+        .withColumn("value", nan_to_null(column))
         .groupBy(*COUNTY_YEAR)
         .agg(
-            F.expr(f"array({slots})").alias(column),
-            F.expr("bit_or(shiftleft(1, month))").alias("months_seen"),
+            F.expr(f"array({slots}) AS {column}"),
+            F.expr("bit_or(shiftleft(1, month)) AS months_seen"),
         )
     )
 
 
+def packed_measure(sources: Sources, measure: str) -> DataFrame:
+    return pack_months(sources[_SOURCE_OF[measure]], measure, _RESOLVE[measure])
+
+
+def _own_month(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Replaces packed columns by the value of each row's ``month``."""
+    return rows.withColumns({column: F.expr(f"get({column}, month - 1)") for column in columns})
+
+
 def unpack_months(packed: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per county-month in ``months_seen``, with that month's value of each column."""
     months = packed.withColumn("month", F.expr("explode(sequence(1, 12))"))
-    return months.where("getbit(months_seen, month) = 1").selectExpr(
-        *COUNTY_MONTH, *(f"{column}[month - 1] AS {column}" for column in columns)
-    )
+    return _own_month(months.where("getbit(months_seen, month) = 1"), columns).drop("months_seen")
 
 
-def packed_column(sources: Sources, column: str) -> DataFrame:
-    """A climate measure or the price change, packed."""
-    if column == TARGET:
-        return pack_months(county_price_changes(sources["home_values"]), TARGET)
-    return pack_months(sources[_SOURCE_OF[column]], column, _RESOLVE[column])
+def spine_rows(avg_temperature: DataFrame, *carried: str) -> DataFrame:
+    """The panel's own columns of the spine, after any others that are to be carried along."""
+    reading = nan_to_null("avg_temp_f").alias("avg_temp_f")
+    return avg_temperature.select(*carried, *COUNTY_MONTH, reading)
 
 
 @dataclass(frozen=True)
 class Lookups:
-    """What completes a spine row: packed monthly columns, and attributes of its county."""
+    """What completes a spine row: packed columns, and each county's hazards and value series."""
 
     monthly: Mapping[str, DataFrame]
-    counties: DataFrame | None = None
-
-    @classmethod
-    def of_columns(cls, sources: Sources, columns: Iterable[str]) -> "Lookups":
-        return cls({column: packed_column(sources, column) for column in columns})
+    hazards: DataFrame | None = None
+    series: DataFrame | None = None
 
     @classmethod
-    def of_panel(cls, sources: Sources) -> "Lookups":
-        counties = hazard_features(sources["risk_counties"]).select("fips", *HAZARD_FEATURES)
-        return replace(cls.of_columns(sources, [*SIDE_MEASURES, TARGET]), counties=counties)
+    def of(cls, sources: Sources) -> "Lookups":
+        """The lookups of those panel sources that are given."""
+        measures = [measure for measure in SIDE_MEASURES if _SOURCE_OF[measure] in sources]
+        risks, homes = sources.get("risk_counties"), sources.get("home_values")
+        return cls(
+            {measure: packed_measure(sources, measure) for measure in measures},
+            None if risks is None else hazard_features(risks),
+            None if homes is None else prices.county_series(prices.region_series(homes)),
+        )
 
-    def in_years(self, years: Iterable[int]) -> "Lookups":
+    @property
+    def columns(self) -> list[str]:
+        """The panel columns that the lookups give, in order."""
+        hazards = [] if self.hazards is None else HAZARD_FEATURES
+        return [*self.monthly, *hazards, *([] if self.series is None else [TARGET])]
+
+    def complete(self, avg_temperature: DataFrame, *carried: str) -> DataFrame:
+        """The panel row of each given spine row; null where a lookup has no match."""
+        spine = spine_rows(avg_temperature, *carried)
+        county_years = spine.select(*COUNTY_YEAR).where("fips IS NOT NULL").distinct()
+        # The counties go first, while the rows that change partitioning are still narrow.
+        found = self._join_monthly(self._join_counties(county_years))
+        rows = _own_month(lookup_join(spine, found, COUNTY_YEAR), self.monthly)
+        return self._with_target(rows).select(*spine.columns, *self.columns)
+
+    def complete_histories(self, packed_spine: DataFrame) -> DataFrame:
+        """The panel row of each county-month of a packed spine, partitioned by county."""
+        found = self._join_counties(self._join_monthly(packed_spine).repartition("fips"))
+        rows = unpack_months(found, ["avg_temp_f", *self.monthly])
+        return self._with_target(rows).select(*COUNTY_MONTH, "avg_temp_f", *self.columns)
+
+    def in_years(self, years: Sequence[int]) -> "Lookups":
         """The lookups of some years only. The filter reaches the scans of the climate sources."""
         wanted = F.col("year").isin(*years)
         return replace(self, monthly={c: rows.where(wanted) for c, rows in self.monthly.items()})
 
-    def in_counties(self, counties: Iterable[int]) -> "Lookups":
+    def in_counties(self, counties: Sequence[int]) -> "Lookups":
         """The lookups of a few counties only."""
         wanted = F.col("fips").isin(*counties)
         return self._each(lambda rows: rows.where(wanted))
@@ -103,64 +129,48 @@ class Lookups:
         return self._each(materialize)
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> "Lookups":
-        monthly = {column: change(rows) for column, rows in self.monthly.items()}
-        return Lookups(monthly, None if self.counties is None else change(self.counties))
-
-    def complete(self, spine: DataFrame) -> DataFrame:
-        """Adds the looked-up columns to rows with fips, year and month; null where unmatched."""
-        # County attributes go first, while the rows that change partitioning are still narrow.
-        tables = [] if self.counties is None else [self.counties]
-        tables += [packed.drop("months_seen") for packed in self.monthly.values()]
-        return salted_join(spine, COUNTY_YEAR, tables).withColumns(
-            {column: F.expr(f"get({column}, month - 1)") for column in self.monthly}
+        return Lookups(
+            {column: change(rows) for column, rows in self.monthly.items()},
+            *(None if rows is None else change(rows) for rows in (self.hazards, self.series)),
         )
 
+    def _join_counties(self, county_years: DataFrame) -> DataFrame:
+        if self.hazards is not None:
+            county_years = county_years.join(self.hazards, "fips", "left")
+        if self.series is not None:
+            county_years = prices.cut_to_year(county_years.join(self.series, "fips", "left"))
+        return county_years
 
-def spine_rows(avg_temperature: DataFrame, *carried: str) -> DataFrame:
-    """The panel's own columns of the spine, after any others that are to be carried along."""
-    reading = nan_to_null("avg_temp_f").alias("avg_temp_f")
-    return avg_temperature.select(*carried, *COUNTY_MONTH, reading)
-
-
-def panel_rows(avg_temperature: DataFrame, lookups: Lookups, *carried: str) -> DataFrame:
-    """The panel row of each given spine row."""
-    completed = lookups.complete(spine_rows(avg_temperature, *carried))
-    return completed.select(*carried, *PANEL_SCHEMA.names)
-
+    def _join_monthly(self, county_years: DataFrame) -> DataFrame:
+        # Packing has partitioned every side by county and year, so merging needs no shuffle.
+        for packed in self.monthly.values():
+            side = packed.drop("months_seen").hint("merge")
+            county_years = county_years.join(side, COUNTY_YEAR, "left")
+        return county_years
 
-def build_panel(sources: Sources) -> DataFrame:
-    """The whole feature panel of the six sources."""
-    return panel_rows(sources["avg_temperature"], Lookups.of_panel(sources))
+    def _with_target(self, rows: DataFrame) -> DataFrame:
+        if self.series is None:
+            return rows
+        return rows.withColumn(TARGET, prices.change_at(month_index()))
 
 
-def partial_panel(sources: Sources, columns: list[str], *carried: str) -> DataFrame:
-    """The spine with only some monthly columns, so that the other sources are not read."""
-    spine = spine_rows(sources["avg_temperature"], *carried)
-    return Lookups.of_columns(sources, columns).complete(spine).select(*spine.columns, *columns)
+def build_panel(sources: Sources, *carried: str) -> DataFrame:
+    """The feature panel. It lacks the columns of any source but the spine that is not given."""
+    return Lookups.of(sources).complete(sources["avg_temperature"], *carried)
 
 
-def packed_panel(sources: Sources, columns: Iterable[str]) -> DataFrame:
-    """The spine with its repeated readings averaged, and some monthly columns, all packed."""
-    packed = packed_column(sources, "avg_temp_f")
-    for column in columns:
-        side = packed_column(sources, column).drop("months_seen")
-        packed = packed.join(side, COUNTY_YEAR, "left")
-    return packed
+def county_histories(sources: Sources) -> DataFrame:
+    """The panel reduced to one row per county-month, its repeated readings averaged.
 
-
-def county_histories(sources: Sources, columns: list[str]) -> DataFrame:
-    """One row per county-month of the spine, partitioned by county.
-
-    The calendar bounds a county's rows, so windows over a county are safe, and they need no
-    further shuffle.
+    The rows are partitioned by county and the calendar bounds a county's rows, so windows over a
+    county are safe and need no further shuffle.
     """
-    packed = packed_panel(sources, columns).repartition("fips")
-    return unpack_months(packed, ["avg_temp_f", *columns])
+    return Lookups.of(sources).complete_histories(packed_measure(sources, "avg_temp_f"))
 
 
 def climate_of_any_source(sources: Sources) -> DataFrame:
     """One row per county-month that any of the four climate sources has, with all measures."""
-    packed = union_all(packed_column(sources, measure) for measure in MEASURES)
+    packed = union_all(packed_measure(sources, measure) for measure in MEASURES)
     merged = packed.groupBy(*COUNTY_YEAR).agg(
         F.bit_or("months_seen").alias("months_seen"),
         *(F.any_value(measure, True).alias(measure) for measure in MEASURES),
@@ -171,20 +181,15 @@ def climate_of_any_source(sources: Sources) -> DataFrame:
 def sea_level_changes(gauges: DataFrame) -> DataFrame:
     """Change of each county's mean sea level since the preceding month, in millimetres."""
     packed = pack_months(gauges, "sea_level_mm", "avg").repartition("fips")
-    levels = with_previous_month(unpack_months(packed, ["sea_level_mm"]), "fips", "sea_level_mm")
-    return levels.selectExpr(*COUNTY_MONTH, "sea_level_mm - previous_value AS sea_level_change")
+    levels = unpack_months(packed, ["sea_level_mm"])
+    return prices.with_previous_month(levels, "fips", "sea_level_mm").selectExpr(
+        *COUNTY_MONTH, "sea_level_mm - previous_value AS sea_level_change"
+    )
 
 
 def build_panel_with_sea_level(sources: Sources, gauges: DataFrame) -> DataFrame:
     """The panel with a measured ``sea_level_change``; null where a county has no measurement."""
-    lookups = Lookups.of_panel(sources)
-    changes = pack_months(sea_level_changes(gauges), "sea_level_change")
+    lookups = Lookups.of(sources)
+    changes = pack_months(sea_level_changes(gauges), "sea_level_change", "max")
     lookups = replace(lookups, monthly={**lookups.monthly, "sea_level_change": changes})
-    return lookups.complete(spine_rows(sources["avg_temperature"])).select(
-        *COUNTY_MONTH, *MEASURES, "sea_level_change", *HAZARD_FEATURES, TARGET
-    )
-
-
-def first_rows(panel: DataFrame, n_rows: int) -> DataFrame:
-    """The first panel rows in key order, nulls last. Rows that tie are equal in every column."""
-    return panel.orderBy(*map(F.asc_nulls_last, [*COUNTY_MONTH, "avg_temp_f"])).limit(n_rows)
+    return lookups.complete(sources["avg_temperature"])

@@ -53,7 +53,23 @@ def county_series(series: DataFrame, order: Sequence[str] = ("regionid",)) -> Da
 
 def value_at(index: Column) -> Column:
     """A series' value in a month; null outside the series."""
-    return nan_to_null(F.get("monthly_values", index - F.col("first_month")))
+    return nan_to_null(F.get("monthly_values", (index - F.col("first_month")).try_cast("int")))
+
+
+def change_at(index: Column) -> Column:
+    """A series' percent change in a month."""
+    return percent_change(value_at(index), value_at(index - 1))
+
+
+def cut_to_year(series: DataFrame) -> DataFrame:
+    """Shortens each series to the thirteen values that give the changes of the row's ``year``."""
+    skipped = "int(least(greatest(year * 12L - 1 - first_month, 0), size(monthly_values)))"
+    return series.withColumns(
+        {
+            "first_month": F.expr(f"first_month + {skipped}"),
+            "monthly_values": F.expr(f"slice(monthly_values, {skipped} + 1, 13)"),
+        }
+    )
 
 
 def monthly_values(series: DataFrame, *ids: str) -> DataFrame:

@@ -3,14 +3,20 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 50_000
+from hearthcast.sources.tables import small_table
 
-# Bounds the broadcast list of hot keys. A key beyond it is joined unsalted, with the same
-# result, and holds at most one in this many rows.
-MAX_HOT_KEYS = 100_000
+# A key with about this many rows or more is hot.
+HOT_KEY_ROWS = 100_000
+
+# Bounds what a lookup join broadcasts. A key beyond the hottest ones is shuffled like any other,
+# with the same result, and holds at most one in this many rows.
+MAX_HOT_KEYS = 20_000
+
+# How many rows a key at the threshold has in the sample that finds the hot keys.
+_SAMPLED_ROWS = 100
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -30,33 +36,32 @@ def latest_rows(
     return rows.groupBy(*keys).agg(latest, *aggregates).select("*", "_latest.*").drop("_latest")
 
 
-def salted_join(
-    rows: DataFrame,
-    keys: Sequence[str],
-    lookups: Iterable[DataFrame],
-    rows_per_salt: int = ROWS_PER_SALT,
+def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list[Row]:
+    fraction = min(_SAMPLED_ROWS / hot_key_rows, 1.0)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    hottest = counts.where(f"count >= {fraction * hot_key_rows}").orderBy(F.desc("count"))
+    return hottest.limit(MAX_HOT_KEYS).drop("count").collect()
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Left-joins several lookups to ``rows``, shuffling ``rows`` once and evenly.
+    """Left-joins a lookup of any size, unique in ``keys``, to rows whose keys may be skewed.
 
-    A lookup is matched on those of ``keys`` that it has and must be unique in them. The lookups
-    are first joined to the distinct keys of ``rows``, among which nothing is skewed. A hot key's
-    result is then copied once for every ``rows_per_salt`` rows, and its rows are dealt out among
-    the copies. Rows with a null key match nothing and are spread over all partitions.
+    A sample, taken at once, finds the hot keys; a null key can be one. Their rows are not shuffled
+    at all: they meet a broadcast of just their lookup rows in the tasks that read them. The other
+    rows take a sort-merge join. The sample decides a row's route, never its result.
     """
     keys = list(keys)
-    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    n_salts = F.ceil(F.count("*") / rows_per_salt).cast("int")
-    wanted = rows.where(has_key).groupBy(*keys).agg(n_salts.alias("_salts"))
-    hot = wanted.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS)
-
-    found = wanted
-    for lookup in lookups:
-        found = found.join(lookup, [key for key in keys if key in lookup.columns], "left")
-    copies = found.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-
-    # The partition number separates exact copies. Unlike a random number or a row counter, it is
-    # the same when a lost task runs again.
-    spread = F.hash(F.spark_partition_id(), *rows.columns)
-    salt = F.when(has_key, F.pmod(spread, F.coalesce("_salts", F.lit(1)))).otherwise(spread)
-    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt", "_salts")
+    hot_keys = _hot_keys(rows, keys, hot_key_rows)
+    if not hot_keys:
+        return rows.join(lookup.hint("merge"), keys, "left")
+
+    # Keys are compared as structs, in which null equals null.
+    hot = small_table(rows.sparkSession, hot_keys, rows.select(*keys).schema)
+    hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot_key")))
+    is_hot = F.struct(*keys) == F.col("_hot_key")
+    hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
+    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, "left")
+    other_rows = rows.join(hot, is_hot, "left_anti").join(lookup.hint("merge"), keys, "left")
+    return other_rows.unionByName(hot_rows)

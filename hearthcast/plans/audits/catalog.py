@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators.profiling import missing_counts
-from hearthcast.sources.catalog import Catalog
+from hearthcast.sources.catalog import load_sources, register_sources
 from hearthcast.sources.schemas import PUBLISHED_SOURCES
 from hearthcast.sources.tables import small_table
 
@@ -17,15 +17,14 @@ def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails with the names of the columns if a source lacks any that are declared for it.
     """
-    sources = Catalog(spark, data_dir)
-    sources.register(PUBLISHED_SOURCES)
-    counts = missing_counts({name: sources[name] for name in PUBLISHED_SOURCES})
-    return counts.withColumn("all_missing", F.col("n_missing") == F.col("n_rows"))
+    sources = load_sources(spark, data_dir, PUBLISHED_SOURCES)
+    register_sources(sources)
+    return missing_counts(sources).withColumn("all_missing", F.col("n_missing") == F.col("n_rows"))
 
 
 def risk_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the columns of the hazard table with the publisher's data dictionary."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, ["risk_counties", "risk_dictionary"])
     risks = sources["risk_counties"]
     documented = (
         sources["risk_dictionary"]

@@ -10,7 +10,7 @@ from hearthcast.functions.months import month_index
 from hearthcast.operators.panel import valid_readings
 from hearthcast.operators.prices import county_price_changes, month_columns, region_fips
 from hearthcast.operators.relational import union_all
-from hearthcast.sources.catalog import Catalog, Sources
+from hearthcast.sources.catalog import Sources, load_sources
 from hearthcast.sources.schemas import CLIMATE_SOURCES
 
 ALL_YEARS = -1
@@ -46,7 +46,7 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "max(n) AS max_rows_per_key",
         )
 
-    keys = _source_keys(Catalog(spark, data_dir))
+    keys = _source_keys(load_sources(spark, data_dir))
     report = union_all(audit(name, rows) for name, rows in keys.items()).fillna(0)
     return report.withColumn("passed", F.expr("n_null_key = 0 AND n_repeated_keys = 0"))
 
@@ -62,7 +62,7 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only counts are multiplied; the rows are never made. A count stops at the largest bigint.
     """
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir)
     counts = {
         name: keys.where("fips IS NOT NULL").groupBy(*keys.columns).agg(F.count("*").alias(name))
         for name, keys in _source_keys(sources).items()
@@ -95,7 +95,7 @@ def county_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The months of a county-year are kept as bits, so one small row per county-year is shuffled.
     """
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir)
     keys = _source_keys(sources)
     climate = ["avg_months", "max_months", "min_months", "precip_months"]
     monthly = dict(zip(climate, map(keys.get, CLIMATE_SOURCES), strict=True))
@@ -127,7 +127,7 @@ def approx_reporting_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     Year -1 stands for all years. Its sketches are merged from the yearly ones, without a second
     scan.
     """
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, CLIMATE_SOURCES)
     yearly = union_all(
         valid_readings(sources[name], measure)
         .groupBy(F.lit(name).alias("source_name"), "year")

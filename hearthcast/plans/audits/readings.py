@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
 from hearthcast.functions.months import month_index, month_start
-from hearthcast.operators.panel import SIDE_MEASURES, build_panel, partial_panel, valid_readings
+from hearthcast.operators.panel import build_panel, valid_readings
 from hearthcast.operators.profiling import summarize
 from hearthcast.operators.relational import union_all
-from hearthcast.sources.catalog import Catalog
+from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import CLIMATE_SOURCES, PANEL_FEATURES, TARGET
 
 _PROBLEMS = {
@@ -27,7 +27,7 @@ _QUANTILE_ACCURACY = 4000
 
 def climate_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the county-months whose climate readings contradict each other or their date."""
-    readings = partial_panel(Catalog(spark, data_dir), SIDE_MEASURES, "date")
+    readings = build_panel(load_sources(spark, data_dir, CLIMATE_SOURCES), "date")
     findings = F.array(*(F.when(F.expr(test), name) for name, test in _PROBLEMS.items()))
     return (
         readings.where(f"fips IS NOT NULL AND ({' OR '.join(_PROBLEMS.values())})")
@@ -40,7 +40,7 @@ def climate_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of months without a reading inside each county's climate series."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, CLIMATE_SOURCES)
     county_years = union_all(
         valid_readings(sources[name], measure)
         .groupBy(*COUNTY_YEAR)
@@ -57,7 +57,7 @@ def climate_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     following = F.lead("at").over(Window.partitionBy("fips", "source_name").orderBy("at"))
     return (
-        borders.withColumn("n_months", following - F.col("at") - 1)
+        borders.withColumn("n_months", (following - F.col("at") - 1).cast("int"))
         .where("n_months > 0 AND NOT goes_on")
         .select(
             "source_name",
@@ -83,12 +83,12 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         for column in [*PANEL_FEATURES, TARGET]
     ]
-    return summarize(build_panel(Catalog(spark, data_dir)), lines, by=["year"])
+    return summarize(build_panel(load_sources(spark, data_dir)), lines, by=["year"])
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tails of each feature and of the target, in one pass."""
-    labelled = build_panel(Catalog(spark, data_dir)).where(F.isnotnull(TARGET))
+    labelled = build_panel(load_sources(spark, data_dir)).where(F.isnotnull(TARGET))
     fractions = [percent / 100 for percent in _PERCENTS]
     lines = [
         [

@@ -8,9 +8,9 @@ from hearthcast.functions.months import month_index
 from hearthcast.functions.numbers import has_value
 from hearthcast.operators.climate import warming_trends
 from hearthcast.operators.hazards import county_attributes
-from hearthcast.operators.panel import SIDE_MEASURES, county_histories, packed_panel, unpack_months
-from hearthcast.sources.catalog import Catalog
-from hearthcast.sources.schemas import EVENT_COLUMNS, HAZARD_CODES, MEASURES, TARGET
+from hearthcast.operators.panel import county_histories
+from hearthcast.sources.catalog import load_sources
+from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, HAZARD_CODES, TARGET
 
 # The years whose mean is a month's normal temperature.
 NORMAL_YEARS = (1991, 2020)
@@ -18,10 +18,10 @@ NORMAL_YEARS = (1991, 2020)
 
 def county_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each county's year: its climate and its compounded home-price growth."""
-    packed = packed_panel(Catalog(spark, data_dir), [*SIDE_MEASURES, TARGET])
+    sources = load_sources(spark, data_dir, [*CLIMATE_SOURCES, "home_values"])
     growth = 100 * (F.product(1 + F.col(TARGET) / 100) - 1)
     return (
-        unpack_months(packed, [*MEASURES, TARGET])
+        county_histories(sources)
         .groupBy(*COUNTY_YEAR)
         .agg(
             F.count("*").cast("int").alias("n_months"),
@@ -37,7 +37,7 @@ def county_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each county-month's temperature against its normal, with a trailing 12-month mean."""
-    months = county_histories(Catalog(spark, data_dir), []).dropna()
+    months = county_histories(load_sources(spark, data_dir, ["avg_temperature"])).dropna()
     in_normal_years = F.when(F.col("year").between(*NORMAL_YEARS), F.col("temp_f"))
     last_twelve = Window.partitionBy("fips").orderBy(month_index()).rangeBetween(-11, 0)
     return (
@@ -55,12 +55,12 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fast each county warms, in degrees per decade."""
-    return warming_trends(Catalog(spark, data_dir))
+    return warming_trends(load_sources(spark, data_dir, ["avg_temperature"]))
 
 
 def hazard_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each county's events down by hazard, per year on record, and rank its hazards."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, ["risk_counties", "hazard_info"])
     prefixes = [code.upper() for code in HAZARD_CODES]
     events = (
         county_attributes(sources["risk_counties"], *EVENT_COLUMNS)

@@ -6,10 +6,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.operators.climate import climate_profiles
+from hearthcast.operators.climate import PROFILE_SOURCES, climate_profiles
 from hearthcast.operators.neighbours import nearest_neighbours
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Catalog
+from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.tables import small_table, write_table
 
 N_ANALOGS = 5
@@ -21,7 +21,7 @@ _STARTS = 3
 
 def climate_analog_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each county's five closest climate matches, as comparison markets for its prices."""
-    points = climate_profiles(Catalog(spark, data_dir)).toDF("id", "vector")
+    points = climate_profiles(load_sources(spark, data_dir, PROFILE_SOURCES)).toDF("id", "vector")
     return nearest_neighbours(points, N_ANALOGS).selectExpr(
         "id AS fips", "rank AS analog_rank", "neighbour AS analog_fips", "distance"
     )
@@ -40,7 +40,7 @@ def climate_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes ``zone_means``. ``distance`` is from a county's profile to the mean of its zone.
     """
-    profiles = climate_profiles(Catalog(spark, data_dir))
+    profiles = climate_profiles(load_sources(spark, data_dir, PROFILE_SOURCES))
     if profiles.isEmpty():
         return small_table(spark, [], "fips bigint, zone int, distance double")
     counties = _clustered(profiles)

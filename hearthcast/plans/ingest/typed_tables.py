@@ -1,23 +1,18 @@
 """Jobs that turn ``csv_lines`` into typed tables. Bad lines go to ``quarantine``."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators.hazards import hazard_features
-from hearthcast.operators.panel import SIDE_MEASURES, Lookups, pack_months, panel_rows
-from hearthcast.operators.prices import county_series, known_changes
+from hearthcast.operators.panel import Lookups
+from hearthcast.operators.prices import county_series
 from hearthcast.sources import deliveries, files
 from hearthcast.sources.catalog import read_source
 from hearthcast.sources.deliveries import good_lines, quarantined
-from hearthcast.sources.schemas import (
-    CLIMATE_SOURCES,
-    EVENT_COLUMNS,
-    HAZARD_FEATURES,
-    HOME_VALUE_MONTHS,
-    TARGET,
-)
+from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, HOME_VALUE_MONTHS
 from hearthcast.sources.tables import YearlyTable, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -69,13 +64,12 @@ def _panel_of_lines(good: DataFrame) -> DataFrame:
     series = lines_of("home_values").selectExpr(
         "line_id", "regionid", "fips", "monthly_values", f"{HOME_VALUE_MONTHS.start} AS first_month"
     )
-    changes = known_changes(county_series(series, order=["regionid", "line_id"]), "fips")
-    hazards = hazard_features(risks, newest=F.struct("oid_", "line_id"))
-    lookups = Lookups(
-        {**Lookups.of_columns(climate, SIDE_MEASURES).monthly, TARGET: pack_months(changes, TARGET)},
-        hazards.select("fips", *HAZARD_FEATURES),
+    lookups = replace(
+        Lookups.of(climate),
+        hazards=hazard_features(risks, newest=F.struct("oid_", "line_id")),
+        series=county_series(series, order=["regionid", "line_id"]).drop("line_id"),
     )
-    return panel_rows(climate["avg_temperature"], lookups, "line_id")
+    return lookups.complete(climate["avg_temperature"], "line_id")
 
 
 def feature_panel_from_csv(

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.months import month_index
-from hearthcast.functions.numbers import nan_to_null, percent_change
+from hearthcast.functions.numbers import nan_to_null
 from hearthcast.functions.statistics import correlation
 from hearthcast.operators import prices
 from hearthcast.operators.climate import warming_trends
 from hearthcast.operators.hazards import county_attributes
 from hearthcast.operators.ordering import number_rows
-from hearthcast.operators.panel import SIDE_MEASURES, county_histories, packed_column, unpack_months
+from hearthcast.operators.panel import county_histories, packed_measure, unpack_months
 from hearthcast.operators.percentiles import exact_percentiles
 from hearthcast.operators.profiling import summarize
-from hearthcast.sources.catalog import Catalog
-from hearthcast.sources.schemas import MEASURES, TARGET
+from hearthcast.sources.catalog import load_sources
+from hearthcast.sources.schemas import CLIMATE_SOURCES, MEASURES, TARGET
 from hearthcast.sources.tables import materialize, small_table
 
 N_QUINTILES = 5
@@ -40,7 +40,7 @@ def _with_percentiles(summary: DataFrame, values: DataFrame, **fractions: float)
 
 def warming_vs_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean monthly price growth between counties in fifths by their warming trend."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, ["avg_temperature", "home_values"])
     changes = prices.county_price_changes(sources["home_values"])
     counties = materialize(
         warming_trends(sources)
@@ -64,7 +64,7 @@ def warming_vs_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flood_band_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distribution of monthly price change by flood risk band and year."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, ["risk_counties", "home_values"])
     score = nan_to_null("rfld_risks")
     band = 1 + sum((score >= start).cast("int") for start in FLOOD_BAND_STARTS)
     bands = county_attributes(sources["risk_counties"], band.alias("flood_band"))
@@ -89,7 +89,7 @@ def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An anomaly is a value minus the county's mean for that month of the year.
     """
-    months = county_histories(Catalog(spark, data_dir), [*SIDE_MEASURES, TARGET])
+    months = county_histories(load_sources(spark, data_dir, [*CLIMATE_SOURCES, "home_values"]))
     season = Window.partitionBy("fips", "month")
     anomalies = months.select(
         "fips",
@@ -102,7 +102,7 @@ def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = (
         anomalies.withColumn("coming", F.collect_list(change).over(ahead))
         .withColumn("later", F.explode("coming"))
-        .selectExpr("later.period - period AS lag_months", f"later.{TARGET}", *MEASURES)
+        .selectExpr("int(later.period - period) AS lag_months", f"later.{TARGET}", *MEASURES)
     )
     lines = [
         [
@@ -120,8 +120,8 @@ def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wet_month_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace price change, net of the whole market's, around each county's wettest months."""
-    sources = Catalog(spark, data_dir)
-    packed = packed_column(sources, "precip_inches").repartition("fips")
+    sources = load_sources(spark, data_dir, ["precipitation", "home_values"])
+    packed = packed_measure(sources, "precip_inches").repartition("fips")
     county = Window.partitionBy("fips")
     n_drier = F.rank().over(county.orderBy("precip_inches")) - 1
     events = (
@@ -137,15 +137,13 @@ def wet_month_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(month_index().alias("period"))
         .agg(F.avg(TARGET).alias("market_change"))
     )
-    period = F.col("period")
-    change = percent_change(prices.value_at(period), prices.value_at(period - 1))
     found = (
         events.join(series, "fips")
         .withColumn("offset_months", F.explode(F.lit(list(EVENT_OFFSETS))))
         .withColumn("period", month_index() + F.col("offset_months"))
         # One row for each month column of the home values.
         .join(F.broadcast(market), "period")
-        .withColumn("excess", change - F.col("market_change"))
+        .withColumn("excess", prices.change_at(F.col("period")) - F.col("market_change"))
         .where("excess IS NOT NULL")
         .groupBy("offset_months")
         .agg(

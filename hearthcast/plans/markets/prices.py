@@ -7,7 +7,7 @@ from hearthcast.functions.keys import state_code
 from hearthcast.functions.months import month_end
 from hearthcast.operators.hazards import county_attributes
 from hearthcast.operators.prices import county_series, known_changes, region_series
-from hearthcast.sources.catalog import Catalog, read_source
+from hearthcast.sources.catalog import load_sources, read_source
 from hearthcast.sources.schemas import TARGET
 
 NATION_CODE = 0
@@ -15,7 +15,7 @@ NATION_CODE = 0
 
 def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain population-weighted monthly price changes into an index per state and the nation."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, ["risk_counties", "home_values"])
     weights = county_attributes(sources["risk_counties"], "population").where("population > 0")
     weighted = county_series(region_series(sources["home_values"])).join(weights, "fips")
     areas = (

@@ -7,9 +7,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.operators.panel import Lookups, panel_rows
+from hearthcast.operators.panel import Lookups
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Catalog, Sources
+from hearthcast.sources.catalog import Sources, load_sources
 from hearthcast.sources.panel_files import panel_table
 from hearthcast.sources.schemas import TARGET
 from hearthcast.sources.tables import read_table, small_table
@@ -49,8 +49,7 @@ def store_missing_years(
 
     for step in batched(missing, years_per_step):
         spine = sources["avg_temperature"].where(F.col("year").isin(*step))
-        rows = panel_rows(spine, Lookups.of_panel(sources).in_years(step))
-        panel_table(spark, folder).write_years(rows)
+        panel_table(spark, folder).write_years(Lookups.of(sources).in_years(step).complete(spine))
         record = small_table(spark, [(year, run_no) for year in step], _FINISHED_SCHEMA)
         record.coalesce(1).write.parquet(f"{folder}/finished_years", mode="append")
         log.info("run %d stored the years %d to %d", run_no, step[0], step[-1])
@@ -66,7 +65,7 @@ def feature_panel_backfill(
     started again at any point, and writes nothing once ``feature_panel`` is complete.
     """
     folder = files.output_folder(spark, out_dir)
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir)
     years = panel_years(sources)
     store_missing_years(spark, sources, folder, years[: len(years) // 2])
     store_missing_years(spark, sources, folder, years)

@@ -7,16 +7,16 @@ from hearthcast.functions.keys import fips_text
 from hearthcast.functions.numbers import percent_change
 from hearthcast.operators import prices
 from hearthcast.operators.hazards import hazard_features
-from hearthcast.operators.panel import SIDE_MEASURES, partial_panel
-from hearthcast.operators.relational import salted_join
+from hearthcast.operators.panel import build_panel
+from hearthcast.operators.relational import lookup_join
 from hearthcast.operators.revisions import latest_home_values
-from hearthcast.sources.catalog import Catalog, read_source
-from hearthcast.sources.schemas import HAZARD_FEATURES
+from hearthcast.sources.catalog import load_sources, read_source
+from hearthcast.sources.schemas import CLIMATE_SOURCES, HAZARD_FEATURES
 
 
 def climate_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the four climate measures side by side, keeping every average-temperature row."""
-    return partial_panel(Catalog(spark, data_dir), SIDE_MEASURES)
+    return build_panel(load_sources(spark, data_dir, CLIMATE_SOURCES))
 
 
 def county_fips_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def county_fips_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     counties = regions.groupBy("fips").agg(
         F.count("*").alias("n_regions"), F.max("regionid").alias("chosen")
     )
-    return salted_join(regions, ["fips"], [counties]).select(
+    return lookup_join(regions, counties, ["fips"]).select(
         "regionid",
         "fips",
         fips_text(F.col("fips")).alias("fips_text"),

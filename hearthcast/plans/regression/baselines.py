@@ -14,7 +14,7 @@ from hearthcast.model.features import SCALED_FEATURES, SEED, TrainingSet
 from hearthcast.model.linear import Moments
 from hearthcast.operators.panel import build_panel
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Catalog
+from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import small_table
 
@@ -23,7 +23,7 @@ FOREST = {"numTrees": 12, "maxDepth": 8, "minInstancesPerNode": 20, "featureSubs
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares on the prepared features: the baseline that the network has to match."""
-    data = TrainingSet.prepare(build_panel(Catalog(spark, data_dir)))
+    data = TrainingSet.prepare(build_panel(load_sources(spark, data_dir)))
     inputs = [f"z_{feature}" for feature in PANEL_FEATURES]
     (moments,) = data.side("train").agg(Moments.aggregate([*inputs, TARGET])).head()
     fit = Moments.from_row(moments).fit()
@@ -47,7 +47,7 @@ def tree_model_challenger(
 
     Saves the fitted ``forest_model`` and returns its predictions for the validation rows.
     """
-    data = TrainingSet.prepare(build_panel(Catalog(spark, data_dir)))
+    data = TrainingSet.prepare(build_panel(load_sources(spark, data_dir)))
     assembler = VectorAssembler(inputCols=SCALED_FEATURES, outputCol="features")
     forest = RandomForestRegressor(labelCol=TARGET, seed=SEED, **FOREST)
     model = Pipeline(stages=[assembler, forest]).fit(data.side("train"))
@@ -66,7 +66,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     give a fit's errors on a year exactly.
     """
     columns = [*PANEL_FEATURES, TARGET]
-    complete = build_panel(Catalog(spark, data_dir)).dropna(subset=columns)
+    complete = build_panel(load_sources(spark, data_dir)).dropna(subset=columns)
     by_year = sorted(complete.groupBy("year").agg(Moments.aggregate(columns)).collect())
     yearly = [(year, Moments.from_row(moments)) for year, moments in by_year]
 

@@ -9,7 +9,7 @@ from hearthcast.functions.statistics import complete_pairs, correlation, varies
 from hearthcast.model.fixed_effects import fit_fixed_effects
 from hearthcast.operators.panel import build_panel, county_histories
 from hearthcast.operators.profiling import summarize
-from hearthcast.sources.catalog import Catalog
+from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import small_table
 
@@ -25,7 +25,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = list(combinations(range(len(columns)), 2))
     positions = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs)
     found = (
-        build_panel(Catalog(spark, data_dir))
+        build_panel(load_sources(spark, data_dir))
         .select(F.array(*columns).alias("values"))
         .selectExpr("values", f"inline(array({positions}))")
         .selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
@@ -55,12 +55,13 @@ def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
             (correlation(F.col(feature), F.col(TARGET)) ** 2).alias("r2"),
         ]
 
-    return summarize(build_panel(Catalog(spark, data_dir)), map(line, PANEL_FEATURES))
+    return summarize(build_panel(load_sources(spark, data_dir)), map(line, PANEL_FEATURES))
 
 
 def _complete_months(spark: SparkSession, folder: str) -> DataFrame:
     """The county-months that have a temperature, a precipitation and a price change."""
-    return county_histories(Catalog(spark, folder), ["precip_inches", TARGET]).dropna()
+    sources = load_sources(spark, folder, ["avg_temperature", "precipitation", "home_values"])
+    return county_histories(sources).dropna()
 
 
 def county_climate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from hearthcast.model.training import fine_tune
 from hearthcast.operators.panel import build_panel
 from hearthcast.operators.profiling import summarize
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Catalog
-from hearthcast.sources.schemas import TARGET
+from hearthcast.sources.catalog import load_sources
+from hearthcast.sources.schemas import SCORING_SOURCES, TARGET
 from hearthcast.sources.tables import materialize, small_table, write_table
 
 SCORE_COLUMNS = [*COUNTY_MONTH, "avg_temp_f", TARGET, "prediction"]
@@ -30,7 +30,7 @@ _METRICS_SCHEMA = (
 
 def checkpoint_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict every panel row's price change with the latest network, into ``panel_scores``."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, SCORING_SOURCES)
     scored = score(build_panel(sources), latest_checkpoint(sources["model_checkpoints"]))
     folder = files.output_folder(spark, out_dir)
     return write_table(scored.select(*SCORE_COLUMNS), f"{folder}/panel_scores")
@@ -38,7 +38,7 @@ def checkpoint_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def checkpoint_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate every saved network in one pass, and store the best as ``current_model``."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, SCORING_SOURCES)
     # Checkpoints come one per epoch at most; their number does not grow with the data.
     saved = [Checkpoint.from_row(row) for row in sources["model_checkpoints"].collect()]
     if not saved:
@@ -74,7 +74,7 @@ def checkpoint_fine_tuning(
 
     ``fine_tuned_checkpoints`` holds the old checkpoints and, one epoch later, the new one.
     """
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, SCORING_SOURCES)
     start = latest_checkpoint(sources["model_checkpoints"])
     labelled = labelled_rows(build_panel(sources))
     scaled = labelled.select(*start.scaling.standardised(), TARGET).toDF(*SCALED_FEATURES, TARGET)

@@ -12,8 +12,8 @@ from hearthcast.operators.panel import build_panel
 from hearthcast.operators.profiling import summarize
 from hearthcast.operators.sampling import uniform_sample
 from hearthcast.plans.scoring.checkpoints import SCORE_COLUMNS
-from hearthcast.sources.catalog import Catalog
-from hearthcast.sources.schemas import TARGET
+from hearthcast.sources.catalog import load_sources
+from hearthcast.sources.schemas import SCORING_SOURCES, TARGET
 from hearthcast.sources.tables import materialize
 
 SUBTOTAL = -1
@@ -25,7 +25,7 @@ _TEMPERATURES = ["avg_temp_f", "max_temp_f", "min_temp_f"]
 
 
 def _panel_and_network(spark: SparkSession, folder: str) -> tuple[DataFrame, Checkpoint]:
-    sources = Catalog(spark, folder)
+    sources = load_sources(spark, folder, SCORING_SOURCES)
     return build_panel(sources), latest_checkpoint(sources["model_checkpoints"])
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.operators import revisions
-from hearthcast.operators.panel import Lookups, build_panel, panel_rows
+from hearthcast.operators.panel import Lookups, build_panel
 from hearthcast.operators.prices import region_series
-from hearthcast.operators.relational import salted_join, union_all
+from hearthcast.operators.relational import lookup_join, union_all
 from hearthcast.operators.revisions import PRICE_INPUTS, is_revised, version_of
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Catalog, Sources
+from hearthcast.sources.catalog import Sources, load_sources
 from hearthcast.sources.panel_files import panel_table
-from hearthcast.sources.schemas import MEASURES, TARGET
+from hearthcast.sources.schemas import MEASURES, PANEL_SOURCES, TARGET
 
 
 def panel_patch(sources: Sources) -> DataFrame:
@@ -37,8 +37,8 @@ def apply_patch(stored: DataFrame, patch: DataFrame, lookups: Lookups) -> DataFr
     new, so its other columns come from the sources. Every other revision overwrites one column.
     """
     years = [row.year for row in patch.select("year").distinct().collect()]
-    replacements = panel_rows(patch.where(is_revised("avg_temp_f")), lookups.in_years(years))
-    kept = salted_join(stored, COUNTY_MONTH, [_nested(patch)])
+    replacements = lookups.in_years(years).complete(patch.where(is_revised("avg_temp_f")))
+    kept = lookup_join(stored, _nested(patch), COUNTY_MONTH)
     rows = union_all(
         [
             kept.where(F.isnull(f"patch.{version_of('avg_temp_f')}")),
@@ -65,9 +65,9 @@ def feature_panel_refresh(
     ``feature_panel`` is built first if the output folder lacks it. Only the years with changes are
     rewritten. The feeds are logs: each run must see all updates issued since the sources.
     """
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, [*PANEL_SOURCES, "climate_updates", "home_value_updates"])
     table = panel_table(spark, files.output_folder(spark, out_dir))
     if not table.is_written():
         table.write(build_panel(sources))
-    table.merge(panel_patch(sources), partial(apply_patch, lookups=Lookups.of_panel(sources)))
+    table.merge(panel_patch(sources), partial(apply_patch, lookups=Lookups.of(sources)))
     return table.read()

@@ -17,8 +17,8 @@ from hearthcast.operators.panel import climate_of_any_source
 from hearthcast.operators.prices import monthly_values, region_series
 from hearthcast.operators.revisions import REGION_MONTH, is_revised, revisable_schema
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Catalog, read_source
-from hearthcast.sources.schemas import MEASURES
+from hearthcast.sources.catalog import load_sources, read_source
+from hearthcast.sources.schemas import CLIMATE_SOURCES, MEASURES
 from hearthcast.sources.tables import YearlyTable, write_table
 
 _CLIMATE_SCHEMA = (
@@ -45,7 +45,7 @@ def climate_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``county_climate``, and the updates that cannot be applied to ``quarantine``.
     """
     folder = files.output_folder(spark, out_dir)
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, [*CLIMATE_SOURCES, "climate_updates"])
     table = YearlyTable(spark, f"{folder}/county_climate", _CLIMATE_SCHEMA)
     if not table.is_written():
         table.write(_starting_rows(climate_of_any_source(sources), MEASURES))
@@ -60,7 +60,7 @@ def climate_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def home_values_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep home values as the long table ``region_values`` and merge restated months into it."""
     folder = files.output_folder(spark, out_dir)
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, ["home_values", "home_value_updates"])
     table = YearlyTable(spark, f"{folder}/region_values", _HOME_VALUE_SCHEMA)
     if not table.is_written():
         values = monthly_values(region_series(sources["home_values"]), "regionid")

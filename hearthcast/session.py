@@ -1,5 +1,9 @@
 """A session for running the jobs on their own. Every job also works in a session of yours."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # None of these changes a result. The master, memory and partition counts are the cluster's to set.
@@ -7,8 +11,17 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One panel build generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("hearthcast").config(map=_SETTINGS)
+
+
+def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Runs independent Spark actions side by side, in the caller's job group and scheduler pool."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -6,17 +6,14 @@ matched by name, so a delivery may order them differently and may hold more of t
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hearthcast.session import concurrently
 from hearthcast.sources import files
-from hearthcast.sources.schemas import (
-    PUBLISHED_SOURCES,
-    SCHEMAS,
-    month_of_column,
-    require_columns,
-)
+from hearthcast.sources.schemas import PANEL_SOURCES, SCHEMAS, month_of_column, require_columns
 
 Sources = Mapping[str, DataFrame]
 
@@ -77,25 +74,27 @@ def _with_column_names(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows if names == schema.names else rows.toDF(*names)
 
 
-def _inspect(spark: SparkSession, folder: str, name: str) -> tuple[str, T.StructType]:
-    """A source's format and schema, from one file's footer or header line."""
+def _open(spark: SparkSession, folder: str, name: str) -> tuple[str, DataFrame]:
+    """A source's format, and the source with the columns of one file's footer or header line."""
     file_format = _find_format(spark, folder, name)
     path = f"{folder}/{name}.{file_format}"
-    stored = spark.read.load(path, file_format, **_READ_OPTIONS[file_format]).schema
-    return file_format, _declared_schema(name, stored)
+    return file_format, spark.read.load(path, file_format, **_READ_OPTIONS[file_format])
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source, checked against its declared schema. No type is inferred from the data."""
-    file_format, schema = _inspect(spark, folder, name)
-    path = f"{folder}/{name}.{file_format}"
-    rows = spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+    file_format, rows = _open(spark, folder, name)
+    schema = _declared_schema(name, rows.schema)
+    if schema != rows.schema:
+        path = f"{folder}/{name}.{file_format}"
+        rows = spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
     return _with_column_names(rows, schema)
 
 
 def read_source_stream(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
     """One source as a stream of its files, checked like ``read_source``."""
-    file_format, schema = _inspect(spark, folder, name)
+    file_format, stored = _open(spark, folder, name)
+    schema = _declared_schema(name, stored.schema)
     # A file stream takes a single file only when it is named by a pattern.
     pattern = f"{folder}/{{{name}.{file_format}}}"
     options = _READ_OPTIONS[file_format] | options
@@ -103,19 +102,16 @@ def read_source_stream(spark: SparkSession, folder: str, name: str, **options) -
     return _with_column_names(rows, schema)
 
 
-class Catalog(dict[str, DataFrame]):
-    """The sources of a folder by name, each opened when it is first asked for."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__()
-        self._spark = spark
-        self._folder = folder
+def load_sources(
+    spark: SparkSession, folder: str, names: Iterable[str] = PANEL_SOURCES
+) -> dict[str, DataFrame]:
+    """Several sources by name; by default the six of the panel. They are opened concurrently."""
+    names = list(names)
+    tables = concurrently(spark, [partial(read_source, spark, folder, name) for name in names])
+    return dict(zip(names, tables, strict=True))
 
-    def __missing__(self, name: str) -> DataFrame:
-        self[name] = read_source(self._spark, self._folder, name)
-        return self[name]
 
-    def register(self, names: Iterable[str] = PUBLISHED_SOURCES) -> None:
-        """Makes sources available to ``spark.sql`` as temporary views."""
-        for name in names:
-            self[name].createOrReplaceTempView(name)
+def register_sources(sources: Sources) -> None:
+    """Makes sources available to ``spark.sql`` as temporary views."""
+    for name, rows in sources.items():
+        rows.createOrReplaceTempView(name)

@@ -26,6 +26,7 @@ CLIMATE_SOURCES = {
 MEASURES = list(CLIMATE_SOURCES.values())
 
 PANEL_SOURCES = [*CLIMATE_SOURCES, "risk_counties", "home_values"]
+SCORING_SOURCES = [*PANEL_SOURCES, "model_checkpoints"]
 PUBLISHED_SOURCES = [*PANEL_SOURCES, "hazard_info", "risk_dictionary"]
 
 # The publisher's codes of the 18 natural hazards, in the order of their count columns.

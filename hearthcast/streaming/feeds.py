@@ -93,7 +93,7 @@ def stream_update_monitor(
         "n_no_county bigint, n_backdated bigint, max_age_months int, last_batch bigint",
     )
     day = utc_date("issued_at")
-    age = month_index_of(day) - month_index()
+    age = (month_index_of(day) - month_index()).cast("int")
     counts = {
         "n_updates": F.count("*"),
         "n_withdrawn": F.count_if(~has_value("reading")),

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.model.checkpoints import latest_checkpoint
 from hearthcast.model.scoring import score
-from hearthcast.operators.panel import Lookups, panel_rows, spine_rows
+from hearthcast.operators.panel import Lookups, spine_rows
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Catalog
-from hearthcast.sources.schemas import PANEL_SCHEMA, TARGET
+from hearthcast.sources.catalog import load_sources
+from hearthcast.sources.schemas import PANEL_SCHEMA, SCORING_SOURCES, TARGET
 from hearthcast.sources.tables import YearlyTable, read_table
 from hearthcast.streaming.batches import Pace, add_totals, consume
 
@@ -23,11 +23,11 @@ def stream_feature_panel(
     """
     folder = files.output_folder(spark, out_dir)
     path = f"{folder}/streamed_panel"
-    lookups = Lookups.of_panel(Catalog(spark, data_dir)).materialized()
+    lookups = Lookups.of(load_sources(spark, data_dir)).materialized()
 
     def store(batch: DataFrame, batch_id: int) -> None:
         part = YearlyTable(spark, f"{path}/batch={batch_id}", PANEL_SCHEMA)
-        part.write(panel_rows(batch, lookups))
+        part.write(lookups.complete(batch))
 
     consume(spark, data_dir, "avg_temperature", f"{path}_progress", store, pace)
     return read_table(spark, path, PANEL_SCHEMA)
@@ -72,9 +72,9 @@ def stream_score_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Score arriving rows with the saved network and keep its monthly error in ``error_totals``."""
-    sources = Catalog(spark, data_dir)
+    sources = load_sources(spark, data_dir, SCORING_SOURCES)
     checkpoint = latest_checkpoint(sources["model_checkpoints"])
-    lookups = Lookups.of_panel(sources).materialized()
+    lookups = Lookups.of(sources).materialized()
     table = YearlyTable(
         spark,
         f"{files.output_folder(spark, out_dir)}/error_totals",
@@ -91,7 +91,7 @@ def stream_score_monitor(
     }
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        scored = score(panel_rows(batch, lookups), checkpoint)
+        scored = score(lookups.complete(batch), checkpoint)
         totals = scored.groupBy("year", "month").agg(*(c.alias(name) for name, c in sums.items()))
         add_totals(table, totals, batch_id, ["year", "month"], dict.fromkeys(sums, F.sum))
 

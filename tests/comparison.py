@@ -59,3 +59,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             pd.testing.assert_series_equal(left[name], right[name], rtol=TOLERANCE, atol=TOLERANCE)
         else:
             pd.testing.assert_series_equal(left[name], right[name], check_exact=True)
+
+
+def defined_frame(folder: str, name: str) -> pd.DataFrame:
+    return defined_result(folder, name).to_pandas()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a small result as plain tuples, sorted by them with nulls first."""
+    return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
