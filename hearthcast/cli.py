@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from hearthcast import jobs
 from hearthcast.session import session_builder
@@ -27,6 +28,13 @@ def _add_command(commands, job: Callable) -> None:
     if "epochs" in parameters:
         epochs = parameters["epochs"].default
         command.add_argument("--epochs", type=int, default=epochs, help=f"default: {epochs}")
+    if "before" in parameters:
+        command.add_argument(
+            "--before",
+            type=datetime.fromisoformat,
+            metavar="MOMENT",
+            help="use only the updates issued before this, such as 2026-02-01T00:00Z",
+        )
     if "pace" in parameters:
         command.add_argument(
             "--every",

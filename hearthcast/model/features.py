@@ -19,7 +19,13 @@ from hearthcast.sources.schemas import (
     TARGET,
     require_columns,
 )
-from hearthcast.sources.tables import materialize, read_table, small_table, write_table
+from hearthcast.sources.tables import (
+    materialize,
+    read_table,
+    small_table,
+    write_partitioned,
+    write_table,
+)
 
 SEA_LEVEL = "sea_level_change"
 
@@ -66,8 +72,8 @@ def side_of_row() -> Column:
 
 def fit_medians(rows: DataFrame) -> list[float]:
     """The exact median of each feature; 0 for a feature without any value."""
-    values = rows.select(F.posexplode(F.array(*FEATURES)).alias("group", "value"))
-    medians = exact_percentiles(values, [0.5])
+    values = rows.select(F.posexplode(F.array(*FEATURES)).alias("position", "value"))
+    medians = exact_percentiles(values, "position", "value", [0.5])
     return [medians.get(position, [0.0])[0] for position in range(len(FEATURES))]
 
 
@@ -136,7 +142,7 @@ class TrainingSet:
     def store(self, folder: str) -> None:
         """Writes ``training_set``, laid out by side, and ``feature_statistics``."""
         self.store_statistics(folder)
-        self.rows.write.parquet(f"{folder}/training_set", mode="overwrite", partitionBy="side")
+        write_partitioned(self.rows, f"{folder}/training_set", "side")
 
     def store_statistics(self, folder: str) -> DataFrame:
         return write_table(self.statistics.coalesce(1), f"{folder}/feature_statistics")

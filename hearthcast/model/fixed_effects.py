@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.months import month_index
 from hearthcast.model.linear import input_scales, pairwise_aggregates, solve, symmetric_matrix
 from hearthcast.model.shards import sum_over_batches
+from hearthcast.sources.tables import cached
 
 
 @dataclass(frozen=True)
@@ -27,25 +28,37 @@ class FixedEffects:
     rmse: float | None
 
 
-def _shared_periods(periods: np.ndarray, counties: pa.RecordBatch) -> np.ndarray:
-    """For any two periods, the counties that have both, each weighing one over its row count."""
+def _centred_by_county(rows: DataFrame, inputs: Sequence[str], target: str) -> DataFrame:
+    """Each value minus its county's mean. ``raw_`` columns keep the inputs' squares, as a scale."""
+    county = Window.partitionBy("fips")
+    return rows.select(
+        "fips",
+        month_index().alias("period"),
+        *((F.col(c) - F.avg(c).over(county)).alias(c) for c in [*inputs, target]),
+        *((F.col(c) * F.col(c)).alias(f"raw_{c}") for c in inputs),
+    )
+
+
+def _overlap_in_batch(periods: np.ndarray, counties: pa.RecordBatch) -> np.ndarray:
     lists = counties["periods"]
     present = np.zeros((len(lists), len(periods)))
     present[lists.value_parent_indices(), periods.searchsorted(lists.flatten())] = 1
     return present.T @ (present / present.sum(1, keepdims=True))
 
 
+def _period_overlap(centred: DataFrame, periods: np.ndarray) -> np.ndarray:
+    """For any two periods, the counties that have both, each weighing one over its row count."""
+    # A county's list holds each calendar month once at most.
+    counties = centred.groupBy("fips").agg(F.collect_list("period").alias("periods"))
+    n_partitions = counties.rdd.getNumPartitions()
+    overlap = sum_over_batches(counties, partial(_overlap_in_batch, periods), n_partitions)
+    return overlap.reshape(len(periods), -1)
+
+
 def fit_fixed_effects(rows: DataFrame, inputs: Sequence[str], target: str) -> FixedEffects:
     """Fits rows that are unique in fips, year and month and hold no null."""
     columns = [*inputs, target]
-    county = Window.partitionBy("fips")
-    centred = rows.select(
-        "fips",
-        month_index().alias("period"),
-        *((F.col(column) - F.avg(column).over(county)).alias(column) for column in columns),
-        *((F.col(column) * F.col(column)).alias(f"raw_{column}") for column in inputs),
-    ).persist()
-    try:
+    with cached(_centred_by_county(rows, inputs, target)) as centred:
         by_period = centred.groupBy("period").agg(
             F.count("*"),
             F.array(*map(F.sum, columns)),
@@ -56,24 +69,18 @@ def fit_fixed_effects(rows: DataFrame, inputs: Sequence[str], target: str) -> Fi
         if not totals:
             return FixedEffects(0, 0, 0, [None] * len(inputs), None)
         periods, counts, sums, products, magnitudes = map(np.array, zip(*totals, strict=True))
-
-        # A county's list holds each calendar month once at most.
-        counties = centred.groupBy("fips").agg(F.collect_list("period").alias("periods"))
-        n_partitions = counties.rdd.getNumPartitions()
-        shared = sum_over_batches(counties, partial(_shared_periods, periods), n_partitions)
-        n_counties = counties.count()
-    finally:
-        centred.unpersist()
+        overlap = _period_overlap(centred, periods)
 
     within = symmetric_matrix(products.sum(0), len(columns))
-    period_system = np.diag(counts) - shared.reshape(len(periods), -1)
     # The period constants are fixed only up to a common shift, hence the pseudo-inverse.
-    net = within - sums.T @ np.linalg.pinv(period_system, rtol=1e-12, hermitian=True) @ sums
+    inverse = np.linalg.pinv(np.diag(counts) - overlap, rtol=1e-12, hermitian=True)
+    net = within - sums.T @ inverse @ sums
     effects, is_unique = solve(net, input_scales(within.diagonal()[:-1], magnitudes.sum(0)))
     squared_error = max(net[-1, -1] - effects @ net[:-1, -1], 0)
     return FixedEffects(
         n_rows=int(counts.sum()),
-        n_counties=n_counties,
+        # Each county's weights on the diagonal add up to one.
+        n_counties=round(overlap.trace()),
         n_periods=len(periods),
         effects=effects.tolist() if is_unique else [None] * len(inputs),
         rmse=float(np.sqrt(squared_error / counts.sum())),

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A direction whose share of the inputs' variation is below this is rounding noise.
@@ -66,18 +67,20 @@ class Moments:
     means: np.ndarray
     covariances: np.ndarray
 
-    @staticmethod
-    def aggregate(columns: Sequence[str]) -> Column:
-        """The aggregate that ``from_row`` reads. The columns must hold no null."""
-        means = F.array(*map(F.avg, columns))
-        return F.struct(F.count("*"), means, pairwise_aggregates(columns, "covar_pop({}, {})"))
-
     @classmethod
-    def from_row(cls, row: Row) -> "Moments":
-        n_rows, means, covariances = row
-        if not n_rows:
-            raise ValueError("there are no rows with a target to learn from")
-        return cls(n_rows, np.array(means), symmetric_matrix(covariances, len(means)))
+    def by_group(
+        cls, rows: DataFrame, group: Column, columns: Sequence[str]
+    ) -> dict[Any, "Moments"]:
+        """The moments of each of a few groups, in order, from one pass over rows without nulls."""
+        found = rows.groupBy(group).agg(
+            F.count("*"),
+            F.array(*map(F.avg, columns)),
+            pairwise_aggregates(columns, "covar_pop({}, {})"),
+        )
+        return {
+            key: cls(n_rows, np.array(means), symmetric_matrix(covariances, len(columns)))
+            for key, n_rows, means, covariances in sorted(found.collect())
+        }
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together."""
@@ -103,3 +106,36 @@ class Moments:
         residual = np.append(fit.coefficients, -1)
         bias = fit.intercept + residual @ self.means
         return float(max(residual @ self.covariances @ residual, 0) + bias**2), float(bias)
+
+
+def effects_with_errors(
+    rows: DataFrame, inputs: Sequence[str], target: str, cluster: str
+) -> dict[str, tuple[float, float, float]]:
+    """Each input's coefficient, its usual standard error, and that clustered by a column.
+
+    The clustered error is the sandwich estimate of Liang and Zeger, "Longitudinal data analysis
+    using generalized linear models", Biometrika 1986, with the usual small-sample factor. Empty if
+    the rows, which are read twice, do not determine the fit and its errors.
+    """
+    moments = Moments.by_group(rows, F.lit("all"), [*inputs, target]).get("all")
+    if moments is None or not (fit := moments.fit()).is_unique:
+        return {}
+
+    residual = F.col(target) - fit.prediction(inputs)
+    centres = zip(inputs, moments.means[:-1].tolist(), strict=True)
+    scores = rows.groupBy(cluster).agg(
+        *(F.sum((F.col(column) - mean) * residual).alias(column) for column, mean in centres)
+    )
+    n_clusters, products = scores.agg(
+        F.count("*"), pairwise_aggregates(inputs, "sum({} * {})")
+    ).head()
+    n_rows, freedom = moments.n_rows, moments.n_rows - len(inputs) - 1
+    if n_clusters < 2 or freedom < 1:
+        return {}
+
+    bread = np.linalg.inv(n_rows * moments.covariances[:-1, :-1])
+    usual = bread * moments.errors(fit)[0] * n_rows / freedom
+    correction = n_clusters / (n_clusters - 1) * (n_rows - 1) / freedom
+    clustered = correction * bread @ symmetric_matrix(products, len(inputs)) @ bread
+    table = np.column_stack([fit.coefficients, usual.diagonal() ** 0.5, clustered.diagonal() ** 0.5])
+    return dict(zip(inputs, map(tuple, table.tolist()), strict=True))

@@ -1,9 +1,11 @@
 """The arithmetic of the price-change network, as one task applies it to its own rows.
 
-All weights and biases lie in one flat vector, layer by layer, so that results from many tasks can
-be combined by adding vectors.
+Spark ML has no regression network, so the forward pass, the gradient and the Adam step are written
+out here. All weights and biases lie in one flat vector, layer by layer, so that the results of many
+tasks can be combined by adding vectors.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,10 +17,13 @@ LAYER_SIZES = (8, 64, 32, 1)
 PART_SIZES = [size for n_in, n_out in pairwise(LAYER_SIZES) for size in (n_out * n_in, n_out)]
 N_PARAMETERS = sum(PART_SIZES)
 
+NO_DROPOUT = (1.0, 1.0)
+
 # Adam's decay rates for its two moments, and the term that keeps its divisor positive.
 _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
-_BLOCK_ROWS = 1024
+# Rows that are handled together: enough to amortise a call, few enough to stay in cache.
+BLOCK_ROWS = 1024
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
@@ -46,48 +51,86 @@ def predict(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     Rows go through in blocks of one size, so a row's result does not depend on its company.
     """
     *hidden, (out_weights, out_bias) = split_layers(weights)
-    padded = np.pad(inputs, ((0, -len(inputs) % _BLOCK_ROWS), (0, 0)))
+    padded = np.pad(inputs, ((0, -len(inputs) % BLOCK_ROWS), (0, 0)))
     outputs = np.empty(len(padded))
-    for start in range(0, len(padded), _BLOCK_ROWS):
-        units = padded[start : start + _BLOCK_ROWS]
+    for start in range(0, len(padded), BLOCK_ROWS):
+        units = padded[start : start + BLOCK_ROWS]
         for matrix, biases in hidden:
             units = units @ matrix.T
             units += biases
             np.maximum(units, 0, out=units)
-        outputs[start : start + _BLOCK_ROWS] = np.einsum("ij,j->i", units, out_weights[0])
+        outputs[start : start + BLOCK_ROWS] = np.einsum("ij,j->i", units, out_weights[0])
     return outputs[: len(inputs)] + out_bias
 
 
 def backpropagate(
-    layers: Layers, inputs: np.ndarray, targets: np.ndarray, masks, slopes: Layers
+    layers: Layers,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    masks: Sequence[np.ndarray | float],
+    slopes: Layers,
 ) -> float:
     """Returns the summed squared error and writes the gradient of its mean into ``slopes``.
 
-    ``masks`` holds a factor for the units of each hidden layer: 1 without dropout.
+    ``masks`` holds the dropout factors of the two hidden layers.
+    """
+    (w1, b1), (w2, b2), (w3, b3) = layers
+    (w1_slope, b1_slope), (w2_slope, b2_slope), (w3_slope, b3_slope) = slopes
+
+    # A gate is what a unit's sum is multiplied by: 0 if it is negative or dropped.
+    first = inputs.dot(w1.T) + b1
+    first_gate = (first > 0) * masks[0]
+    first *= first_gate
+    second = first.dot(w2.T) + b2
+    second_gate = (second > 0) * masks[1]
+    second *= second_gate
+    errors = second.dot(w3[0]) + b3 - targets
+
+    ones = np.ones_like(errors)
+    flow = (errors * (2 / len(errors)))[:, None]
+    flow.T.dot(second, out=w3_slope)
+    ones.dot(flow, out=b3_slope)
+    flow = flow.dot(w3) * second_gate
+    flow.T.dot(first, out=w2_slope)
+    ones.dot(flow, out=b2_slope)
+    flow = flow.dot(w2) * first_gate
+    flow.T.dot(inputs, out=w1_slope)
+    ones.dot(flow, out=b1_slope)
+    return float(errors.dot(errors))
+
+
+def adam_at_rest(weights: np.ndarray) -> np.ndarray:
+    """Adam's state before its first step.
+
+    Its rows are the weights, and the decayed sums of past gradients and of their squares.
     """
-    activations, gates = [inputs], []
-    for (matrix, biases), mask in zip(layers[:-1], masks, strict=True):
-        sums = activations[-1].dot(matrix.T) + biases
-        gates.append((sums > 0) * mask)
-        activations.append(sums * gates[-1])
-    errors = activations[-1].dot(layers[-1][0].T) + layers[-1][1] - targets[:, None]
-
-    flow = errors * (2 / len(targets))
-    for depth in reversed(range(len(layers))):
-        flow.T.dot(activations[depth], out=slopes[depth][0])
-        np.add.reduce(flow, out=slopes[depth][1])
-        if depth:
-            flow = flow.dot(layers[depth][0]) * gates[depth - 1]
-    return float(np.vdot(errors, errors))
+    return np.vstack([weights, np.zeros((2, len(weights)))])
 
 
 def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
-    """Takes step number ``step`` (from 1) in place. ``state`` holds weights and both moments."""
-    weights, mean, square = state
-    mean += (1 - _DECAY) * (gradient - mean)
-    square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-    root = (1 - _SQUARE_DECAY**step) ** 0.5
-    weights -= (rate * root / (1 - _DECAY**step)) * mean / (np.sqrt(square) + _EPSILON * root)
+    """Takes step number ``step`` (from 1) in place."""
+    weights, gradients, squares = state[0], state[1], state[2]
+    gradients *= _DECAY
+    gradients += gradient
+    squares *= _SQUARE_DECAY
+    squares += gradient * gradient
+    # A decayed sum over the sum of its decay factors is the bias-corrected moment.
+    n_gradients = (1 - _DECAY**step) / (1 - _DECAY)
+    root_n_squares = ((1 - _SQUARE_DECAY**step) / (1 - _SQUARE_DECAY)) ** 0.5
+    direction = gradients / (np.sqrt(squares) + _EPSILON * root_n_squares)
+    weights -= rate * root_n_squares / n_gradients * direction
+
+
+def _dropout_masks(
+    rng: np.random.Generator, dropout: float, batch_size: int
+) -> Iterator[Sequence[np.ndarray]]:
+    """The factors of both hidden layers for batch after batch, drawn a block at a time."""
+    n_batches, n_levels = BLOCK_ROWS // batch_size + 1, 2**16
+    shapes = [(n_batches, batch_size, n_units) for n_units in LAYER_SIZES[1:-1]]
+    least_kept, rescaled = round(dropout * n_levels), np.float32(1 / (1 - dropout))
+    while True:
+        draws = [rng.integers(n_levels, size=shape, dtype=np.uint16) for shape in shapes]
+        yield from zip(*((draw >= least_kept) * rescaled for draw in draws), strict=True)
 
 
 def run_epoch(
@@ -100,7 +143,7 @@ def run_epoch(
     dropout: float,
     batch_size: int,
 ) -> tuple[np.ndarray, float]:
-    """Mini-batch Adam over shuffled rows whose last column is the target.
+    """Mini-batch Adam, in single precision, over shuffled rows whose last column is the target.
 
     Returns the new state and the summed squared error that the rows met.
     """
@@ -109,15 +152,12 @@ def run_epoch(
     inputs, targets = rows[:, :-1].copy(), rows[:, -1].copy()
     gradient = np.empty(N_PARAMETERS, np.float32)
     layers, slopes = split_layers(state[0]), split_layers(gradient)
-    kept = np.float32(1 / (1 - dropout))
+    all_masks = _dropout_masks(rng, dropout, batch_size)
 
     squared_error = 0.0
     for step, start in enumerate(range(0, len(rows), batch_size), start=steps_done + 1):
         x, y = inputs[start : start + batch_size], targets[start : start + batch_size]
-        masks = [
-            (rng.random((len(y), n_units), np.float32) >= dropout) * kept if dropout else kept
-            for n_units in LAYER_SIZES[1:-1]
-        ]
+        masks = [mask[: len(y)] for mask in next(all_masks)]
         squared_error += backpropagate(layers, x, y, masks, slopes)
         adam_step(state, gradient, step, rate)
     return state.astype(np.float64), squared_error

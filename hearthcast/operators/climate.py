@@ -1,16 +1,61 @@
-"""Descriptions of a county's climate: its warming trend and its seasonal profile."""
+"""The climate sources reduced to county-months, and what they say about each county."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
 from hearthcast.functions.months import MONTHS_OF_YEAR
+from hearthcast.functions.numbers import has_value
 from hearthcast.functions.statistics import center_and_spread
-from hearthcast.operators.panel import packed_measure, valid_readings
+from hearthcast.operators.monthly import (
+    county_months,
+    pack_months,
+    unpack_months,
+    with_previous_month,
+)
+from hearthcast.operators.relational import union_all
 from hearthcast.sources.catalog import Sources
+from hearthcast.sources.schemas import MEASURES, SOURCE_OF_MEASURE
 from hearthcast.sources.tables import materialize
 
 PROFILE_SOURCES = ["avg_temperature", "precipitation"]
 
+# The aggregate that resolves several readings of one county-month.
+_RESOLVE = {"avg_temp_f": "avg", "max_temp_f": "max", "min_temp_f": "min", "precip_inches": "max"}
+
+
+def valid_readings(rows: DataFrame, measure: str) -> DataFrame:
+    """The rows that have both a county and a reading."""
+    return rows.where(F.isnotnull("fips") & has_value(measure))
+
+
+def packed_measure(sources: Sources, measure: str) -> DataFrame:
+    """A measure's source, packed by county and year."""
+    return pack_months(sources[SOURCE_OF_MEASURE[measure]], measure, _RESOLVE[measure])
+
+
+def monthly_measure(sources: Sources, measure: str) -> DataFrame:
+    """A measure's source as one row per county-month with a reading, partitioned by county."""
+    return county_months(sources[SOURCE_OF_MEASURE[measure]], measure, _RESOLVE[measure])
+
+
+def climate_of_any_source(sources: Sources) -> DataFrame:
+    """One row per county-month that any of the four climate sources has, with all measures."""
+    packed = union_all(packed_measure(sources, measure) for measure in MEASURES)
+    merged = packed.groupBy(*COUNTY_YEAR).agg(
+        F.bit_or("months_seen").alias("months_seen"),
+        *(F.any_value(measure, ignoreNulls=True).alias(measure) for measure in MEASURES),
+    )
+    return unpack_months(merged, MEASURES)
+
+
+def sea_level_changes(gauges: DataFrame) -> DataFrame:
+    """Change of each county's mean sea level since the preceding month, in millimetres."""
+    levels = county_months(gauges, "sea_level_mm", "avg")
+    return with_previous_month(levels, "fips", "sea_level_mm").selectExpr(
+        *COUNTY_MONTH, "sea_level_mm - previous_value AS sea_level_change"
+    )
+
 
 def warming_trends(sources: Sources) -> DataFrame:
     """Each county's least-squares trend over its complete years, if it has two or more."""
@@ -32,9 +77,11 @@ def warming_trends(sources: Sources) -> DataFrame:
     )
 
 
-def _monthly_means(readings: DataFrame, measure: str) -> DataFrame:
-    means = [f"avg(IF(month = {m}, {measure}, NULL)) AS {measure}_{m}" for m in MONTHS_OF_YEAR]
-    return valid_readings(readings, measure).groupBy("fips").agg(*map(F.expr, means)).dropna()
+def _seasonal_means(readings: DataFrame, measure: str) -> DataFrame:
+    """The counties that have every month of the year, with their twelve means as ``measure``."""
+    means = ", ".join(f"avg({measure}) FILTER (WHERE month = {m})" for m in MONTHS_OF_YEAR)
+    counties = valid_readings(readings, measure).groupBy("fips").agg(F.expr(f"array({means})"))
+    return counties.toDF("fips", measure).where(F.forall(measure, F.isnotnull))
 
 
 def climate_profiles(sources: Sources) -> DataFrame:
@@ -43,10 +90,14 @@ def climate_profiles(sources: Sources) -> DataFrame:
     Counties that lack any of the 24 numbers are left out. Each number is standardised across the
     others, so that degrees and inches weigh alike in a distance.
     """
-    temperatures = _monthly_means(sources["avg_temperature"], "avg_temp_f")
-    rainfall = _monthly_means(sources["precipitation"], "precip_inches")
-    means = materialize(temperatures.join(rainfall, "fips"))
-    slots = means.columns[1:]
-    fitted = means.agg(*(center_and_spread(slot) for slot in slots)).head()
-    scaled = [(F.col(s) - fit.center) / fit.spread for s, fit in zip(slots, fitted, strict=True)]
-    return means.select("fips", F.array(*scaled).alias("profile"))
+    temperatures = _seasonal_means(sources["avg_temperature"], "avg_temp_f")
+    rainfall = _seasonal_means(sources["precipitation"], "precip_inches")
+    both = temperatures.join(rainfall, "fips")
+    raw = materialize(both.select("fips", F.concat("avg_temp_f", "precip_inches").alias("means")))
+
+    fitted = raw.select(F.posexplode("means")).groupBy("pos").agg(center_and_spread("col"))
+    scaled = [
+        f"(means[{slot}] - {center!r}D) / {spread!r}D"
+        for slot, (center, spread) in sorted(fitted.collect())
+    ]
+    return raw.selectExpr("fips", f"CAST(array({', '.join(scaled)}) AS ARRAY<DOUBLE>) AS profile")

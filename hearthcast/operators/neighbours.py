@@ -103,16 +103,22 @@ def _cells_in_reach(chunk: np.ndarray, radii: np.ndarray, pivots: np.ndarray, k:
     return list(map(np.flatnonzero, excess <= 2 * between * radii[:, None] + _ROUNDING_SLACK))
 
 
+def _draw_pivots(points: DataFrame) -> np.ndarray:
+    """Distinct vectors, about the root of their number. They decide the work, not the result."""
+    n_points = points.count()
+    n_cells = min(math.isqrt(n_points) + 1, MAX_CELLS)
+    # Thinned out first, so that each task hands in a few candidates and not a full set.
+    candidates = points.sample(min((2 * n_cells + 100) / max(n_points, 1), 1.0), seed=0)
+    drawn = candidates.orderBy(F.xxhash64("id")).limit(n_cells).collect()
+    return np.unique([row.vector for row in drawn], axis=0)
+
+
 def nearest_neighbours(points: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each point's ``k`` nearest other points, as ``id``, ``neighbour``, ``distance`` and ``rank``.
 
     ``points`` has a unique ``id`` and a standardised ``vector``, and is read several times.
     """
-    n_cells = min(math.isqrt(points.count()) + 1, MAX_CELLS)
-    drawn = points.orderBy(F.xxhash64("id")).limit(n_cells).collect()
-    pivots = points.sparkSession.sparkContext.broadcast(
-        np.unique([row.vector for row in drawn], axis=0)
-    )
+    pivots = points.sparkSession.sparkContext.broadcast(_draw_pivots(points))
 
     @F.pandas_udf("bigint")
     def own_cell(vectors: pd.Series) -> pd.Series:

@@ -1,71 +1,31 @@
 """The feature panel: monthly climate, county hazards and price change, side by side.
 
 The average-temperature table is the *spine*. Each of its rows becomes one panel row, and no other
-source adds or multiplies rows. The other climate sources are *packed* before they are shuffled:
-one row per county and year, holding an array of twelve values. That resolves their repeated keys
-where they are read and leaves a twelfth of the rows to join. Hazards and home values are joined to
-the county-years too, among which nothing is skewed, and so the spine takes part in one join only.
+source adds or multiplies rows. The other climate sources are packed by county and year before they
+are shuffled. Hazards and home values are joined to the county-years too, among which nothing is
+skewed, and so the spine, where one county may hold much of the data, takes part in one join only.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
-from hearthcast.functions.months import MONTHS_OF_YEAR, month_index
-from hearthcast.functions.numbers import has_value, nan_to_null
+from hearthcast.functions.months import month_index
+from hearthcast.functions.numbers import nan_to_null
 from hearthcast.operators import prices
+from hearthcast.operators.climate import packed_measure, sea_level_changes
 from hearthcast.operators.hazards import hazard_features
-from hearthcast.operators.relational import lookup_join, union_all
+from hearthcast.operators.monthly import pack_months, pick_month, unpack_months
+from hearthcast.operators.relational import lookup_join
 from hearthcast.sources.catalog import Sources
-from hearthcast.sources.schemas import CLIMATE_SOURCES, HAZARD_FEATURES, MEASURES, TARGET
-from hearthcast.sources.tables import materialize
+from hearthcast.sources.schemas import HAZARD_FEATURES, SOURCE_OF_MEASURE, TARGET
+from hearthcast.sources.tables import cached, distinct_years
 
-# The aggregate that resolves several readings of one county-month.
-_RESOLVE = {"avg_temp_f": "avg", "max_temp_f": "max", "min_temp_f": "min", "precip_inches": "max"}
-_SOURCE_OF = {measure: source for source, measure in CLIMATE_SOURCES.items()}
-
-SIDE_MEASURES = MEASURES[1:]
-
-
-def valid_readings(rows: DataFrame, measure: str) -> DataFrame:
-    """The rows that have both a county and a reading."""
-    return rows.where(F.isnotnull("fips") & has_value(measure))
-
-
-def pack_months(rows: DataFrame, column: str, resolve: str) -> DataFrame:
-    """One row per county and year, with ``column`` as an array of its twelve months.
-
-    ``resolve`` names the aggregate for a month's readings. ``months_seen`` has bit ``m`` set if
-    month ``m`` has a row, even one without a value.
-    """
-    slots = ", ".join(f"{resolve}(value) FILTER (WHERE month = {m})" for m in MONTHS_OF_YEAR)
-    return (
-        rows.where("fips IS NOT NULL")
-        .withColumn("value", nan_to_null(column))
-        .groupBy(*COUNTY_YEAR)
-        .agg(
-            F.expr(f"array({slots}) AS {column}"),
-            F.expr("bit_or(shiftleft(1, month)) AS months_seen"),
-        )
-    )
-
-
-def packed_measure(sources: Sources, measure: str) -> DataFrame:
-    return pack_months(sources[_SOURCE_OF[measure]], measure, _RESOLVE[measure])
-
-
-def _own_month(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Replaces packed columns by the value of each row's ``month``."""
-    return rows.withColumns({column: F.expr(f"get({column}, month - 1)") for column in columns})
-
-
-def unpack_months(packed: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row per county-month in ``months_seen``, with that month's value of each column."""
-    months = packed.withColumn("month", F.expr("explode(sequence(1, 12))"))
-    return _own_month(months.where("getbit(months_seen, month) = 1"), columns).drop("months_seen")
+_SIDE_MEASURES = ["max_temp_f", "min_temp_f", "precip_inches"]
 
 
 def spine_rows(avg_temperature: DataFrame, *carried: str) -> DataFrame:
@@ -85,19 +45,20 @@ class Lookups:
     @classmethod
     def of(cls, sources: Sources) -> "Lookups":
         """The lookups of those panel sources that are given."""
-        measures = [measure for measure in SIDE_MEASURES if _SOURCE_OF[measure] in sources]
+        measures = [measure for measure in _SIDE_MEASURES if SOURCE_OF_MEASURE[measure] in sources]
         risks, homes = sources.get("risk_counties"), sources.get("home_values")
         return cls(
-            {measure: packed_measure(sources, measure) for measure in measures},
-            None if risks is None else hazard_features(risks),
-            None if homes is None else prices.county_series(prices.region_series(homes)),
+            monthly={measure: packed_measure(sources, measure) for measure in measures},
+            hazards=None if risks is None else hazard_features(risks),
+            series=None if homes is None else prices.county_series(prices.region_series(homes)),
         )
 
     @property
     def columns(self) -> list[str]:
         """The panel columns that the lookups give, in order."""
         hazards = [] if self.hazards is None else HAZARD_FEATURES
-        return [*self.monthly, *hazards, *([] if self.series is None else [TARGET])]
+        target = [] if self.series is None else [TARGET]
+        return [*self.monthly, *hazards, *target]
 
     def complete(self, avg_temperature: DataFrame, *carried: str) -> DataFrame:
         """The panel row of each given spine row; null where a lookup has no match."""
@@ -105,9 +66,13 @@ class Lookups:
         county_years = spine.select(*COUNTY_YEAR).where("fips IS NOT NULL").distinct()
         # The counties go first, while the rows that change partitioning are still narrow.
         found = self._join_monthly(self._join_counties(county_years))
-        rows = _own_month(lookup_join(spine, found, COUNTY_YEAR), self.monthly)
+        rows = pick_month(lookup_join(spine, found, COUNTY_YEAR), self.monthly)
         return self._with_target(rows).select(*spine.columns, *self.columns)
 
+    def complete_in_own_years(self, avg_temperature: DataFrame, *carried: str) -> DataFrame:
+        """Like ``complete``, for rows that span few years: only those years are looked up."""
+        return self.in_years(distinct_years(avg_temperature)).complete(avg_temperature, *carried)
+
     def complete_histories(self, packed_spine: DataFrame) -> DataFrame:
         """The panel row of each county-month of a packed spine, partitioned by county."""
         found = self._join_counties(self._join_monthly(packed_spine).repartition("fips"))
@@ -124,14 +89,17 @@ class Lookups:
         wanted = F.col("fips").isin(*counties)
         return self._each(lambda rows: rows.where(wanted))
 
-    def materialized(self) -> "Lookups":
-        """The same lookups computed once, for completing many batches."""
-        return self._each(materialize)
+    @contextmanager
+    def kept(self) -> Iterator["Lookups"]:
+        """Keeps the lookups on the executors, partitioned for their joins, for many batches."""
+        with ExitStack() as stack:
+            yield self._each(lambda rows: stack.enter_context(cached(rows)))
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> "Lookups":
         return Lookups(
-            {column: change(rows) for column, rows in self.monthly.items()},
-            *(None if rows is None else change(rows) for rows in (self.hazards, self.series)),
+            monthly={column: change(rows) for column, rows in self.monthly.items()},
+            hazards=None if self.hazards is None else change(self.hazards),
+            series=None if self.series is None else change(self.series),
         )
 
     def _join_counties(self, county_years: DataFrame) -> DataFrame:
@@ -162,31 +130,11 @@ def build_panel(sources: Sources, *carried: str) -> DataFrame:
 def county_histories(sources: Sources) -> DataFrame:
     """The panel reduced to one row per county-month, its repeated readings averaged.
 
-    The rows are partitioned by county and the calendar bounds a county's rows, so windows over a
-    county are safe and need no further shuffle.
+    The rows are partitioned by county, so windows over a county need no further shuffle.
     """
     return Lookups.of(sources).complete_histories(packed_measure(sources, "avg_temp_f"))
 
 
-def climate_of_any_source(sources: Sources) -> DataFrame:
-    """One row per county-month that any of the four climate sources has, with all measures."""
-    packed = union_all(packed_measure(sources, measure) for measure in MEASURES)
-    merged = packed.groupBy(*COUNTY_YEAR).agg(
-        F.bit_or("months_seen").alias("months_seen"),
-        *(F.any_value(measure, True).alias(measure) for measure in MEASURES),
-    )
-    return unpack_months(merged, MEASURES)
-
-
-def sea_level_changes(gauges: DataFrame) -> DataFrame:
-    """Change of each county's mean sea level since the preceding month, in millimetres."""
-    packed = pack_months(gauges, "sea_level_mm", "avg").repartition("fips")
-    levels = unpack_months(packed, ["sea_level_mm"])
-    return prices.with_previous_month(levels, "fips", "sea_level_mm").selectExpr(
-        *COUNTY_MONTH, "sea_level_mm - previous_value AS sea_level_change"
-    )
-
-
 def build_panel_with_sea_level(sources: Sources, gauges: DataFrame) -> DataFrame:
     """The panel with a measured ``sea_level_change``; null where a county has no measurement."""
     lookups = Lookups.of(sources)

@@ -8,11 +8,11 @@ series stay small however many months there are, and unfolding one needs no shuf
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import fips_key
-from hearthcast.functions.months import month_index, year_and_month
+from hearthcast.functions.months import year_and_month
 from hearthcast.functions.numbers import nan_to_null, percent_change
 from hearthcast.operators.relational import latest_rows
 from hearthcast.sources.schemas import SchemaError, month_of_column
@@ -35,12 +35,13 @@ def region_fips() -> Column:
     return fips_key("statecodefips", "municipalcodefips").alias("fips")
 
 
-def region_series(home_values: DataFrame) -> DataFrame:
-    """One series per market region, with its ``regionid`` and ``fips``."""
+def region_series(home_values: DataFrame, *carried: str) -> DataFrame:
+    """One series per market region, with its ``regionid``, its ``fips`` and any other columns."""
     months = month_columns(home_values.columns)
     return home_values.select(
         "regionid",
         region_fips(),
+        *carried,
         F.lit(min(months)).alias("first_month"),
         F.expr(f"array({', '.join(months.values())})").alias("monthly_values"),
     )
@@ -102,22 +103,3 @@ def known_changes(series: DataFrame, *ids: str) -> DataFrame:
 def county_price_changes(home_values: DataFrame) -> DataFrame:
     """The known price changes of every county, one row per county-month."""
     return known_changes(county_series(region_series(home_values)), "fips")
-
-
-def with_previous_month(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Adds ``previous_value`` to rows that are unique in key, year and month.
-
-    It is the value of the preceding calendar month, so a skipped month is never bridged.
-    """
-    preceding_month = Window.partitionBy(key).orderBy(month_index()).rangeBetween(-1, -1)
-    return rows.withColumn("previous_value", F.first(value).over(preceding_month))
-
-
-def fill_skipped_months(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Adds a row with a null value for every month that a key skips."""
-    following = F.lead(month_index()).over(Window.partitionBy(key).orderBy(month_index()))
-    spans = rows.withColumn("_until", F.coalesce(following - 1, month_index()))
-    months = spans.select(key, value, F.posexplode(F.sequence(month_index(), "_until")))
-    return months.select(
-        key, *year_and_month(F.col("col")), F.when(F.col("pos") == 0, F.col(value)).alias(value)
-    )

@@ -16,12 +16,12 @@ _BUCKET_BITS = 12
 
 
 def with_draws(rows: DataFrame, seed: int, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Adds a uniform 64-bit ``_draw`` to each row.
+    """Adds a uniform 64-bit ``_draw`` to each row. The result is cheap to read several times.
 
     Exact copies are numbered in ``_copy`` and so draw independently. They are counted before the
     shuffle, and a large group of them is written out again by many tasks.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")))
     few = counted.where(F.col("_n") <= copies_per_task).withColumn("_first", F.lit(1))
     many = (
         counted.where(F.col("_n") > copies_per_task)
@@ -35,8 +35,18 @@ def with_draws(rows: DataFrame, seed: int, copies_per_task: int = COPIES_PER_TAS
 
 def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn without replacement."""
-    drawn = with_draws(rows, seed).orderBy("_draw", *rows.columns).limit(size)
-    return drawn.select(*rows.columns)
+    lowest = with_draws(rows, seed).orderBy("_draw", *rows.columns).limit(size)
+    # Stored at once: a step planned on top of the limit can turn the top-k into a full sort.
+    return materialize(lowest.select(*rows.columns))
+
+
+def _cut_off(counts: list[tuple[int, int]], n_wanted: int) -> tuple[int, int]:
+    """The bucket in which the wanted lowest draws end, and how many of them lie in it."""
+    for bucket, n_rows in sorted(counts):
+        if n_rows >= n_wanted:
+            return bucket, n_wanted
+        n_wanted -= n_rows
+    return 0, 0
 
 
 def exact_split(rows: DataFrame, share: Fraction, seed: int) -> DataFrame:
@@ -45,16 +55,11 @@ def exact_split(rows: DataFrame, share: Fraction, seed: int) -> DataFrame:
     The rows with the lowest draws are chosen. Only the bucket of draws in which the cut-off falls
     has to be ranked.
     """
+    drawn = with_draws(rows, seed)
     bucket = F.shiftright("_draw", 64 - _BUCKET_BITS)
-    drawn = materialize(with_draws(rows, seed))
-    counts = sorted(drawn.groupBy(bucket).count().collect())
-
-    wanted, cut = math.ceil(share * sum(n for _, n in counts)), 0
-    for cut, n in counts:
-        if n >= wanted:
-            break
-        wanted -= n
+    counts = drawn.groupBy(bucket).count().collect()
+    cut, n_in_cut = _cut_off(counts, math.ceil(share * sum(n_rows for _, n_rows in counts)))
 
     decided = drawn.where(bucket != cut).select(*rows.columns, (bucket < cut).alias("chosen"))
     ranked = number_rows(drawn.where(bucket == cut), ["_draw", "_copy", *rows.columns])
-    return decided.union(ranked.select(*rows.columns, F.col("row_no") <= wanted))
+    return decided.union(ranked.select(*rows.columns, F.col("row_no") <= n_in_cut))

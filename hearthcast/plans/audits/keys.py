@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
 from hearthcast.functions.months import month_index
-from hearthcast.operators.panel import valid_readings
+from hearthcast.operators.climate import valid_readings
 from hearthcast.operators.prices import county_price_changes, month_columns, region_fips
 from hearthcast.operators.relational import union_all
 from hearthcast.sources.catalog import Sources, load_sources

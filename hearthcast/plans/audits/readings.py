@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
 from hearthcast.functions.months import month_index, month_start
-from hearthcast.operators.panel import build_panel, valid_readings
+from hearthcast.operators.climate import valid_readings
+from hearthcast.operators.panel import build_panel
 from hearthcast.operators.profiling import summarize
 from hearthcast.operators.relational import union_all
 from hearthcast.sources.catalog import load_sources
@@ -49,11 +50,11 @@ def climate_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, measure in CLIMATE_SOURCES.items()
     )
     # Only the first and last month of an unbroken run can border on a gap.
-    seen = "getbit(months_seen, month + {}) = 1".format
+    before, own, after = (F.expr(f"getbit(months_seen, month + {n}) = 1") for n in (-1, 0, 1))
     borders = (
         county_years.withColumn("month", F.expr("explode(sequence(1, 12))"))
-        .where(f"{seen(0)} AND NOT ({seen(-1)} AND {seen(1)})")
-        .select("source_name", "fips", month_index().alias("at"), F.expr(seen(1)).alias("goes_on"))
+        .where(own & ~(before & after))
+        .select("source_name", "fips", month_index().alias("at"), after.alias("goes_on"))
     )
     following = F.lead("at").over(Window.partitionBy("fips", "source_name").orderBy("at"))
     return (

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_YEAR
-from hearthcast.functions.months import month_index
 from hearthcast.functions.numbers import has_value
-from hearthcast.operators.climate import warming_trends
+from hearthcast.operators.climate import monthly_measure, warming_trends
 from hearthcast.operators.hazards import county_attributes
+from hearthcast.operators.monthly import in_time_order
 from hearthcast.operators.panel import county_histories
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, HAZARD_CODES, TARGET
@@ -37,9 +37,9 @@ def county_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each county-month's temperature against its normal, with a trailing 12-month mean."""
-    months = county_histories(load_sources(spark, data_dir, ["avg_temperature"])).dropna()
+    months = monthly_measure(load_sources(spark, data_dir, ["avg_temperature"]), "avg_temp_f")
     in_normal_years = F.when(F.col("year").between(*NORMAL_YEARS), F.col("temp_f"))
-    last_twelve = Window.partitionBy("fips").orderBy(month_index()).rangeBetween(-11, 0)
+    last_twelve = in_time_order("fips").rangeBetween(-11, 0)
     return (
         months.withColumnRenamed("avg_temp_f", "temp_f")
         .withColumn("normal_f", F.avg(in_normal_years).over(Window.partitionBy("fips", "month")))

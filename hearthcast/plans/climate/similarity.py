@@ -1,5 +1,7 @@
 """Which counties have a similar climate, by their seasonal temperature and precipitation."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.operators.climate import PROFILE_SOURCES, climate_profiles
 from hearthcast.operators.neighbours import nearest_neighbours
+from hearthcast.session import concurrently
 from hearthcast.sources import files
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.tables import small_table, write_table
@@ -16,7 +19,7 @@ N_ANALOGS = 5
 N_ZONES = 6
 
 # k-means finds a local optimum, so it is started several times and the best outcome is kept.
-_STARTS = 3
+_STARTS = 4
 
 
 def climate_analog_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +33,10 @@ def climate_analog_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clustered(profiles: DataFrame) -> DataFrame:
     """The profiles with the ``cluster`` that the best converged run of k-means gives them."""
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=N_ZONES, predictionCol="cluster", maxIter=300, tol=1e-6)
-    models = [kmeans.setSeed(seed).fit(vectors) for seed in range(_STARTS)]
+    # A seeding step per further zone finds six distinct centres even among many equal profiles.
+    kmeans = partial(KMeans, k=N_ZONES, initSteps=N_ZONES - 1, maxIter=300, predictionCol="cluster")
+    starts = [partial(kmeans(seed=seed).fit, vectors) for seed in range(_STARTS)]
+    models = concurrently(profiles.sparkSession, starts)
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
 

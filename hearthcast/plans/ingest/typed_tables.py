@@ -13,7 +13,7 @@ from hearthcast.sources import deliveries, files
 from hearthcast.sources.catalog import read_source
 from hearthcast.sources.deliveries import good_lines, quarantined
 from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, HOME_VALUE_MONTHS
-from hearthcast.sources.tables import YearlyTable, read_table, write_table
+from hearthcast.sources.tables import YearlyTable, read_table, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def climate_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = deliveries.parse_climate(read_source(spark, data_dir, "csv_lines"))
     with quarantined(parsed, f"{folder}/quarantine/climate_lines") as lines:
         readings = good_lines(lines)
-        readings.write.parquet(f"{folder}/climate_readings", "overwrite", partitionBy="source_name")
+        write_partitioned(readings, f"{folder}/climate_readings", "source_name")
     return read_table(spark, f"{folder}/climate_readings", readings.schema)
 
 

@@ -9,10 +9,10 @@ from hearthcast.functions.months import month_index
 from hearthcast.functions.numbers import nan_to_null
 from hearthcast.functions.statistics import correlation
 from hearthcast.operators import prices
-from hearthcast.operators.climate import warming_trends
+from hearthcast.operators.climate import monthly_measure, warming_trends
 from hearthcast.operators.hazards import county_attributes
 from hearthcast.operators.ordering import number_rows
-from hearthcast.operators.panel import county_histories, packed_measure, unpack_months
+from hearthcast.operators.panel import county_histories
 from hearthcast.operators.percentiles import exact_percentiles
 from hearthcast.operators.profiling import summarize
 from hearthcast.sources.catalog import load_sources
@@ -30,12 +30,11 @@ WET_PERCENT = 99
 EVENT_OFFSETS = range(-6, 13)
 
 
-def _with_percentiles(summary: DataFrame, values: DataFrame, **fractions: float) -> DataFrame:
-    """Adds exact percentiles of ``values`` to a summary that has one row for each of few groups."""
-    found = exact_percentiles(values, list(fractions.values()))
-    schema = "group bigint, " + ", ".join(f"{name} double" for name in fractions)
-    table = small_table(summary.sparkSession, [(g, *found[g]) for g in found], schema)
-    return summary.join(table, "group")
+def _percentile_table(rows: DataFrame, group: str, value: str, **fractions: float) -> DataFrame:
+    """One row for each of a few groups, with a column for each named exact percentile."""
+    found = exact_percentiles(rows, group, value, list(fractions.values()))
+    schema = f"{group} int, " + ", ".join(f"{name} double" for name in fractions)
+    return small_table(rows.sparkSession, [(key, *found[key]) for key in found], schema)
 
 
 def warming_vs_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,21 +44,21 @@ def warming_vs_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     counties = materialize(
         warming_trends(sources)
         .selectExpr("fips", "trend_f_per_decade AS trend")
-        .join(changes.groupBy("fips").agg(F.avg(TARGET).alias("value")), "fips")
+        .join(changes.groupBy("fips").agg(F.avg(TARGET).alias("appreciation")), "fips")
     )
     # Rounding keeps the order of equal trends from depending on floating-point noise.
     ranked = number_rows(counties.withColumn("level", F.round("trend", 9)), ["level", "fips"])
-    fifths = ranked.withColumn("group", F.expr(f"{N_QUINTILES} * (row_no - 1) div group_size + 1"))
-    fifths = materialize(fifths.select("group", "trend", "value"))
-    summary = fifths.groupBy("group").agg(
+    quintile = f"int({N_QUINTILES} * (row_no - 1) div group_size + 1) AS quintile"
+    fifths = materialize(ranked.selectExpr(quintile, "trend", "appreciation"))
+    summary = fifths.groupBy("quintile").agg(
         F.count("*").alias("n_counties"),
         F.min("trend").alias("min_trend"),
         F.max("trend").alias("max_trend"),
         F.avg("trend").alias("mean_trend"),
-        F.avg("value").alias("mean_appreciation"),
+        F.avg("appreciation").alias("mean_appreciation"),
     )
-    report = _with_percentiles(summary, fifths, median_appreciation=0.5)
-    return report.select(F.col("group").cast("int").alias("quintile"), *report.columns[1:])
+    medians = _percentile_table(fifths, "quintile", "appreciation", median_appreciation=0.5)
+    return summary.join(medians, "quintile")
 
 
 def flood_band_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +70,19 @@ def flood_band_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     series = prices.county_series(prices.region_series(sources["home_values"]))
     banded = materialize(series.join(bands, "fips", "left").fillna({"flood_band": 0}))
 
-    group = F.col("year") * (len(FLOOD_BAND_STARTS) + 2) + F.col("flood_band")
-    changes = prices.known_changes(banded, "fips", "flood_band").withColumns(
-        {"group": group, "value": F.col(TARGET)}
+    n_bands = len(FLOOD_BAND_STARTS) + 2
+    changes = prices.known_changes(banded, "fips", "flood_band").withColumn(
+        "band_year", F.col("year") * n_bands + F.col("flood_band")
     )
-    summary = changes.groupBy("group", "flood_band", "year").agg(
+    summary = changes.groupBy("band_year", "flood_band", "year").agg(
         F.count_distinct("fips").alias("n_counties"),
         F.count("*").alias("n_changes"),
         F.avg(TARGET).alias("mean_change"),
     )
-    percentiles = {"p10_change": 0.1, "median_change": 0.5, "p90_change": 0.9}
-    return _with_percentiles(summary, changes, **percentiles).drop("group")
+    percentiles = _percentile_table(
+        changes, "band_year", TARGET, p10_change=0.1, median_change=0.5, p90_change=0.9
+    )
+    return summary.join(percentiles, "band_year").drop("band_year")
 
 
 def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +122,10 @@ def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def wet_month_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace price change, net of the whole market's, around each county's wettest months."""
     sources = load_sources(spark, data_dir, ["precipitation", "home_values"])
-    packed = packed_measure(sources, "precip_inches").repartition("fips")
     county = Window.partitionBy("fips")
     n_drier = F.rank().over(county.orderBy("precip_inches")) - 1
     events = (
-        unpack_months(packed, ["precip_inches"])
-        .dropna()
+        monthly_measure(sources, "precip_inches")
         .withColumn("is_event", 100 * n_drier >= WET_PERCENT * F.count("*").over(county))
         .where("is_event")
     )

@@ -12,7 +12,7 @@ from hearthcast.sources import files
 from hearthcast.sources.catalog import Sources, load_sources
 from hearthcast.sources.panel_files import panel_table
 from hearthcast.sources.schemas import TARGET
-from hearthcast.sources.tables import read_table, small_table
+from hearthcast.sources.tables import distinct_years, read_table, small_table
 
 # Every step scans the sources for its years: smaller steps lose less work but read more.
 YEARS_PER_STEP = 20
@@ -22,11 +22,6 @@ _FINISHED_SCHEMA = "year int, run_no int"
 log = logging.getLogger(__name__)
 
 
-def panel_years(sources: Sources) -> list[int]:
-    years = sources["avg_temperature"].select("year").distinct().collect()
-    return sorted(row.year for row in years)
-
-
 def finished_years(spark: SparkSession, folder: str) -> DataFrame:
     """The years that are completely stored, and the run that wrote each."""
     return read_table(spark, f"{folder}/finished_years", _FINISHED_SCHEMA)
@@ -66,7 +61,7 @@ def feature_panel_backfill(
     """
     folder = files.output_folder(spark, out_dir)
     sources = load_sources(spark, data_dir)
-    years = panel_years(sources)
+    years = distinct_years(sources["avg_temperature"])
     store_missing_years(spark, sources, folder, years[: len(years) // 2])
     store_missing_years(spark, sources, folder, years)
 

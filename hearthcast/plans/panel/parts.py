@@ -7,6 +7,7 @@ from hearthcast.functions.keys import fips_text
 from hearthcast.functions.numbers import percent_change
 from hearthcast.operators import prices
 from hearthcast.operators.hazards import hazard_features
+from hearthcast.operators.monthly import fill_skipped_months, with_previous_month
 from hearthcast.operators.panel import build_panel
 from hearthcast.operators.relational import lookup_join
 from hearthcast.operators.revisions import latest_home_values
@@ -55,8 +56,8 @@ def price_change_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute month-over-month change from the home-value feed, with its gaps and restatements."""
     latest = latest_home_values(read_source(spark, data_dir, "home_value_updates"))
-    months = prices.fill_skipped_months(latest, "regionid", "home_value")
+    months = fill_skipped_months(latest, "regionid", "home_value")
     change = percent_change(F.col("home_value"), F.col("previous_value"))
-    return prices.with_previous_month(months, "regionid", "home_value").select(
+    return with_previous_month(months, "regionid", "home_value").select(
         *months.columns, change.alias("price_change")
     )

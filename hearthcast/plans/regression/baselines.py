@@ -1,7 +1,5 @@
 """Simpler models of price change, against which the network is judged."""
 
-from itertools import accumulate
-
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -16,7 +14,6 @@ from hearthcast.operators.panel import build_panel
 from hearthcast.sources import files
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
-from hearthcast.sources.tables import small_table
 
 FOREST = {"numTrees": 12, "maxDepth": 8, "minInstancesPerNode": 20, "featureSubsetStrategy": "0.6"}
 
@@ -25,8 +22,10 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares on the prepared features: the baseline that the network has to match."""
     data = TrainingSet.prepare(build_panel(load_sources(spark, data_dir)))
     inputs = [f"z_{feature}" for feature in PANEL_FEATURES]
-    (moments,) = data.side("train").agg(Moments.aggregate([*inputs, TARGET])).head()
-    fit = Moments.from_row(moments).fit()
+    moments = Moments.by_group(data.side("train"), F.col("side"), [*inputs, TARGET])
+    if not moments:
+        raise ValueError("there are no rows with a target to learn from")
+    fit = moments["train"].fit()
 
     actual = {side: F.when(F.col("side") == side, F.col(TARGET)) for side in ("train", "val")}
     coefficients = zip(PANEL_FEATURES, fit.coefficients.tolist(), strict=True)
@@ -45,36 +44,16 @@ def tree_model_challenger(
 ) -> DataFrame:
     """Challenge the network with a random forest on the same features and split.
 
-    Saves the fitted ``forest_model`` and returns its predictions for the validation rows.
+    Saves the fitted ``forest_model`` with its feature statistics, and returns its predictions for
+    the validation rows.
     """
     data = TrainingSet.prepare(build_panel(load_sources(spark, data_dir)))
     assembler = VectorAssembler(inputCols=SCALED_FEATURES, outputCol="features")
     forest = RandomForestRegressor(labelCol=TARGET, seed=SEED, **FOREST)
     model = Pipeline(stages=[assembler, forest]).fit(data.side("train"))
 
-    folder = files.output_folder(spark, out_dir)
-    model.write().overwrite().save(f"{folder}/forest_model")
-    data.store_statistics(f"{folder}/forest_model")
+    path = f"{files.output_folder(spark, out_dir)}/forest_model"
+    model.write().overwrite().save(path)
+    data.store_statistics(path)
     scored = model.transform(data.side("val"))
     return scored.select(*COUNTY_MONTH, F.col(TARGET).alias("actual"), "prediction")
-
-
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether a linear fit on all earlier years predicts each following year.
-
-    One pass gives each year's moments. They add up to those of every training period, and they
-    give a fit's errors on a year exactly.
-    """
-    columns = [*PANEL_FEATURES, TARGET]
-    complete = build_panel(load_sources(spark, data_dir)).dropna(subset=columns)
-    by_year = sorted(complete.groupBy("year").agg(Moments.aggregate(columns)).collect())
-    yearly = [(year, Moments.from_row(moments)) for year, moments in by_year]
-
-    rows = []
-    for past, (year, test) in zip(accumulate(m for _, m in yearly), yearly[1:], strict=False):
-        fit = past.fit()
-        mse, bias = test.errors(fit) if fit.is_unique else (None, None)
-        naive_mse, _ = test.errors(past.mean_only())
-        rows.append((year, past.n_rows, test.n_rows, mse, bias, naive_mse))
-    schema = "test_year int, n_train bigint, n_test bigint, mse double, bias double, naive_mse double"
-    return small_table(spark, rows, schema)

@@ -2,16 +2,17 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.statistics import complete_pairs, correlation, varies
 from hearthcast.model.fixed_effects import fit_fixed_effects
+from hearthcast.model.linear import effects_with_errors
 from hearthcast.operators.panel import build_panel, county_histories
 from hearthcast.operators.profiling import summarize
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
-from hearthcast.sources.tables import small_table
+from hearthcast.sources.tables import materialize, small_table
 
 _WEATHER = ["avg_temp_f", "precip_inches"]
 
@@ -44,7 +45,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line of price change on each feature alone."""
 
-    def line(feature: str) -> list:
+    def line(feature: str) -> list[Column]:
         x, y = complete_pairs(F.col(feature), F.col(TARGET))
         slope = F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) ** 2))
         return [
@@ -58,6 +59,24 @@ def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(build_panel(load_sources(spark, data_dir)), map(line, PANEL_FEATURES))
 
 
+def clustered_effect_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit price change on all seven features, and say how certain each effect is.
+
+    The usual ``std_error`` treats a county's months as independent, which overstates certainty,
+    most of all for the hazards. ``clustered_std_error`` and ``t_value`` allow for any dependence
+    within a county. The figures are null if the complete rows do not determine them.
+    """
+    columns = [*PANEL_FEATURES, TARGET]
+    complete = build_panel(load_sources(spark, data_dir)).select("fips", *columns).dropna()
+    found = effects_with_errors(materialize(complete), PANEL_FEATURES, TARGET, cluster="fips")
+    report = small_table(
+        spark,
+        [(feature, *found.get(feature, [None] * 3)) for feature in PANEL_FEATURES],
+        "feature string, effect double, std_error double, clustered_std_error double",
+    )
+    return report.withColumn("t_value", F.try_divide("effect", "clustered_std_error"))
+
+
 def _complete_months(spark: SparkSession, folder: str) -> DataFrame:
     """The county-months that have a temperature, a precipitation and a price change."""
     sources = load_sources(spark, folder, ["avg_temperature", "precipitation", "home_values"])

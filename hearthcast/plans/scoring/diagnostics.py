@@ -13,7 +13,7 @@ from hearthcast.operators.profiling import summarize
 from hearthcast.operators.sampling import uniform_sample
 from hearthcast.plans.scoring.checkpoints import SCORE_COLUMNS
 from hearthcast.sources.catalog import load_sources
-from hearthcast.sources.schemas import SCORING_SOURCES, TARGET
+from hearthcast.sources.schemas import SCORING_SOURCES, TARGET, TEMPERATURES
 from hearthcast.sources.tables import materialize
 
 SUBTOTAL = -1
@@ -21,8 +21,6 @@ CELLS_PER_PERCENT = 8
 SAMPLE_ROWS = 2000
 WARMINGS_F = [1, 2, 4]
 
-_TEMPERATURES = ["avg_temp_f", "max_temp_f", "min_temp_f"]
-
 
 def _panel_and_network(spark: SparkSession, folder: str) -> tuple[DataFrame, Checkpoint]:
     sources = load_sources(spark, folder, SCORING_SOURCES)
@@ -80,7 +78,7 @@ def warming_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, checkpoint = _panel_and_network(spark, data_dir)
     inputs = filled(checkpoint.scaling.fills)
     scenarios = {
-        f"warmer_{warming}": prediction(checkpoint, {t: inputs[t] + warming for t in _TEMPERATURES})
+        f"warmer_{warming}": prediction(checkpoint, {t: inputs[t] + warming for t in TEMPERATURES})
         for warming in WARMINGS_F
     }
     counties = with_features(panel.where("fips IS NOT NULL"))

@@ -1,60 +1,19 @@
-"""Merges both feeds into the stored feature panel without rebuilding it."""
+"""Jobs that apply both feeds to the feature panel."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.keys import COUNTY_MONTH
-from hearthcast.operators import revisions
-from hearthcast.operators.panel import Lookups, build_panel
-from hearthcast.operators.prices import region_series
-from hearthcast.operators.relational import lookup_join, union_all
-from hearthcast.operators.revisions import PRICE_INPUTS, is_revised, version_of
+from hearthcast.functions.months import utc_date
+from hearthcast.operators.panel import Lookups
+from hearthcast.operators.patching import apply_patch, panel_patch
 from hearthcast.sources import files
-from hearthcast.sources.catalog import Sources, load_sources
+from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.panel_files import panel_table
-from hearthcast.sources.schemas import MEASURES, PANEL_SOURCES, TARGET
-
-
-def panel_patch(sources: Sources) -> DataFrame:
-    """One row per county-month that the feeds bear on, with the revised values and versions."""
-    series = region_series(sources["home_values"])
-    chosen = series.groupBy("fips").agg(F.max("regionid").alias("regionid"))
-    chosen = chosen.where("fips IS NOT NULL").select("regionid")
-    updates = sources["home_value_updates"]
-    inputs = revisions.restated_prices(updates, series).join(chosen, "regionid", "left_semi")
-    prices = revisions.with_price_change(inputs).select(
-        *COUNTY_MONTH, TARGET, F.greatest(*map(version_of, PRICE_INPUTS)).alias(version_of(TARGET))
-    )
-    return revisions.latest_climate(sources["climate_updates"]).join(prices, COUNTY_MONTH, "full")
-
-
-def apply_patch(stored: DataFrame, patch: DataFrame, lookups: Lookups) -> DataFrame:
-    """Panel rows with the patch applied.
-
-    A revised average temperature replaces all rows of its county-month by one. That row may be
-    new, so its other columns come from the sources. Every other revision overwrites one column.
-    """
-    years = [row.year for row in patch.select("year").distinct().collect()]
-    replacements = lookups.in_years(years).complete(patch.where(is_revised("avg_temp_f")))
-    kept = lookup_join(stored, _nested(patch), COUNTY_MONTH)
-    rows = union_all(
-        [
-            kept.where(F.isnull(f"patch.{version_of('avg_temp_f')}")),
-            replacements.join(_nested(patch), COUNTY_MONTH),
-        ]
-    )
-    revised = {
-        column: F.expr(f"IF(patch.{version_of(column)} IS NULL, {column}, patch.{column})")
-        for column in [*MEASURES, TARGET]
-    }
-    return rows.withColumns(revised).drop("patch")
-
-
-def _nested(patch: DataFrame) -> DataFrame:
-    values = [column for column in patch.columns if column not in COUNTY_MONTH]
-    return patch.select(*COUNTY_MONTH, F.struct(*values).alias("patch"))
+from hearthcast.sources.schemas import FEEDS, PANEL_SOURCES
+from hearthcast.sources.tables import materialize
 
 
 def feature_panel_refresh(
@@ -65,9 +24,32 @@ def feature_panel_refresh(
     ``feature_panel`` is built first if the output folder lacks it. Only the years with changes are
     rewritten. The feeds are logs: each run must see all updates issued since the sources.
     """
-    sources = load_sources(spark, data_dir, [*PANEL_SOURCES, "climate_updates", "home_value_updates"])
+    sources = load_sources(spark, data_dir, [*PANEL_SOURCES, *FEEDS])
+    lookups = Lookups.of(sources)
     table = panel_table(spark, files.output_folder(spark, out_dir))
     if not table.is_written():
-        table.write(build_panel(sources))
-    table.merge(panel_patch(sources), partial(apply_patch, lookups=Lookups.of(sources)))
+        table.write(lookups.complete(sources["avg_temperature"]))
+    table.merge(panel_patch(sources), partial(apply_patch, lookups=lookups))
     return table.read()
+
+
+def feature_panel_as_of(
+    spark: SparkSession, data_dir: str, before: datetime | None = None
+) -> DataFrame:
+    """Rebuild the panel as it was known at a past moment, so that a backtest cannot see ahead.
+
+    Only updates issued before that moment count. By default it is the start, in UTC, of the month
+    of the newest climate update, which gives the panel as the last closed month left it.
+    """
+    sources = load_sources(spark, data_dir, [*PANEL_SOURCES, *FEEDS])
+    if before is None:
+        newest_month = F.trunc(utc_date(F.max("issued_at")), "month")
+        (first_day,) = sources["climate_updates"].agg(newest_month).head()
+        is_known = utc_date("issued_at") < F.lit(first_day).cast("date")
+    else:
+        is_known = F.col("issued_at") < before
+    known = sources | {feed: sources[feed].where(is_known) for feed in FEEDS}
+
+    lookups = Lookups.of(sources)
+    panel = materialize(lookups.complete(sources["avg_temperature"]))
+    return apply_patch(panel, materialize(panel_patch(known)), lookups)

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.functions.months import month_end, month_index
 from hearthcast.operators import revisions
-from hearthcast.operators.ordering import number_rows
-from hearthcast.operators.panel import climate_of_any_source
+from hearthcast.operators.climate import climate_of_any_source
 from hearthcast.operators.prices import monthly_values, region_series
 from hearthcast.operators.revisions import REGION_MONTH, is_revised, revisable_schema
 from hearthcast.sources import files
-from hearthcast.sources.catalog import load_sources, read_source
+from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import CLIMATE_SOURCES, MEASURES
 from hearthcast.sources.tables import YearlyTable, write_table
 
@@ -75,32 +74,3 @@ def home_values_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         "home_value_version.update_id",
         "status",
     )
-
-
-def climate_revision_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Version every revised climate reading, with the span in which it was the known value.
-
-    Writes ``climate_history``. One reading may be revised without bound, so its versions are
-    numbered across tasks.
-    """
-    updates = revisions.usable_climate_updates(read_source(spark, data_dir, "climate_updates"))
-    versions = number_rows(
-        updates.distinct(),
-        order=["issued_at", "update_id"],
-        group=[*COUNTY_MONTH, "measure"],
-        neighbours=["reading", "issued_at"],
-    )
-    history = versions.select(
-        "update_id",
-        "measure",
-        *COUNTY_MONTH,
-        F.col("row_no").cast("int").alias("version"),
-        "reading",
-        F.col("previous.reading").alias("previous_reading"),
-        F.col("issued_at").alias("valid_from"),
-        F.col("next.issued_at").alias("valid_to"),
-        F.isnull("next").alias("is_current"),
-    )
-    return write_table(history, f"{files.output_folder(spark, out_dir)}/climate_history")

@@ -1,7 +1,8 @@
 """A session for running the jobs on their own. Every job also works in a session of yours."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +21,22 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("hearthcast").config(map=_SETTINGS)
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Changes session settings for the block, and leaves the caller's session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Runs independent Spark actions side by side, in the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -1,7 +1,9 @@
 """Finds the sources in a folder and reads them with their declared schemas.
 
-A source named ``x`` is the file or folder ``x.parquet`` or, failing that, ``x.csv``. Columns are
-matched by name, so a delivery may order them differently and may hold more of them.
+A source named ``x`` is the file or folder ``x.parquet`` or ``x.csv``. Files that keep their
+publishers' names are listed in the folder's ``sources.json`` instead, as in
+``{"home_values": "prices/by_county.csv"}``. Columns are matched by name, so a delivery may order
+them differently and may hold more of them.
 """
 
 import re
@@ -49,11 +51,17 @@ def column_name(header: str) -> str:
     return f"v_{name}" if name[:1].isdigit() else _KEYWORD_HEADERS.get(name, name)
 
 
-def _find_format(spark: SparkSession, folder: str, name: str) -> str:
+def _locate(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """A source's path and format."""
     for file_format in _READ_OPTIONS:
-        if files.exists(spark, f"{folder}/{name}.{file_format}"):
-            return file_format
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+        if files.exists(spark, path := f"{folder}/{name}.{file_format}"):
+            return path, file_format
+    listed = (files.read_json(spark, f"{folder}/sources.json") or {}).get(name)
+    if listed is None:
+        raise FileNotFoundError(
+            f"{folder} holds no {name}.parquet, no {name}.csv and no valid sources.json with {name}"
+        )
+    return f"{folder}/{listed}", "csv" if listed.lower().endswith(".csv") else "parquet"
 
 
 def _declared_schema(name: str, stored: T.StructType) -> T.StructType:
@@ -74,31 +82,26 @@ def _with_column_names(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows if names == schema.names else rows.toDF(*names)
 
 
-def _open(spark: SparkSession, folder: str, name: str) -> tuple[str, DataFrame]:
-    """A source's format, and the source with the columns of one file's footer or header line."""
-    file_format = _find_format(spark, folder, name)
-    path = f"{folder}/{name}.{file_format}"
-    return file_format, spark.read.load(path, file_format, **_READ_OPTIONS[file_format])
-
-
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source, checked against its declared schema. No type is inferred from the data."""
-    file_format, rows = _open(spark, folder, name)
+    """One source with its declared types. One footer or header line is read to check it."""
+    path, file_format = _locate(spark, folder, name)
+    options = _READ_OPTIONS[file_format]
+    rows = spark.read.load(path, file_format, **options)
     schema = _declared_schema(name, rows.schema)
     if schema != rows.schema:
-        path = f"{folder}/{name}.{file_format}"
-        rows = spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+        rows = spark.read.load(path, file_format, schema, **options)
     return _with_column_names(rows, schema)
 
 
 def read_source_stream(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
     """One source as a stream of its files, checked like ``read_source``."""
-    file_format, stored = _open(spark, folder, name)
+    path, file_format = _locate(spark, folder, name)
+    stored = spark.read.load(path, file_format, **_READ_OPTIONS[file_format])
     schema = _declared_schema(name, stored.schema)
     # A file stream takes a single file only when it is named by a pattern.
-    pattern = f"{folder}/{{{name}.{file_format}}}"
+    parent, _, leaf = path.rpartition("/")
     options = _READ_OPTIONS[file_format] | options
-    rows = spark.readStream.load(pattern, file_format, schema, **options)
+    rows = spark.readStream.load(f"{parent}/{{{leaf}}}", file_format, schema, **options)
     return _with_column_names(rows, schema)
 
 

@@ -25,6 +25,7 @@ from hearthcast.sources.schemas import (
     SCHEMAS,
     month_column,
 )
+from hearthcast.sources.tables import cached
 
 BAD_VERDICTS = ["bad_field_count", "bad_key", "bad_number"]
 
@@ -147,13 +148,10 @@ def quarantined(parsed: DataFrame, path: str) -> Iterator[DataFrame]:
     A quarantined line keeps its text, its place and, as ``reason``, its verdict.
     """
     is_bad = F.col("verdict").isin(BAD_VERDICTS)
-    held = parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))).persist()
-    try:
+    with cached(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text")))) as held:
         bad_lines = held.where(is_bad).select(*LINE_COLUMNS, F.col("verdict").alias("reason"))
         bad_lines.write.parquet(path, mode="overwrite")
         yield held.drop("line_text")
-    finally:
-        held.unpersist()
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -23,11 +23,14 @@ CLIMATE_SOURCES = {
     "min_temperature": "min_temp_f",
     "precipitation": "precip_inches",
 }
-MEASURES = list(CLIMATE_SOURCES.values())
+SOURCE_OF_MEASURE = {measure: source for source, measure in CLIMATE_SOURCES.items()}
+MEASURES = list(SOURCE_OF_MEASURE)
+TEMPERATURES = ["avg_temp_f", "max_temp_f", "min_temp_f"]
 
 PANEL_SOURCES = [*CLIMATE_SOURCES, "risk_counties", "home_values"]
 SCORING_SOURCES = [*PANEL_SOURCES, "model_checkpoints"]
 PUBLISHED_SOURCES = [*PANEL_SOURCES, "hazard_info", "risk_dictionary"]
+FEEDS = ["climate_updates", "home_value_updates"]
 
 # The publisher's codes of the 18 natural hazards, in the order of their count columns.
 HAZARD_CODES = (

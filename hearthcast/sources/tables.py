@@ -1,7 +1,8 @@
-"""Stored results. Every table is a plain Parquet folder that any reader can open."""
+"""Stored and intermediate results. Every table is a plain Parquet folder."""
 
 import io
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -45,6 +46,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Replaces a whole table by one with a folder for each value of ``column``."""
+    # Stated, because a session may be set to keep the partitions that a write leaves out.
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+
+
 def write_record(spark: SparkSession, path: str, row: Sequence[Any], schema: T.StructType) -> None:
     """Stores one row as one Parquet file, without the cost of a Spark job."""
     content = io.BytesIO()
@@ -57,8 +65,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{files.scratch_folder(rows.sparkSession)}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keeps rows on the executors for the block. Those lost with an executor are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def distinct_years(rows: DataFrame) -> list[int]:
+    return sorted(row.year for row in rows.select("year").distinct().collect())
+
+
 class YearlyTable:
-    """A table laid out by year, of which single years can be rewritten."""
+    """A table laid out by year, of which single years can be rewritten. It takes one writer."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
@@ -75,7 +97,7 @@ class YearlyTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replaces the whole table."""
-        self._by_year(rows).write.parquet(self.path, mode="overwrite", partitionBy="year")
+        write_partitioned(self._by_year(rows), self.path, "year")
 
     def write_years(self, rows: DataFrame) -> None:
         """Replaces the years that occur in ``rows`` and leaves the others alone."""
@@ -84,34 +106,43 @@ class YearlyTable:
     def merge(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrites the years that ``changes`` touch as ``apply(stored rows, changes)``.
 
-        ``apply`` must be idempotent. The new years are staged in full before the first stored one
-        is replaced, and the next merge finishes a replacement that was stopped, so no row is lost
-        or doubled. A year whose changes are those that it last received is not rewritten.
+        ``apply`` must be idempotent, so that a stopped merge can simply be run again. A year whose
+        changes are those that it last received is not rewritten.
         """
-        log = self._publish_staged()
-        changes = changes.persist()
-        try:
+        received = self._publish_staged()
+        with cached(changes):
             digests = _year_digests(changes)
-            years = [int(year) for year in digests if digests[year] != log["digests"].get(year)]
-            if not years:
-                return
-            touched = F.col("year").isin(years)
-            merged = apply(self.read().where(touched), changes.where(touched))
-            with files.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-                self._by_year(merged).write.parquet(staged, mode="append")
-                log = {"staged": staged, "digests": log["digests"] | digests}
-                files.write_json(self.spark, self._log_path, log)
-                self._publish_staged()
-        finally:
-            changes.unpersist()
-
-    def _publish_staged(self) -> dict:
+            years = [int(year) for year in digests if digests[year] != received.get(year)]
+            if years:
+                touched = F.col("year").isin(years)
+                merged = apply(self.read().where(touched), changes.where(touched))
+                self._replace_years(merged, years, received | digests)
+
+    def _replace_years(self, rows: DataFrame, years: list[int], digests: dict[str, str]) -> None:
+        """Spark deletes a year before it moves the new one in, and a stop there would lose rows.
+
+        So if any of the years is stored already, the new rows are first staged and logged. The
+        next merge then finishes a replacement that was stopped.
+        """
+        if set(files.list_names(self.spark, self.path)).isdisjoint(f"year={y}" for y in years):
+            self.write_years(rows)
+            self._write_log(digests)
+            return
+        with files.staging_folder(self.spark, f"{self.path}/_staged") as staged:
+            self._by_year(rows).write.parquet(staged, mode="append")
+            self._write_log(digests, staged)
+            self._publish_staged()
+
+    def _publish_staged(self) -> dict[str, str]:
+        """Moves logged rows into place, and returns the digests of each year's last changes."""
         log = files.read_json(self.spark, self._log_path) or {"staged": None, "digests": {}}
         if log["staged"]:
             self._overwrite_years(self.spark.read.schema(self.schema).parquet(log["staged"]))
-            log["staged"] = None
-            files.write_json(self.spark, self._log_path, log)
-        return log
+            self._write_log(log["digests"])
+        return log["digests"]
+
+    def _write_log(self, digests: dict[str, str], staged: str | None = None) -> None:
+        files.write_json(self.spark, self._log_path, {"staged": staged, "digests": digests})
 
     def _by_year(self, rows: DataFrame) -> DataFrame:
         # Unlike a repartition, rebalancing splits a large year among many writers.
@@ -124,7 +155,7 @@ class YearlyTable:
 
 def _year_digests(rows: DataFrame) -> dict[str, str]:
     """For each year, a checksum of its rows that does not depend on their order."""
-    # Hashed as JSON because a hash of the bare columns cannot tell which of them is null.
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
-    digests = rows.groupBy("year").agg(F.sum(row_hash)).collect()
-    return {str(year): str(digest) for year, digest in digests}
+    # A hash passes over nulls, so it is told which columns hold them.
+    nulls = ", ".join(f"isnull({column})" for column in rows.columns)
+    digest = F.expr(f"sum(CAST(xxhash64(*, {nulls}) AS DECIMAL(20, 0)))")
+    return {str(year): str(total) for year, total in rows.groupBy("year").agg(digest).collect()}

@@ -1,18 +1,27 @@
-"""Runs a source as a stream of micro-batches and makes their effects happen exactly once.
+"""Runs streams in micro-batches whose effects happen exactly once.
 
-No row may be dropped for being late, so no watermark could ever clear Spark's state store. The
-stored tables are the state instead. After a stop Spark replays the last batch under the same id,
-and each way of storing a batch here gives the same table when it is repeated.
+After a stop Spark replays the last batch under the same id, so every way of storing a batch must
+give the same table when it is repeated. No row may be dropped for being late, so no stream has a
+watermark. State therefore lies where it can grow: in the stored tables, or in RocksDB.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.session import settings_changed
 from hearthcast.sources.catalog import read_source_stream
-from hearthcast.sources.tables import YearlyTable
+from hearthcast.sources.tables import read_table, write_table
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then stores its changes, not a copy of the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -23,43 +32,32 @@ class Pace:
     files_per_batch: int = 10_000
 
 
+def arriving(spark: SparkSession, data_dir: str, source: str, pace: Pace) -> DataFrame:
+    """A source's rows as a stream, in the order in which its files appear."""
+    return read_source_stream(spark, data_dir, source, maxFilesPerTrigger=pace.files_per_batch)
+
+
 def consume(
-    spark: SparkSession,
-    data_dir: str,
-    source: str,
+    stream: DataFrame,
+    store_batch: Callable[[DataFrame, int], object],
     progress: str,
-    store_batch: Callable[[DataFrame, int], None],
     pace: Pace,
+    output_mode: str = "append",
 ) -> None:
-    """Hands each new batch of a source to ``store_batch``, remembering in ``progress`` how far."""
-    stream = read_source_stream(spark, data_dir, source, maxFilesPerTrigger=pace.files_per_batch)
+    """Hands each batch of a stream to ``store_batch``, remembering in ``progress`` how far."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", progress)
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode).trigger(**trigger)
+    with settings_changed(stream.sparkSession, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", progress).start()
+    query.awaitTermination()
 
 
-def add_totals(
-    table: YearlyTable,
-    totals: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    combine: Mapping[str, Callable[[str], Column]],
-) -> None:
-    """Folds one batch's totals into the running totals of a table, by each column's aggregate.
+def add_to_totals(sums: DataFrame, keys: Sequence[str], batch_id: int, folder: str) -> DataFrame:
+    """Adds one batch's sums to a small table of running totals, and returns the new totals.
 
-    A stored row remembers the ``last_batch`` that it includes, so no batch counts twice.
+    Batches write to two folders in turn, so a replayed batch starts from the same totals again.
     """
-
-    def fold(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        rows = stored.withColumn("counted", F.col("last_batch") >= batch_id).unionByName(
-            changes.withColumn("counted", F.lit(False))
-        )
-        folded = [
-            F.when(F.bool_or("counted"), F.max_by(column, "counted"))
-            .otherwise(aggregate(column))
-            .alias(column)
-            for column, aggregate in combine.items()
-        ]
-        return rows.groupBy(*keys).agg(*folded, F.max("last_batch").alias("last_batch"))
-
-    table.merge(totals.withColumn("last_batch", F.lit(batch_id).cast("bigint")), fold)
+    before = read_table(sums.sparkSession, f"{folder}/{(batch_id - 1) % 2}", sums.schema)
+    added = (F.sum(column).alias(column) for column in sums.columns if column not in keys)
+    totals = before.unionByName(sums).groupBy(*keys).agg(*added)
+    return write_table(totals, f"{folder}/{batch_id % 2}")

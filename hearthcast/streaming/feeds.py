@@ -14,23 +14,28 @@ from hearthcast.operators.revisions import PRICE_INPUTS, REGION_MONTH, revisable
 from hearthcast.sources import files
 from hearthcast.sources.catalog import read_source
 from hearthcast.sources.schemas import MEASURES
-from hearthcast.sources.tables import YearlyTable, read_table, write_table
-from hearthcast.streaming.batches import Pace, add_totals, consume
+from hearthcast.sources.tables import YearlyTable, cached, read_table, write_table
+from hearthcast.streaming.batches import Pace, arriving, consume
 
 # An update for the month before its issue is on time; an older one is backdated.
 _USUAL_AGE_MONTHS = 1
 
+_ASSEMBLED_SCHEMA = f"fips bigint, year int, month int, {revisable_schema(MEASURES)}"
+_RESTATED_SCHEMA = (
+    f"regionid bigint, year int, month int, {revisable_schema(PRICE_INPUTS)}, price_change double"
+)
+
 
 def stream_climate_assembly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Assemble county-month climate rows from measures that arrive separately and get revised.
 
-    Keeps ``assembled_climate`` current; updates that cannot be applied go to ``quarantine``.
+    Keeps ``assembled_climate`` current; updates that cannot be applied go to ``quarantine``. The
+    table holds each value's version, so an older update never overwrites a newer one.
     """
     folder = files.output_folder(spark, out_dir)
-    schema = f"fips bigint, year int, month int, {revisable_schema(MEASURES)}"
-    table = YearlyTable(spark, f"{folder}/assembled_climate", schema)
+    table = YearlyTable(spark, f"{folder}/assembled_climate", _ASSEMBLED_SCHEMA)
     upsert = partial(revisions.upsert, keys=COUNTY_MONTH, columns=MEASURES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +43,8 @@ def stream_climate_assembly(
         write_table(revisions.rejected_climate_updates(batch), quarantine)
         table.merge(revisions.latest_climate(batch), upsert)
 
-    consume(spark, data_dir, "climate_updates", f"{table.path}_progress", store, pace)
+    updates = arriving(spark, data_dir, "climate_updates", pace)
+    consume(updates, store, f"{table.path}_progress", pace)
     return table.read().select(
         *COUNTY_MONTH,
         *MEASURES,
@@ -47,35 +53,39 @@ def stream_climate_assembly(
     )
 
 
+def _upsert_prices(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    inputs = revisions.upsert(stored, changes, REGION_MONTH, PRICE_INPUTS)
+    return revisions.with_price_change(inputs)
+
+
 def stream_price_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``restated_changes`` current as home values arrive, correcting the next month too."""
+    folder = files.output_folder(spark, out_dir)
+    table = YearlyTable(spark, f"{folder}/restated_changes", _RESTATED_SCHEMA)
     series = region_series(read_source(spark, data_dir, "home_values"))
-    table = YearlyTable(
-        spark,
-        f"{files.output_folder(spark, out_dir)}/restated_changes",
-        f"regionid bigint, year int, month int, {revisable_schema(PRICE_INPUTS)}, "
-        "price_change double",
-    )
-
-    def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        inputs = revisions.upsert(stored, changes, REGION_MONTH, PRICE_INPUTS)
-        return revisions.with_price_change(inputs)
+    # Partitioned once, so that a batch is the only thing that its join shuffles.
+    with cached(series.repartition("regionid")) as by_region:
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(revisions.restated_prices(batch, series), upsert)
+        def store(batch: DataFrame, _batch_id: int) -> None:
+            table.merge(revisions.restated_prices(batch, by_region), _upsert_prices)
 
-    consume(spark, data_dir, "home_value_updates", f"{table.path}_progress", store, pace)
+        updates = arriving(spark, data_dir, "home_value_updates", pace)
+        consume(updates, store, f"{table.path}_progress", pace)
     return table.read().select(*REGION_MONTH, *PRICE_INPUTS, "price_change")
 
 
-def _first_arrivals(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
-    """The batch's updates that no earlier batch held, recorded in the ledger as this batch's."""
-    seen = read_table(batch.sparkSession, ledger, "update_id bigint, batch bigint")
-    earlier = seen.where(F.col("batch") < batch_id)
-    fresh = batch.dropDuplicates(["update_id"]).join(earlier, "update_id", "left_anti")
-    return write_table(fresh, f"{ledger}/batch={batch_id}")
+def _first_arrivals(updates: DataFrame) -> DataFrame:
+    """Each update of a stream once.
+
+    A stream does not combine copies before it shuffles them, so a flood of one update would meet
+    in one task. Dropping the copies within each input split first spreads it over many.
+    """
+    once_per_split = updates.withColumn("split", F.spark_partition_id()).dropDuplicates(
+        ["update_id", "split"]
+    )
+    return once_per_split.dropDuplicates(["update_id"]).drop("split")
 
 
 def stream_update_monitor(
@@ -83,33 +93,25 @@ def stream_update_monitor(
 ) -> DataFrame:
     """Watch the climate feed by day: volume, withdrawals and how far back revisions reach.
 
-    Keeps ``feed_report`` current. The ledger ``seen_updates`` lets each update count once.
+    Keeps ``feed_report`` current. An update counts once, on the day of its issue.
     """
-    folder = files.output_folder(spark, out_dir)
-    table = YearlyTable(
-        spark,
-        f"{folder}/feed_report",
-        "year int, issue_day date, measure string, n_updates bigint, n_withdrawn bigint, "
-        "n_no_county bigint, n_backdated bigint, max_age_months int, last_batch bigint",
-    )
     day = utc_date("issued_at")
     age = (month_index_of(day) - month_index()).cast("int")
-    counts = {
-        "n_updates": F.count("*"),
-        "n_withdrawn": F.count_if(~has_value("reading")),
-        "n_no_county": F.count_if(F.isnull("fips")),
-        "n_backdated": F.count_if(age > _USUAL_AGE_MONTHS),
-    }
-    combine = dict.fromkeys(counts, F.sum) | {"max_age_months": F.max}
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        updates = _first_arrivals(batch, batch_id, f"{folder}/seen_updates")
-        totals = updates.groupBy(day.alias("issue_day"), "measure").agg(
-            *(count.alias(name) for name, count in counts.items()),
+    report = (
+        _first_arrivals(arriving(spark, data_dir, "climate_updates", pace))
+        .groupBy(day.alias("issue_day"), "measure")
+        .agg(
+            F.count("*").alias("n_updates"),
+            F.count_if(~has_value("reading")).alias("n_withdrawn"),
+            F.count_if(F.isnull("fips")).alias("n_no_county"),
+            F.count_if(age > _USUAL_AGE_MONTHS).alias("n_backdated"),
             F.max(age).alias("max_age_months"),
         )
-        dated = totals.withColumn("year", F.year("issue_day"))
-        add_totals(table, dated, batch_id, ["year", "issue_day", "measure"], combine)
+    )
+    path = f"{files.output_folder(spark, out_dir)}/feed_report"
+
+    def store(whole_report: DataFrame, _batch_id: int) -> None:
+        write_table(whole_report, path)
 
-    consume(spark, data_dir, "climate_updates", f"{table.path}_progress", store, pace)
-    return table.read().drop("year", "last_batch")
+    consume(report, store, f"{path}_progress", pace, output_mode="complete")
+    return read_table(spark, path, report.schema)

@@ -1,4 +1,6 @@
-"""Streams of average-temperature rows. The other sources are read once, when a run starts."""
+"""Streams of average-temperature rows. The other sources are read once in a run."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,17 @@ from hearthcast.operators.panel import Lookups, spine_rows
 from hearthcast.sources import files
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_SCHEMA, SCORING_SOURCES, TARGET
-from hearthcast.sources.tables import YearlyTable, read_table
-from hearthcast.streaming.batches import Pace, add_totals, consume
+from hearthcast.sources.tables import YearlyTable, read_table, write_table
+from hearthcast.streaming.batches import Pace, add_to_totals, arriving, consume
+
+_TEMPERATURE_TOTALS_SCHEMA = (
+    "fips bigint, year int, month int, n_rows bigint, n_readings bigint, total_f double, "
+    "lowest_temp_f double, highest_temp_f double, last_batch bigint"
+)
+_MONTHLY_ERRORS_SCHEMA = (
+    "year int, month int, n_scored bigint, mean_prediction double, "
+    "n_labelled bigint, bias double, rmse double"
+)
 
 
 def stream_feature_panel(
@@ -21,43 +32,62 @@ def stream_feature_panel(
 
     ``streamed_panel`` is laid out by batch and year; a replayed batch replaces its own rows.
     """
-    folder = files.output_folder(spark, out_dir)
-    path = f"{folder}/streamed_panel"
-    lookups = Lookups.of(load_sources(spark, data_dir)).materialized()
+    path = f"{files.output_folder(spark, out_dir)}/streamed_panel"
+    with Lookups.of(load_sources(spark, data_dir)).kept() as lookups:
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        part = YearlyTable(spark, f"{path}/batch={batch_id}", PANEL_SCHEMA)
-        part.write(lookups.complete(batch))
+        def store(batch: DataFrame, batch_id: int) -> None:
+            part = YearlyTable(spark, f"{path}/batch={batch_id}", PANEL_SCHEMA)
+            part.write(lookups.complete_in_own_years(batch))
 
-    consume(spark, data_dir, "avg_temperature", f"{path}_progress", store, pace)
+        consume(arriving(spark, data_dir, "avg_temperature", pace), store, f"{path}_progress", pace)
     return read_table(spark, path, PANEL_SCHEMA)
 
 
+def _temperature_totals(batch: DataFrame, batch_id: int) -> DataFrame:
+    readings = spine_rows(batch).where("fips IS NOT NULL")
+    return readings.groupBy(*COUNTY_MONTH).agg(
+        F.count("*").alias("n_rows"),
+        F.count("avg_temp_f").alias("n_readings"),
+        F.sum("avg_temp_f").alias("total_f"),
+        F.min("avg_temp_f").alias("lowest_temp_f"),
+        F.max("avg_temp_f").alias("highest_temp_f"),
+        F.lit(batch_id).cast("bigint").alias("last_batch"),
+    )
+
+
+def _add_temperatures(stored: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
+    """A stored row remembers the ``last_batch`` that it includes, so no batch counts twice."""
+    counted = stored.where(F.col("last_batch") >= batch_id)
+    uncounted = totals.join(counted, COUNTY_MONTH, "left_anti")
+    return (
+        stored.unionByName(uncounted)
+        .groupBy(*COUNTY_MONTH)
+        .agg(
+            *(F.sum(column).alias(column) for column in ["n_rows", "n_readings", "total_f"]),
+            F.min("lowest_temp_f").alias("lowest_temp_f"),
+            F.max("highest_temp_f").alias("highest_temp_f"),
+            F.max("last_batch").alias("last_batch"),
+        )
+    )
+
+
 def stream_county_temperature(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each county-month's running temperature figures in ``temperature_totals``."""
-    table = YearlyTable(
-        spark,
-        f"{files.output_folder(spark, out_dir)}/temperature_totals",
-        "fips bigint, year int, month int, n_rows bigint, n_readings bigint, total_f double, "
-        "lowest_temp_f double, highest_temp_f double, last_batch bigint",
-    )
-    combine = dict.fromkeys(["n_rows", "n_readings", "total_f"], F.sum)
-    combine |= {"lowest_temp_f": F.min, "highest_temp_f": F.max}
+    """Keep each county-month's running temperature figures in ``temperature_totals``.
+
+    There are nearly as many county-months as rows, so the stored table is the only state; Spark's
+    state store would hold all of it a second time.
+    """
+    folder = files.output_folder(spark, out_dir)
+    table = YearlyTable(spark, f"{folder}/temperature_totals", _TEMPERATURE_TOTALS_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        readings = spine_rows(batch).where("fips IS NOT NULL")
-        totals = readings.groupBy(*COUNTY_MONTH).agg(
-            F.count("*").alias("n_rows"),
-            F.count("avg_temp_f").alias("n_readings"),
-            F.sum("avg_temp_f").alias("total_f"),
-            F.min("avg_temp_f").alias("lowest_temp_f"),
-            F.max("avg_temp_f").alias("highest_temp_f"),
-        )
-        add_totals(table, totals, batch_id, COUNTY_MONTH, combine)
+        add = partial(_add_temperatures, batch_id=batch_id)
+        table.merge(_temperature_totals(batch, batch_id), add)
 
-    consume(spark, data_dir, "avg_temperature", f"{table.path}_progress", store, pace)
+    readings = arriving(spark, data_dir, "avg_temperature", pace)
+    consume(readings, store, f"{table.path}_progress", pace)
     return table.read().selectExpr(
         *COUNTY_MONTH,
         "n_rows",
@@ -68,35 +98,19 @@ def stream_county_temperature(
     )
 
 
-def stream_score_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Score arriving rows with the saved network and keep its monthly error in ``error_totals``."""
-    sources = load_sources(spark, data_dir, SCORING_SOURCES)
-    checkpoint = latest_checkpoint(sources["model_checkpoints"])
-    lookups = Lookups.of(sources).materialized()
-    table = YearlyTable(
-        spark,
-        f"{files.output_folder(spark, out_dir)}/error_totals",
-        "year int, month int, n_scored bigint, predictions double, n_labelled bigint, "
-        "residuals double, squared_residuals double, last_batch bigint",
-    )
+def _error_sums(scored: DataFrame) -> DataFrame:
     residual = F.col("prediction") - F.col(TARGET)
-    sums = {
-        "n_scored": F.count("*"),
-        "predictions": F.sum("prediction"),
-        "n_labelled": F.count(TARGET),
-        "residuals": F.sum(residual),
-        "squared_residuals": F.sum(residual * residual),
-    }
+    return scored.groupBy("year", "month").agg(
+        F.count("*").alias("n_scored"),
+        F.sum("prediction").alias("predictions"),
+        F.count(TARGET).alias("n_labelled"),
+        F.sum(residual).alias("residuals"),
+        F.sum(residual * residual).alias("squared_residuals"),
+    )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        scored = score(lookups.complete(batch), checkpoint)
-        totals = scored.groupBy("year", "month").agg(*(c.alias(name) for name, c in sums.items()))
-        add_totals(table, totals, batch_id, ["year", "month"], dict.fromkeys(sums, F.sum))
 
-    consume(spark, data_dir, "avg_temperature", f"{table.path}_progress", store, pace)
-    return table.read().selectExpr(
+def _monthly_errors(sums: DataFrame) -> DataFrame:
+    return sums.selectExpr(
         "year",
         "month",
         "n_scored",
@@ -105,3 +119,21 @@ def stream_score_monitor(
         "try_divide(residuals, n_labelled) AS bias",
         "sqrt(try_divide(squared_residuals, n_labelled)) AS rmse",
     )
+
+
+def stream_score_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Score arriving rows with the saved network and keep ``monthly_errors`` current."""
+    path = f"{files.output_folder(spark, out_dir)}/monthly_errors"
+    sources = load_sources(spark, data_dir, SCORING_SOURCES)
+    checkpoint = latest_checkpoint(sources["model_checkpoints"])
+    with Lookups.of(sources).kept() as lookups:
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            sums = _error_sums(score(lookups.complete_in_own_years(batch), checkpoint))
+            totals = add_to_totals(sums, ["year", "month"], batch_id, f"{path}_totals")
+            write_table(_monthly_errors(totals), path)
+
+        consume(arriving(spark, data_dir, "avg_temperature", pace), store, f"{path}_progress", pace)
+    return read_table(spark, path, _MONTHLY_ERRORS_SCHEMA)

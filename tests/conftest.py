@@ -1,13 +1,16 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from hearthcast.session import session_builder
+from hearthcast.session import session_builder, settings_changed
 from tests.awkward import awkward_sources
 from tests.builders import write_sources
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -15,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         session_builder()
         .master("local[4]")
         .config("spark.driver.memory", "4g")
+        # On tables this small, the optimizing compiler costs more time than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
@@ -30,15 +35,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator:
     """A function that changes a session setting for the rest of the test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda key, value: stack.enter_context(settings_changed(spark, {key: value}))
 
 
 @pytest.fixture

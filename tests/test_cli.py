@@ -26,6 +26,12 @@ def test_training_command_takes_a_number_of_epochs(spark, awkward, out_dir):
     assert spark.read.parquet(f"{out_dir}/loss_history").count() == 2
 
 
+def test_a_moment_is_given_in_iso_format(spark, awkward, out_dir):
+    main(["feature_panel_as_of", awkward, out_dir, "--before", "2020-01-01T00:00Z"])
+    stored = spark.read.parquet(f"{out_dir}/feature_panel_as_of")
+    assert_same_rows(stored, defined_result(awkward, "feature_panel"))
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

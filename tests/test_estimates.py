@@ -97,6 +97,6 @@ def test_medians_can_be_kept_from_seeing_validation_rows(spark, awkward):
 
 
 def test_a_measured_sea_level_replaces_the_placeholder(spark, awkward):
-    train = TrainingSet.prepare(jobs.sea_level_feature(spark, awkward)).side("train")
+    train = TrainingSet.prepare(jobs.sea_level_panel(spark, awkward)).side("train")
     scaled = train.toArrow()["z_sea_level_change"].to_numpy()
     assert (scaled.mean(), scaled.std()) == pytest.approx((0, 1))

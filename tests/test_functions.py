@@ -20,7 +20,8 @@ def evaluate(spark, expression, schema: str, *rows) -> list:
 def test_county_key_is_padded_and_never_cut(spark):
     text = keys.fips_text(keys.fips_key("state", "county"))
     codes = (1, 1), (107, 23), (1, None), (2**62, 1)
-    assert evaluate(spark, text, "state long, county long", *codes) == ["01001", "107023", None, None]
+    texts = evaluate(spark, text, "state long, county long", *codes)
+    assert texts == ["01001", "107023", None, None]
 
 
 def test_event_total_is_truncated_after_adding(spark):

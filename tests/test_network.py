@@ -48,7 +48,7 @@ def rows() -> np.ndarray:
 
 
 def run_epoch(weights, rows, seed, **settings):
-    state = np.vstack([weights, np.zeros((2, len(weights)))])
+    state = network.adam_at_rest(weights)
     return network.run_epoch(state, 0, rows, np.random.default_rng(seed), batch_size=32, **settings)
 
 
@@ -56,8 +56,9 @@ def test_textbook_gradient_matches_finite_differences(rows):
     weights, x, y = network.initial_weights(1), rows[:, :8], rows[:, 8]
     assert len(weights) == 2689
     for nudge in np.random.default_rng(2).normal(0, 1e-7, (5, len(weights))):
-        rise = loss_and_gradient(weights + nudge, x, y)[0] - loss_and_gradient(weights - nudge, x, y)[0]
-        assert rise == pytest.approx(2 * nudge @ loss_and_gradient(weights, x, y)[1], rel=1e-5)
+        above, below = (loss_and_gradient(weights + step, x, y)[0] for step in (nudge, -nudge))
+        slope = loss_and_gradient(weights, x, y)[1]
+        assert above - below == pytest.approx(2 * nudge @ slope, rel=1e-5)
 
 
 def test_an_epoch_is_adam_over_shuffled_batches_down_to_a_last_single_row(rows):

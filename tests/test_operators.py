@@ -86,7 +86,7 @@ def test_percentiles_equal_numpy(spark, max_distinct):
     rows = [(group, float(value)) for group, values in enumerate(groups) for value in values]
     values = small_table(spark, [*rows, (0, None), (0, NAN), (9, None)], "group int, value double")
     fractions = [0.0, 0.1, 0.5, 0.9, 1.0]
-    found = exact_percentiles(values, fractions, max_distinct)
+    found = exact_percentiles(values, "group", "value", fractions, max_distinct)
     assert sorted(found) == list(range(len(groups)))
     for group, members in enumerate(groups):
         assert found[group] == pytest.approx(np.quantile(members, fractions), rel=1e-12, abs=0)

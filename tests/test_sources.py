@@ -1,12 +1,13 @@
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from hearthcast import jobs
 from hearthcast.sources import files
@@ -19,6 +20,7 @@ from tests.builders import readings, region, source_table
 from tests.comparison import assert_same_rows, defined_result, tuples
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
+RAIN_HEADER = "fips,date,year,month,precip_inches\n"
 
 
 def published_header(column: str) -> str:
@@ -51,14 +53,23 @@ def test_panel_from_header_csv_files_equals_panel_from_tables(spark, awkward, tm
 
 
 def test_leading_zeros_in_csv_keys_do_not_matter(spark, tmp_path):
-    (tmp_path / "precipitation.csv").write_text("fips,date,year,month,precip_inches\n01001,,2000,02,\n")
+    (tmp_path / "precipitation.csv").write_text(RAIN_HEADER + "01001,,2000,02,\n")
     rows = read_source(spark, str(tmp_path), "precipitation")
     assert tuples(rows, "fips", "month", "precip_inches") == [(1001, 2, None)]
 
 
+def test_files_may_keep_their_published_names(spark, tmp_path):
+    (tmp_path / "weather").mkdir()
+    (tmp_path / "weather" / "Rain_by_County.CSV").write_text(RAIN_HEADER + "1001,,2000,2,0.5\n")
+    listing = {"precipitation": "weather/Rain_by_County.CSV"}
+    (tmp_path / "sources.json").write_text(json.dumps(listing))
+    rows = read_source(spark, str(tmp_path), "precipitation")
+    assert tuples(rows, "fips", "precip_inches") == [(1001, 0.5)]
+
+
 def test_a_word_in_a_trusted_csv_file_stops_the_read(spark, tmp_path):
     # A made-up corrupt line.
-    (tmp_path / "precipitation.csv").write_text("fips,date,year,month,precip_inches\n1,,2000,2,wet\n")
+    (tmp_path / "precipitation.csv").write_text(RAIN_HEADER + "1,,2000,2,wet\n")
     with pytest.raises(SPARK_FAILURES):
         read_source(spark, str(tmp_path), "precipitation").collect()
 

@@ -18,7 +18,7 @@ STREAMED_SOURCE = {
 }
 
 
-def consume_and_stop(spark, data_dir, source, progress, store_batch, pace):
+def consume_and_stop(stream, store_batch, *arguments, **options):
     """Stops when the second batch is stored but not yet recorded, so that it is replayed."""
 
     def store(batch, batch_id):
@@ -26,7 +26,7 @@ def consume_and_stop(spark, data_dir, source, progress, store_batch, pace):
         if batch_id == 1:
             raise InterruptedError("stopped by the test")
 
-    consume(spark, data_dir, source, progress, store, pace)
+    consume(stream, store, *arguments, **options)
 
 
 @pytest.mark.parametrize("name", STREAMED_SOURCE)
@@ -46,3 +46,10 @@ def test_batches_late_rows_and_a_restart_change_nothing(
 
     add_file(folder, source, rows[2::3])
     assert_same_rows(job(spark, folder, out_dir), defined_result(awkward, name))
+
+
+def test_a_stream_leaves_the_session_as_it_was(spark, awkward):
+    before = spark.conf.getAll
+    jobs.stream_update_monitor(spark, awkward)
+    assert spark.conf.getAll == before
+    assert not spark.streams.active
