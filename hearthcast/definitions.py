@@ -2,6 +2,9 @@
 
 Each statement lies in a ``.sql`` file beside its job and is written for clarity, not speed.
 ``${name}`` in a statement stands for the statement of that name, as a subquery.
+
+The statements find NaN with ``isfinite``. Parquet's minimum and maximum leave NaN out, and DuckDB
+may conclude from them that ``isnan`` is never true.
 """
 
 from pathlib import Path

@@ -1,6 +1,6 @@
 WITH checked AS (
     SELECT fips, year, month,
-           NOT isnan(avg_temp_f) AND avg_temp_f > max_temp_f AS avg_above_max,
+           isfinite(avg_temp_f) AND avg_temp_f > max_temp_f AS avg_above_max,
            avg_temp_f < min_temp_f AS avg_below_min,
            min_temp_f > max_temp_f AS min_above_max,
            precip_inches < 0 AS negative_precip,

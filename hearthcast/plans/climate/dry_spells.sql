@@ -2,7 +2,7 @@ WITH months AS (
     SELECT fips, month, make_date(year, month, 1) AS day, max(precip_inches) AS inches,
            avg(max(precip_inches)) OVER (PARTITION BY fips, month) AS usual
     FROM precipitation
-    WHERE fips IS NOT NULL AND precip_inches >= 0 AND NOT isnan(precip_inches)
+    WHERE fips IS NOT NULL AND precip_inches >= 0 AND isfinite(precip_inches)
     GROUP BY fips, year, month
 ),
 dry AS (

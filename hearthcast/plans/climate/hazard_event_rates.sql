@@ -1,7 +1,7 @@
 WITH counts AS (
     SELECT fips, upper(count_column[:4]) AS prefix, events
     FROM ${newest_risk_rows} UNPIVOT (events FOR count_column IN (COLUMNS('_evnts')))
-    WHERE NOT isnan(events)
+    WHERE isfinite(events)
 ),
 rates AS (
     SELECT fips, prefix, hazard, events,

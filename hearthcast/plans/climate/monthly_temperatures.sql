@@ -1,4 +1,4 @@
 SELECT fips, year, month, avg(avg_temp_f) AS temp_f
 FROM avg_temperature
-WHERE fips IS NOT NULL AND NOT isnan(avg_temp_f)
+WHERE fips IS NOT NULL AND isfinite(avg_temp_f)
 GROUP BY ALL

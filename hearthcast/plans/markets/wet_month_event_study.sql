@@ -1,6 +1,6 @@
 WITH rain AS (
     SELECT fips, year * 12 + month AS period, max(precip_inches) AS inches
-    FROM precipitation WHERE fips IS NOT NULL AND NOT isnan(precip_inches) GROUP BY ALL
+    FROM precipitation WHERE fips IS NOT NULL AND isfinite(precip_inches) GROUP BY ALL
 ),
 events AS (
     SELECT fips, rain.period

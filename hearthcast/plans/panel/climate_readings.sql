@@ -1,4 +1,4 @@
-SELECT * REPLACE (IF(isnan(reading), NULL, reading) AS reading)
+SELECT * REPLACE (IF(isfinite(reading), reading, NULL) AS reading)
 FROM (
     SELECT 'avg_temperature', 'avg_temp_f', fips, year, month, avg_temp_f FROM avg_temperature
     UNION ALL

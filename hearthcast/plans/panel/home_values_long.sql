@@ -1,5 +1,5 @@
 SELECT regionid, statecodefips * 1000 + municipalcodefips AS fips,
        split_part(month_column, '_', 2)::INT AS year,
        split_part(month_column, '_', 3)::INT AS month,
-       IF(isnan(cell), NULL, cell) AS home_value
+       IF(isfinite(cell), cell, NULL) AS home_value
 FROM home_values UNPIVOT INCLUDE NULLS (cell FOR month_column IN (COLUMNS('^v_')))

@@ -1,6 +1,6 @@
 WITH levels AS (
     SELECT fips, year, month, avg(sea_level_mm) AS level
-    FROM sea_level WHERE NOT isnan(sea_level_mm) GROUP BY ALL
+    FROM sea_level WHERE isfinite(sea_level_mm) GROUP BY ALL
 ),
 changes AS (
     SELECT later.fips, later.year, later.month, later.level - earlier.level AS sea_level_change

@@ -4,7 +4,7 @@ WITH updates AS (
     FROM climate_updates
 )
 SELECT issue_day, measure, count(*) AS n_updates,
-       count(*) FILTER (reading IS NULL OR isnan(reading)) AS n_withdrawn,
+       count(*) FILTER (reading IS NULL OR NOT isfinite(reading)) AS n_withdrawn,
        count(*) FILTER (fips IS NULL) AS n_no_county,
        count(*) FILTER (age > 1) AS n_backdated,
        max(age)::INT AS max_age_months

@@ -20,7 +20,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+                scan = f"read_parquet('{pattern}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
         return connection.sql(statement).to_arrow_table()
 
 
