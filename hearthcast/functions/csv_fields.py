@@ -4,34 +4,31 @@
 expressions keep the fields as they were delivered, and never raise an error.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The texts that stand for "no value".
 NULL_TOKENS = ["", "NA", "NaN"]
 
-# One field and its closing comma. Nothing backtracks, so long lines take linear time.
-_FIELD = r'( *+(?:"[^"]*+")++ *+|[^,]*+),'
+# Each kind of field captures its text without outer spaces. No quantifier backtracks, so long
+# lines take linear time.
+_QUOTED_FIELD = r'" *+((?: *+(?:[^" ]++|""))*+) *+"'
+_PLAIN_FIELD = r"((?: *+[^, ]++)*+)"
+_COMMA_AND_FIELD = rf", *+(?:{_QUOTED_FIELD}|{_PLAIN_FIELD}) *+(?=,|\z)"
+
 _WHOLE_NUMBER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
-def _unquote(field: Column) -> Column:
-    field = F.trim(field)
-    inner = F.substring(field, 2, F.length(field) - 2)
-    unquoted = F.trim(F.replace(inner, F.lit('""'), F.lit('"')))
-    return F.when(field.like('"%"'), unquoted).otherwise(field)
-
-
 def split_fields(line: Column) -> Column:
     """The fields of a line, without their quotes and outer spaces."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    plain = F.split(line, ",")
-    return (
-        F.when(line.contains('"'), F.transform(quoted, _unquote))
-        .when(line.contains(" "), F.transform(plain, lambda field: F.trim(field)))
-        .otherwise(plain)
-    )
+    # A line holds no line break, so one can separate the fields once their quotes are gone.
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    cleaned = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    is_plain = ~line.contains('"') & ~line.contains(" ")
+    return F.when(is_plain, F.split(line, ",")).otherwise(F.split(cleaned, "\n"))
 
 
 def is_null_token(field: Column) -> Column:
@@ -48,6 +45,13 @@ def whole_number(field: Column, kind: str = "bigint") -> Column:
 
 
 def decimal_number(field: Column) -> Column:
-    """The field's value; null unless it is a finite decimal number."""
-    value = field.try_cast("double")
-    return F.when(field.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
+    """The field's value: null if it has none, and NaN if it is not a decimal number."""
+    number = F.when(field.rlike(_DECIMAL_NUMBER), field.try_cast("double"))
+    return number.when(~is_null_token(field), math.nan)
+
+
+def any_spoilt(numbers: Column | str) -> Column:
+    """True if an array of ``decimal_number`` values holds one that is not finite."""
+    # NaN sorts above infinity.
+    beyond = (F.array_max(numbers) >= math.inf) | (F.array_min(numbers) == -math.inf)
+    return F.coalesce(beyond, F.lit(False))

@@ -8,6 +8,11 @@ MONTHS_OF_YEAR = range(1, 13)
 _SECONDS_PER_DAY = 86_400
 
 
+def each_month() -> Column:
+    """Repeats a row for the months 1 to 12."""
+    return F.expr("explode(sequence(1, 12))")
+
+
 def month_index() -> Column:
     """The index of a row's ``year`` and ``month``."""
     return F.expr("year * 12L + month - 1")

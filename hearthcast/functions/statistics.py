@@ -24,7 +24,9 @@ def correlation(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), F.greatest(F.least(coefficient, F.lit(1.0)), F.lit(-1.0)))
 
 
-def error_metrics(prediction: Column, actual: Column, *names: str, prefix: str = "") -> list[Column]:
+def error_metrics(
+    prediction: Column, actual: Column, *names: str, prefix: str = ""
+) -> list[Column]:
     """The named ones of bias, mse, rmse, mae and r2, over the rows with an actual value."""
     residual = prediction - actual
     mse = F.avg(residual * residual)

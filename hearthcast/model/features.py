@@ -16,6 +16,7 @@ from hearthcast.sources.schemas import (
     HAZARD_FEATURES,
     MEASURES,
     PANEL_FEATURES,
+    SEA_LEVEL,
     TARGET,
     require_columns,
 )
@@ -27,8 +28,6 @@ from hearthcast.sources.tables import (
     write_table,
 )
 
-SEA_LEVEL = "sea_level_change"
-
 # The inputs of the network, in order.
 FEATURES = [*MEASURES, SEA_LEVEL, *HAZARD_FEATURES]
 SCALED_FEATURES = [f"z_{feature}" for feature in FEATURES]

@@ -137,5 +137,6 @@ def effects_with_errors(
     usual = bread * moments.errors(fit)[0] * n_rows / freedom
     correction = n_clusters / (n_clusters - 1) * (n_rows - 1) / freedom
     clustered = correction * bread @ symmetric_matrix(products, len(inputs)) @ bread
-    table = np.column_stack([fit.coefficients, usual.diagonal() ** 0.5, clustered.diagonal() ** 0.5])
+    std_errors = np.sqrt([usual.diagonal(), clustered.diagonal()])
+    table = np.column_stack([fit.coefficients, *std_errors])
     return dict(zip(inputs, map(tuple, table.tolist()), strict=True))

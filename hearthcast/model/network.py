@@ -5,6 +5,7 @@ out here. All weights and biases lie in one flat vector, layer by layer, so that
 tasks can be combined by adding vectors.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -29,9 +30,10 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
 def split_layers(flat: np.ndarray) -> Layers:
-    """Views of a flat vector: for each layer a (units, inputs) matrix and the biases."""
-    parts = np.split(flat, np.cumsum(PART_SIZES)[:-1])
-    return [(w.reshape(len(b), -1), b) for w, b in zip(parts[::2], parts[1::2], strict=True)]
+    """Views of a flat vector, or of a stack of them: each layer's matrix and row of biases."""
+    parts = np.split(flat, np.cumsum(PART_SIZES)[:-1], axis=-1)
+    pairs = zip(parts[::2], parts[1::2], strict=True)
+    return [(matrix.reshape(*biases.shape, -1), biases[..., None, :]) for matrix, biases in pairs]
 
 
 def initial_weights(seed: int) -> np.ndarray:
@@ -60,7 +62,7 @@ def predict(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
             units += biases
             np.maximum(units, 0, out=units)
         outputs[start : start + BLOCK_ROWS] = np.einsum("ij,j->i", units, out_weights[0])
-    return outputs[: len(inputs)] + out_bias
+    return outputs[: len(inputs)] + out_bias[0]
 
 
 def backpropagate(
@@ -72,31 +74,30 @@ def backpropagate(
 ) -> float:
     """Returns the summed squared error and writes the gradient of its mean into ``slopes``.
 
-    ``masks`` holds the dropout factors of the two hidden layers.
+    ``targets`` is a column, and ``masks`` holds the dropout factors of the two hidden layers. For a
+    stack of networks every argument is a stack, and each network gets its own gradient.
     """
     (w1, b1), (w2, b2), (w3, b3) = layers
-    (w1_slope, b1_slope), (w2_slope, b2_slope), (w3_slope, b3_slope) = slopes
 
     # A gate is what a unit's sum is multiplied by: 0 if it is negative or dropped.
-    first = inputs.dot(w1.T) + b1
+    first = inputs @ w1.mT + b1
     first_gate = (first > 0) * masks[0]
     first *= first_gate
-    second = first.dot(w2.T) + b2
+    second = first @ w2.mT + b2
     second_gate = (second > 0) * masks[1]
     second *= second_gate
-    errors = second.dot(w3[0]) + b3 - targets
+    errors = second @ w3.mT + b3 - targets
 
-    ones = np.ones_like(errors)
-    flow = (errors * (2 / len(errors)))[:, None]
-    flow.T.dot(second, out=w3_slope)
-    ones.dot(flow, out=b3_slope)
-    flow = flow.dot(w3) * second_gate
-    flow.T.dot(first, out=w2_slope)
-    ones.dot(flow, out=b2_slope)
-    flow = flow.dot(w2) * first_gate
-    flow.T.dot(inputs, out=w1_slope)
-    ones.dot(flow, out=b1_slope)
-    return float(errors.dot(errors))
+    n_rows = inputs.shape[-2]
+    output_flow = errors * (2 / n_rows)
+    second_flow = output_flow * w3 * second_gate
+    first_flow = second_flow @ w2 * first_gate
+    ones = np.ones((1, n_rows), inputs.dtype)
+    by_layer = zip([first_flow, second_flow, output_flow], [inputs, first, second], slopes)
+    for flow, layer_inputs, (matrix_slope, bias_slope) in by_layer:
+        np.matmul(flow.mT, layer_inputs, out=matrix_slope)
+        np.matmul(ones, flow, out=bias_slope)
+    return float(np.vdot(errors, errors))
 
 
 def adam_at_rest(weights: np.ndarray) -> np.ndarray:
@@ -122,11 +123,11 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -
 
 
 def _dropout_masks(
-    rng: np.random.Generator, dropout: float, batch_size: int
+    rng: np.random.Generator, dropout: float, *batch_shape: int
 ) -> Iterator[Sequence[np.ndarray]]:
     """The factors of both hidden layers for batch after batch, drawn a block at a time."""
-    n_batches, n_levels = BLOCK_ROWS // batch_size + 1, 2**16
-    shapes = [(n_batches, batch_size, n_units) for n_units in LAYER_SIZES[1:-1]]
+    n_batches, n_levels = math.ceil(BLOCK_ROWS / math.prod(batch_shape)), 2**16
+    shapes = [(n_batches, *batch_shape, n_units) for n_units in LAYER_SIZES[1:-1]]
     least_kept, rescaled = round(dropout * n_levels), np.float32(1 / (1 - dropout))
     while True:
         draws = [rng.integers(n_levels, size=shape, dtype=np.uint16) for shape in shapes]
@@ -142,22 +143,28 @@ def run_epoch(
     rate: float,
     dropout: float,
     batch_size: int,
-) -> tuple[np.ndarray, float]:
+    n_lanes: int = 1,
+) -> tuple[np.ndarray, int, float]:
     """Mini-batch Adam, in single precision, over shuffled rows whose last column is the target.
 
-    Returns the new state and the summed squared error that the rows met.
+    The rows are dealt to ``n_lanes`` copies of the network, which learn in step and are then
+    averaged. One batch is too small to keep a core busy; a stack of them is not. The few rows that
+    do not divide evenly are learnt last. Returns the new state, the steps now done, and the summed
+    squared error that the rows met.
     """
-    state = state.astype(np.float32)
     rows = rng.permutation(rows.astype(np.float32))
-    inputs, targets = rows[:, :-1].copy(), rows[:, -1].copy()
-    gradient = np.empty(N_PARAMETERS, np.float32)
-    layers, slopes = split_layers(state[0]), split_layers(gradient)
-    all_masks = _dropout_masks(rng, dropout, batch_size)
-
-    squared_error = 0.0
-    for step, start in enumerate(range(0, len(rows), batch_size), start=steps_done + 1):
-        x, y = inputs[start : start + batch_size], targets[start : start + batch_size]
-        masks = [mask[: len(y)] for mask in next(all_masks)]
-        squared_error += backpropagate(layers, x, y, masks, slopes)
-        adam_step(state, gradient, step, rate)
-    return state.astype(np.float64), squared_error
+    dealt, left_over = np.split(rows, [len(rows) - len(rows) % n_lanes])
+
+    step, squared_error = steps_done, 0.0
+    for lanes in (dealt.reshape(n_lanes, -1, rows.shape[1]), left_over[None]):
+        stack = state[:, None].astype(np.float32).repeat(len(lanes), axis=1)
+        gradients = np.empty_like(stack[0])
+        layers, slopes = split_layers(stack[0]), split_layers(gradients)
+        all_masks = _dropout_masks(rng, dropout, len(lanes), batch_size)
+        for start in range(0, lanes.shape[1], batch_size):
+            batch, step = lanes[:, start : start + batch_size], step + 1
+            masks = [mask[:, : batch.shape[1]] for mask in next(all_masks)]
+            squared_error += backpropagate(layers, batch[..., :-1], batch[..., -1:], masks, slopes)
+            adam_step(stack, gradients, step, rate)
+        state = stack.mean(axis=1, dtype=np.float64)
+    return state, step, squared_error

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
-from hearthcast.functions.months import MONTHS_OF_YEAR, month_index, year_and_month
+from hearthcast.functions.months import MONTHS_OF_YEAR, each_month, month_index, year_and_month
 from hearthcast.functions.numbers import nan_to_null
 
 
@@ -34,6 +34,12 @@ def pack_months(rows: DataFrame, column: str, resolve: str) -> DataFrame:
     )
 
 
+def count_by_month(rows: DataFrame, name: str) -> DataFrame:
+    """One row per county and year, null counties included, with its twelve row counts."""
+    slots = ", ".join(f"count(1) FILTER (WHERE month = {m})" for m in MONTHS_OF_YEAR)
+    return rows.groupBy(*COUNTY_YEAR).agg(F.expr(f"array({slots}) AS {name}"))
+
+
 def pick_month(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replaces packed columns by the value of each row's ``month``."""
     return rows.withColumns({column: F.expr(f"get({column}, month - 1)") for column in columns})
@@ -41,7 +47,7 @@ def pick_month(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def unpack_months(packed: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per county-month in ``months_seen``, with that month's value of each column."""
-    months = packed.withColumn("month", F.expr("explode(sequence(1, 12))"))
+    months = packed.withColumn("month", each_month())
     return pick_month(months.where("getbit(months_seen, month) = 1"), columns).drop("months_seen")
 
 

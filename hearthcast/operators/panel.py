@@ -22,7 +22,7 @@ from hearthcast.operators.hazards import hazard_features
 from hearthcast.operators.monthly import pack_months, pick_month, unpack_months
 from hearthcast.operators.relational import lookup_join
 from hearthcast.sources.catalog import Sources
-from hearthcast.sources.schemas import HAZARD_FEATURES, SOURCE_OF_MEASURE, TARGET
+from hearthcast.sources.schemas import HAZARD_FEATURES, SEA_LEVEL, SOURCE_OF_MEASURE, TARGET
 from hearthcast.sources.tables import cached, distinct_years
 
 _SIDE_MEASURES = ["max_temp_f", "min_temp_f", "precip_inches"]
@@ -138,6 +138,6 @@ def county_histories(sources: Sources) -> DataFrame:
 def build_panel_with_sea_level(sources: Sources, gauges: DataFrame) -> DataFrame:
     """The panel with a measured ``sea_level_change``; null where a county has no measurement."""
     lookups = Lookups.of(sources)
-    changes = pack_months(sea_level_changes(gauges), "sea_level_change", "max")
-    lookups = replace(lookups, monthly={**lookups.monthly, "sea_level_change": changes})
+    changes = pack_months(sea_level_changes(gauges), SEA_LEVEL, "max")
+    lookups = replace(lookups, monthly={**lookups.monthly, SEA_LEVEL: changes})
     return lookups.complete(sources["avg_temperature"])

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
-from hearthcast.functions.months import month_index
+from hearthcast.functions.months import each_month, month_index
 from hearthcast.operators.climate import valid_readings
+from hearthcast.operators.monthly import count_by_month, pick_month
 from hearthcast.operators.prices import county_price_changes, month_columns, region_fips
 from hearthcast.operators.relational import union_all
 from hearthcast.sources.catalog import Sources, load_sources
@@ -30,13 +31,27 @@ def _source_keys(sources: Sources) -> dict[str, DataFrame]:
     }
 
 
+def _key_counts(sources: Sources) -> dict[str, DataFrame]:
+    """Each source's rows per key, in a column of its name. Those of months are packed by year."""
+
+    def count(name: str, keys: DataFrame) -> DataFrame:
+        if name in CLIMATE_SOURCES:
+            return count_by_month(keys, name)
+        return keys.groupBy("fips").agg(F.count("*").alias(name))
+
+    return {name: count(name, keys) for name, keys in _source_keys(sources).items()}
+
+
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the join keys of the six panel sources are filled and unique."""
+    """Check that the join keys of the six panel sources are filled and unique.
 
-    def audit(name: str, keys: DataFrame) -> DataFrame:
-        filled = " AND ".join(f"{column} IS NOT NULL" for column in keys.columns)
-        per_key = keys.groupBy(*keys.columns).agg(F.count("*").alias("n"))
-        return per_key.selectExpr("n AS n_all", f"IF({filled}, n, 0) AS n").selectExpr(
+    One row per source. A failed check is reported in ``passed`` and does not stop the job.
+    """
+
+    def audit(name: str, counts: DataFrame) -> DataFrame:
+        n_rows = F.explode(name) if name in CLIMATE_SOURCES else F.col(name)
+        per_key = counts.withColumn("n_all", n_rows)
+        return per_key.withColumn("n", F.expr("IF(fips IS NULL, 0, n_all)")).selectExpr(
             f"'{name}' AS source_name",
             "sum(n_all) AS n_rows",
             "sum(n_all - n) AS n_null_key",
@@ -46,8 +61,8 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "max(n) AS max_rows_per_key",
         )
 
-    keys = _source_keys(load_sources(spark, data_dir))
-    report = union_all(audit(name, rows) for name, rows in keys.items()).fillna(0)
+    counts = _key_counts(load_sources(spark, data_dir))
+    report = union_all(audit(name, rows) for name, rows in counts.items()).fillna(0)
     return report.withColumn("passed", F.expr("n_null_key = 0 AND n_repeated_keys = 0"))
 
 
@@ -63,12 +78,12 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Only counts are multiplied; the rows are never made. A count stops at the largest bigint.
     """
     sources = load_sources(spark, data_dir)
-    counts = {
-        name: keys.where("fips IS NOT NULL").groupBy(*keys.columns).agg(F.count("*").alias(name))
-        for name, keys in _source_keys(sources).items()
-    }
+    counts = {name: rows.where("fips IS NOT NULL") for name, rows in _key_counts(sources).items()}
     spine, *sides = CLIMATE_SOURCES
-    months = reduce(lambda a, b: a.join(b, COUNTY_MONTH, "left"), map(counts.get, CLIMATE_SOURCES))
+    years = counts[spine]
+    for side in sides:
+        years = years.join(counts[side].hint("merge"), COUNTY_YEAR, "left")
+    months = pick_month(years.withColumn("month", each_month()), CLIMATE_SOURCES)
     climate_rows = reduce(_times_matches, sides, F.col(spine))
 
     value_months = month_columns(sources["home_values"].columns)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
-from hearthcast.functions.months import month_index, month_start
+from hearthcast.functions.months import each_month, month_index, month_start
 from hearthcast.operators.climate import valid_readings
 from hearthcast.operators.panel import build_panel
 from hearthcast.operators.profiling import summarize
 from hearthcast.operators.relational import union_all
+from hearthcast.plans.inputs import load_panel
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import CLIMATE_SOURCES, PANEL_FEATURES, TARGET
 
@@ -52,7 +53,7 @@ def climate_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only the first and last month of an unbroken run can border on a gap.
     before, own, after = (F.expr(f"getbit(months_seen, month + {n}) = 1") for n in (-1, 0, 1))
     borders = (
-        county_years.withColumn("month", F.expr("explode(sequence(1, 12))"))
+        county_years.withColumn("month", each_month())
         .where(own & ~(before & after))
         .select("source_name", "fips", month_index().alias("at"), after.alias("goes_on"))
     )
@@ -84,12 +85,12 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         for column in [*PANEL_FEATURES, TARGET]
     ]
-    return summarize(build_panel(load_sources(spark, data_dir)), lines, by=["year"])
+    return summarize(load_panel(spark, data_dir), lines, by=["year"])
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tails of each feature and of the target, in one pass."""
-    labelled = build_panel(load_sources(spark, data_dir)).where(F.isnotnull(TARGET))
+    labelled = load_panel(spark, data_dir).where(F.isnotnull(TARGET))
     fractions = [percent / 100 for percent in _PERCENTS]
     lines = [
         [

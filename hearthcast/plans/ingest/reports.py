@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.csv_fields import is_null_token, split_fields
 from hearthcast.sources import deliveries, files
-from hearthcast.sources.catalog import read_source
-from hearthcast.sources.deliveries import BAD_VERDICTS
-from hearthcast.sources.tables import write_table
+from hearthcast.sources.deliveries import VERDICTS
+from hearthcast.sources.lines import read_delivery
+from hearthcast.sources.tables import materialize, write_table
 
 # The shapes of value that type inference tells apart, beside null and "other".
 _SHAPES = {
@@ -25,16 +25,20 @@ def csv_delivery_report(
     Writes ``delivery_report``, and the bad lines unchanged to ``quarantine``.
     """
     folder = files.output_folder(spark, out_dir)
-    parsed = deliveries.parse_all(read_source(spark, data_dir, "csv_lines"))
-    verdict = F.col("verdict")
-    judged = parsed.select(*deliveries.LINE_COLUMNS, verdict)
-    with deliveries.quarantined(judged, f"{folder}/quarantine/csv_lines") as held:
-        report = held.groupBy("source_name", "file_name").agg(
-            F.count("*").alias("n_lines"),
-            *(F.count_if(verdict == v).alias(f"n_{v}") for v in ["skipped", "good", *BAD_VERDICTS]),
-            F.min(F.when(verdict.isin(BAD_VERDICTS), F.col("line_no"))).alias("first_bad_line"),
-        )
-        return write_table(report, f"{folder}/delivery_report")
+    parsed = deliveries.parse_all(read_delivery(spark, data_dir))
+    # Each bad line keeps a row of its own; the other lines of a file collapse into counts.
+    tallies = materialize(
+        deliveries.only_if_bad(parsed, "line_id", "line_no", "line_text")
+        .groupBy(*deliveries.LINE_COLUMNS, "verdict")
+        .agg(F.count("*").alias("n"))
+    )
+    deliveries.write_quarantine(tallies, f"{folder}/quarantine/csv_lines")
+    report = tallies.groupBy("source_name", "file_name").agg(
+        F.sum("n").alias("n_lines"),
+        *(F.expr(f"sum(IF(verdict = '{verdict}', n, 0)) AS n_{verdict}") for verdict in VERDICTS),
+        F.min("line_no").alias("first_bad_line"),
+    )
+    return write_table(report, f"{folder}/delivery_report")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts show what spoils a numeric column. A source's first header names its columns; lines
     that repeat it or have another number of fields are left out.
     """
-    lines = read_source(spark, data_dir, "csv_lines")
+    lines = read_delivery(spark, data_dir)
     headers = (
         lines.where("line_no = 1")
         .groupBy("source_name")

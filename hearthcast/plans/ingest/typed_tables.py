@@ -1,4 +1,4 @@
-"""Jobs that turn ``csv_lines`` into typed tables. Bad lines go to ``quarantine``."""
+"""Jobs that turn a CSV delivery into typed tables. Bad lines go to ``quarantine``."""
 
 import logging
 from dataclasses import replace
@@ -10,10 +10,11 @@ from hearthcast.operators.hazards import hazard_features
 from hearthcast.operators.panel import Lookups
 from hearthcast.operators.prices import county_series
 from hearthcast.sources import deliveries, files
-from hearthcast.sources.catalog import read_source
 from hearthcast.sources.deliveries import good_lines, quarantined
+from hearthcast.sources.lines import read_delivery
+from hearthcast.sources.panel_files import panel_table
 from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, HOME_VALUE_MONTHS
-from hearthcast.sources.tables import YearlyTable, read_table, write_partitioned, write_table
+from hearthcast.sources.tables import read_table, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 def climate_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the lines of the four climate sources into ``climate_readings``, laid out by source."""
     folder = files.output_folder(spark, out_dir)
-    parsed = deliveries.parse_climate(read_source(spark, data_dir, "csv_lines"))
+    parsed = deliveries.parse_climate(read_delivery(spark, data_dir))
     with quarantined(parsed, f"{folder}/quarantine/climate_lines") as lines:
         readings = good_lines(lines)
         write_partitioned(readings, f"{folder}/climate_readings", "source_name")
@@ -33,7 +34,7 @@ def home_values_csv_ingest(
 ) -> DataFrame:
     """Parse the wide home-value lines into ``home_value_series``, one array of months each."""
     folder = files.output_folder(spark, out_dir)
-    parsed = deliveries.parse_home_values(read_source(spark, data_dir, "csv_lines"))
+    parsed = deliveries.parse_home_values(read_delivery(spark, data_dir))
     with quarantined(parsed, f"{folder}/quarantine/home_value_lines") as lines:
         return write_table(good_lines(lines).drop("source_name"), f"{folder}/home_value_series")
 
@@ -41,7 +42,7 @@ def home_values_csv_ingest(
 def risk_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the county hazard lines into ``county_risks``, with the fields the panel needs."""
     folder = files.output_folder(spark, out_dir)
-    parsed = deliveries.parse_risk(read_source(spark, data_dir, "csv_lines"))
+    parsed = deliveries.parse_risk(read_delivery(spark, data_dir))
     with quarantined(parsed, f"{folder}/quarantine/risk_lines") as lines:
         return write_table(good_lines(lines).drop("source_name"), f"{folder}/county_risks")
 
@@ -81,11 +82,10 @@ def feature_panel_from_csv(
     ``delivered_panel_report.json`` holds the row count.
     """
     folder = files.output_folder(spark, out_dir)
-    parsed = deliveries.parse_all(read_source(spark, data_dir, "csv_lines"))
+    parsed = deliveries.parse_all(read_delivery(spark, data_dir))
+    table = panel_table(spark, folder, "delivered_panel")
     with quarantined(parsed, f"{folder}/quarantine/csv_lines") as lines:
-        panel = _panel_of_lines(good_lines(lines))
-        table = YearlyTable(spark, f"{folder}/delivered_panel", panel.schema)
-        table.write(panel)
+        table.write(_panel_of_lines(good_lines(lines)))
 
     stored = table.read()
     total_rows = stored.count()

@@ -64,16 +64,14 @@ def feature_panel_backfill(
     years = distinct_years(sources["avg_temperature"])
     store_missing_years(spark, sources, folder, years[: len(years) // 2])
     store_missing_years(spark, sources, folder, years)
-
-    summary = (
-        panel_table(spark, folder)
-        .read()
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("fips").alias("n_counties"),
-            F.count(TARGET).alias("n_with_target"),
-            F.avg(TARGET).alias("mean_price_change"),
-        )
+    table = panel_table(spark, folder)
+    table.mark_written()
+
+    stored = table.read()
+    summary = stored.groupBy("year").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("fips").alias("n_counties"),
+        F.count(TARGET).alias("n_with_target"),
+        F.avg(TARGET).alias("mean_price_change"),
     )
     return finished_years(spark, folder).join(summary, "year")

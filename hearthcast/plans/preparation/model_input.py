@@ -7,17 +7,16 @@ from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.functions.numbers import count_true
 from hearthcast.model import features
 from hearthcast.model.features import FEATURES, SEED, VALIDATION_SHARE, TrainingSet
-from hearthcast.operators.panel import build_panel
 from hearthcast.operators.sampling import exact_split
+from hearthcast.plans.inputs import load_panel
 from hearthcast.sources import files
-from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import materialize
 
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop panel rows without a target and fill missing features with their exact medians."""
-    labelled = materialize(features.labelled_rows(build_panel(load_sources(spark, data_dir))))
+    labelled = materialize(features.labelled_rows(load_panel(spark, data_dir)))
     counted = labelled.withColumn("n_filled", count_true(map(F.isnull, FEATURES)))
     filled = counted.withColumns(features.filled(features.fit_medians(labelled)))
     return filled.select(*COUNTY_MONTH, *FEATURES, TARGET, "n_filled")
@@ -25,7 +24,7 @@ def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the medians and the scaler that training uses, and store ``feature_statistics``."""
-    data = TrainingSet.prepare(build_panel(load_sources(spark, data_dir)))
+    data = TrainingSet.prepare(load_panel(spark, data_dir))
     return data.store_statistics(files.output_folder(spark, out_dir))
 
 
@@ -35,14 +34,14 @@ def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Writes ``training_set``, laid out by side, and ``feature_statistics`` for scoring to reuse.
     """
     folder = files.output_folder(spark, out_dir)
-    TrainingSet.prepare(build_panel(load_sources(spark, data_dir))).store(folder)
+    TrainingSet.prepare(load_panel(spark, data_dir)).store(folder)
     return TrainingSet.load(spark, folder).rows
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled rows at random so that exactly a fifth, rounded up, is for validation."""
-    panel = build_panel(load_sources(spark, data_dir, ["avg_temperature", "home_values"]))
-    labelled = panel.where(F.isnotnull(TARGET))
+    panel = load_panel(spark, data_dir, ["avg_temperature", "home_values"])
+    labelled = panel.select(*COUNTY_MONTH, "avg_temp_f", TARGET).where(F.isnotnull(TARGET))
     side = F.when(F.col("chosen"), "val").otherwise("train")
     return exact_split(labelled, VALIDATION_SHARE, SEED).withColumn("side", side).drop("chosen")
 
@@ -52,7 +51,7 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     side = F.when(F.isnotnull(TARGET), features.side_of_row())
     is_incomplete = count_true(map(F.isnull, PANEL_FEATURES)) > 0
     return (
-        build_panel(load_sources(spark, data_dir))
+        load_panel(spark, data_dir)
         .withColumn("side", side)
         .agg(
             F.count("*").alias("n_rows"),

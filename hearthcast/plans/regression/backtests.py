@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.model.linear import Moments
-from hearthcast.operators.panel import build_panel
-from hearthcast.sources.catalog import load_sources
+from hearthcast.plans.inputs import load_panel
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import small_table
 
@@ -24,7 +23,7 @@ _ERROR_COLUMNS = "n_train bigint, n_test bigint, mse double, bias double, naive_
 def _moments_by(group: Column, spark: SparkSession, data_dir: str) -> dict[int, Moments]:
     """The moments of the panel rows that have every feature and a target."""
     columns = [*PANEL_FEATURES, TARGET]
-    complete = build_panel(load_sources(spark, data_dir)).dropna(subset=columns)
+    complete = load_panel(spark, data_dir).dropna(subset=columns)
     return Moments.by_group(complete, group, columns)
 
 

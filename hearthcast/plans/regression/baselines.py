@@ -10,9 +10,8 @@ from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.functions.statistics import error_metrics
 from hearthcast.model.features import SCALED_FEATURES, SEED, TrainingSet
 from hearthcast.model.linear import Moments
-from hearthcast.operators.panel import build_panel
+from hearthcast.plans.inputs import load_panel
 from hearthcast.sources import files
-from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 
 FOREST = {"numTrees": 12, "maxDepth": 8, "minInstancesPerNode": 20, "featureSubsetStrategy": "0.6"}
@@ -20,7 +19,7 @@ FOREST = {"numTrees": 12, "maxDepth": 8, "minInstancesPerNode": 20, "featureSubs
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares on the prepared features: the baseline that the network has to match."""
-    data = TrainingSet.prepare(build_panel(load_sources(spark, data_dir)))
+    data = TrainingSet.prepare(load_panel(spark, data_dir))
     inputs = [f"z_{feature}" for feature in PANEL_FEATURES]
     moments = Moments.by_group(data.side("train"), F.col("side"), [*inputs, TARGET])
     if not moments:
@@ -47,7 +46,7 @@ def tree_model_challenger(
     Saves the fitted ``forest_model`` with its feature statistics, and returns its predictions for
     the validation rows.
     """
-    data = TrainingSet.prepare(build_panel(load_sources(spark, data_dir)))
+    data = TrainingSet.prepare(load_panel(spark, data_dir))
     assembler = VectorAssembler(inputCols=SCALED_FEATURES, outputCol="features")
     forest = RandomForestRegressor(labelCol=TARGET, seed=SEED, **FOREST)
     model = Pipeline(stages=[assembler, forest]).fit(data.side("train"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hearthcast.functions.statistics import complete_pairs, correlation, varies
 from hearthcast.model.fixed_effects import fit_fixed_effects
 from hearthcast.model.linear import effects_with_errors
-from hearthcast.operators.panel import build_panel, county_histories
+from hearthcast.operators.panel import county_histories
 from hearthcast.operators.profiling import summarize
+from hearthcast.plans.inputs import load_panel
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import materialize, small_table
@@ -26,7 +27,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = list(combinations(range(len(columns)), 2))
     positions = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs)
     found = (
-        build_panel(load_sources(spark, data_dir))
+        load_panel(spark, data_dir)
         .select(F.array(*columns).alias("values"))
         .selectExpr("values", f"inline(array({positions}))")
         .selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
@@ -56,7 +57,7 @@ def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
             (correlation(F.col(feature), F.col(TARGET)) ** 2).alias("r2"),
         ]
 
-    return summarize(build_panel(load_sources(spark, data_dir)), map(line, PANEL_FEATURES))
+    return summarize(load_panel(spark, data_dir), map(line, PANEL_FEATURES))
 
 
 def clustered_effect_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def clustered_effect_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     within a county. The figures are null if the complete rows do not determine them.
     """
     columns = [*PANEL_FEATURES, TARGET]
-    complete = build_panel(load_sources(spark, data_dir)).select("fips", *columns).dropna()
+    complete = load_panel(spark, data_dir).select("fips", *columns).dropna()
     found = effects_with_errors(materialize(complete), PANEL_FEATURES, TARGET, cluster="fips")
     report = small_table(
         spark,

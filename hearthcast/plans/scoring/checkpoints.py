@@ -11,11 +11,11 @@ from hearthcast.model.checkpoints import Checkpoint, latest_checkpoint, save_mod
 from hearthcast.model.features import SCALED_FEATURES, labelled_rows
 from hearthcast.model.scoring import prediction, score
 from hearthcast.model.training import fine_tune
-from hearthcast.operators.panel import build_panel
 from hearthcast.operators.profiling import summarize
+from hearthcast.plans.inputs import load_panel, load_panel_and_network
 from hearthcast.sources import files
-from hearthcast.sources.catalog import load_sources
-from hearthcast.sources.schemas import SCORING_SOURCES, TARGET
+from hearthcast.sources.catalog import read_source
+from hearthcast.sources.schemas import TARGET
 from hearthcast.sources.tables import materialize, small_table, write_table
 
 SCORE_COLUMNS = [*COUNTY_MONTH, "avg_temp_f", TARGET, "prediction"]
@@ -30,22 +30,21 @@ _METRICS_SCHEMA = (
 
 def checkpoint_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict every panel row's price change with the latest network, into ``panel_scores``."""
-    sources = load_sources(spark, data_dir, SCORING_SOURCES)
-    scored = score(build_panel(sources), latest_checkpoint(sources["model_checkpoints"]))
+    scored = score(*load_panel_and_network(spark, data_dir))
     folder = files.output_folder(spark, out_dir)
     return write_table(scored.select(*SCORE_COLUMNS), f"{folder}/panel_scores")
 
 
 def checkpoint_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate every saved network in one pass, and store the best as ``current_model``."""
-    sources = load_sources(spark, data_dir, SCORING_SOURCES)
+    checkpoints = read_source(spark, data_dir, "model_checkpoints")
     # Checkpoints come one per epoch at most; their number does not grow with the data.
-    saved = [Checkpoint.from_row(row) for row in sources["model_checkpoints"].collect()]
+    saved = [Checkpoint.from_row(row) for row in checkpoints.collect()]
     if not saved:
         return small_table(spark, [], _METRICS_SCHEMA)
     saved.sort(key=lambda checkpoint: checkpoint.epoch)
 
-    scored = labelled_rows(build_panel(sources)).select(
+    scored = labelled_rows(load_panel(spark, data_dir)).select(
         TARGET, F.array(*map(prediction, saved)).alias("predictions")
     )
     lines = [
@@ -74,13 +73,13 @@ def checkpoint_fine_tuning(
 
     ``fine_tuned_checkpoints`` holds the old checkpoints and, one epoch later, the new one.
     """
-    sources = load_sources(spark, data_dir, SCORING_SOURCES)
-    start = latest_checkpoint(sources["model_checkpoints"])
-    labelled = labelled_rows(build_panel(sources))
+    checkpoints = read_source(spark, data_dir, "model_checkpoints")
+    start = latest_checkpoint(checkpoints)
+    labelled = labelled_rows(load_panel(spark, data_dir))
     scaled = labelled.select(*start.scaling.standardised(), TARGET).toDF(*SCALED_FEATURES, TARGET)
     weights, losses = fine_tune(materialize(scaled), start.weights, FINE_TUNING_STEPS)
 
     tuned = replace(start, epoch=start.epoch + 1, weights=weights).to_table(spark)
-    kept = sources["model_checkpoints"].unionByName(tuned, allowMissingColumns=True)
+    kept = checkpoints.unionByName(tuned, allowMissingColumns=True)
     write_table(kept, f"{files.output_folder(spark, out_dir)}/fine_tuned_checkpoints")
     return small_table(spark, losses, "step int, n_rows bigint, mse double")

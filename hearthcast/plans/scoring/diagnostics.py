@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import state_code
 from hearthcast.functions.statistics import error_metrics
-from hearthcast.model.checkpoints import Checkpoint, latest_checkpoint
 from hearthcast.model.features import FEATURES, SEED, filled, labelled_rows, with_features
 from hearthcast.model.scoring import prediction, score
-from hearthcast.operators.panel import build_panel
 from hearthcast.operators.profiling import summarize
 from hearthcast.operators.sampling import uniform_sample
+from hearthcast.plans.inputs import load_panel_and_network
 from hearthcast.plans.scoring.checkpoints import SCORE_COLUMNS
-from hearthcast.sources.catalog import load_sources
-from hearthcast.sources.schemas import SCORING_SOURCES, TARGET, TEMPERATURES
+from hearthcast.sources.schemas import TARGET, TEMPERATURES
 from hearthcast.sources.tables import materialize
 
 SUBTOTAL = -1
@@ -22,14 +20,9 @@ SAMPLE_ROWS = 2000
 WARMINGS_F = [1, 2, 4]
 
 
-def _panel_and_network(spark: SparkSession, folder: str) -> tuple[DataFrame, Checkpoint]:
-    sources = load_sources(spark, folder, SCORING_SOURCES)
-    return build_panel(sources), latest_checkpoint(sources["model_checkpoints"])
-
-
 def residual_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the network's errors by state and year. A subtotal has -1 for its state or year."""
-    panel, checkpoint = _panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir)
     metrics = error_metrics(F.col("prediction"), F.col(TARGET), "bias", "mae", "rmse", "r2")
     return (
         score(panel.where(F.isnotnull(TARGET)), checkpoint)
@@ -45,7 +38,7 @@ def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``line_start`` and ``line_end`` are the ends of the diagonal on which predictions are exact.
     """
-    panel, checkpoint = _panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir)
     cells = materialize(
         score(panel.where(F.isnotnull(TARGET)), checkpoint)
         .groupBy(
@@ -68,14 +61,14 @@ def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable uniform sample of 2000 labelled rows, and score only those."""
-    panel, checkpoint = _panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir)
     sample = uniform_sample(panel.where(F.isnotnull(TARGET)), SAMPLE_ROWS, SEED)
     return score(sample, checkpoint).select(*SCORE_COLUMNS)
 
 
 def warming_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each county's mean price change if every month were 1, 2 or 4 degrees warmer."""
-    panel, checkpoint = _panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir)
     inputs = filled(checkpoint.scaling.fills)
     scenarios = {
         f"warmer_{warming}": prediction(checkpoint, {t: inputs[t] + warming for t in TEMPERATURES})
@@ -98,7 +91,7 @@ def warming_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far error and predictions move when a feature is set to its stand-in value."""
-    panel, checkpoint = _panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir)
     masked = {
         feature: prediction(checkpoint, {feature: F.lit(fill)})
         for feature, fill in zip(FEATURES, checkpoint.scaling.fills, strict=True)

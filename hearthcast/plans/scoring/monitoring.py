@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthcast.model.checkpoints import latest_checkpoint
 from hearthcast.model.features import FEATURES, with_features
 from hearthcast.model.scoring import score
-from hearthcast.operators.panel import build_panel
 from hearthcast.operators.percentiles import exact_percentiles
-from hearthcast.sources.catalog import load_sources
-from hearthcast.sources.schemas import PANEL_FEATURES, SCORING_SOURCES, TARGET
+from hearthcast.plans.inputs import load_panel_and_network
+from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import materialize, small_table
 
 # Twelve bins, half a deviation wide and open at both ends, and one for missing values.
@@ -39,11 +37,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``psi`` is the population stability index over bins in the network's own scale: 0 for equal
     distributions, and above about 0.25 when the network meets inputs unlike the earlier ones.
     """
-    sources = load_sources(spark, data_dir, SCORING_SOURCES)
-    scaling = latest_checkpoint(sources["model_checkpoints"]).scaling
-    bins = map(_bin_of, FEATURES, scaling.centers, scaling.spreads)
+    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    bins = map(_bin_of, FEATURES, checkpoint.scaling.centers, checkpoint.scaling.spreads)
     counts = (
-        with_features(build_panel(sources))
+        with_features(panel)
         .select("year", *bins)
         .unpivot("year", PANEL_FEATURES, "feature", "bin")
         .groupBy("feature", "year", "bin")
@@ -76,9 +73,8 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``margin`` is the percentile of the preceding year's absolute errors, and ``coverage`` the
     percentage of the year's own rows within it. The two percentages agree while errors are stable.
     """
-    sources = load_sources(spark, data_dir, SCORING_SOURCES)
-    labelled = build_panel(sources).where(F.isnotnull(TARGET))
-    scored = score(labelled, latest_checkpoint(sources["model_checkpoints"]))
+    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    scored = score(panel.where(F.isnotnull(TARGET)), checkpoint)
     errors = materialize(scored.selectExpr("year", f"abs(prediction - {TARGET}) AS error"))
 
     fractions = [percent / 100 for percent in INTERVAL_PERCENTS]

@@ -68,5 +68,6 @@ def climate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = climate_of_any_source(sources).select(
         *COUNTY_MONTH, F.struct(*MEASURES).alias("old")
     )
-    both = revisions.latest_climate(sources["climate_updates"]).join(delivered, COUNTY_MONTH, "left")
+    latest = revisions.latest_climate(sources["climate_updates"])
+    both = latest.join(delivered, COUNTY_MONTH, "left")
     return summarize(both, map(_impact_on, MEASURES), by=["year"]).where("n_updated > 0")

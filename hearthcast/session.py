@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One panel build generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stages with the same code, such as those of the four climate sources, then share one class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -9,6 +9,7 @@ them differently and may hold more of them.
 import re
 from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,6 +36,8 @@ _READ_OPTIONS = {
     },
 }
 
+_CSV_FILE = re.compile(r"\.csv(\.gz|\.bz2)?$", re.IGNORECASE)
+
 # Published headers that are SQL keywords, and the columns they become.
 _KEYWORD_HEADERS = {
     "start": "start_",
@@ -51,17 +54,29 @@ def column_name(header: str) -> str:
     return f"v_{name}" if name[:1].isdigit() else _KEYWORD_HEADERS.get(name, name)
 
 
-def _locate(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """A source's path and format."""
+class Location(NamedTuple):
+    path: str
+    file_format: str
+
+
+def find_source(spark: SparkSession, folder: str, name: str) -> Location | None:
+    """Where the folder keeps a source; None if it has no such source."""
     for file_format in _READ_OPTIONS:
         if files.exists(spark, path := f"{folder}/{name}.{file_format}"):
-            return path, file_format
+            return Location(path, file_format)
     listed = (files.read_json(spark, f"{folder}/sources.json") or {}).get(name)
     if listed is None:
+        return None
+    return Location(f"{folder}/{listed}", "csv" if _CSV_FILE.search(listed) else "parquet")
+
+
+def _locate(spark: SparkSession, folder: str, name: str) -> Location:
+    location = find_source(spark, folder, name)
+    if location is None:
         raise FileNotFoundError(
             f"{folder} holds no {name}.parquet, no {name}.csv and no valid sources.json with {name}"
         )
-    return f"{folder}/{listed}", "csv" if listed.lower().endswith(".csv") else "parquet"
+    return location
 
 
 def _declared_schema(name: str, stored: T.StructType) -> T.StructType:

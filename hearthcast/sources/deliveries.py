@@ -4,13 +4,14 @@ The parsers take rows of ``csv_lines`` and return each of them with its typed va
 ``verdict``: ``good``, ``skipped`` (a file's first line, or a blank one) or one of ``BAD_VERDICTS``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.csv_fields import (
+    any_spoilt,
     decimal_number,
     is_null_token,
     split_fields,
@@ -25,9 +26,10 @@ from hearthcast.sources.schemas import (
     SCHEMAS,
     month_column,
 )
-from hearthcast.sources.tables import cached
+from hearthcast.sources.tables import cached, write_table
 
 BAD_VERDICTS = ["bad_field_count", "bad_key", "bad_number"]
+VERDICTS = ["skipped", "good", *BAD_VERDICTS]
 
 LINE_COLUMNS = SCHEMAS["csv_lines"].names
 
@@ -50,85 +52,79 @@ class _Layout:
     def field(self, name: str) -> Column:
         return F.get("fields", self.names.index(name))
 
-    def run(self, first: str, length: int) -> Column:
-        return F.slice("fields", self.names.index(first) + 1, length)
+    def numbers(self, first: str, length: int) -> Column:
+        """The values of a run of fields."""
+        return F.transform(F.slice("fields", self.names.index(first) + 1, length), decimal_number)
 
     def is_whole_or_null(self, name: str) -> Column:
         return is_null_token(self.field(name)) | whole_number(self.field(name)).isNotNull()
 
-    def judge(
-        self, lines: DataFrame, key_is_valid: Column, numbers: Column, values: Sequence[Column]
+    def parse(
+        self, lines: DataFrame, values: dict[str, Column], key_is_valid: Column, numbers: Column
     ) -> DataFrame:
-        spoilt = F.exists(numbers, lambda x: ~is_null_token(x) & decimal_number(x).isNull())
+        """Adds the ``values`` and the verdict, whose two tests may refer to them by name."""
         verdict = (
             F.when(F.expr("line_no = 1 OR trim(line_text) = ''"), "skipped")
             .when(F.size("fields") != len(self.names), "bad_field_count")
             .when(~F.coalesce(key_is_valid, F.lit(False)), "bad_key")
-            .when(spoilt, "bad_number")
+            .when(any_spoilt(numbers), "bad_number")
             .otherwise("good")
         )
-        return with_fields(lines).select(*LINE_COLUMNS, verdict.alias("verdict"), *values)
+        parsed = with_fields(lines).withColumns(values)
+        return parsed.select(*LINE_COLUMNS, verdict.alias("verdict"), *values)
 
 
 def parse_climate(lines: DataFrame) -> DataFrame:
     """The lines of the four climate sources, with ``fips``, ``year``, ``month`` and ``reading``."""
     layout = _Layout("avg_temperature")
-    fips = whole_number(layout.field("fips"))
-    year = whole_number(layout.field("year"), "int")
-    month = whole_number(layout.field("month"), "int")
-    return layout.judge(
+    return layout.parse(
         lines.where(F.col("source_name").isin(*CLIMATE_SOURCES)),
-        key_is_valid=fips.isNotNull() & year.isNotNull() & month.between(1, 12),
-        numbers=layout.run("avg_temp_f", 1),
-        values=[
-            fips.alias("fips"),
-            year.alias("year"),
-            month.alias("month"),
-            decimal_number(layout.field("avg_temp_f")).alias("reading"),
-        ],
+        values={
+            "fips": whole_number(layout.field("fips")),
+            "year": whole_number(layout.field("year"), "int"),
+            "month": whole_number(layout.field("month"), "int"),
+            "reading": decimal_number(layout.field("avg_temp_f")),
+        },
+        key_is_valid=F.expr("fips IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12"),
+        numbers=F.array("reading"),
     )
 
 
 def parse_risk(lines: DataFrame) -> DataFrame:
     """The county hazard lines, with the fields that the panel needs."""
     layout = _Layout("risk_counties")
-    oid = whole_number(layout.field("oid_"))
-    counts = layout.run(EVENT_COLUMNS[0], len(EVENT_COLUMNS))
-    scores = {name: layout.field(name) for name in ("drgt_afreq", "rfld_risks")}
-    return layout.judge(
+    return layout.parse(
         lines.where("source_name = 'risk_counties'"),
-        key_is_valid=oid.isNotNull() & layout.is_whole_or_null("stcofips"),
-        numbers=F.concat(counts, F.array(*scores.values())),
-        values=[
-            oid.alias("oid_"),
-            whole_number(layout.field("stcofips")).alias("fips"),
-            text_value(layout.field("county")).alias("county"),
-            F.transform(counts, decimal_number).alias("event_counts"),
-            *(decimal_number(field).alias(name) for name, field in scores.items()),
-        ],
+        values={
+            "oid_": whole_number(layout.field("oid_")),
+            "fips": whole_number(layout.field("stcofips")),
+            "county": text_value(layout.field("county")),
+            "event_counts": layout.numbers(EVENT_COLUMNS[0], len(EVENT_COLUMNS)),
+            "drgt_afreq": decimal_number(layout.field("drgt_afreq")),
+            "rfld_risks": decimal_number(layout.field("rfld_risks")),
+        },
+        key_is_valid=F.isnotnull("oid_") & layout.is_whole_or_null("stcofips"),
+        numbers=F.concat("event_counts", F.array("drgt_afreq", "rfld_risks")),
     )
 
 
 def parse_home_values(lines: DataFrame) -> DataFrame:
     """The home-value lines, each with its months as the array ``monthly_values``."""
     layout = _Layout("home_values")
-    regionid = whole_number(layout.field("regionid"))
     state, county = "statecodefips", "municipalcodefips"
-    fips = fips_key(whole_number(layout.field(state)), whole_number(layout.field(county)))
-    months = layout.run(month_column(HOME_VALUE_MONTHS.start), len(HOME_VALUE_MONTHS))
-    return layout.judge(
+    codes_are_valid = layout.is_whole_or_null(state) & layout.is_whole_or_null(county)
+    first_month = month_column(HOME_VALUE_MONTHS.start)
+    return layout.parse(
         lines.where("source_name = 'home_values'"),
-        key_is_valid=(
-            regionid.isNotNull() & layout.is_whole_or_null(state) & layout.is_whole_or_null(county)
-        ),
-        numbers=months,
-        values=[
-            regionid.alias("regionid"),
-            text_value(layout.field("regionname")).alias("regionname"),
-            text_value(layout.field("metro")).alias("metro"),
-            fips.alias("fips"),
-            F.transform(months, decimal_number).alias("monthly_values"),
-        ],
+        values={
+            "regionid": whole_number(layout.field("regionid")),
+            "regionname": text_value(layout.field("regionname")),
+            "metro": text_value(layout.field("metro")),
+            "fips": fips_key(whole_number(layout.field(state)), whole_number(layout.field(county))),
+            "monthly_values": layout.numbers(first_month, len(HOME_VALUE_MONTHS)),
+        },
+        key_is_valid=F.isnotnull("regionid") & codes_are_valid,
+        numbers=F.col("monthly_values"),
     )
 
 
@@ -141,17 +137,24 @@ def parse_all(lines: DataFrame) -> DataFrame:
     )
 
 
+def only_if_bad(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Makes some columns null in all lines but the bad ones."""
+    is_bad = F.col("verdict").isin(BAD_VERDICTS)
+    return parsed.withColumns({column: F.when(is_bad, F.col(column)) for column in columns})
+
+
+def write_quarantine(parsed: DataFrame, path: str) -> None:
+    """Stores each bad line with its text, its place and, as ``reason``, its verdict."""
+    bad_lines = parsed.where(F.col("verdict").isin(BAD_VERDICTS))
+    write_table(bad_lines.select(*LINE_COLUMNS, F.col("verdict").alias("reason")), path)
+
+
 @contextmanager
 def quarantined(parsed: DataFrame, path: str) -> Iterator[DataFrame]:
-    """Writes the bad lines to ``path`` and holds all lines for the block, so each is parsed once.
-
-    A quarantined line keeps its text, its place and, as ``reason``, its verdict.
-    """
-    is_bad = F.col("verdict").isin(BAD_VERDICTS)
-    with cached(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text")))) as held:
-        bad_lines = held.where(is_bad).select(*LINE_COLUMNS, F.col("verdict").alias("reason"))
-        bad_lines.write.parquet(path, mode="overwrite")
-        yield held.drop("line_text")
+    """Writes the bad lines to ``path`` and holds all lines for the block, each parsed once."""
+    with cached(only_if_bad(parsed, "file_name", "line_no", "line_text")) as held:
+        write_quarantine(held, path)
+        yield held
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

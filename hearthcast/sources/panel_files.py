@@ -2,13 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthcast.sources.schemas import PANEL_SCHEMA, require_columns
+from hearthcast.sources.schemas import (
+    DELIVERED_PANEL_SCHEMA,
+    PANEL_SCHEMA,
+    SEA_LEVEL_PANEL_SCHEMA,
+    require_columns,
+)
 from hearthcast.sources.tables import YearlyTable
 
-
-def panel_table(spark: SparkSession, folder: str) -> YearlyTable:
-    """The stored panel of an output folder."""
-    return YearlyTable(spark, f"{folder}/feature_panel", PANEL_SCHEMA)
+# The tables in which jobs store a panel.
+_PANEL_TABLES = {
+    "feature_panel": PANEL_SCHEMA,
+    "sea_level_panel": SEA_LEVEL_PANEL_SCHEMA,
+    "delivered_panel": DELIVERED_PANEL_SCHEMA,
+}
+
+
+def panel_table(spark: SparkSession, folder: str, name: str = "feature_panel") -> YearlyTable:
+    """One of the panel tables of an output folder, written or not."""
+    return YearlyTable(spark, f"{folder}/{name}", _PANEL_TABLES[name])
+
+
+def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The first of the folder's panel tables that is complete."""
+    for name in _PANEL_TABLES:
+        table = panel_table(spark, folder, name)
+        if table.is_written():
+            if table.is_being_merged():
+                raise RuntimeError(f"a merge into {table.path} is unfinished; run it to its end")
+            return table.read()
+    raise FileNotFoundError(
+        f"{folder} holds neither the source avg_temperature nor a complete stored panel "
+        f"({', '.join(_PANEL_TABLES)})"
+    )
 
 
 def write_panel_csv(panel: DataFrame, path: str) -> None:

@@ -141,15 +141,16 @@ SCHEMAS = {
 
 HAZARD_FEATURES = ["total_events", "drought_severity", "flood_risk_score"]
 PANEL_FEATURES = [*MEASURES, *HAZARD_FEATURES]
+SEA_LEVEL = "sea_level_change"
 TARGET = "price_change"
 
-PANEL_SCHEMA = _schema(
-    ("bigint", "fips"),
-    ("int", "year month"),
-    ("double", MEASURES),
-    ("int", "total_events"),
-    ("double", "drought_severity flood_risk_score price_change"),
-)
+_CLIMATE_PART = [("bigint", "fips"), ("int", "year month"), ("double", MEASURES)]
+_COUNTY_PART = [("int", "total_events"), ("double", "drought_severity flood_risk_score")]
+_TARGET_PART = ("double", TARGET)
+
+PANEL_SCHEMA = _schema(*_CLIMATE_PART, *_COUNTY_PART, _TARGET_PART)
+SEA_LEVEL_PANEL_SCHEMA = _schema(*_CLIMATE_PART, ("double", SEA_LEVEL), *_COUNTY_PART, _TARGET_PART)
+DELIVERED_PANEL_SCHEMA = _schema(("bigint", "line_id"), *_CLIMATE_PART, *_COUNTY_PART, _TARGET_PART)
 
 
 class SchemaError(ValueError):

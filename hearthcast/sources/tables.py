@@ -86,11 +86,21 @@ class YearlyTable:
         self.spark = spark
         self.path = path
         self.schema = _as_struct(schema)
+        self._marker_path = f"{path}/_SUCCESS"
         self._log_path = f"{path}/_merge_log.json"
 
     def is_written(self) -> bool:
-        """Whether a call of ``write`` has run to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether the table has all its years, from ``write`` or as ``mark_written`` says."""
+        return files.exists(self.spark, self._marker_path)
+
+    def mark_written(self) -> None:
+        """Records that calls of ``write_years`` have stored all years."""
+        if not self.is_written():
+            files.write_bytes(self.spark, self._marker_path, b"")
+
+    def is_being_merged(self) -> bool:
+        """Whether a merge is replacing years, or was stopped doing so. Rows may be missing then."""
+        return bool(self._read_log()["staged"])
 
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
@@ -103,6 +113,12 @@ class YearlyTable:
         """Replaces the years that occur in ``rows`` and leaves the others alone."""
         self._overwrite_years(self._by_year(rows))
 
+    def rewrite_years(self, years: list[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrites some years as ``change(their stored rows)``, which must be idempotent."""
+        self._publish_staged()
+        if years:
+            self._replace_years(change(self.read().where(F.col("year").isin(years))), years, {})
+
     def merge(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrites the years that ``changes`` touch as ``apply(stored rows, changes)``.
 
@@ -135,12 +151,15 @@ class YearlyTable:
 
     def _publish_staged(self) -> dict[str, str]:
         """Moves logged rows into place, and returns the digests of each year's last changes."""
-        log = files.read_json(self.spark, self._log_path) or {"staged": None, "digests": {}}
+        log = self._read_log()
         if log["staged"]:
             self._overwrite_years(self.spark.read.schema(self.schema).parquet(log["staged"]))
             self._write_log(log["digests"])
         return log["digests"]
 
+    def _read_log(self) -> dict[str, Any]:
+        return files.read_json(self.spark, self._log_path) or {"staged": None, "digests": {}}
+
     def _write_log(self, digests: dict[str, str], staged: str | None = None) -> None:
         files.write_json(self.spark, self._log_path, {"staged": staged, "digests": digests})
 

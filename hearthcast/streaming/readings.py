@@ -12,7 +12,7 @@ from hearthcast.operators.panel import Lookups, spine_rows
 from hearthcast.sources import files
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_SCHEMA, SCORING_SOURCES, TARGET
-from hearthcast.sources.tables import YearlyTable, read_table, write_table
+from hearthcast.sources.tables import YearlyTable, distinct_years, read_table, write_table
 from hearthcast.streaming.batches import Pace, add_to_totals, arriving, consume
 
 _TEMPERATURE_TOTALS_SCHEMA = (
@@ -55,10 +55,10 @@ def _temperature_totals(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _add_temperatures(stored: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
+def _add_temperatures(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """A stored row remembers the ``last_batch`` that it includes, so no batch counts twice."""
     counted = stored.where(F.col("last_batch") >= batch_id)
-    uncounted = totals.join(counted, COUNTY_MONTH, "left_anti")
+    uncounted = _temperature_totals(batch, batch_id).join(counted, COUNTY_MONTH, "left_anti")
     return (
         stored.unionByName(uncounted)
         .groupBy(*COUNTY_MONTH)
@@ -83,8 +83,8 @@ def stream_county_temperature(
     table = YearlyTable(spark, f"{folder}/temperature_totals", _TEMPERATURE_TOTALS_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        add = partial(_add_temperatures, batch_id=batch_id)
-        table.merge(_temperature_totals(batch, batch_id), add)
+        add = partial(_add_temperatures, batch=batch, batch_id=batch_id)
+        table.rewrite_years(distinct_years(batch), add)
 
     readings = arriving(spark, data_dir, "avg_temperature", pace)
     consume(readings, store, f"{table.path}_progress", pace)

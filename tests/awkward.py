@@ -6,15 +6,7 @@ from datetime import date
 from functools import cache
 
 from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, MEASURES
-from tests.builders import (
-    NAN,
-    climate_update,
-    csv_lines,
-    readings,
-    region,
-    value_update,
-    wide_line,
-)
+from tests.builders import NAN, climate_update, csv_lines, readings, region, value_update, wide_line
 
 COUNTIES = [1001, 1003, 2001, 2005, 7001, 7003, 48999, 107023]
 YEARS = [*range(1994, 2004), 2025]
@@ -79,7 +71,8 @@ def _feeds(rng: random.Random) -> dict[str, list[dict]]:
     months = [(2001, 6), (2001, 12), (2025, 10), (2025, 11), (2026, 1)]
 
     def value(usual: float) -> float | None:
-        return rng.choices([round(usual * rng.uniform(0.9, 1.1), 2), None, NAN, 0.0], [7, 1, 1, 1])[0]
+        nearby = round(usual * rng.uniform(0.9, 1.1), 2)
+        return rng.choices([nearby, None, NAN, 0.0], [7, 1, 1, 1])[0]
 
     def hours() -> float:
         return rng.choice([0, 23.5, 24, 50, 900])
@@ -92,8 +85,9 @@ def _feeds(rng: random.Random) -> dict[str, list[dict]]:
         )
         for n in range(160)
     ]
+    value_months = [*months, (1999, 12)]
     values = [
-        value_update(n, rng.choice(regions), *rng.choice([*months, (1999, 12)]), value(2e5), hours())
+        value_update(n, rng.choice(regions), *rng.choice(value_months), value(2e5), hours())
         for n in range(50)
     ]
     return {
@@ -119,9 +113,10 @@ def _delivery() -> list[dict]:
         "interrupted; " * 5000,
         '"' + 'a"",' * 20_000 + '"',
     ]
+    quoted_name = '"Å ""Old"", Upper"'
     risks = [
         wide_line("risk_counties", oid_=5, stcofips="01001", hail_evnts=0.6, wntw_evnts=" 0.6 "),
-        wide_line("risk_counties", oid_=5, stcofips=1001, county='"Å ""Old"", Upper"', rfld_risks=8),
+        wide_line("risk_counties", oid_=5, stcofips=1001, county=quoted_name, rfld_risks=8),
         wide_line("risk_counties", oid_=4, stcofips=1001, county="NA", drgt_afreq=2),
         wide_line("risk_counties", oid_=6, stcofips="NA"),
         wide_line("risk_counties", oid_=7, stcofips=107023, avln_evnts=-1.5),
@@ -161,7 +156,9 @@ def _networks(rng: random.Random) -> list[dict]:
     def network(epoch: int) -> dict:
         sizes = {"w1": 512, "b1": 64, "w2": 2048, "b2": 32, "w3": 32}
         weights = {name: [rng.gauss(0, 0.2) for _ in range(n)] for name, n in sizes.items()}
-        scaling = {c: [rng.uniform(5, 60) for _ in range(8)] for c in ("fills", "centers", "spreads")}
+        scaling = {
+            name: [rng.uniform(5, 60) for _ in range(8)] for name in ("fills", "centers", "spreads")
+        }
         return {"epoch": epoch, "b3": 0.25} | scaling | weights
 
     first = network(3)

@@ -43,7 +43,8 @@ def region(regionid: int, fips: int | None, values: Sequence[float | None]) -> d
     state, county = divmod(fips, 1000) if fips else (3, None)
     months = dict(zip(map(month_column, HOME_VALUE_MONTHS), values, strict=False))
     names = {"regionname": f"Region {regionid}", "regiontype": "county"}
-    return {"regionid": regionid, "statecodefips": state, "municipalcodefips": county} | names | months
+    codes = {"regionid": regionid, "statecodefips": state, "municipalcodefips": county}
+    return codes | names | months
 
 
 def issued(hours: float) -> datetime:

@@ -83,7 +83,10 @@ def test_prediction_sample_is_a_fair_part_of_the_scores(spark, sample):
     assert (copies(drawn) <= copies(scores).reindex(copies(drawn).index)).all()
     for column in ["price_change", "prediction", "fips", "year"]:
         levels = np.sort(scores[column])
-        shares = [np.sort(f[column]).searchsorted(levels, "right") / len(f) for f in (scores, drawn)]
+        shares = [
+            np.sort(frame[column]).searchsorted(levels, "right") / len(frame)
+            for frame in (scores, drawn)
+        ]
         assert abs(shares[0] - shares[1]).max() < 0.06
 
 

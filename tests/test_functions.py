@@ -64,12 +64,17 @@ def test_fields_survive_a_trip_through_csv(spark, records):
 
 def test_only_plain_numbers_are_numbers(spark):
     # Made-up field texts, most of which a cast alone would accept.
-    texts = "007", "-3", "2.50", "1e2", "4d", "0x10", "Infinity", "1e999", "7\t", "9" * 19
-    field = F.col("field")
-    wholes = evaluate(spark, csv_fields.whole_number(field), "field string", *texts)
-    decimals = evaluate(spark, csv_fields.decimal_number(field), "field string", *texts)
-    assert wholes == [7, -3, *[None] * 8]
-    assert decimals == [7, -3, 2.5, 100, *[None] * 5, 1e19]
+    texts = "007", "-3", "2.50", "1e2", "4d", "0x10", "Infinity", "1e999", "-1e999", "7\t", "9" * 19
+    whole, decimal = csv_fields.whole_number(F.col("x")), csv_fields.decimal_number(F.col("x"))
+    accepted = F.when(~csv_fields.any_spoilt(F.array(decimal)), decimal)
+    assert evaluate(spark, whole, "x string", *texts) == [7, -3, *[None] * 9]
+    assert evaluate(spark, accepted, "x string", *texts) == [7, -3, 2.5, 100, *[None] * 6, 1e19]
+
+
+def test_missing_values_do_not_spoil_a_run_of_numbers(spark):
+    spoilt = csv_fields.any_spoilt(F.transform("fields", csv_fields.decimal_number))
+    runs = ["", "NA", "NaN"], ["1", "NA"], ["1", "NA", "nan"]
+    assert evaluate(spark, spoilt, "fields array<string>", *runs) == [False, False, True]
 
 
 def test_error_metrics(spark):

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from hearthcast import jobs
+from hearthcast.sources.lines import read_delivery
+from tests.awkward import awkward_sources
 from tests.builders import csv_lines, wide_line, write_sources
-from tests.comparison import defined_frame, tuples
+from tests.comparison import assert_same_rows, defined_frame, defined_result, tuples
 
 
 def test_bad_lines_are_quarantined_under_their_first_fault(spark, tmp_path, out_dir):
@@ -56,3 +58,34 @@ def test_quarantine_holds_every_bad_line_whole(spark, awkward, out_dir, job):
     quarantine = spark.read.parquet(f"{out_dir}/quarantine/csv_lines")
     expected = sorted(zip(bad.line_id, bad.line_text, bad.verdict, strict=True))
     assert tuples(quarantine, "line_id", "line_text", "reason") == expected
+
+
+@pytest.fixture
+def delivered_files(tmp_path, configure) -> str:
+    """The awkward delivery as files with mixed line ends, which are read in many splits."""
+    configure("spark.sql.files.maxPartitionBytes", "30000")
+    for line in awkward_sources()["csv_lines"]:
+        path = tmp_path / "in" / line["file_name"].replace("/", ".csv/")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("a", encoding="utf-8", newline="") as file:
+            file.write(line["line_text"] + ("\n" if line["line_id"] % 2 else "\r\n"))
+    return str(tmp_path / "in")
+
+
+def test_lines_of_files_are_numbered_across_splits(spark, delivered_files):
+    found = read_delivery(spark, delivered_files).orderBy("line_id").collect()
+    expected = sorted(awkward_sources()["csv_lines"], key=lambda line: line["file_name"])
+    assert [row.line_id for row in found] == list(range(1, len(expected) + 1))
+    for column in ["source_name", "line_no", "line_text"]:
+        assert [row[column] for row in found] == [line[column] for line in expected]
+
+
+def test_panel_from_files_with_bad_lines(spark, awkward, delivered_files):
+    panel = jobs.feature_panel_from_csv(spark, delivered_files)
+    expected = defined_result(awkward, "feature_panel_from_csv")
+    assert_same_rows(panel.drop("line_id"), expected.drop_columns("line_id"))
+
+
+def test_a_folder_without_a_delivery_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="csv_lines"):
+        read_delivery(spark, str(tmp_path))

@@ -35,7 +35,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("hot_key_rows", [1, 200, 10**6])
 def test_lookup_join_equals_a_left_join(spark, skewed, hot_key_rows):
-    lookup = spark.range(-2, 2000, 2).selectExpr("nullif(id, -2) AS key", "1 AS part", "-id AS found")
+    lookup = spark.range(-2, 2000, 2).selectExpr(
+        "nullif(id, -2) AS key", "1 AS part", "-id AS found"
+    )
     joined = lookup_join(skewed, lookup, ["key", "part"], hot_key_rows)
     assert_same_rows(joined, skewed.join(lookup, ["key", "part"], "left"))
 
@@ -120,7 +122,8 @@ def test_neighbours_equal_brute_force(spark, n_points, tile_rows):
     vectors[: n_points // 3] = vectors[0]
     vectors[-1] += 30
     ids = random.Random(1).sample(range(n_points), n_points)
-    points = small_table(spark, zip(ids, vectors[ids], strict=True), "id long, vector array<double>")
+    rows = zip(ids, vectors[ids], strict=True)
+    points = small_table(spark, rows, "id long, vector array<double>")
     found = nearest_neighbours(points, 5, tile_rows).orderBy("id", "rank").toArrow().to_pandas()
 
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)

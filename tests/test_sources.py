@@ -1,4 +1,5 @@
 import csv
+import gzip
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -67,6 +68,12 @@ def test_files_may_keep_their_published_names(spark, tmp_path):
     assert tuples(rows, "fips", "precip_inches") == [(1001, 0.5)]
 
 
+def test_a_listed_file_may_be_compressed(spark, tmp_path):
+    (tmp_path / "rain.csv.gz").write_bytes(gzip.compress(f"{RAIN_HEADER}1,,2000,2,0.5\n".encode()))
+    (tmp_path / "sources.json").write_text(json.dumps({"precipitation": "rain.csv.gz"}))
+    assert tuples(read_source(spark, str(tmp_path), "precipitation"), "precip_inches") == [(0.5,)]
+
+
 def test_a_word_in_a_trusted_csv_file_stops_the_read(spark, tmp_path):
     # A made-up corrupt line.
     (tmp_path / "precipitation.csv").write_text(RAIN_HEADER + "1,,2000,2,wet\n")
