@@ -94,9 +94,10 @@ def _search(visits: DataFrame, members: DataFrame, k: int, tile_rows: int) -> Da
 def _cells_in_reach(chunk: np.ndarray, radii: np.ndarray, pivots: np.ndarray, k: int) -> list:
     """For each point, the cells that may hold a point within its radius."""
     to_pivots = _squared_distances(chunk, pivots)
-    if len(pivots) > k:
-        # Pivots are points too, so they bound the radius of a point in a sparse cell.
-        radii = np.minimum(radii, np.sqrt(np.partition(to_pivots, k)[:, k]))
+    # Pivots are points too, so they bound the radius of a point in a sparse cell. If there are too
+    # few for that, the farthest one still gives a radius that reaches every cell.
+    nth = min(k, len(pivots) - 1)
+    radii = np.minimum(radii, np.sqrt(np.partition(to_pivots, nth)[:, nth]))
     between = np.sqrt(_squared_distances(pivots[to_pivots.argmin(1)], pivots))
     # The distance to the plane halfway between two pivots is this excess over twice ``between``.
     excess = to_pivots - to_pivots.min(1, keepdims=True)

@@ -7,7 +7,7 @@ WITH months AS (
 ),
 dry AS (
     SELECT *, lag(day) OVER county IS DISTINCT FROM day - INTERVAL 1 MONTH AS starts_spell
-    FROM months WHERE inches < 0.75 * usual
+    FROM months WHERE inches < round(0.75 * usual, 9)
     WINDOW county AS (PARTITION BY fips ORDER BY day)
 ),
 spells AS (

@@ -53,7 +53,8 @@ def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     plausible = read_source(spark, data_dir, "precipitation").where("precip_inches >= 0")
     months = monthly_measure({"precipitation": plausible}, "precip_inches")
     usual = F.avg("precip_inches").over(Window.partitionBy("fips", "month"))
-    dry = months.withColumn("usual", usual).where(f"precip_inches < {DRY_SHARE} * usual")
+    # Rounded, so that the order of adding cannot tip a reading that is exactly at the limit.
+    dry = months.withColumn("usual", usual).where(f"precip_inches < round({DRY_SHARE} * usual, 9)")
     # Consecutive months share the difference between their index and their number.
     spell = month_index() - F.row_number().over(in_time_order("fips"))
     return (

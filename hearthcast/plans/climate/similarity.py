@@ -21,6 +21,14 @@ N_ZONES = 6
 # k-means finds a local optimum, so it is started several times and the best outcome is kept.
 _STARTS = 4
 
+_KMEANS = {
+    "maxIter": 300,
+    # A seeding step per further zone finds six distinct centres even among many equal profiles.
+    "initSteps": N_ZONES - 1,
+    # The block solver fails if there are fewer distinct profiles than zones.
+    "solver": "row",
+}
+
 
 def climate_analog_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each county's five closest climate matches, as comparison markets for its prices."""
@@ -33,8 +41,7 @@ def climate_analog_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clustered(profiles: DataFrame) -> DataFrame:
     """The profiles with the ``cluster`` that the best converged run of k-means gives them."""
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    # A seeding step per further zone finds six distinct centres even among many equal profiles.
-    kmeans = partial(KMeans, k=N_ZONES, initSteps=N_ZONES - 1, maxIter=300, predictionCol="cluster")
+    kmeans = partial(KMeans, k=N_ZONES, predictionCol="cluster", **_KMEANS)
     starts = [partial(kmeans(seed=seed).fit, vectors) for seed in range(_STARTS)]
     models = concurrently(profiles.sparkSession, starts)
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

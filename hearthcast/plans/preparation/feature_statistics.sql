@@ -5,7 +5,7 @@ WITH features AS (
          WITH ORDINALITY AS listed (feature, position)
 ),
 unfilled AS (
-    SELECT feature, count(*) - count(cell) AS n_missing, coalesce(median(cell), 0) AS median
+    SELECT feature, count(*) - count(cell) AS n_missing, median(cell) AS median
     FROM (SELECT * EXCLUDE (fips, year, month), 0 AS sea_level_change FROM ${labelled_panel})
     UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS(* EXCLUDE (price_change))))
     GROUP BY feature
@@ -18,4 +18,6 @@ trained AS (
     WHERE side = 'train'
     GROUP BY feature
 )
-SELECT * FROM features JOIN unfilled USING (feature) JOIN trained USING (feature)
+SELECT feature, position, coalesce(n_missing, 0) AS n_missing, coalesce(median, 0) AS median,
+       coalesce(train_mean, 0) AS train_mean, coalesce(train_scale, 1) AS train_scale
+FROM features LEFT JOIN unfilled USING (feature) LEFT JOIN trained USING (feature)

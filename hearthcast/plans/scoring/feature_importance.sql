@@ -18,6 +18,5 @@ SELECT ['avg_temp_f', 'max_temp_f', 'min_temp_f', 'precip_inches', 'sea_level_ch
        avg((prediction - price_change) ** 2) AS masked_mse,
        masked_mse - base_mse AS mse_increase,
        avg(abs(prediction - base)) AS mean_abs_shift
-FROM scored
-WHERE masked > 0
+FROM range(1, 9) AS features (masked) LEFT JOIN scored USING (masked)
 GROUP BY masked

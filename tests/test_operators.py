@@ -116,7 +116,9 @@ def test_sample_takes_everything_from_a_small_table(spark):
     assert_same_rows(uniform_sample(rows, 10, seed=1), rows)
 
 
-@pytest.mark.parametrize(("n_points", "tile_rows"), [(1, 10), (4, 10), (600, 15), (600, 10**4)])
+@pytest.mark.parametrize(
+    ("n_points", "tile_rows"), [(1, 10), (4, 10), (20, 10), (600, 15), (600, 10**4)]
+)
 def test_neighbours_equal_brute_force(spark, n_points, tile_rows):
     vectors = np.random.default_rng(1).normal(size=(n_points, 4))
     vectors[: n_points // 3] = vectors[0]

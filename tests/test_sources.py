@@ -1,6 +1,7 @@
 import csv
 import gzip
 import json
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -28,6 +29,10 @@ def published_header(column: str) -> str:
     return column[2:].replace("_", "-") if column.startswith("v_") else column.upper()
 
 
+def published_value(value: object) -> object:
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
+
+
 def test_declared_months():
     months = SCHEMAS["home_values"].names[9:]
     assert (len(months), months[1], months[-1]) == (310, "v_2000_02_29", "v_2025_10_31")
@@ -48,7 +53,7 @@ def test_panel_from_header_csv_files_equals_panel_from_tables(spark, awkward, tm
             writer.writerow(map(published_header, columns))
             for row in awkward_sources()[name]:
                 row = {"remark": 'a "b", c'} | row
-                writer.writerow([row.get(column, "NA") for column in columns])
+                writer.writerow([published_value(row.get(column, "NA")) for column in columns])
     panel = jobs.feature_panel(spark, str(tmp_path))
     assert_same_rows(panel, defined_result(awkward, "feature_panel"))
 
