@@ -1,6 +1,6 @@
 """Batch jobs, grouped by subject.
 
-A job takes a session and the folder of the sources, and returns a DataFrame. Jobs that store
-tables also take an output folder; without one they use a folder that lasts as long as the
-application. The ``.sql`` files beside the jobs state their results for DuckDB.
+A job takes a session and the folder of its input, and returns a DataFrame. Jobs that store tables
+also take an output folder; without one they use a folder that lasts as long as the application.
+The ``.sql`` files beside the jobs state their results for DuckDB.
 """

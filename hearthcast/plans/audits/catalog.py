@@ -23,7 +23,11 @@ def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the columns of the hazard table with the publisher's data dictionary."""
+    """Compare the columns of the hazard table with the publisher's data dictionary.
+
+    One row per field of either side, matched without regard to case or outer spaces. ``status`` is
+    ``undocumented``, ``not_delivered``, ``type_differs`` or ``ok``.
+    """
     sources = load_sources(spark, data_dir, ["risk_counties", "risk_dictionary"])
     risks = sources["risk_counties"]
     documented = (

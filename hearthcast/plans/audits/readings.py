@@ -28,7 +28,11 @@ _QUANTILE_ACCURACY = 4000
 
 
 def climate_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the county-months whose climate readings contradict each other or their date."""
+    """List the county-months whose climate readings contradict each other or their date.
+
+    The panel passes implausible readings on unchanged; this report is where they show. One row per
+    county-month and ``problem``, with the number of average-temperature rows that have it.
+    """
     readings = build_panel(load_sources(spark, data_dir, CLIMATE_SOURCES), "date")
     findings = F.array(*(F.when(F.expr(test), name) for name, test in _PROBLEMS.items()))
     return (
@@ -41,7 +45,11 @@ def climate_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of months without a reading inside each county's climate series."""
+    """Find the runs of months without a reading inside each county's climate series.
+
+    One row per source, county and unbroken run. Months before a county's first reading or after its
+    last are no gap.
+    """
     sources = load_sources(spark, data_dir, CLIMATE_SOURCES)
     county_years = union_all(
         valid_readings(sources[name], measure)
@@ -72,7 +80,10 @@ def climate_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the completeness and spread of every panel column, year by year."""
+    """Report the completeness and spread of every panel column, year by year.
+
+    One row per year and column. ``std_value`` is the population standard deviation.
+    """
     lines = [
         [
             F.lit(column).alias("column_name"),
@@ -89,7 +100,11 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tails of each feature and of the target, in one pass."""
+    """Estimate the median and tails of each feature and of the target, in one pass.
+
+    For when exact medians cost too much. Covers the rows that have a target; each estimate is one
+    of their values, and off by less than a thousandth in rank.
+    """
     labelled = load_panel(spark, data_dir).where(F.isnotnull(TARGET))
     fractions = [percent / 100 for percent in _PERCENTS]
     lines = [

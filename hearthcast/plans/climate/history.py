@@ -17,7 +17,11 @@ NORMAL_YEARS = (1991, 2020)
 
 
 def county_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each county's year: its climate and its compounded home-price growth."""
+    """Summarise each county's year: its climate and its compounded home-price growth.
+
+    Repeated readings of a month are averaged first. ``price_growth_pct`` is null unless all twelve
+    months have a price change.
+    """
     sources = load_sources(spark, data_dir, [*CLIMATE_SOURCES, "home_values"])
     growth = 100 * (F.product(1 + F.col(TARGET) / 100) - 1)
     return (
@@ -36,7 +40,11 @@ def county_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each county-month's temperature against its normal, with a trailing 12-month mean."""
+    """Set each county-month's temperature against its normal, with a trailing 12-month mean.
+
+    The normal is the county's mean for that month of the year from 1991 to 2020, so an anomaly is
+    free of both place and season. The trailing span counts calendar months, not rows.
+    """
     months = monthly_measure(load_sources(spark, data_dir, ["avg_temperature"]), "avg_temp_f")
     in_normal_years = F.when(F.col("year").between(*NORMAL_YEARS), F.col("temp_f"))
     last_twelve = in_time_order("fips").rangeBetween(-11, 0)
@@ -54,12 +62,20 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how fast each county warms, in degrees per decade."""
+    """Measure how fast each county warms, in degrees per decade.
+
+    The trend is the least-squares slope of annual mean temperature. Only years with all twelve
+    months count, since a missing winter would look like warming, and a county needs two of them.
+    """
     return warming_trends(load_sources(spark, data_dir, ["avg_temperature"]))
 
 
 def hazard_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each county's events down by hazard, per year on record, and rank its hazards."""
+    """Break each county's events down by hazard, per year on record, and rank its hazards.
+
+    The hazards' records differ in length, so their raw counts cannot be compared. A hazard without
+    a known length has no rate and no rank.
+    """
     sources = load_sources(spark, data_dir, ["risk_counties", "hazard_info"])
     prefixes = [code.upper() for code in HAZARD_CODES]
     events = (

@@ -31,7 +31,11 @@ _KMEANS = {
 
 
 def climate_analog_counties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each county's five closest climate matches, as comparison markets for its prices."""
+    """Find each county's five closest climate matches, as comparison markets for its prices.
+
+    Counties are compared by their standardised mean temperature and precipitation in each month of
+    the year. The matches are the true nearest, not estimates.
+    """
     points = climate_profiles(load_sources(spark, data_dir, PROFILE_SOURCES)).toDF("id", "vector")
     return nearest_neighbours(points, N_ANALOGS).selectExpr(
         "id AS fips", "rank AS analog_rank", "neighbour AS analog_fips", "distance"

@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 
 
 def climate_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the lines of the four climate sources into ``climate_readings``, laid out by source."""
+    """Parse the lines of the four climate sources into ``climate_readings``, laid out by source.
+
+    A good line has five fields, a whole county, year and month, and a number or no value as its
+    reading. Repeated and implausible readings are kept, for the audits to find.
+    """
     folder = files.output_folder(spark, out_dir)
     parsed = deliveries.parse_climate(read_delivery(spark, data_dir))
     with quarantined(parsed, f"{folder}/quarantine/climate_lines") as lines:
@@ -32,7 +36,11 @@ def climate_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def home_values_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Parse the wide home-value lines into ``home_value_series``, one array of months each."""
+    """Parse the wide home-value lines into ``home_value_series``, one array of months each.
+
+    A good line has all declared fields, a whole region id, whole or missing codes, and a number or
+    no value in every month.
+    """
     folder = files.output_folder(spark, out_dir)
     parsed = deliveries.parse_home_values(read_delivery(spark, data_dir))
     with quarantined(parsed, f"{folder}/quarantine/home_value_lines") as lines:
@@ -40,7 +48,11 @@ def home_values_csv_ingest(
 
 
 def risk_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the county hazard lines into ``county_risks``, with the fields the panel needs."""
+    """Parse the county hazard lines into ``county_risks``, with the fields the panel needs.
+
+    A good line has all declared fields, a whole row id, a whole or missing county key, and a number
+    or no value in every event count and in both scores.
+    """
     folder = files.output_folder(spark, out_dir)
     parsed = deliveries.parse_risk(read_delivery(spark, data_dir))
     with quarantined(parsed, f"{folder}/quarantine/risk_lines") as lines:

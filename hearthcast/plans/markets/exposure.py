@@ -38,7 +38,10 @@ def _percentile_table(rows: DataFrame, group: str, value: str, **fractions: floa
 
 
 def warming_vs_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare mean monthly price growth between counties in fifths by their warming trend."""
+    """Compare mean monthly price growth between counties in fifths by their warming trend.
+
+    One row per ``quintile``, of which 1 warms most slowly. Every county weighs the same.
+    """
     sources = load_sources(spark, data_dir, ["avg_temperature", "home_values"])
     changes = prices.county_price_changes(sources["home_values"])
     counties = materialize(
@@ -62,7 +65,11 @@ def warming_vs_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flood_band_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of monthly price change by flood risk band and year."""
+    """Give the distribution of monthly price change by flood risk band and year.
+
+    Bands 1 to 5 are twenty points of flood score wide, and band 0 holds the counties without a
+    score. The percentiles are exact.
+    """
     sources = load_sources(spark, data_dir, ["risk_counties", "home_values"])
     score = nan_to_null("rfld_risks")
     band = 1 + sum((score >= start).cast("int") for start in FLOOD_BAND_STARTS)
@@ -120,7 +127,11 @@ def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wet_month_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace price change, net of the whole market's, around each county's wettest months."""
+    """Trace price change, net of the whole market's, around each county's wettest months.
+
+    An event is a month wetter than 99 percent of its county's months. One row per offset from 6
+    months before to 12 after; those before show whether prices were drifting already.
+    """
     sources = load_sources(spark, data_dir, ["precipitation", "home_values"])
     county = Window.partitionBy("fips")
     n_drier = F.rank().over(county.orderBy("precip_inches")) - 1

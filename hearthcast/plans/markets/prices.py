@@ -15,7 +15,11 @@ NATION_CODE = 0
 
 
 def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain population-weighted monthly price changes into an index per state and the nation."""
+    """Chain population-weighted monthly price changes into an index per state and the nation.
+
+    One row per area and month. The index stands at 100 before the area's first month. Counties
+    without a positive population are left out.
+    """
     sources = load_sources(spark, data_dir, ["risk_counties", "home_values"])
     weights = county_attributes(sources["risk_counties"], "population").where("population > 0")
     weighted = county_series(region_series(sources["home_values"])).join(weights, "fips")

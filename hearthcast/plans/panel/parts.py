@@ -16,12 +16,20 @@ from hearthcast.sources.schemas import CLIMATE_SOURCES, HAZARD_FEATURES
 
 
 def climate_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the four climate measures side by side, keeping every average-temperature row."""
+    """Put the four climate measures side by side, keeping every average-temperature row.
+
+    Where another source repeats a county-month, its extreme reading is taken: the least minimum,
+    and the greatest maximum and precipitation. A row without a county matches nothing.
+    """
     return build_panel(load_sources(spark, data_dir, CLIMATE_SOURCES))
 
 
 def county_fips_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each market region its county key, and mark the region that stands for the county."""
+    """Give each market region its county key, and mark the region that stands for the county.
+
+    The key is the state code times 1000 plus the county code. Where regions share a key, the one
+    with the greatest id is chosen, so that joining prices never multiplies rows.
+    """
     regions = read_source(spark, data_dir, "home_values").select("regionid", prices.region_fips())
     counties = regions.groupBy("fips").agg(
         F.count("*").alias("n_regions"), F.max("regionid").alias("chosen")
@@ -36,25 +44,40 @@ def county_fips_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_hazard_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the hazard table to each county's event total, drought severity and flood score."""
+    """Reduce the hazard table to each county's event total, drought severity and flood score.
+
+    A county's newest row counts. Its 18 event counts are added, missing ones as 0, before the
+    fraction is cut off. The two scores are passed on as published.
+    """
     features = hazard_features(read_source(spark, data_dir, "risk_counties"))
     return features.select("fips", *HAZARD_FEATURES, "n_source_rows")
 
 
 def home_values_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the month columns of home values into one row per region and month."""
+    """Turn the month columns of home values into one row per region and month.
+
+    Missing values keep their rows, so every region has every month.
+    """
     series = prices.region_series(read_source(spark, data_dir, "home_values"))
     return prices.monthly_values(series, "regionid", "fips")
 
 
 def price_change_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each region's month-over-month percent change from the wide home-value table."""
+    """Compute each region's month-over-month percent change from the wide home-value table.
+
+    This is the model's target. A change is null if either value is missing or the earlier one is 0;
+    no gap is bridged. Fails unless the month columns are consecutive.
+    """
     series = prices.region_series(read_source(spark, data_dir, "home_values"))
     return prices.monthly_changes(series, "regionid", "fips")
 
 
 def price_change_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute month-over-month change from the home-value feed, with its gaps and restatements."""
+    """Compute month-over-month change from the home-value feed, with its gaps and restatements.
+
+    The latest update of a month counts. A month that a region skips gets a row with a null value,
+    so that a change is never taken across a gap.
+    """
     latest = latest_home_values(read_source(spark, data_dir, "home_value_updates"))
     months = fill_skipped_months(latest, "regionid", "home_value")
     change = percent_change(F.col("home_value"), F.col("previous_value"))

@@ -15,7 +15,11 @@ from hearthcast.sources.tables import materialize
 
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop panel rows without a target and fill missing features with their exact medians."""
+    """Drop panel rows without a target and fill missing features with their exact medians.
+
+    The medians are those of the remaining rows, and 0 for a feature without any value. ``n_filled``
+    counts a row's replaced values.
+    """
     labelled = materialize(features.labelled_rows(load_panel(spark, data_dir)))
     counted = labelled.withColumn("n_filled", count_true(map(F.isnull, FEATURES)))
     filled = counted.withColumns(features.filled(features.fit_medians(labelled)))
@@ -23,7 +27,11 @@ def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the medians and the scaler that training uses, and store ``feature_statistics``."""
+    """Fit the medians and the scaler that training uses, and store ``feature_statistics``.
+
+    Scoring must reuse them. The medians cover all rows with a target; the mean and the population
+    standard deviation cover the filled train rows only.
+    """
     data = TrainingSet.prepare(load_panel(spark, data_dir))
     return data.store_statistics(files.output_folder(spark, out_dir))
 
@@ -39,7 +47,11 @@ def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled rows at random so that exactly a fifth, rounded up, is for validation."""
+    """Split the labelled rows at random so that exactly a fifth, rounded up, is for validation.
+
+    Use it where the sizes must be exact. Unlike in training_set, copies of a row may fall on
+    different sides. The choice depends on the rows alone, not on their order or files.
+    """
     panel = load_panel(spark, data_dir, ["avg_temperature", "home_values"])
     labelled = panel.select(*COUNTY_MONTH, "avg_temp_f", TARGET).where(F.isnotnull(TARGET))
     side = F.when(F.col("chosen"), "val").otherwise("train")
@@ -47,7 +59,10 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, in one pass, the rows that survive each stage from the panel to the two sides."""
+    """Count, in one pass, the rows that survive each stage from the panel to the two sides.
+
+    ``n_incomplete`` counts the rows with a target in which a feature has to be filled.
+    """
     side = F.when(F.isnotnull(TARGET), features.side_of_row())
     is_incomplete = count_true(map(F.isnull, PANEL_FEATURES)) > 0
     return (

@@ -37,7 +37,11 @@ def _held_out_errors(train_parts: list[Moments], test: Moments) -> tuple:
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether a linear fit on all earlier years predicts each following year."""
+    """Test whether a linear fit on all earlier years predicts each following year.
+
+    A random split lets a model learn from the future; this test does not. It uses the rows with
+    every feature. ``naive_mse`` is the error of always predicting the earlier years' mean.
+    """
     years = _moments_by(F.col("year"), spark, data_dir)
     rows = [
         (year, *_held_out_errors(earlier, test))

@@ -18,7 +18,11 @@ FOREST = {"numTrees": 12, "maxDepth": 8, "minInstancesPerNode": 20, "featureSubs
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit least squares on the prepared features: the baseline that the network has to match."""
+    """Fit least squares on the prepared features: the baseline that the network has to match.
+
+    One row, with the coefficients in standardised units and the errors on both sides. Among equally
+    good fits, the one with the smallest coefficients is taken.
+    """
     data = TrainingSet.prepare(load_panel(spark, data_dir))
     inputs = [f"z_{feature}" for feature in PANEL_FEATURES]
     moments = Moments.by_group(data.side("train"), F.col("side"), [*inputs, TARGET])

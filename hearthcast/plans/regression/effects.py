@@ -22,7 +22,11 @@ _COLLINEAR = 1e-12
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every feature with price change and with each other, pair by complete pair."""
+    """Correlate every feature with price change and with each other, pair by complete pair.
+
+    One row per pair of columns, over the panel rows in which both have a value. The coefficient is
+    Pearson's, and null if either column is constant there.
+    """
     columns = [*PANEL_FEATURES, TARGET]
     pairs = list(combinations(range(len(columns)), 2))
     positions = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs)
@@ -44,7 +48,11 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight line of price change on each feature alone."""
+    """Fit a straight line of price change on each feature alone.
+
+    Each fit uses the panel rows that have both values, in the feature's own unit. Its figures are
+    null if the feature is constant there.
+    """
 
     def line(feature: str) -> list[Column]:
         x, y = complete_pairs(F.col(feature), F.col(TARGET))

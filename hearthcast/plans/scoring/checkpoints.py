@@ -29,14 +29,22 @@ _METRICS_SCHEMA = (
 
 
 def checkpoint_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict every panel row's price change with the latest network, into ``panel_scores``."""
+    """Predict every panel row's price change with the latest network, into ``panel_scores``.
+
+    Rows without a target are scored too. Features are filled and scaled with the values that are
+    stored in the checkpoint, which is refused unless it has the network's shapes.
+    """
     scored = score(*load_panel_and_network(spark, data_dir))
     folder = files.output_folder(spark, out_dir)
     return write_table(scored.select(*SCORE_COLUMNS), f"{folder}/panel_scores")
 
 
 def checkpoint_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Evaluate every saved network in one pass, and store the best as ``current_model``."""
+    """Evaluate every saved network in one pass, and store the best as ``current_model``.
+
+    One row per epoch, over all panel rows with a target. The best has the least mean squared error,
+    and is the earliest of those that tie.
+    """
     checkpoints = read_source(spark, data_dir, "model_checkpoints")
     # Checkpoints come one per epoch at most; their number does not grow with the data.
     saved = [Checkpoint.from_row(row) for row in checkpoints.collect()]

@@ -21,7 +21,11 @@ WARMINGS_F = [1, 2, 4]
 
 
 def residual_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the network's errors by state and year. A subtotal has -1 for its state or year."""
+    """Show the network's errors by state and year. A subtotal has -1 for its state or year.
+
+    A good overall figure can hide a state or a year in which the network is always off. ``bias`` is
+    the mean of prediction minus actual change.
+    """
     panel, checkpoint = load_panel_and_network(spark, data_dir)
     metrics = error_metrics(F.col("prediction"), F.col(TARGET), "bias", "mae", "rmse", "r2")
     return (
@@ -60,14 +64,21 @@ def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable uniform sample of 2000 labelled rows, and score only those."""
+    """Draw a repeatable uniform sample of 2000 labelled rows, and score only those.
+
+    The sample is small enough to plot, and does not depend on the order or files of the rows.
+    """
     panel, checkpoint = load_panel_and_network(spark, data_dir)
     sample = uniform_sample(panel.where(F.isnotnull(TARGET)), SAMPLE_ROWS, SEED)
     return score(sample, checkpoint).select(*SCORE_COLUMNS)
 
 
 def warming_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each county's mean price change if every month were 1, 2 or 4 degrees warmer."""
+    """Predict each county's mean price change if every month were 1, 2 or 4 degrees warmer.
+
+    All three temperatures rise, after missing ones are filled. ``effect`` is what the network has
+    learnt to expect, which is no proof of a cause.
+    """
     panel, checkpoint = load_panel_and_network(spark, data_dir)
     inputs = filled(checkpoint.scaling.fills)
     scenarios = {
@@ -90,7 +101,11 @@ def warming_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far error and predictions move when a feature is set to its stand-in value."""
+    """Measure how far error and predictions move when a feature is set to its stand-in value.
+
+    One row per feature, over the rows with a target. A feature on which the network leans has a
+    large ``mean_abs_shift``; one that helps it has a positive ``mse_increase``.
+    """
     panel, checkpoint = load_panel_and_network(spark, data_dir)
     masked = {
         feature: prediction(checkpoint, {feature: F.lit(fill)})

@@ -57,7 +57,11 @@ def climate_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def home_values_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep home values as the long table ``region_values`` and merge restated months into it."""
+    """Keep home values as the long table ``region_values`` and merge restated months into it.
+
+    A month's latest update wins, even if it withdraws the value. ``status`` says whether a row was
+    kept, updated or inserted.
+    """
     folder = files.output_folder(spark, out_dir)
     sources = load_sources(spark, data_dir, ["home_values", "home_value_updates"])
     table = YearlyTable(spark, f"{folder}/region_values", _HOME_VALUE_SCHEMA)

@@ -61,7 +61,10 @@ def _upsert_prices(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def stream_price_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``restated_changes`` current as home values arrive, correcting the next month too."""
+    """Keep ``restated_changes`` current as home values arrive, correcting the next month too.
+
+    A month's latest update counts; a month without one takes its value from ``home_values``.
+    """
     folder = files.output_folder(spark, out_dir)
     table = YearlyTable(spark, f"{folder}/restated_changes", _RESTATED_SCHEMA)
     series = region_series(read_source(spark, data_dir, "home_values"))

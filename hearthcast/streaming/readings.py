@@ -124,7 +124,11 @@ def _monthly_errors(sums: DataFrame) -> DataFrame:
 def stream_score_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Score arriving rows with the saved network and keep ``monthly_errors`` current."""
+    """Score arriving rows with the saved network and keep ``monthly_errors`` current.
+
+    One row per calendar month, to which a reading adds however late it comes. ``bias`` and ``rmse``
+    cover the rows that have a price change.
+    """
     path = f"{files.output_folder(spark, out_dir)}/monthly_errors"
     sources = load_sources(spark, data_dir, SCORING_SOURCES)
     checkpoint = latest_checkpoint(sources["model_checkpoints"])
