@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -72,15 +73,17 @@ class Moments:
         cls, rows: DataFrame, group: Column, columns: Sequence[str]
     ) -> dict[Any, "Moments"]:
         """The moments of each of a few groups, in order, from one pass over rows without nulls."""
-        found = rows.groupBy(group).agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            pairwise_aggregates(columns, "covar_pop({}, {})"),
+        # One result row per column: a single row with all pairs is too wide for generated code.
+        found = (
+            rows.select(group.alias("_group"), *columns, F.posexplode(F.array(*columns)))
+            .groupBy("_group", "pos")
+            .agg(F.count("*"), F.avg("col"), F.array(*(F.covar_pop("col", c) for c in columns)))
         )
-        return {
-            key: cls(n_rows, np.array(means), symmetric_matrix(covariances, len(columns)))
-            for key, n_rows, means, covariances in sorted(found.collect())
-        }
+        moments = {}
+        for key, by_column in groupby(sorted(found.collect()), key=itemgetter("_group")):
+            *_, counts, means, covariances = zip(*by_column, strict=True)
+            moments[key] = cls(counts[0], np.array(means), np.array(covariances))
+        return moments
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together."""

@@ -2,14 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.statistics import complete_pairs, correlation, varies
+from hearthcast.functions.statistics import correlation, varies
 from hearthcast.model.fixed_effects import fit_fixed_effects
 from hearthcast.model.linear import effects_with_errors
 from hearthcast.operators.panel import county_histories
-from hearthcast.operators.profiling import summarize
 from hearthcast.plans.inputs import load_panel
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
@@ -53,19 +52,23 @@ def single_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     Each fit uses the panel rows that have both values, in the feature's own unit. Its figures are
     null if the feature is constant there.
     """
-
-    def line(feature: str) -> list[Column]:
-        x, y = complete_pairs(F.col(feature), F.col(TARGET))
-        slope = F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) ** 2))
-        return [
-            F.lit(feature).alias("feature"),
-            F.count(x).alias("n_rows"),
+    x, y = F.col("x"), F.col(TARGET)
+    slope = F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) ** 2))
+    fits = (
+        load_panel(spark, data_dir)
+        .where(y.isNotNull())
+        .select(y, F.posexplode(F.array(*PANEL_FEATURES)).alias("pos", "x"))
+        .where(x.isNotNull())
+        .groupBy("pos")
+        .agg(
+            F.count("*").alias("n_rows"),
             slope.alias("slope"),
             (F.avg(y) - slope * F.avg(x)).alias("intercept"),
-            (correlation(F.col(feature), F.col(TARGET)) ** 2).alias("r2"),
-        ]
-
-    return summarize(load_panel(spark, data_dir), map(line, PANEL_FEATURES))
+            (correlation(x, y) ** 2).alias("r2"),
+        )
+    )
+    names = small_table(spark, enumerate(PANEL_FEATURES), "pos int, feature string")
+    return names.join(fits, "pos", "left").drop("pos").fillna({"n_rows": 0})
 
 
 def clustered_effect_errors(spark: SparkSession, data_dir: str) -> DataFrame:
