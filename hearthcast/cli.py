@@ -8,19 +8,23 @@ from datetime import datetime
 
 from hearthcast import jobs
 from hearthcast.session import session_builder
+from hearthcast.sources.schemas import SchemaError
 from hearthcast.sources.tables import materialize, write_table
 from hearthcast.streaming.batches import Pace
 
 
 def _add_command(commands, job: Callable) -> None:
     """A sub-command with the job's own description and the options that its signature has."""
-    description = inspect.getdoc(job)
+    description = inspect.getdoc(job).replace("``", "")
     parameters = inspect.signature(job).parameters
     command = commands.add_parser(
-        job.__name__, help=description.splitlines()[0], description=description
+        job.__name__,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="folder with the sources, as NAME.parquet or NAME.csv")
+    command.add_argument("data_dir", help="folder with the sources, or with a stored panel")
     if "out_dir" in parameters:
         command.add_argument("out_dir", help="folder for the tables that the job stores")
     else:
@@ -59,7 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     parameters = inspect.signature(options.job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
-    result = options.job(session_builder().getOrCreate(), **arguments)
+    try:
+        result = options.job(session_builder().getOrCreate(), **arguments)
+    except (FileExistsError, FileNotFoundError, SchemaError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if "out_dir" not in parameters:
         # Stored first, so that showing and counting do not compute it twice.
         path = f"{options.out_dir}/{options.job.__name__}"

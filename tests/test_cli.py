@@ -32,6 +32,13 @@ def test_a_moment_is_given_in_iso_format(spark, awkward, out_dir):
     assert_same_rows(stored, defined_result(awkward, "feature_panel"))
 
 
+def test_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["county_hazard_features", str(tmp_path)])
+    (message,) = capsys.readouterr().err.splitlines()
+    assert "holds no risk_counties.parquet" in message
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
