@@ -3,7 +3,8 @@
 A file is a series of blocks of whole documents. Each block starts with a fresh model and has its
 own checksums, so it can be decoded alone. All numbers are little-endian:
 
-    header  "HCT1"; unsigned 32-bit: the lengths of the six parts, their CRC-32, that of the ids
+    header  "HCT1", then unsigned 32-bit numbers: the CRC-32 of the rest of the block, that of the
+            decoded ids, and the lengths of the six parts
     parts   document ids (signed 64-bit), whether each is null (a byte), the number of ids in each
             document (unsigned 32-bit), and the three parts of ``range_coder.CodedIds``
 
@@ -42,8 +43,8 @@ from hearthcast.sources import files
 BLOCK_IDS = 2_000_000
 
 _MAGIC = b"HCT1"
-_HEADER = "<4s8I"
-_HEADER_BYTES = struct.calcsize(_HEADER)
+_HEADER = "<4sI7I"
+_HEADER_BYTES, _UNCHECKED_BYTES = struct.calcsize(_HEADER), struct.calcsize("<4sI")
 
 
 class DamagedFileError(ValueError):
@@ -63,9 +64,8 @@ def encode_block(block: Block) -> bytes:
         block.lengths.astype("<u4").tobytes(),
         *encode_ids(block.ids),
     ]
-    body = b"".join(parts)
-    checksums = zlib.crc32(body), zlib.crc32(block.ids)
-    return struct.pack(_HEADER, _MAGIC, *map(len, parts), *checksums) + body
+    checked = b"".join([struct.pack("<7I", zlib.crc32(block.ids), *map(len, parts)), *parts])
+    return struct.pack("<4sI", _MAGIC, zlib.crc32(checked)) + checked
 
 
 def read_blocks(stream: BinaryIO) -> Iterator[Block]:
@@ -73,9 +73,9 @@ def read_blocks(stream: BinaryIO) -> Iterator[Block]:
     while header := stream.read(_HEADER_BYTES):
         if len(header) < _HEADER_BYTES or not header.startswith(_MAGIC):
             raise DamagedFileError("a block has no valid header")
-        _, *sizes, body_crc, ids_crc = struct.unpack(_HEADER, header)
+        _, block_crc, ids_crc, *sizes = struct.unpack(_HEADER, header)
         parts = [stream.read(size) for size in sizes]
-        if zlib.crc32(b"".join(parts)) != body_crc:
+        if zlib.crc32(b"".join([header[_UNCHECKED_BYTES:], *parts])) != block_crc:
             raise DamagedFileError("the bytes of a block fail their checksum")
         doc_ids = pa.array(np.frombuffer(parts[0], "<i8"), mask=np.frombuffer(parts[1], bool))
         lengths = np.frombuffer(parts[2], "<u4").astype(np.int64)
