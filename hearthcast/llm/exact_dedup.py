@@ -85,7 +85,7 @@ def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             finished.append(named.where("last = 0").withColumn("level", F.lit(level)))
             unfinished = named.where("last > 0")
             if unfinished.isEmpty():
-                return keep(union_all(finished).select("row_key", "level", "name"))
+                return keep(union_all(finished).select("row_key", "level", "name").distinct())
             values = _pairs(unfinished)
 
 
