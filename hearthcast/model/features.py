@@ -1,6 +1,7 @@
 """From panel rows to model input: drop missing targets, split, fill and standardise."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -24,6 +25,7 @@ from hearthcast.sources.tables import (
     materialize,
     read_table,
     small_table,
+    temporarily_stored,
     write_partitioned,
     write_table,
 )
@@ -69,10 +71,14 @@ def side_of_row() -> Column:
     return F.when(bucket < int(VALIDATION_SHARE * _SPLIT_BUCKETS), "val").otherwise("train")
 
 
+def _split_rows(panel: DataFrame) -> DataFrame:
+    return labelled_rows(panel).withColumn("side", side_of_row())
+
+
 def fit_medians(rows: DataFrame) -> list[float]:
     """The exact median of each feature; 0 for a feature without any value."""
     values = rows.select(F.posexplode(F.array(*FEATURES)).alias("position", "value"))
-    medians = exact_percentiles(values, "position", "value", [0.5])
+    medians = exact_percentiles(values, "position", "value", [0.5], are_rounded=True)
     return [medians.get(position, [0.0])[0] for position in range(len(FEATURES))]
 
 
@@ -124,8 +130,15 @@ class TrainingSet:
     statistics: DataFrame
 
     @classmethod
-    def prepare(cls, panel: DataFrame, medians_from_train: bool = False) -> "TrainingSet":
-        split = materialize(labelled_rows(panel).withColumn("side", side_of_row()))
+    def prepare(
+        cls, panel: DataFrame, medians_from_train: bool = False, is_stored: bool = False
+    ) -> "TrainingSet":
+        """The rows are read several times, so they are stored first unless the panel already is."""
+        split = _split_rows(panel)
+        return cls.of(split if is_stored else materialize(split), medians_from_train)
+
+    @classmethod
+    def of(cls, split: DataFrame, medians_from_train: bool = False) -> "TrainingSet":
         statistics = fit_statistics(split, medians_from_train)
         scaled = Scaling.from_statistics(statistics).standardised()
         rows = split.withColumns(dict(zip(SCALED_FEATURES, scaled, strict=True)))
@@ -152,3 +165,10 @@ class TrainingSet:
 
     def side(self, side: str) -> DataFrame:
         return self.rows.where(F.col("side") == side)
+
+
+def store_training_set(panel: DataFrame, folder: str, is_stored: bool = False) -> None:
+    """Prepares and stores the training set, and leaves no other copy of the panel behind."""
+    hold = nullcontext if is_stored else temporarily_stored
+    with hold(_split_rows(panel)) as split:
+        TrainingSet.of(split).store(folder)

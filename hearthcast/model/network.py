@@ -7,6 +7,7 @@ tasks can be combined by adding vectors.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +26,7 @@ _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 # Rows that are handled together: enough to amortise a call, few enough to stay in cache.
 BLOCK_ROWS = 1024
+_MASK_BATCHES = 8
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
@@ -123,48 +125,59 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -
 
 
 def _dropout_masks(
-    rng: np.random.Generator, dropout: float, *batch_shape: int
+    rngs: Sequence[np.random.Generator], dropout: float, batch_size: int
 ) -> Iterator[Sequence[np.ndarray]]:
-    """The factors of both hidden layers for batch after batch, drawn a block at a time."""
-    n_batches, n_levels = math.ceil(BLOCK_ROWS / math.prod(batch_shape)), 2**16
-    shapes = [(n_batches, *batch_shape, n_units) for n_units in LAYER_SIZES[1:-1]]
+    """The factors of both hidden layers for batch after batch. Each lane draws its own."""
+    n_levels = 2**16
+    shapes = [(_MASK_BATCHES, batch_size, n_units) for n_units in LAYER_SIZES[1:-1]]
     least_kept, rescaled = round(dropout * n_levels), np.float32(1 / (1 - dropout))
     while True:
-        draws = [rng.integers(n_levels, size=shape, dtype=np.uint16) for shape in shapes]
+        draws = [
+            np.stack([rng.integers(n_levels, size=shape, dtype=np.uint16) for rng in rngs], axis=1)
+            for shape in shapes
+        ]
         yield from zip(*((draw >= least_kept) * rescaled for draw in draws), strict=True)
 
 
 def run_epoch(
     state: np.ndarray,
     steps_done: int,
-    rows: np.ndarray,
-    rng: np.random.Generator,
+    lanes: Sequence[np.ndarray],
+    rngs: Sequence[np.random.Generator],
     *,
     rate: float,
     dropout: float,
     batch_size: int,
-    n_lanes: int = 1,
-) -> tuple[np.ndarray, int, float]:
+) -> tuple[np.ndarray, float]:
     """Mini-batch Adam, in single precision, over shuffled rows whose last column is the target.
 
-    The rows are dealt to ``n_lanes`` copies of the network, which learn in step and are then
-    averaged. One batch is too small to keep a core busy; a stack of them is not. The few rows that
-    do not divide evenly are learnt last. Returns the new state, the steps now done, and the summed
-    squared error that the rows met.
+    Each lane of rows teaches its own copy of the network. One batch is too small to keep a core
+    busy, so the copies step together as a stack; that changes nothing in what each one learns.
+    Returns their states, stacked on the second axis, and the summed squared error of all rows.
     """
-    rows = rng.permutation(rows.astype(np.float32))
-    dealt, left_over = np.split(rows, [len(rows) - len(rows) % n_lanes])
-
-    step, squared_error = steps_done, 0.0
-    for lanes in (dealt.reshape(n_lanes, -1, rows.shape[1]), left_over[None]):
-        stack = state[:, None].astype(np.float32).repeat(len(lanes), axis=1)
-        gradients = np.empty_like(stack[0])
-        layers, slopes = split_layers(stack[0]), split_layers(gradients)
-        all_masks = _dropout_masks(rng, dropout, len(lanes), batch_size)
-        for start in range(0, lanes.shape[1], batch_size):
-            batch, step = lanes[:, start : start + batch_size], step + 1
-            masks = [mask[:, : batch.shape[1]] for mask in next(all_masks)]
-            squared_error += backpropagate(layers, batch[..., :-1], batch[..., -1:], masks, slopes)
-            adam_step(stack, gradients, step, rate)
-        state = stack.mean(axis=1, dtype=np.float64)
-    return state, step, squared_error
+    lanes = [rngs[lane].permutation(rows.astype(np.float32)) for lane, rows in enumerate(lanes)]
+    in_step = min(map(len, lanes)) // batch_size * batch_size
+    together = np.stack([rows[:in_step] for rows in lanes])
+    stack = state[:, None].astype(np.float32).repeat(len(lanes), axis=1)
+    gradients = np.empty_like(stack[0])
+
+    @cache
+    def views(first: int, end: int) -> tuple[Layers, Layers]:
+        return split_layers(stack[0, first:end]), split_layers(gradients[first:end])
+
+    def learn(batch: np.ndarray, first: int, masks: Sequence[np.ndarray], step: int) -> float:
+        end = first + len(batch)
+        layers, slopes = views(first, end)
+        masks = [mask[first:end, : batch.shape[1]] for mask in masks]
+        error = backpropagate(layers, batch[..., :-1], batch[..., -1:], masks, slopes)
+        adam_step(stack[:, first:end], gradients[first:end], step, rate)
+        return error
+
+    all_masks, squared_error = _dropout_masks(rngs, dropout, batch_size), 0.0
+    for step, start in enumerate(range(0, max(map(len, lanes)), batch_size), steps_done + 1):
+        due, masks = slice(start, start + batch_size), next(all_masks)
+        batches = [together[:, due]] if start < in_step else [rows[None, due] for rows in lanes]
+        for first, batch in enumerate(batches):
+            if batch.size:
+                squared_error += learn(batch, first, masks, step)
+    return stack, squared_error

@@ -1,48 +1,107 @@
-"""What most jobs start from: the feature panel, and the latest saved network.
+"""What most jobs start from: the feature panel, and a saved network.
 
-Given a folder of sources, these build the panel. Given instead the output folder of a job that has
-stored one, they read it, so that the joins are paid for once however many jobs follow.
+Given a folder of sources, these build the panel. Given instead a stored panel, or the output folder
+of the one job that has stored one, they read it, so that the joins are paid for only once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthcast.model.checkpoints import Checkpoint, latest_checkpoint
-from hearthcast.operators.panel import build_panel
+from hearthcast.functions.keys import COUNTY_MONTH
+from hearthcast.model.checkpoints import CHECKPOINT_SCHEMA, Checkpoint, latest_checkpoint
+from hearthcast.model.features import TrainingSet
+from hearthcast.operators.panel import Lookups, build_panel, county_histories, spine_rows
 from hearthcast.session import concurrently
+from hearthcast.sources import files
 from hearthcast.sources.catalog import find_source, load_sources, read_source
-from hearthcast.sources.panel_files import stored_panel
-from hearthcast.sources.schemas import PANEL_SOURCES
+from hearthcast.sources.panel_files import split_panel_path, stored_panel
+from hearthcast.sources.schemas import CLIMATE_SOURCES, PANEL_SOURCES, TARGET
+from hearthcast.sources.tables import read_table
 
 
-def _holds_sources(spark: SparkSession, data_dir: str) -> bool:
+def holds_sources(spark: SparkSession, data_dir: str) -> bool:
     return find_source(spark, data_dir, "avg_temperature") is not None
 
 
 def load_panel(
-    spark: SparkSession, data_dir: str, needed: Iterable[str] = PANEL_SOURCES
+    spark: SparkSession, data_dir: str, needed: Collection[str] = PANEL_SOURCES
 ) -> DataFrame:
     """The folder's panel, with at least the columns that come from the ``needed`` sources."""
-    if _holds_sources(spark, data_dir):
+    if holds_sources(spark, data_dir):
         return build_panel(load_sources(spark, data_dir, needed))
     return stored_panel(spark, data_dir)
 
 
+def load_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and average temperature of every panel row, which take no join."""
+    if holds_sources(spark, data_dir):
+        return spine_rows(read_source(spark, data_dir, "avg_temperature"))
+    return spine_rows(stored_panel(spark, data_dir))
+
+
 def count_panel_rows(spark: SparkSession, data_dir: str) -> int:
-    """The panel has one row for each average temperature, so counting it takes no join."""
-    if _holds_sources(spark, data_dir):
-        return read_source(spark, data_dir, "avg_temperature").count()
-    return stored_panel(spark, data_dir).count()
+    return load_spine(spark, data_dir).count()
+
+
+def complete_few_rows(data_dir: str, spine: DataFrame, *carried: str) -> DataFrame:
+    """The panel row of each of a bounded number of spine rows. Only their counties are read."""
+    spark = spine.sparkSession
+    counties = sorted({row.fips for row in spine.select("fips").collect()} - {None})
+    if holds_sources(spark, data_dir):
+        lookups = Lookups.of(load_sources(spark, data_dir))
+        return lookups.in_counties(counties).complete(spine, *carried)
+    # The rows of a county-month differ only in their own reading.
+    others = stored_panel(spark, data_dir).drop("line_id", "avg_temp_f")
+    months = others.where(F.col("fips").isin(*counties)).distinct()
+    own, added = spine_rows(spine, *carried), months.drop(*COUNTY_MONTH).columns
+    return own.join(months, COUNTY_MONTH, "left").select(*own.columns, *added)
+
+
+def load_county_histories(
+    spark: SparkSession, data_dir: str, measures: Collection[str]
+) -> DataFrame:
+    """One row per county-month with its mean temperature, other ``measures`` and price change.
+
+    The rows are partitioned by county, so windows over a county need no further shuffle.
+    """
+    if holds_sources(spark, data_dir):
+        climate = [source for source, measure in CLIMATE_SOURCES.items() if measure in measures]
+        return county_histories(load_sources(spark, data_dir, [*climate, "home_values"]))
+    others = [column for column in [*measures, TARGET] if column != "avg_temp_f"]
+    return (
+        stored_panel(spark, data_dir)
+        .where("fips IS NOT NULL")
+        .groupBy(*COUNTY_MONTH)
+        .agg(F.avg("avg_temp_f").alias("avg_temp_f"), *(F.max(c).alias(c) for c in others))
+        .repartition("fips")
+    )
+
+
+def load_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    is_stored = not holds_sources(spark, data_dir)
+    return TrainingSet.prepare(load_panel(spark, data_dir), is_stored=is_stored)
+
+
+def load_checkpoints(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The networks of the stored table ``model``, or else of the folder's ``model_checkpoints``."""
+    if model is None:
+        return read_source(spark, split_panel_path(data_dir)[0], "model_checkpoints")
+    if not files.exists(spark, model):
+        raise FileNotFoundError(f"there is no stored model at {model}")
+    return read_table(spark, model, CHECKPOINT_SCHEMA)
 
 
-def load_panel_and_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Checkpoint]:
-    """The folder's panel, and the latest network of its ``model_checkpoints``."""
+def load_panel_and_network(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> tuple[DataFrame, Checkpoint]:
+    """The folder's panel, and the latest network of ``load_checkpoints``."""
     panel, network = concurrently(
         spark,
         [
             lambda: load_panel(spark, data_dir),
-            lambda: latest_checkpoint(read_source(spark, data_dir, "model_checkpoints")),
+            lambda: latest_checkpoint(load_checkpoints(spark, data_dir, model)),
         ],
     )
     return panel, network

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def stamp(spark: SparkSession, path: str) -> list[int]:
+    """Figures that change when a file is replaced, or a folder's files are."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    modified = system.getFileStatus(location).getModificationTime()
+    return [content.getFileCount(), content.getLength(), modified]
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Serves a session whose executors are all on this machine, until Python ends."""
+    return tempfile.TemporaryDirectory(prefix="hearthcast-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -73,8 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthcast-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthcast.sources.batch_tables import BatchTable
 from hearthcast.sources.schemas import (
     DELIVERED_PANEL_SCHEMA,
     PANEL_SCHEMA,
@@ -16,6 +17,12 @@ _PANEL_TABLES = {
     "sea_level_panel": SEA_LEVEL_PANEL_SCHEMA,
     "delivered_panel": DELIVERED_PANEL_SCHEMA,
 }
+_STREAMED_PANEL = "streamed_panel"
+_PANEL_NAMES = [*_PANEL_TABLES, _STREAMED_PANEL]
+
+
+class AmbiguousPanelError(ValueError):
+    """A folder holds several panels, and the caller has not said which one is meant."""
 
 
 def panel_table(spark: SparkSession, folder: str, name: str = "feature_panel") -> YearlyTable:
@@ -23,18 +30,45 @@ def panel_table(spark: SparkSession, folder: str, name: str = "feature_panel") -
     return YearlyTable(spark, f"{folder}/{name}", _PANEL_TABLES[name])
 
 
-def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The first of the folder's panel tables that is complete."""
-    for name in _PANEL_TABLES:
-        table = panel_table(spark, folder, name)
-        if table.is_written():
-            if table.is_being_merged():
-                raise RuntimeError(f"a merge into {table.path} is unfinished; run it to its end")
-            return table.read()
-    raise FileNotFoundError(
-        f"{folder} holds neither the source avg_temperature nor a complete stored panel "
-        f"({', '.join(_PANEL_TABLES)})"
+def streamed_panel_table(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/{_STREAMED_PANEL}", PANEL_SCHEMA)
+
+
+def split_panel_path(path: str) -> tuple[str, str | None]:
+    """The folder and the table's name if the path is that of a panel; otherwise itself and None."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return (folder or ".", name) if name in _PANEL_NAMES else (path, None)
+
+
+def _complete_panels(
+    spark: SparkSession, folder: str, names: list[str]
+) -> list[YearlyTable | BatchTable]:
+    tables = (
+        streamed_panel_table(spark, folder)
+        if name == _STREAMED_PANEL
+        else panel_table(spark, folder, name)
+        for name in names
     )
+    return [table for table in tables if table.is_written()]
+
+
+def stored_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The complete panel table at this path, or the only one in this folder."""
+    folder, name = split_panel_path(path)
+    named = _complete_panels(spark, folder, [name] if name else [])
+    match named or _complete_panels(spark, path, _PANEL_NAMES):
+        case []:
+            raise FileNotFoundError(
+                f"{path} holds neither the source avg_temperature nor a complete stored panel "
+                f"({', '.join(_PANEL_NAMES)})"
+            )
+        case [YearlyTable() as table] if table.is_being_merged():
+            raise RuntimeError(f"a merge into {table.path} is unfinished; run it to its end")
+        case [table]:
+            return table.read()
+        case tables:
+            choices = " or ".join(table.path for table in tables)
+            raise AmbiguousPanelError(f"{path} holds several panels; name {choices} instead")
 
 
 def write_panel_csv(panel: DataFrame, path: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from hearthcast.sources import files
 
 
-def _as_struct(schema: T.StructType | str) -> T.StructType:
+def as_struct(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
@@ -28,13 +28,13 @@ def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.StructType | str
 ) -> DataFrame:
     """A few rows as a DataFrame whose size the optimizer knows."""
-    schema = _as_struct(schema)
+    schema = as_struct(schema)
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A stored table with its columns in declared order; empty if it was never written."""
-    schema = _as_struct(schema)
+    schema = as_struct(schema)
     if not files.exists(spark, path):
         return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -65,6 +65,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{files.scratch_folder(rows.sparkSession)}/rows")
 
 
+@contextmanager
+def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is deleted as soon as the block ends."""
+    spark = rows.sparkSession
+    with files.staging_folder(spark, files.scratch_folder(spark)) as folder:
+        yield write_table(rows, f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps rows on the executors for the block. Those lost with an executor are computed again."""
@@ -85,7 +93,7 @@ class YearlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = _as_struct(schema)
+        self.schema = as_struct(schema)
         self._marker_path = f"{path}/_SUCCESS"
         self._log_path = f"{path}/_merge_log.json"
 
@@ -102,6 +110,10 @@ class YearlyTable:
         """Whether a merge is replacing years, or was stopped doing so. Rows may be missing then."""
         return bool(self._read_log()["staged"])
 
+    def stored_years(self) -> set[int]:
+        names = files.list_names(self.spark, self.path)
+        return {int(name.removeprefix("year=")) for name in names if name.startswith("year=")}
+
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
 
@@ -113,12 +125,6 @@ class YearlyTable:
         """Replaces the years that occur in ``rows`` and leaves the others alone."""
         self._overwrite_years(self._by_year(rows))
 
-    def rewrite_years(self, years: list[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrites some years as ``change(their stored rows)``, which must be idempotent."""
-        self._publish_staged()
-        if years:
-            self._replace_years(change(self.read().where(F.col("year").isin(years))), years, {})
-
     def merge(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrites the years that ``changes`` touch as ``apply(stored rows, changes)``.
 
@@ -140,7 +146,7 @@ class YearlyTable:
         So if any of the years is stored already, the new rows are first staged and logged. The
         next merge then finishes a replacement that was stopped.
         """
-        if set(files.list_names(self.spark, self.path)).isdisjoint(f"year={y}" for y in years):
+        if self.stored_years().isdisjoint(years):
             self.write_years(rows)
             self._write_log(digests)
             return

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from hearthcast import jobs
 from hearthcast.model import network
 from hearthcast.model.checkpoints import Checkpoint, load_model, save_model
-from hearthcast.model.shards import shard_count, sharded, sum_over_batches
+from hearthcast.model.shards import sharded, sum_over_batches, task_count
 from hearthcast.sources.schemas import SchemaError
 from tests.awkward import awkward_sources
 from tests.builders import NAN
@@ -47,9 +47,12 @@ def rows() -> np.ndarray:
     return np.random.default_rng(0).normal(size=(97, 9))
 
 
-def run_epoch(weights, rows, seed, **settings):
+def run_epoch(weights, lanes, seed, **settings):
+    """Each lane's new weights, and the squared error. Lanes take consecutive seeds."""
+    rngs = [np.random.default_rng(seed + lane) for lane in range(len(lanes))]
     state = network.adam_at_rest(weights)
-    return network.run_epoch(state, 0, rows, np.random.default_rng(seed), batch_size=32, **settings)
+    states, squared_error = network.run_epoch(state, 0, lanes, rngs, batch_size=32, **settings)
+    return states[0], squared_error
 
 
 def test_textbook_gradient_matches_finite_differences(rows):
@@ -63,29 +66,25 @@ def test_textbook_gradient_matches_finite_differences(rows):
 
 def test_an_epoch_is_adam_over_shuffled_batches_down_to_a_last_single_row(rows):
     weights = network.initial_weights(1)
-    state, n_steps, squared_error = run_epoch(weights, rows, seed=5, rate=0.001, dropout=0)
+    (learnt,), squared_error = run_epoch(weights, [rows], seed=5, rate=0.001, dropout=0)
     batches = np.split(np.random.default_rng(5).permutation(rows), [32, 64, 96])
     expected, losses = textbook_adam(weights, [(batch[:, :8], batch[:, 8]) for batch in batches])
-    assert n_steps == 4
-    assert state[0] == pytest.approx(expected, abs=1e-5)
+    assert learnt == pytest.approx(expected, abs=1e-5)
     assert squared_error == pytest.approx(np.dot(losses, [32, 32, 32, 1]), rel=1e-5)
 
 
-def test_lanes_learn_apart_and_are_averaged(rows):
-    weights, rows = network.initial_weights(1), rows[:96]
-    state, n_steps, _ = run_epoch(weights, rows, seed=5, rate=0.001, dropout=0, n_lanes=2)
-    learnt = [
-        textbook_adam(weights, [(batch[:, :8], batch[:, 8]) for batch in np.split(lane, [32])])[0]
-        for lane in np.split(np.random.default_rng(5).permutation(rows), 2)
-    ]
-    assert n_steps == 2
-    assert state[0] == pytest.approx(np.mean(learnt, axis=0), abs=1e-5)
+def test_each_lane_of_a_stack_learns_what_it_would_alone(rows):
+    weights, lanes = network.initial_weights(1), [rows[:70], rows[:33], rows]
+    together, _ = run_epoch(weights, lanes, seed=5, rate=0.001, dropout=0.2)
+    for number, lane in enumerate(lanes):
+        (alone,), _ = run_epoch(weights, [lane], seed=5 + number, rate=0.001, dropout=0.2)
+        assert together[number] == pytest.approx(alone, abs=1e-6)
 
 
 @pytest.mark.parametrize(("n_rows", "n_lanes"), [(0, 1), (1, 1), (97, 2), (97, 7)])
 def test_an_epoch_meets_every_row_once(rows, n_rows, n_lanes):
     weights, rows = network.initial_weights(1), rows[:n_rows]
-    *_, squared_error = run_epoch(weights, rows, seed=5, rate=0, dropout=0, n_lanes=n_lanes)
+    _, squared_error = run_epoch(weights, np.array_split(rows, n_lanes), seed=5, rate=0, dropout=0)
     residuals = network.predict(weights, rows[:, :8]) - rows[:, 8]
     assert squared_error == pytest.approx(residuals @ residuals, rel=1e-5)
 
@@ -96,7 +95,7 @@ def test_dropout_drops_a_fifth_of_each_hidden_layer_and_rescales():
     _, b1, w2, _, w3, _ = parts_of(weights)
     b1[0] = w2[0, 0] = w3[0] = 1
     rows = np.ones((20_000, 9))
-    *_, squared_error = run_epoch(weights, rows, seed=1, rate=0, dropout=0.2)
+    _, squared_error = run_epoch(weights, [rows], seed=1, rate=0, dropout=0.2)
     assert squared_error / len(rows) == pytest.approx(1 / 0.64 - 1, rel=0.02)
 
 
@@ -151,12 +150,10 @@ def test_partial_sums_are_added_as_a_tree(spark):
 
 def test_copies_of_one_row_fill_all_shards_evenly(spark):
     copies = spark.range(8000, numPartitions=1).selectExpr("1D AS x")
-    with sharded(copies, ["x"]) as shards:
-        one_hot = np.eye(shards.n_shards)
-        sizes = shards.total(lambda number, matrix: len(matrix) * one_hot[number])
-    assert len(sizes) > 1 and sizes.sum() == 8000 and np.ptp(sizes) <= 1
+    with sharded(copies, ["x"], n_shards=10) as shards:
+        sizes = shards.total(lambda stack: np.bincount([*stack], [*map(len, stack.values())], 10))
+    assert sizes.tolist() == [800] * 10
 
 
 def test_shards_come_in_whole_waves_of_tasks():
-    sizes = [10, 3000, 4_000_000, 4_000_001]
-    assert [shard_count(n_rows, n_cores=8) for n_rows in sizes] == [1, 3, 8, 16]
+    assert [task_count(n_shards, n_cores=8) for n_shards in [1, 3, 384, 385]] == [1, 3, 8, 16]
