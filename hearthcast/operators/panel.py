@@ -6,8 +6,7 @@ are shuffled. Hazards and home values are joined to the county-years too, among
 skewed, and so the spine, where one county may hold much of the data, takes part in one join only.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ from hearthcast.operators.monthly import pack_months, pick_month, unpack_months
 from hearthcast.operators.relational import lookup_join
 from hearthcast.sources.catalog import Sources
 from hearthcast.sources.schemas import HAZARD_FEATURES, SEA_LEVEL, SOURCE_OF_MEASURE, TARGET
-from hearthcast.sources.tables import cached, distinct_years
+from hearthcast.sources.tables import distinct_years
 
 _SIDE_MEASURES = ["max_temp_f", "min_temp_f", "precip_inches"]
 
@@ -80,21 +79,15 @@ class Lookups:
         return self._with_target(rows).select(*COUNTY_MONTH, "avg_temp_f", *self.columns)
 
     def in_years(self, years: Sequence[int]) -> "Lookups":
-        """The lookups of some years only. The filter reaches the scans of the climate sources."""
+        """The lookups of some years only. The filter reaches the scan of each that has years."""
         wanted = F.col("year").isin(*years)
-        return replace(self, monthly={c: rows.where(wanted) for c, rows in self.monthly.items()})
+        return self._each(lambda rows: rows.where(wanted) if "year" in rows.columns else rows)
 
     def in_counties(self, counties: Sequence[int]) -> "Lookups":
         """The lookups of a few counties only."""
         wanted = F.col("fips").isin(*counties)
         return self._each(lambda rows: rows.where(wanted))
 
-    @contextmanager
-    def kept(self) -> Iterator["Lookups"]:
-        """Keeps the lookups on the executors, partitioned for their joins, for many batches."""
-        with ExitStack() as stack:
-            yield self._each(lambda rows: stack.enter_context(cached(rows)))
-
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> "Lookups":
         return Lookups(
             monthly={column: change(rows) for column, rows in self.monthly.items()},
@@ -106,7 +99,7 @@ class Lookups:
         if self.hazards is not None:
             county_years = county_years.join(self.hazards, "fips", "left")
         if self.series is not None:
-            county_years = prices.cut_to_year(county_years.join(self.series, "fips", "left"))
+            county_years = prices.cut_to_year(prices.join_series(county_years, self.series, "fips"))
         return county_years
 
     def _join_monthly(self, county_years: DataFrame) -> DataFrame:

@@ -57,6 +57,13 @@ def value_at(index: Column) -> Column:
     return nan_to_null(F.get("monthly_values", (index - F.col("first_month")).try_cast("int")))
 
 
+def values_since(month: int) -> Column:
+    """A series' values from a month on, led by nulls if the series begins later."""
+    late = F.col("first_month") - month
+    own = F.slice("monthly_values", F.greatest(1 - late, F.lit(1)), F.size("monthly_values"))
+    return F.concat(F.array_repeat(F.lit(None).cast("double"), late), own)
+
+
 def change_at(index: Column) -> Column:
     """A series' percent change in a month."""
     return percent_change(value_at(index), value_at(index - 1))
@@ -73,6 +80,17 @@ def cut_to_year(series: DataFrame) -> DataFrame:
     )
 
 
+def series_by_year(series: DataFrame) -> DataFrame:
+    """A short series for each ``year`` whose changes the values bear on."""
+    years = F.expr("sequence(first_month DIV 12, (first_month + size(monthly_values)) DIV 12)")
+    return cut_to_year(series.withColumn("year", F.explode(years.cast("array<int>"))))
+
+
+def join_series(rows: DataFrame, series: DataFrame, key: str) -> DataFrame:
+    """Gives rows with a ``year`` the series of their key, be it whole or cut by year."""
+    return rows.join(series, [key, "year"] if "year" in series.columns else key, "left")
+
+
 def monthly_values(series: DataFrame, *ids: str) -> DataFrame:
     """One row per series and month with its ``home_value``, missing values included."""
     cells = series.select(*ids, "first_month", F.posexplode("monthly_values"))

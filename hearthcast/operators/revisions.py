@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.functions.months import month_index, month_index_of, year_and_month
 from hearthcast.functions.numbers import nan_to_null, percent_change
-from hearthcast.operators.prices import value_at
+from hearthcast.operators.prices import join_series, value_at
 from hearthcast.sources.schemas import MEASURES
 
 REGION_MONTH = ["regionid", "year", "month"]
@@ -53,6 +53,15 @@ def rejected_climate_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("reason", _rejection()).where("reason IS NOT NULL")
 
 
+def _unpaired(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Turns structs of a ``version`` and a ``value`` into revisable columns."""
+    return rows.selectExpr(
+        *keys,
+        *(f"{column}.value AS {column}" for column in columns),
+        *(f"{column}.version AS {version_of(column)}" for column in columns),
+    )
+
+
 def _latest_by_column(
     updates: DataFrame, keys: Sequence[str], value: str, sets: dict[str, Column]
 ) -> DataFrame:
@@ -65,11 +74,13 @@ def _latest_by_column(
     latest = updates.groupBy(*keys).agg(
         *(F.max(F.when(applies, update)).alias(column) for column, applies in sets.items())
     )
-    return latest.selectExpr(
-        *keys,
-        *(f"{column}.value AS {column}" for column in sets),
-        *(f"{column}.version AS {version_of(column)}" for column in sets),
-    )
+    return _unpaired(latest, keys, list(sets))
+
+
+def newest_versions(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key, in which each revisable column has the greatest of its versions."""
+    newest = (f"max(struct({version_of(c)} AS version, {c} AS value)) AS {c}" for c in columns)
+    return _unpaired(rows.groupBy(*keys).agg(*map(F.expr, newest)), keys, columns)
 
 
 def latest_climate(updates: DataFrame) -> DataFrame:
@@ -99,7 +110,7 @@ def restated_prices(updates: DataFrame, series: DataFrame) -> DataFrame:
         column: F.when(is_revised(column), F.col(column)).otherwise(value_at(month_index() - back))
         for back, column in enumerate(PRICE_INPUTS)
     }
-    completed = latest.join(series, "regionid", "left").withColumns(current)
+    completed = join_series(latest, series, "regionid").withColumns(current)
     return completed.select(*latest.columns, "fips")
 
 

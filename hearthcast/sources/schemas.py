@@ -28,7 +28,6 @@ MEASURES = list(SOURCE_OF_MEASURE)
 TEMPERATURES = ["avg_temp_f", "max_temp_f", "min_temp_f"]
 
 PANEL_SOURCES = [*CLIMATE_SOURCES, "risk_counties", "home_values"]
-SCORING_SOURCES = [*PANEL_SOURCES, "model_checkpoints"]
 PUBLISHED_SOURCES = [*PANEL_SOURCES, "hazard_info", "risk_dictionary"]
 FEEDS = ["climate_updates", "home_value_updates"]
 
@@ -71,6 +70,13 @@ def _monthly(reading: str) -> T.StructType:
     return _schema(("bigint", "fips"), ("date", "date"), ("int", "year month"), ("double", reading))
 
 
+_LINES = _schema(
+    ("bigint", "line_id"),
+    ("string", "source_name file_name"),
+    ("int", "line_no"),
+    ("string", "line_text"),
+)
+
 SCHEMAS = {
     **{source: _monthly(reading) for source, reading in CLIMATE_SOURCES.items()},
     "sea_level": _monthly("sea_level_mm"),
@@ -126,12 +132,8 @@ SCHEMAS = {
         ("double", "home_value"),
         ("timestamp", "issued_at"),
     ),
-    "csv_lines": _schema(
-        ("bigint", "line_id"),
-        ("string", "source_name file_name"),
-        ("int", "line_no"),
-        ("string", "line_text"),
-    ),
+    "csv_lines": _LINES,
+    "csv_releases": _LINES,
     "model_checkpoints": _schema(
         ("bigint", "epoch"),
         ("array<double>", "fills centers spreads w1 b1 w2 b2 w3"),

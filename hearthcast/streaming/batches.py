@@ -2,7 +2,7 @@
 
 After a stop Spark replays the last batch under the same id, so every way of storing a batch must
 give the same table when it is repeated. No row may be dropped for being late, so no stream has a
-watermark. State therefore lies where it can grow: in the stored tables, or in RocksDB.
+watermark. State therefore lies where it can grow: in stored tables, to which a batch only adds.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,18 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.session import settings_changed
+from hearthcast.sources.batch_tables import BatchTable
 from hearthcast.sources.catalog import read_source_stream
 from hearthcast.sources.tables import read_table, write_table
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # A batch then stores its changes, not a copy of the whole state.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,6 +22,7 @@ class Pace:
 
     every: str | None = None  # an interval such as "5 minutes" keeps the stream running
     files_per_batch: int = 10_000
+    compact: bool = False  # once the stream ends, resolve its stored batches into one
 
 
 def arriving(spark: SparkSession, data_dir: str, source: str, pace: Pace) -> DataFrame:
@@ -40,16 +33,17 @@ def arriving(spark: SparkSession, data_dir: str, source: str, pace: Pace) -> Dat
 def consume(
     stream: DataFrame,
     store_batch: Callable[[DataFrame, int], object],
-    progress: str,
+    path: str,
     pace: Pace,
-    output_mode: str = "append",
+    *growing: BatchTable,
 ) -> None:
-    """Hands each batch of a stream to ``store_batch``, remembering in ``progress`` how far."""
+    """Hands each batch of a stream to ``store_batch``, remembering beside ``path`` how far."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode).trigger(**trigger)
-    with settings_changed(stream.sparkSession, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", progress).start()
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(store_batch).trigger(**trigger)
+    writer.option("checkpointLocation", f"{path}_progress").start().awaitTermination()
+    if pace.compact:
+        for table in growing:
+            table.compact()
 
 
 def add_to_totals(sums: DataFrame, keys: Sequence[str], batch_id: int, folder: str) -> DataFrame:

@@ -9,13 +9,13 @@ from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.functions.months import month_index, month_index_of, utc_date
 from hearthcast.functions.numbers import count_true, has_value
 from hearthcast.operators import revisions
-from hearthcast.operators.prices import region_series
 from hearthcast.operators.revisions import PRICE_INPUTS, REGION_MONTH, revisable_schema
 from hearthcast.sources import files
-from hearthcast.sources.catalog import read_source
+from hearthcast.sources.batch_tables import BatchTable
 from hearthcast.sources.schemas import MEASURES
-from hearthcast.sources.tables import YearlyTable, cached, read_table, write_table
-from hearthcast.streaming.batches import Pace, arriving, consume
+from hearthcast.sources.tables import distinct_years, read_table, write_table
+from hearthcast.streaming.batches import Pace, add_to_totals, arriving, consume
+from hearthcast.streaming.lookups import stored_region_years
 
 # An update for the month before its issue is on time; an older one is backdated.
 _USUAL_AGE_MONTHS = 1
@@ -24,6 +24,19 @@ _ASSEMBLED_SCHEMA = f"fips bigint, year int, month int, {revisable_schema(MEASUR
 _RESTATED_SCHEMA = (
     f"regionid bigint, year int, month int, {revisable_schema(PRICE_INPUTS)}, price_change double"
 )
+_COUNTED_SCHEMA = (
+    "update_id bigint, issue_day date, year int, measure string, age_months int, "
+    "is_withdrawn boolean, has_no_county boolean"
+)
+_REPORT_SCHEMA = (
+    "issue_day date, measure string, n_updates bigint, n_withdrawn bigint, n_no_county bigint, "
+    "n_backdated bigint, max_age_months int"
+)
+
+
+def assembled_climate(spark: SparkSession, folder: str) -> BatchTable:
+    newest = partial(revisions.newest_versions, keys=COUNTY_MONTH, columns=MEASURES)
+    return BatchTable(spark, f"{folder}/assembled_climate", _ASSEMBLED_SCHEMA, newest)
 
 
 def stream_climate_assembly(
@@ -31,20 +44,18 @@ def stream_climate_assembly(
 ) -> DataFrame:
     """Assemble county-month climate rows from measures that arrive separately and get revised.
 
-    Keeps ``assembled_climate`` current; updates that cannot be applied go to ``quarantine``. The
-    table holds each value's version, so an older update never overwrites a newer one.
+    Keeps ``assembled_climate`` current; updates that cannot be applied go to ``quarantine``. A
+    batch adds its values with their versions, so an older update never overwrites a newer one.
     """
     folder = files.output_folder(spark, out_dir)
-    table = YearlyTable(spark, f"{folder}/assembled_climate", _ASSEMBLED_SCHEMA)
-    upsert = partial(revisions.upsert, keys=COUNTY_MONTH, columns=MEASURES)
+    table = assembled_climate(spark, folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         quarantine = f"{folder}/quarantine/streamed_climate_updates/batch={batch_id}"
         write_table(revisions.rejected_climate_updates(batch), quarantine)
-        table.merge(revisions.latest_climate(batch), upsert)
+        table.add(revisions.latest_climate(batch), batch_id)
 
-    updates = arriving(spark, data_dir, "climate_updates", pace)
-    consume(updates, store, f"{table.path}_progress", pace)
+    consume(arriving(spark, data_dir, "climate_updates", pace), store, table.path, pace, table)
     return table.read().select(
         *COUNTY_MONTH,
         *MEASURES,
@@ -53,9 +64,12 @@ def stream_climate_assembly(
     )
 
 
-def _upsert_prices(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    inputs = revisions.upsert(stored, changes, REGION_MONTH, PRICE_INPUTS)
-    return revisions.with_price_change(inputs)
+def restated_changes(spark: SparkSession, folder: str) -> BatchTable:
+    def newest(rows: DataFrame) -> DataFrame:
+        inputs = revisions.newest_versions(rows, REGION_MONTH, PRICE_INPUTS)
+        return revisions.with_price_change(inputs)
+
+    return BatchTable(spark, f"{folder}/restated_changes", _RESTATED_SCHEMA, newest)
 
 
 def stream_price_change(
@@ -65,30 +79,48 @@ def stream_price_change(
 
     A month's latest update counts; a month without one takes its value from ``home_values``.
     """
-    folder = files.output_folder(spark, out_dir)
-    table = YearlyTable(spark, f"{folder}/restated_changes", _RESTATED_SCHEMA)
-    series = region_series(read_source(spark, data_dir, "home_values"))
-    # Partitioned once, so that a batch is the only thing that its join shuffles.
-    with cached(series.repartition("regionid")) as by_region:
+    table = restated_changes(spark, files.output_folder(spark, out_dir))
+    series = stored_region_years(spark, data_dir, f"{table.path}_lookups")
 
-        def store(batch: DataFrame, _batch_id: int) -> None:
-            table.merge(revisions.restated_prices(batch, by_region), _upsert_prices)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.selectExpr("explode(array(year(month_end), year(month_end + 1))) AS year")
+        own_years = series.where(F.col("year").isin(distinct_years(touched)))
+        inputs = revisions.restated_prices(batch, own_years)
+        table.add(revisions.with_price_change(inputs), batch_id)
 
-        updates = arriving(spark, data_dir, "home_value_updates", pace)
-        consume(updates, store, f"{table.path}_progress", pace)
+    consume(arriving(spark, data_dir, "home_value_updates", pace), store, table.path, pace, table)
     return table.read().select(*REGION_MONTH, *PRICE_INPUTS, "price_change")
 
 
-def _first_arrivals(updates: DataFrame) -> DataFrame:
-    """Each update of a stream once.
+def _first_arrivals(batch: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each update of the batch once, unless it is counted already.
 
-    A stream does not combine copies before it shuffles them, so a flood of one update would meet
-    in one task. Dropping the copies within each input split first spreads it over many.
+    Copies collapse before they are shuffled. They share their day, so only the batch's days are
+    looked up.
     """
-    once_per_split = updates.withColumn("split", F.spark_partition_id()).dropDuplicates(
-        ["update_id", "split"]
+    day = utc_date("issued_at")
+    updates = batch.select(
+        "update_id",
+        day.alias("issue_day"),
+        F.year(day).alias("year"),
+        "measure",
+        (month_index_of(day) - month_index()).cast("int").alias("age_months"),
+        (~has_value("reading")).alias("is_withdrawn"),
+        F.isnull("fips").alias("has_no_county"),
+    )
+    days = [row.issue_day for row in updates.select("issue_day").distinct().collect()]
+    years = {day.year for day in days}
+    known = counted.where(F.col("year").isin(years) & F.col("issue_day").isin(days))
+    return updates.distinct().join(known, "update_id", "left_anti")
+
+
+def _feed_report(totals: DataFrame) -> DataFrame:
+    backdated = F.when(F.col("age_months") > _USUAL_AGE_MONTHS, F.col("n_updates")).otherwise(0)
+    return totals.groupBy("issue_day", "measure").agg(
+        *(F.sum(count).alias(count) for count in ("n_updates", "n_withdrawn", "n_no_county")),
+        F.sum(backdated).alias("n_backdated"),
+        F.max("age_months").alias("max_age_months"),
     )
-    return once_per_split.dropDuplicates(["update_id"]).drop("split")
 
 
 def stream_update_monitor(
@@ -96,25 +128,21 @@ def stream_update_monitor(
 ) -> DataFrame:
     """Watch the climate feed by day: volume, withdrawals and how far back revisions reach.
 
-    Keeps ``feed_report`` current. An update counts once, on the day of its issue.
+    Keeps ``feed_report`` current. An update counts once, on the day of its issue; the table
+    ``counted_updates`` remembers which have.
     """
-    day = utc_date("issued_at")
-    age = (month_index_of(day) - month_index()).cast("int")
-    report = (
-        _first_arrivals(arriving(spark, data_dir, "climate_updates", pace))
-        .groupBy(day.alias("issue_day"), "measure")
-        .agg(
+    folder = files.output_folder(spark, out_dir)
+    path, keys = f"{folder}/feed_report", ["issue_day", "measure", "age_months"]
+    counted = BatchTable(spark, f"{folder}/counted_updates", _COUNTED_SCHEMA)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = counted.add(_first_arrivals(batch, counted.read(before=batch_id)), batch_id)
+        sums = new.groupBy(*keys).agg(
             F.count("*").alias("n_updates"),
-            F.count_if(~has_value("reading")).alias("n_withdrawn"),
-            F.count_if(F.isnull("fips")).alias("n_no_county"),
-            F.count_if(age > _USUAL_AGE_MONTHS).alias("n_backdated"),
-            F.max(age).alias("max_age_months"),
+            F.count_if("is_withdrawn").alias("n_withdrawn"),
+            F.count_if("has_no_county").alias("n_no_county"),
         )
-    )
-    path = f"{files.output_folder(spark, out_dir)}/feed_report"
-
-    def store(whole_report: DataFrame, _batch_id: int) -> None:
-        write_table(whole_report, path)
+        write_table(_feed_report(add_to_totals(sums, keys, batch_id, f"{path}_totals")), path)
 
-    consume(report, store, f"{path}_progress", pace, output_mode="complete")
-    return read_table(spark, path, report.schema)
+    consume(arriving(spark, data_dir, "climate_updates", pace), store, path, pace, counted)
+    return read_table(spark, path, _REPORT_SCHEMA)

@@ -1,6 +1,4 @@
-"""Streams of average-temperature rows. The other sources are read once in a run."""
-
-from functools import partial
+"""Streams of average-temperature rows. Of the other sources, a batch reads only its own years."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +6,19 @@ from pyspark.sql import functions as F
 from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.model.checkpoints import latest_checkpoint
 from hearthcast.model.scoring import score
-from hearthcast.operators.panel import Lookups, spine_rows
+from hearthcast.operators.panel import spine_rows
+from hearthcast.plans.inputs import load_checkpoints
 from hearthcast.sources import files
-from hearthcast.sources.catalog import load_sources
-from hearthcast.sources.schemas import PANEL_SCHEMA, SCORING_SOURCES, TARGET
-from hearthcast.sources.tables import YearlyTable, distinct_years, read_table, write_table
+from hearthcast.sources.batch_tables import BatchTable
+from hearthcast.sources.panel_files import streamed_panel_table
+from hearthcast.sources.schemas import TARGET
+from hearthcast.sources.tables import read_table, write_table
 from hearthcast.streaming.batches import Pace, add_to_totals, arriving, consume
+from hearthcast.streaming.lookups import stored_panel_lookups
 
 _TEMPERATURE_TOTALS_SCHEMA = (
     "fips bigint, year int, month int, n_rows bigint, n_readings bigint, total_f double, "
-    "lowest_temp_f double, highest_temp_f double, last_batch bigint"
+    "lowest_temp_f double, highest_temp_f double"
 )
 _MONTHLY_ERRORS_SCHEMA = (
     "year int, month int, n_scored bigint, mean_prediction double, "
@@ -32,18 +33,17 @@ def stream_feature_panel(
 
     ``streamed_panel`` is laid out by batch and year; a replayed batch replaces its own rows.
     """
-    path = f"{files.output_folder(spark, out_dir)}/streamed_panel"
-    with Lookups.of(load_sources(spark, data_dir)).kept() as lookups:
+    table = streamed_panel_table(spark, files.output_folder(spark, out_dir))
+    lookups = stored_panel_lookups(spark, data_dir, f"{table.path}_lookups")
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            part = YearlyTable(spark, f"{path}/batch={batch_id}", PANEL_SCHEMA)
-            part.write(lookups.complete_in_own_years(batch))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(lookups.complete_in_own_years(batch), batch_id)
 
-        consume(arriving(spark, data_dir, "avg_temperature", pace), store, f"{path}_progress", pace)
-    return read_table(spark, path, PANEL_SCHEMA)
+    consume(arriving(spark, data_dir, "avg_temperature", pace), store, table.path, pace, table)
+    return table.read()
 
 
-def _temperature_totals(batch: DataFrame, batch_id: int) -> DataFrame:
+def _batch_totals(batch: DataFrame) -> DataFrame:
     readings = spine_rows(batch).where("fips IS NOT NULL")
     return readings.groupBy(*COUNTY_MONTH).agg(
         F.count("*").alias("n_rows"),
@@ -51,24 +51,18 @@ def _temperature_totals(batch: DataFrame, batch_id: int) -> DataFrame:
         F.sum("avg_temp_f").alias("total_f"),
         F.min("avg_temp_f").alias("lowest_temp_f"),
         F.max("avg_temp_f").alias("highest_temp_f"),
-        F.lit(batch_id).cast("bigint").alias("last_batch"),
     )
 
 
-def _add_temperatures(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-    """A stored row remembers the ``last_batch`` that it includes, so no batch counts twice."""
-    counted = stored.where(F.col("last_batch") >= batch_id)
-    uncounted = _temperature_totals(batch, batch_id).join(counted, COUNTY_MONTH, "left_anti")
-    return (
-        stored.unionByName(uncounted)
-        .groupBy(*COUNTY_MONTH)
-        .agg(
+def temperature_totals(spark: SparkSession, folder: str) -> BatchTable:
+    def added_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*COUNTY_MONTH).agg(
             *(F.sum(column).alias(column) for column in ["n_rows", "n_readings", "total_f"]),
             F.min("lowest_temp_f").alias("lowest_temp_f"),
             F.max("highest_temp_f").alias("highest_temp_f"),
-            F.max("last_batch").alias("last_batch"),
         )
-    )
+
+    return BatchTable(spark, f"{folder}/temperature_totals", _TEMPERATURE_TOTALS_SCHEMA, added_up)
 
 
 def stream_county_temperature(
@@ -76,18 +70,14 @@ def stream_county_temperature(
 ) -> DataFrame:
     """Keep each county-month's running temperature figures in ``temperature_totals``.
 
-    There are nearly as many county-months as rows, so the stored table is the only state; Spark's
-    state store would hold all of it a second time.
+    A batch stores only its own partial sums, which are added up when the table is read.
     """
-    folder = files.output_folder(spark, out_dir)
-    table = YearlyTable(spark, f"{folder}/temperature_totals", _TEMPERATURE_TOTALS_SCHEMA)
+    table = temperature_totals(spark, files.output_folder(spark, out_dir))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        add = partial(_add_temperatures, batch=batch, batch_id=batch_id)
-        table.rewrite_years(distinct_years(batch), add)
+        table.add(_batch_totals(batch), batch_id)
 
-    readings = arriving(spark, data_dir, "avg_temperature", pace)
-    consume(readings, store, f"{table.path}_progress", pace)
+    consume(arriving(spark, data_dir, "avg_temperature", pace), store, table.path, pace, table)
     return table.read().selectExpr(
         *COUNTY_MONTH,
         "n_rows",
@@ -122,7 +112,11 @@ def _monthly_errors(sums: DataFrame) -> DataFrame:
 
 
 def stream_score_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    model: str | None = None,
 ) -> DataFrame:
     """Score arriving rows with the saved network and keep ``monthly_errors`` current.
 
@@ -130,14 +124,13 @@ def stream_score_monitor(
     cover the rows that have a price change.
     """
     path = f"{files.output_folder(spark, out_dir)}/monthly_errors"
-    sources = load_sources(spark, data_dir, SCORING_SOURCES)
-    checkpoint = latest_checkpoint(sources["model_checkpoints"])
-    with Lookups.of(sources).kept() as lookups:
+    checkpoint = latest_checkpoint(load_checkpoints(spark, data_dir, model))
+    lookups = stored_panel_lookups(spark, data_dir, f"{path}_lookups")
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            sums = _error_sums(score(lookups.complete_in_own_years(batch), checkpoint))
-            totals = add_to_totals(sums, ["year", "month"], batch_id, f"{path}_totals")
-            write_table(_monthly_errors(totals), path)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = _error_sums(score(lookups.complete_in_own_years(batch), checkpoint))
+        totals = add_to_totals(sums, ["year", "month"], batch_id, f"{path}_totals")
+        write_table(_monthly_errors(totals), path)
 
-        consume(arriving(spark, data_dir, "avg_temperature", pace), store, f"{path}_progress", pace)
+    consume(arriving(spark, data_dir, "avg_temperature", pace), store, path, pace)
     return read_table(spark, path, _MONTHLY_ERRORS_SCHEMA)

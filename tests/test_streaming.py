@@ -1,12 +1,15 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthcast import jobs
+from hearthcast.sources.batch_tables import BatchTable
 from hearthcast.streaming import feeds, readings
 from hearthcast.streaming.batches import Pace, consume
 from tests.awkward import awkward_sources
 from tests.builders import add_file, write_sources
-from tests.comparison import assert_same_rows, defined_result
+from tests.comparison import assert_same_rows, defined_result, tuples
 
 STREAMED_SOURCE = {
     "stream_feature_panel": "avg_temperature",
@@ -45,7 +48,54 @@ def test_batches_late_rows_and_a_restart_change_nothing(
             job(spark, folder, out_dir, Pace(files_per_batch=1))
 
     add_file(folder, source, rows[2::3])
-    assert_same_rows(job(spark, folder, out_dir), defined_result(awkward, name))
+    result = job(spark, folder, out_dir, Pace(compact=True))
+    assert_same_rows(result, defined_result(awkward, name))
+
+
+@pytest.mark.parametrize("name", ["stream_feature_panel", "stream_county_temperature"])
+def test_a_late_row_adds_one_row_and_reads_only_its_own_year(spark, tmp_path, out_dir, name):
+    def written() -> dict[Path, int]:
+        return {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*.parquet")}
+
+    job, folder = getattr(jobs, name), write_sources(tmp_path / "in", **awkward_sources())
+    job(spark, folder, out_dir)
+    for path in Path(out_dir).glob("*_lookups/*/year=*/*.parquet"):
+        if path.parent.name != "year=2001":
+            path.write_bytes(b"made unreadable by the test")
+    before = written()
+
+    add_file(folder, "avg_temperature", [{"fips": 1001, "year": 2001, "month": 1, "avg_temp_f": 3}])
+    assert_same_rows(job(spark, folder, out_dir), defined_result(folder, name))
+    assert before.items() < written().items()
+    assert spark.read.parquet(*map(str, written().keys() - before.keys())).count() == 1
+
+
+def test_lookups_follow_a_changed_source(spark, tmp_path, out_dir):
+    def reading(month: int, **value: float) -> list[dict]:
+        return [{"fips": 1001, "year": 2000, "month": month, **value}]
+
+    folder = write_sources(tmp_path / "in", avg_temperature=reading(1, avg_temp_f=30))
+    jobs.stream_feature_panel(spark, folder, out_dir)
+    add_file(folder, "max_temperature", reading(2, max_temp_f=50))
+    add_file(folder, "avg_temperature", reading(2, avg_temp_f=40))
+    panel = jobs.stream_feature_panel(spark, folder, out_dir)
+    assert tuples(panel, "month", "max_temp_f") == [(1, None), (2, 50)]
+
+
+def test_training_reads_a_streamed_panel(spark, awkward, out_dir):
+    jobs.stream_feature_panel(spark, awkward, out_dir)
+    assert_same_rows(jobs.training_set(spark, out_dir), defined_result(awkward, "training_set"))
+
+
+def test_compaction_replaces_all_batches_but_the_last(spark, out_dir):
+    table = BatchTable(spark, out_dir, "year int, id long")
+    for batch_id in range(4):
+        table.add(spark.range(batch_id).selectExpr("2000 AS year", "id"), batch_id)
+    table.compact()
+    Path(out_dir, "batch=4").mkdir()
+    folders = {Path(file).parts[-3] for file in table.read().inputFiles()}
+    assert folders == {"batch=through-2", "batch=3"}
+    assert (table.read().count(), table.read(before=3).count()) == (6, 3)
 
 
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward):
