@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.csv_fields import is_null_token, split_fields
 from hearthcast.sources import deliveries, files
-from hearthcast.sources.deliveries import VERDICTS
+from hearthcast.sources.deliveries import LINE_VERDICTS
 from hearthcast.sources.lines import read_delivery
 from hearthcast.sources.tables import materialize, write_table
 
@@ -22,7 +22,8 @@ def csv_delivery_report(
 ) -> DataFrame:
     """Account for every line of every delivered file: good, skipped or bad, and why.
 
-    Writes ``delivery_report``, and the bad lines unchanged to ``quarantine``.
+    Writes ``delivery_report``, and the bad lines unchanged to ``quarantine``. The lines of a file
+    whose header lacks a required column count as having too few fields.
     """
     folder = files.output_folder(spark, out_dir)
     parsed = deliveries.parse_all(read_delivery(spark, data_dir))
@@ -33,9 +34,10 @@ def csv_delivery_report(
         .agg(F.count("*").alias("n"))
     )
     deliveries.write_quarantine(tallies, f"{folder}/quarantine/csv_lines")
-    report = tallies.groupBy("source_name", "file_name").agg(
+    by_line = tallies.replace("bad_header", "bad_field_count", "verdict")
+    report = by_line.groupBy("source_name", "file_name").agg(
         F.sum("n").alias("n_lines"),
-        *(F.expr(f"sum(IF(verdict = '{verdict}', n, 0)) AS n_{verdict}") for verdict in VERDICTS),
+        *(F.expr(f"sum(IF(verdict = '{name}', n, 0)) AS n_{name}") for name in LINE_VERDICTS),
         F.min("line_no").alias("first_bad_line"),
     )
     return write_table(report, f"{folder}/delivery_report")
@@ -47,7 +49,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts show what spoils a numeric column. A source's first header names its columns; lines
     that repeat it or have another number of fields are left out.
     """
-    lines = read_delivery(spark, data_dir)
+    lines = read_delivery(spark, data_dir).drop("header")
     headers = (
         lines.where("line_no = 1")
         .groupBy("source_name")

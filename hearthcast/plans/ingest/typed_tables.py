@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from hearthcast.operators.hazards import hazard_features
 from hearthcast.operators.panel import Lookups
-from hearthcast.operators.prices import county_series
+from hearthcast.operators.prices import county_series, values_since
 from hearthcast.sources import deliveries, files
-from hearthcast.sources.deliveries import good_lines, quarantined
-from hearthcast.sources.lines import read_delivery
+from hearthcast.sources.deliveries import BAD_VERDICTS, good_lines, quarantined
+from hearthcast.sources.headers import file_headers, with_headers
+from hearthcast.sources.lines import has_declared_layout, read_delivery, read_lines
 from hearthcast.sources.panel_files import panel_table
-from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, HOME_VALUE_MONTHS
+from hearthcast.sources.schemas import (
+    CLIMATE_SOURCES,
+    EVENT_COLUMNS,
+    HOME_VALUE_MONTHS,
+    PANEL_SOURCES,
+)
 from hearthcast.sources.tables import read_table, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
@@ -39,12 +45,14 @@ def home_values_csv_ingest(
     """Parse the wide home-value lines into ``home_value_series``, one array of months each.
 
     A good line has all declared fields, a whole region id, whole or missing codes, and a number or
-    no value in every month.
+    no value in every month. Each array begins in January 2000.
     """
     folder = files.output_folder(spark, out_dir)
     parsed = deliveries.parse_home_values(read_delivery(spark, data_dir))
     with quarantined(parsed, f"{folder}/quarantine/home_value_lines") as lines:
-        return write_table(good_lines(lines).drop("source_name"), f"{folder}/home_value_series")
+        aligned = {"monthly_values": values_since(HOME_VALUE_MONTHS.start)}
+        series = good_lines(lines).withColumns(aligned).drop("source_name", "first_month")
+        return write_table(series, f"{folder}/home_value_series")
 
 
 def risk_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,8 +82,8 @@ def _panel_of_lines(good: DataFrame) -> DataFrame:
         "fips AS stcofips",
         *(f"event_counts[{position}] AS {name}" for position, name in enumerate(EVENT_COLUMNS)),
     )
-    series = lines_of("home_values").selectExpr(
-        "line_id", "regionid", "fips", "monthly_values", f"{HOME_VALUE_MONTHS.start} AS first_month"
+    series = lines_of("home_values").select(
+        "line_id", "regionid", "fips", "monthly_values", "first_month"
     )
     lookups = replace(
         Lookups.of(climate),
@@ -85,22 +93,56 @@ def _panel_of_lines(good: DataFrame) -> DataFrame:
     return lookups.complete(climate["avg_temperature"], "line_id")
 
 
+def _store_panel(lines: DataFrame, folder: str) -> DataFrame:
+    spark = lines.sparkSession
+    table = panel_table(spark, folder, "delivered_panel")
+    with quarantined(deliveries.parse_all(lines), f"{folder}/quarantine/csv_lines") as parsed:
+        tallies = parsed.groupBy("source_name").agg(
+            F.count_if(F.col("verdict") == "good"), F.count_if(F.col("verdict").isin(BAD_VERDICTS))
+        )
+        counts = {name: {"good_lines": 0, "bad_lines": 0} for name in PANEL_SOURCES}
+        for name, n_good, n_bad in tallies.collect():
+            counts[name] = {"good_lines": n_good, "bad_lines": n_bad}
+            if n_bad > n_good:
+                log.warning("%s has %d bad lines and only %d good ones", name, n_bad, n_good)
+        table.write(_panel_of_lines(good_lines(parsed)))
+
+    report = {"total_rows": counts["avg_temperature"]["good_lines"], "sources": counts}
+    files.write_json(spark, f"{folder}/delivered_panel_report.json", report)
+    log.info("stored %d panel rows in %s", report["total_rows"], table.path)
+    return table.read()
+
+
+def _store_panel_by_header(lines: DataFrame, folder: str) -> DataFrame:
+    headers = file_headers(lines)
+    refused = write_table(headers.where("header IS NULL").drop("header"), f"{folder}/refused_files")
+    if n_refused := refused.count():
+        log.warning("%d files lack required columns; see %s/refused_files", n_refused, folder)
+    return _store_panel(with_headers(lines, headers), folder)
+
+
 def feature_panel_from_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build the stored panel from the raw CSV lines of the six sources, surviving bad lines.
 
     Writes ``delivered_panel``, laid out by year; each row names the line that it came from.
-    ``delivered_panel_report.json`` holds the row count.
+    ``delivered_panel_report.json`` holds the row count and each source's good and bad lines.
+    Without ``csv_lines`` the folder's CSV files are read, as by feature_panel_by_header.
     """
-    folder = files.output_folder(spark, out_dir)
-    parsed = deliveries.parse_all(read_delivery(spark, data_dir))
-    table = panel_table(spark, folder, "delivered_panel")
-    with quarantined(parsed, f"{folder}/quarantine/csv_lines") as lines:
-        table.write(_panel_of_lines(good_lines(lines)))
-
-    stored = table.read()
-    total_rows = stored.count()
-    files.write_json(spark, f"{folder}/delivered_panel_report.json", {"total_rows": total_rows})
-    log.info("stored %d panel rows in %s", total_rows, table.path)
-    return stored
+    store = _store_panel if has_declared_layout(spark, data_dir) else _store_panel_by_header
+    return store(read_lines(spark, data_dir, "csv_lines"), files.output_folder(spark, out_dir))
+
+
+def feature_panel_by_header(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the stored panel from CSV deliveries whose columns move, appear and vanish.
+
+    Reads ``csv_releases`` or else the folder's CSV files. Columns are found by each file's header,
+    whatever their case and order, and every month that a home-value file names is taken in. A file
+    without a required column gives nothing and is listed in ``refused_files`` with what it lacks.
+    The other tables are those of feature_panel_from_csv.
+    """
+    lines = read_lines(spark, data_dir, "csv_releases")
+    return _store_panel_by_header(lines, files.output_folder(spark, out_dir))

@@ -2,9 +2,10 @@
 
 The parsers take rows of ``csv_lines`` and return each of them with its typed values and a
 ``verdict``: ``good``, ``skipped`` (a file's first line, or a blank one) or one of ``BAD_VERDICTS``.
+Lines that carry their file's ``header`` are read by it; others must have the declared fields.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from hearthcast.functions.csv_fields import (
     whole_number,
 )
 from hearthcast.functions.keys import fips_key
+from hearthcast.sources.headers import LOCATED_COLUMNS
 from hearthcast.sources.schemas import (
     CLIMATE_SOURCES,
     EVENT_COLUMNS,
@@ -28,8 +30,8 @@ from hearthcast.sources.schemas import (
 )
 from hearthcast.sources.tables import cached, write_table
 
-BAD_VERDICTS = ["bad_field_count", "bad_key", "bad_number"]
-VERDICTS = ["skipped", "good", *BAD_VERDICTS]
+LINE_VERDICTS = ["skipped", "good", "bad_field_count", "bad_key", "bad_number"]
+BAD_VERDICTS = ["bad_header", "bad_field_count", "bad_key", "bad_number"]
 
 LINE_COLUMNS = SCHEMAS["csv_lines"].names
 
@@ -44,17 +46,27 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 class _Layout:
-    """Finds a source's declared columns among the ``fields`` of a line."""
+    """Finds a source's columns among the ``fields`` of a line, in their declared order."""
 
     def __init__(self, source: str):
-        self.names = SCHEMAS[source].names
+        self._names = SCHEMAS[source].names
+
+    def n_fields(self) -> Column:
+        return F.lit(len(self._names))
 
     def field(self, name: str) -> Column:
-        return F.get("fields", self.names.index(name))
+        return F.get("fields", self._names.index(name))
+
+    def reading(self) -> Column:
+        return self.field("avg_temp_f")
 
-    def numbers(self, first: str, length: int) -> Column:
-        """The values of a run of fields."""
-        return F.transform(F.slice("fields", self.names.index(first) + 1, length), decimal_number)
+    def numbers(self, names: Sequence[str]) -> Column:
+        run = F.slice("fields", self._names.index(names[0]) + 1, len(names))
+        return F.transform(run, decimal_number)
+
+    def series(self) -> dict[str, Column]:
+        values = self.numbers([month_column(month) for month in HOME_VALUE_MONTHS])
+        return {"first_month": F.lit(HOME_VALUE_MONTHS.start), "monthly_values": values}
 
     def is_whole_or_null(self, name: str) -> Column:
         return is_null_token(self.field(name)) | whole_number(self.field(name)).isNotNull()
@@ -65,7 +77,8 @@ class _Layout:
         """Adds the ``values`` and the verdict, whose two tests may refer to them by name."""
         verdict = (
             F.when(F.expr("line_no = 1 OR trim(line_text) = ''"), "skipped")
-            .when(F.size("fields") != len(self.names), "bad_field_count")
+            .when(self.n_fields().isNull(), "bad_header")
+            .when(F.size("fields") != self.n_fields(), "bad_field_count")
             .when(~F.coalesce(key_is_valid, F.lit(False)), "bad_key")
             .when(any_spoilt(numbers), "bad_number")
             .otherwise("good")
@@ -74,16 +87,50 @@ class _Layout:
         return parsed.select(*LINE_COLUMNS, verdict.alias("verdict"), *values)
 
 
+class _HeaderLayout(_Layout):
+    """Finds the columns where the ``header`` of the line's own file has them."""
+
+    def n_fields(self) -> Column:
+        return F.col("header.n_fields")
+
+    def field(self, name: str) -> Column:
+        return F.get("fields", self._position(name))
+
+    def reading(self) -> Column:
+        own = (
+            F.when(F.col("source_name") == source, self._position(measure))
+            for source, measure in CLIMATE_SOURCES.items()
+        )
+        return F.get("fields", F.coalesce(*own))
+
+    def numbers(self, names: Sequence[str]) -> Column:
+        return self._numbers_at(F.array(*map(self._position, names)))
+
+    def series(self) -> dict[str, Column]:
+        values = self._numbers_at(F.col("header.month_positions"))
+        return {"first_month": F.col("header.first_month"), "monthly_values": values}
+
+    def _position(self, name: str) -> Column:
+        return F.col("header.positions")[LOCATED_COLUMNS.index(name)]
+
+    def _numbers_at(self, positions: Column) -> Column:
+        return F.transform(F.transform(positions, lambda at: F.get("fields", at)), decimal_number)
+
+
+def _layout_of(lines: DataFrame, source: str) -> _Layout:
+    return _HeaderLayout(source) if "header" in lines.columns else _Layout(source)
+
+
 def parse_climate(lines: DataFrame) -> DataFrame:
     """The lines of the four climate sources, with ``fips``, ``year``, ``month`` and ``reading``."""
-    layout = _Layout("avg_temperature")
+    layout = _layout_of(lines, "avg_temperature")
     return layout.parse(
         lines.where(F.col("source_name").isin(*CLIMATE_SOURCES)),
         values={
             "fips": whole_number(layout.field("fips")),
             "year": whole_number(layout.field("year"), "int"),
             "month": whole_number(layout.field("month"), "int"),
-            "reading": decimal_number(layout.field("avg_temp_f")),
+            "reading": decimal_number(layout.reading()),
         },
         key_is_valid=F.expr("fips IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12"),
         numbers=F.array("reading"),
@@ -92,14 +139,14 @@ def parse_climate(lines: DataFrame) -> DataFrame:
 
 def parse_risk(lines: DataFrame) -> DataFrame:
     """The county hazard lines, with the fields that the panel needs."""
-    layout = _Layout("risk_counties")
+    layout = _layout_of(lines, "risk_counties")
     return layout.parse(
         lines.where("source_name = 'risk_counties'"),
         values={
             "oid_": whole_number(layout.field("oid_")),
             "fips": whole_number(layout.field("stcofips")),
             "county": text_value(layout.field("county")),
-            "event_counts": layout.numbers(EVENT_COLUMNS[0], len(EVENT_COLUMNS)),
+            "event_counts": layout.numbers(EVENT_COLUMNS),
             "drgt_afreq": decimal_number(layout.field("drgt_afreq")),
             "rfld_risks": decimal_number(layout.field("rfld_risks")),
         },
@@ -109,11 +156,10 @@ def parse_risk(lines: DataFrame) -> DataFrame:
 
 
 def parse_home_values(lines: DataFrame) -> DataFrame:
-    """The home-value lines, each with its months as the array ``monthly_values``."""
-    layout = _Layout("home_values")
+    """The home-value lines, each with the array ``monthly_values`` from its ``first_month`` on."""
+    layout = _layout_of(lines, "home_values")
     state, county = "statecodefips", "municipalcodefips"
     codes_are_valid = layout.is_whole_or_null(state) & layout.is_whole_or_null(county)
-    first_month = month_column(HOME_VALUE_MONTHS.start)
     return layout.parse(
         lines.where("source_name = 'home_values'"),
         values={
@@ -121,7 +167,7 @@ def parse_home_values(lines: DataFrame) -> DataFrame:
             "regionname": text_value(layout.field("regionname")),
             "metro": text_value(layout.field("metro")),
             "fips": fips_key(whole_number(layout.field(state)), whole_number(layout.field(county))),
-            "monthly_values": layout.numbers(first_month, len(HOME_VALUE_MONTHS)),
+            **layout.series(),
         },
         key_is_valid=F.isnotnull("regionid") & codes_are_valid,
         numbers=F.col("monthly_values"),

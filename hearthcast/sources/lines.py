@@ -7,27 +7,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.sources.catalog import find_source, read_source
+from hearthcast.sources.headers import FILE, file_headers, with_headers
 from hearthcast.sources.schemas import PANEL_SOURCES, SCHEMAS
 from hearthcast.sources.tables import materialize
 
-_FILE = ["source_name", "file_name"]
-_SPLIT = [*_FILE, "split_start"]
+_SPLIT = [*FILE, "split_start"]
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``csv_lines`` table or, without one, the lines of its sources' CSV files."""
-    if find_source(spark, folder, "csv_lines"):
-        return read_source(spark, folder, "csv_lines")
+def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The folder's table of lines or, without one, the lines of its sources' CSV files."""
+    if find_source(spark, folder, table):
+        return read_source(spark, folder, table)
     paths = {
         name: location.path
         for name in PANEL_SOURCES
         if (location := find_source(spark, folder, name)) and location.file_format == "csv"
     }
     if not paths:
-        raise FileNotFoundError(f"{folder} holds neither csv_lines nor a source as CSV")
+        raise FileNotFoundError(f"{folder} holds neither {table} nor a source as CSV")
     return number_lines(spark, paths)
 
 
+def has_declared_layout(spark: SparkSession, folder: str) -> bool:
+    """Only ``csv_lines`` promises the declared fields in order. Files go by their headers."""
+    return find_source(spark, folder, "csv_lines") is not None
+
+
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of ``csv_lines`` or else of the CSV files, ready to be parsed."""
+    lines = read_lines(spark, folder, "csv_lines")
+    return lines if has_declared_layout(spark, folder) else with_headers(lines, file_headers(lines))
+
+
 def number_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of each source's files, as rows of ``csv_lines``.
 
@@ -48,7 +59,7 @@ def number_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     lines = materialize(text.withColumn("id", F.monotonically_increasing_id()))
 
     splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("id").alias("last_id"))
-    in_delivery, in_file = Window.orderBy(*_SPLIT), Window.partitionBy(*_FILE).orderBy(*_SPLIT)
+    in_delivery, in_file = Window.orderBy(*_SPLIT), Window.partitionBy(*FILE).orderBy(*_SPLIT)
     shifts = splits.select(
         *_SPLIT,
         (F.sum("n").over(in_delivery) - F.col("last_id")).alias("to_line_id"),
