@@ -1,12 +1,13 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours for about the same work per point at every size.
 
-Pivots drawn from the points cut space into cells. A point first searches its own cell, which
-bounds how far away its neighbours can be, and then visits only the cells whose border lies within
-that bound. See Lu, Shen, Chen and Ooi, "Efficient processing of k nearest neighbor joins using
-MapReduce", VLDB 2012.
+Pivots drawn from the points cut space into cells of a fixed mean size, and each point searches the
+cells of its nearest few pivots. To find those without seeing all pivots, the pivots are in turn
+grouped into regions, of which a point searches the nearest few. See Jégou, Douze and Schmid,
+"Product quantization for nearest neighbor search", 2011, on such inverted files.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,14 +16,18 @@ from pyspark.sql import functions as F
 
 from hearthcast.sources.tables import materialize
 
-# Bounds what is broadcast: the pivots, and one row of counts per cell.
-MAX_CELLS = 50_000
+# A point is compared with the members of this many cells of this mean size.
+CELL_POINTS = 128
+CELL_PROBES = 12
+REGION_PROBES = 6
+
+# Bounds what is broadcast: one vector per region.
+MAX_REGIONS = 50_000
 
 # The most visitors, and the most members, of a cell that one task compares.
 TILE_ROWS = 20_000
 
 _CHUNK_ROWS = 256
-_ROUNDING_SLACK = 1e-6
 
 
 def _chunks(vectors: pd.Series) -> list[np.ndarray]:
@@ -39,8 +44,7 @@ def _closest_in_tile(visitors: pd.DataFrame, members: pd.DataFrame, k: int) -> p
         return pd.DataFrame()
     members = members.sort_values("id")
     member_ids, candidates = members["id"].to_numpy(), np.stack(members["vector"])
-    # One more than asked for, because a visitor may find itself.
-    n_kept = min(k + 1, len(members))
+    n_kept = min(k, len(members))
     found, distances = [], []
     for chunk in _chunks(visitors["vector"]):
         closest = _squared_distances(chunk, candidates).argpartition(n_kept - 1)[:, :n_kept]
@@ -56,7 +60,7 @@ def _closest_in_tile(visitors: pd.DataFrame, members: pd.DataFrame, k: int) -> p
 
 
 def _search(visits: DataFrame, members: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Each visitor's ``k`` closest members in the cells that it visits.
+    """Each visitor's ``k`` closest members in the cells that it visits, perhaps itself among them.
 
     A crowded cell is cut into tiles: each pairs a part of its visitors with a part of its members.
     """
@@ -64,7 +68,7 @@ def _search(visits: DataFrame, members: DataFrame, k: int, tile_rows: int) -> Da
     def parts(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"n_{side}s"))
 
-    grid = F.broadcast(parts(visits, "visitor_part").join(parts(members, "member_part"), "cell"))
+    grid = materialize(parts(visits, "visitor_part").join(parts(members, "member_part"), "cell"))
 
     def tiled(rows: DataFrame, own: str, other: str):
         return (
@@ -87,59 +91,67 @@ def _search(visits: DataFrame, members: DataFrame, k: int, tile_rows: int) -> Da
             "id bigint, neighbour bigint, distance double",
         )
     )
+    return _closest(pairs, k)
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    return pairs.where("id <> neighbour").withColumn("rank", rank).where(F.col("rank") <= k)
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _cells_in_reach(chunk: np.ndarray, radii: np.ndarray, pivots: np.ndarray, k: int) -> list:
-    """For each point, the cells that may hold a point within its radius."""
-    to_pivots = _squared_distances(chunk, pivots)
-    # Pivots are points too, so they bound the radius of a point in a sparse cell. If there are too
-    # few for that, the farthest one still gives a radius that reaches every cell.
-    nth = min(k, len(pivots) - 1)
-    radii = np.minimum(radii, np.sqrt(np.partition(to_pivots, nth)[:, nth]))
-    between = np.sqrt(_squared_distances(pivots[to_pivots.argmin(1)], pivots))
-    # The distance to the plane halfway between two pivots is this excess over twice ``between``.
-    excess = to_pivots - to_pivots.min(1, keepdims=True)
-    return list(map(np.flatnonzero, excess <= 2 * between * radii[:, None] + _ROUNDING_SLACK))
+def _thinned(points: DataFrame, one_in: int) -> DataFrame:
+    """About one in so many points, without equal vectors, and at least one if there are any."""
+    is_drawn = (F.xxhash64("id", F.lit(one_in)) % one_in == 0) | (
+        F.col("id") == points.agg(F.min("id")).scalar()
+    )
+    return points.where(is_drawn).groupBy("vector").agg(F.min("id").alias("id"))
 
 
-def _draw_pivots(points: DataFrame) -> np.ndarray:
-    """Distinct vectors, about the root of their number. They decide the work, not the result."""
-    n_points = points.count()
-    n_cells = min(math.isqrt(n_points) + 1, MAX_CELLS)
-    # Thinned out first, so that each task hands in a few candidates and not a full set.
-    candidates = points.sample(min((2 * n_cells + 100) / max(n_points, 1), 1.0), seed=0)
-    drawn = candidates.orderBy(F.xxhash64("id")).limit(n_cells).collect()
-    return np.unique([row.vector for row in drawn], axis=0)
+class Routes(NamedTuple):
+    """Points with a ``cell``: those that can be found there, and those that search there."""
 
+    members: DataFrame
+    visits: DataFrame
 
-def nearest_neighbours(points: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each point's ``k`` nearest other points, as ``id``, ``neighbour``, ``distance`` and ``rank``.
 
-    ``points`` has a unique ``id`` and a standardised ``vector``, and is read several times.
-    """
-    pivots = points.sparkSession.sparkContext.broadcast(_draw_pivots(points))
+def route_points(points: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> Routes:
+    pivots = materialize(_thinned(points, CELL_POINTS))
+    n_pivots = pivots.count()
+    drawn = _thinned(pivots, max(math.isqrt(n_pivots), n_pivots // MAX_REGIONS, 1))
+    centres = np.array([row.vector for row in drawn.orderBy("id").limit(MAX_REGIONS).collect()])
+    regions = points.sparkSession.sparkContext.broadcast(centres)
+
+    def in_nearest_regions(rows: DataFrame, n_regions: int) -> DataFrame:
+        @F.pandas_udf("array<bigint>")
+        def nearest(vectors: pd.Series) -> pd.Series:
+            tables = (_squared_distances(chunk, regions.value) for chunk in _chunks(vectors))
+            closest = [table.argsort()[:, :n_regions].copy() for table in tables]
+            return pd.Series(list(np.concatenate(closest)))
 
-    @F.pandas_udf("bigint")
-    def own_cell(vectors: pd.Series) -> pd.Series:
-        cells = [_squared_distances(chunk, pivots.value).argmin(1) for chunk in _chunks(vectors)]
-        return pd.Series(np.concatenate(cells))
+        routed = materialize(rows.withColumn("cell", nearest("vector")))
+        return routed.withColumn("cell", F.explode("cell"))
 
-    @F.pandas_udf("array<bigint>")
-    def cells_to_visit(vectors: pd.Series, radii: pd.Series) -> pd.Series:
-        chunks = _chunks(vectors)
-        pieces = zip(chunks, np.array_split(radii.to_numpy(), len(chunks)), strict=True)
-        return pd.Series([c for piece in pieces for c in _cells_in_reach(*piece, pivots.value, k)])
+    # Every region holds a pivot and every cell a point, so k + 1 probes find k other points.
+    searching = in_nearest_regions(points, max(REGION_PROBES, k + 1))
+    probes = _search(searching, in_nearest_regions(pivots, 1), max(CELL_PROBES, k + 1), tile_rows)
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "neighbour")))
+    cells = probes.groupBy("id").agg(by_rank.neighbour.alias("cells"))
+    routed = materialize(points.join(cells, "id"))
 
-    placed = materialize(points.withColumn("cell", own_cell("vector")))
     # Of equal points, those after the first k + 1 can be nobody's nearest.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members = placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-
-    bounds = _search(placed, members, k, tile_rows).where(F.col("rank") == k)
-    radius = F.coalesce("distance", F.lit(math.inf))
-    routes = placed.join(bounds, "id", "left").select(
-        "id", "vector", cells_to_visit("vector", radius).alias("cell")
+    findable = routed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    return Routes(
+        members=findable.selectExpr("id", "vector", "cells[0] AS cell"),
+        visits=routed.selectExpr("id", "vector", "explode(cells) AS cell"),
     )
-    return _search(materialize(routes).withColumn("cell", F.explode("cell")), members, k, tile_rows)
+
+
+def nearest_neighbours(points: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """``k`` near other points of each point, as ``id``, ``neighbour``, ``distance`` and ``rank``.
+
+    Distances are true, and nearly all neighbours are the very nearest. ``points`` has a unique
+    ``id`` and a standardised ``vector``, and is read several times.
+    """
+    members, visits = route_points(points, k, tile_rows)
+    return _closest(_search(visits, members, k + 1, tile_rows).where("id <> neighbour"), k)

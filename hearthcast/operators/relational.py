@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthcast.sources.tables import small_table
+from hearthcast.sources.tables import materialize, small_table
 
 # A key with about this many rows or more is hot.
 HOT_KEY_ROWS = 100_000
 
 # Bounds what a lookup join broadcasts. A key beyond the hottest ones is shuffled like any other,
-# with the same result, and holds at most one in this many rows.
-MAX_HOT_KEYS = 20_000
+# with the same result. With rows of the usual size it holds at most one in 20,000 rows.
+MAX_BROADCAST_BYTES = 20_000_000
+USUAL_ROW_BYTES = 1000
 
 # How many rows a key at the threshold has in the sample that finds the hot keys.
 _SAMPLED_ROWS = 100
@@ -36,27 +37,34 @@ def latest_rows(
     return rows.groupBy(*keys).agg(latest, *aggregates).select("*", "_latest.*").drop("_latest")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list[Row]:
+def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int, limit: int) -> list[Row]:
     fraction = min(_SAMPLED_ROWS / hot_key_rows, 1.0)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     hottest = counts.where(f"count >= {fraction * hot_key_rows}").orderBy(F.desc("count"))
-    return hottest.limit(MAX_HOT_KEYS).drop("count").collect()
+    return hottest.limit(limit).drop("count").collect()
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot_key_rows: int = HOT_KEY_ROWS,
+    row_bytes: int = USUAL_ROW_BYTES,
 ) -> DataFrame:
     """Left-joins a lookup of any size, unique in ``keys``, to rows whose keys may be skewed.
 
     A sample, taken at once, finds the hot keys; a null key can be one. Their rows are not shuffled
     at all: they meet a broadcast of just their lookup rows in the tasks that read them. The other
     rows take a sort-merge join. The sample decides a row's route, never its result.
+    ``row_bytes`` is the most that one lookup row takes.
     """
     keys = list(keys)
-    hot_keys = _hot_keys(rows, keys, hot_key_rows)
+    hot_keys = _hot_keys(rows, keys, hot_key_rows, MAX_BROADCAST_BYTES // row_bytes)
     if not hot_keys:
         return rows.join(lookup.hint("merge"), keys, "left")
 
+    # Both routes read the lookup, which may be a chain of joins.
+    lookup = materialize(lookup)
     # Keys are compared as structs, in which null equals null.
     hot = small_table(rows.sparkSession, hot_keys, rows.select(*keys).schema)
     hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot_key")))

@@ -34,7 +34,8 @@ def climate_analog_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each county's five closest climate matches, as comparison markets for its prices.
 
     Counties are compared by their standardised mean temperature and precipitation in each month of
-    the year. The matches are the true nearest, not estimates.
+    the year. Each searches about 2,000 likely counties, so a match is now and then not the very
+    nearest; its distance is always true.
     """
     points = climate_profiles(load_sources(spark, data_dir, PROFILE_SOURCES)).toDF("id", "vector")
     return nearest_neighbours(points, N_ANALOGS).selectExpr(

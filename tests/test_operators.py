@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hearthcast.operators.neighbours import nearest_neighbours
+from hearthcast.operators.neighbours import nearest_neighbours, route_points
 from hearthcast.operators.ordering import number_rows
 from hearthcast.operators.percentiles import exact_percentiles
 from hearthcast.operators.relational import latest_rows, lookup_join
 from hearthcast.operators.sampling import exact_split, uniform_sample, with_draws
 from hearthcast.sources.tables import small_table
 from tests.builders import NAN
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, executed_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,6 +48,11 @@ def test_lookup_join_gathers_no_hot_key_in_one_task(spark, skewed):
     assert largest_partition(lookup_join(skewed, lookup, ["key"], hot_key_rows=200)) < 350
 
 
+def test_lookup_join_computes_its_lookup_once_for_both_routes(spark, skewed):
+    lookup = spark.range(3000).groupBy(F.col("id").alias("key")).count()
+    assert "Aggregate" not in executed_plan(lookup_join(skewed, lookup, ["key"], hot_key_rows=200))
+
+
 def test_latest_row_is_taken_whole_even_with_nulls(spark):
     rows = small_table(spark, [(1, 1, 5), (1, 2, None), (2, 1, 7)], "key int, age int, value int")
     latest = latest_rows(rows, ["key"], ["age"], F.count("*").alias("n"))
@@ -74,8 +79,9 @@ def test_numbering_equals_a_window(spark, group):
     assert_same_rows(numbered, expected)
 
 
+@pytest.mark.parametrize("are_rounded", [False, True])
 @pytest.mark.parametrize("max_distinct", [2, 10**6])
-def test_percentiles_equal_numpy(spark, max_distinct):
+def test_percentiles_equal_numpy(spark, max_distinct, are_rounded):
     rng = np.random.default_rng(0)
     groups = [
         [1, 2, 10, 40],
@@ -88,7 +94,7 @@ def test_percentiles_equal_numpy(spark, max_distinct):
     rows = [(group, float(value)) for group, values in enumerate(groups) for value in values]
     values = small_table(spark, [*rows, (0, None), (0, NAN), (9, None)], "group int, value double")
     fractions = [0.0, 0.1, 0.5, 0.9, 1.0]
-    found = exact_percentiles(values, "group", "value", fractions, max_distinct)
+    found = exact_percentiles(values, "group", "value", fractions, max_distinct, are_rounded)
     assert sorted(found) == list(range(len(groups)))
     for group, members in enumerate(groups):
         assert found[group] == pytest.approx(np.quantile(members, fractions), rel=1e-12, abs=0)
@@ -133,3 +139,22 @@ def test_neighbours_equal_brute_force(spark, n_points, tile_rows):
     assert found.distance.to_numpy() == pytest.approx(distances[found.id, found.neighbour])
     assert (found.id != found.neighbour).all()
     assert not found.duplicated(["id", "neighbour"]).any()
+
+
+def test_neighbours_among_many_points_are_good_and_cheap(spark):
+    rng, n_points = np.random.default_rng(2), 20_000
+    vectors = rng.normal(size=(n_points, 5)) @ rng.normal(size=(5, 24))
+    vectors += rng.normal(0, 0.2, vectors.shape)
+    points = small_table(spark, enumerate(vectors), "id long, vector array<double>")
+
+    found = nearest_neighbours(points, 5).orderBy("id", "rank").toArrow().to_pandas()
+    assert found["rank"].tolist() == [1, 2, 3, 4, 5] * n_points
+    distances = found.distance.to_numpy()
+    differences = vectors[found.id] - vectors[found.neighbour]
+    assert np.allclose(distances, np.linalg.norm(differences, axis=1))
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[::20]]
+    assert np.mean(distances.reshape(-1, 5)[::20].T <= np.array(fifth) + 1e-9) >= 0.95
+
+    members, visits = route_points(points, 5)
+    comparisons = visits.join(members.groupBy("cell").count(), "cell").agg(F.sum("count")).head()[0]
+    assert comparisons / n_points < 2500
