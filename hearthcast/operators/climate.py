@@ -1,6 +1,6 @@
 """The climate sources reduced to county-months, and what they say about each county."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
@@ -57,13 +57,16 @@ def sea_level_changes(gauges: DataFrame) -> DataFrame:
     )
 
 
+def yearly_mean(packed: str) -> Column:
+    """The mean of a packed column; null unless all twelve months have a value."""
+    return F.expr(" + ".join(f"{packed}[{month - 1}]" for month in MONTHS_OF_YEAR)) / 12
+
+
 def warming_trends(sources: Sources) -> DataFrame:
     """Each county's least-squares trend over its complete years, if it has two or more."""
-    # The sum is null unless all twelve months have a temperature.
-    annual = F.expr(" + ".join(f"avg_temp_f[{month - 1}]" for month in MONTHS_OF_YEAR)) / 12
     return (
         packed_measure(sources, "avg_temp_f")
-        .withColumn("annual_f", annual)
+        .withColumn("annual_f", yearly_mean("avg_temp_f"))
         .where("annual_f IS NOT NULL")
         .groupBy("fips")
         .agg(

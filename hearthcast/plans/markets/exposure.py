@@ -12,11 +12,11 @@ from hearthcast.operators import prices
 from hearthcast.operators.climate import monthly_measure, warming_trends
 from hearthcast.operators.hazards import county_attributes
 from hearthcast.operators.ordering import number_rows
-from hearthcast.operators.panel import county_histories
 from hearthcast.operators.percentiles import exact_percentiles
 from hearthcast.operators.profiling import summarize
+from hearthcast.plans.inputs import load_county_histories
 from hearthcast.sources.catalog import load_sources
-from hearthcast.sources.schemas import CLIMATE_SOURCES, MEASURES, TARGET
+from hearthcast.sources.schemas import MEASURES, TARGET
 from hearthcast.sources.tables import materialize, small_table
 
 N_QUINTILES = 5
@@ -97,7 +97,7 @@ def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An anomaly is a value minus the county's mean for that month of the year.
     """
-    months = county_histories(load_sources(spark, data_dir, [*CLIMATE_SOURCES, "home_values"]))
+    months = load_county_histories(spark, data_dir, MEASURES)
     season = Window.partitionBy("fips", "month")
     anomalies = months.select(
         "fips",

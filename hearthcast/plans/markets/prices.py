@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import state_code
-from hearthcast.functions.months import month_end, month_index
+from hearthcast.functions.months import month_end
 from hearthcast.operators.hazards import county_attributes
-from hearthcast.operators.prices import county_series, known_changes, monthly_changes, region_series
-from hearthcast.operators.relational import lookup_join
+from hearthcast.operators.peers import changes_beside_peers
+from hearthcast.operators.prices import county_series, known_changes, region_series
 from hearthcast.sources.catalog import load_sources, read_source
 from hearthcast.sources.schemas import TARGET
 
@@ -50,22 +50,11 @@ def metro_relative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     in_metro = read_source(spark, data_dir, "home_values").where("metro IS NOT NULL")
     series = region_series(in_metro, "metro")
-    area_months = (
-        monthly_changes(series, "metro")
-        .groupBy("metro", month_index().alias("period"))
-        .agg(F.sum(TARGET).alias("total"), F.count(TARGET).alias("n"))
-    )
-    # An array with one entry for each month column but the first, in time order.
-    areas = area_months.groupBy("metro").agg(
-        F.sort_array(F.collect_list(F.struct("period", "total", "n"))).alias("months")
-    )
     ids = ["regionid", "fips", "metro"]
-    position = (month_index() - F.expr("months[0].period")).cast("int")
     return (
-        known_changes(lookup_join(series, areas, ["metro"]), *ids, "months")
-        .withColumn("area", F.get("months", position))
-        .where("area.n > 1")
-        .withColumn("peer_change", F.expr(f"(area.total - {TARGET}) / (area.n - 1)"))
+        changes_beside_peers(series, series, "metro", *ids)
+        .where("peers.n > 1")
+        .withColumn("peer_change", F.expr(f"(peers.total - {TARGET}) / (peers.n - 1)"))
         .groupBy(*ids)
         .agg(
             F.count("*").cast("int").alias("n_months"),
