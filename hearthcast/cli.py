@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from hearthcast import jobs
+from hearthcast.jobs import JOBS
+from hearthcast.model.training import Settings
 from hearthcast.session import session_builder
+from hearthcast.sources.panel_files import AmbiguousPanelError
 from hearthcast.sources.schemas import SchemaError
 from hearthcast.sources.tables import materialize, write_table
 from hearthcast.streaming.batches import Pace
@@ -24,7 +26,7 @@ def _add_command(commands, job: Callable) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="folder with the sources, or with a stored panel")
+    command.add_argument("data_dir", help="folder with the input tables, or a stored panel")
     if "out_dir" in parameters:
         command.add_argument("out_dir", help="folder for the tables that the job stores")
     else:
@@ -39,23 +41,35 @@ def _add_command(commands, job: Callable) -> None:
             metavar="MOMENT",
             help="use only the updates issued before this, such as 2026-02-01T00:00Z",
         )
+    if "settings" in parameters:
+        command.add_argument(
+            "--rows-per-network",
+            type=int,
+            default=Settings.rows_per_network,
+            metavar="N",
+            help="train rows for each of the networks that an epoch averages; default: %(default)s",
+        )
+    if "model" in parameters:
+        command.add_argument(
+            "--model", metavar="TABLE", help="stored networks to use, such as work/tuned_model"
+        )
     if "pace" in parameters:
         command.add_argument(
             "--every",
-            dest="pace",
-            type=Pace,
-            default=Pace(),
             metavar="INTERVAL",
             help="keep running and look for new files this often, such as '5 minutes'",
         )
+        command.add_argument(
+            "--compact", action="store_true", help="at the end, resolve the stored batches into one"
+        )
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     parser = argparse.ArgumentParser(prog="hearthcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name in jobs.__all__:
-        _add_command(commands, getattr(jobs, name))
+    for job in jobs.values():
+        _add_command(commands, job)
     options = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -63,9 +77,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     parameters = inspect.signature(options.job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
+    if "settings" in parameters:
+        arguments["settings"] = Settings(rows_per_network=options.rows_per_network)
+    if "pace" in parameters:
+        arguments["pace"] = Pace(options.every, compact=options.compact)
     try:
         result = options.job(session_builder().getOrCreate(), **arguments)
-    except (FileExistsError, FileNotFoundError, SchemaError) as error:
+    except (AmbiguousPanelError, FileExistsError, FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if "out_dir" not in parameters:
         # Stored first, so that showing and counting do not compute it twice.

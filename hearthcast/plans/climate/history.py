@@ -8,9 +8,9 @@ from hearthcast.functions.numbers import has_value
 from hearthcast.operators.climate import monthly_measure, warming_trends
 from hearthcast.operators.hazards import county_attributes
 from hearthcast.operators.monthly import in_time_order
-from hearthcast.operators.panel import county_histories
+from hearthcast.plans.inputs import load_county_histories
 from hearthcast.sources.catalog import load_sources
-from hearthcast.sources.schemas import CLIMATE_SOURCES, EVENT_COLUMNS, HAZARD_CODES, TARGET
+from hearthcast.sources.schemas import EVENT_COLUMNS, HAZARD_CODES, MEASURES, TARGET
 
 # The years whose mean is a month's normal temperature.
 NORMAL_YEARS = (1991, 2020)
@@ -22,10 +22,9 @@ def county_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated readings of a month are averaged first. ``price_growth_pct`` is null unless all twelve
     months have a price change.
     """
-    sources = load_sources(spark, data_dir, [*CLIMATE_SOURCES, "home_values"])
     growth = 100 * (F.product(1 + F.col(TARGET) / 100) - 1)
     return (
-        county_histories(sources)
+        load_county_histories(spark, data_dir, MEASURES)
         .groupBy(*COUNTY_YEAR)
         .agg(
             F.count("*").cast("int").alias("n_months"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.operators.monthly import in_time_order
-from hearthcast.operators.panel import county_histories
-from hearthcast.sources.catalog import load_sources
+from hearthcast.plans.inputs import load_county_histories
 from hearthcast.sources.schemas import TARGET
 
 
@@ -28,8 +27,7 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     for a forecast. Here a column ending in ``_3m`` is a mean over the three preceding calendar
     months, ignoring missing values, and no column looks at the row's own month or a later one.
     """
-    sources = load_sources(spark, data_dir, ["avg_temperature", "precipitation", "home_values"])
-    months = county_histories(sources).withColumns(
+    months = load_county_histories(spark, data_dir, ["avg_temp_f", "precip_inches"]).withColumns(
         {
             "temp_anomaly": _anomaly_so_far("avg_temp_f"),
             "precip_anomaly": _anomaly_so_far("precip_inches"),

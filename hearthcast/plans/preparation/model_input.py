@@ -8,7 +8,7 @@ from hearthcast.functions.numbers import count_true
 from hearthcast.model import features
 from hearthcast.model.features import FEATURES, SEED, VALIDATION_SHARE, TrainingSet
 from hearthcast.operators.sampling import exact_split
-from hearthcast.plans.inputs import load_panel
+from hearthcast.plans.inputs import holds_sources, load_panel, load_training_set
 from hearthcast.sources import files
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import materialize
@@ -32,8 +32,7 @@ def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
     Scoring must reuse them. The medians cover all rows with a target; the mean and the population
     standard deviation cover the filled train rows only.
     """
-    data = TrainingSet.prepare(load_panel(spark, data_dir))
-    return data.store_statistics(files.output_folder(spark, out_dir))
+    return load_training_set(spark, data_dir).store_statistics(files.output_folder(spark, out_dir))
 
 
 def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,7 +41,8 @@ def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Writes ``training_set``, laid out by side, and ``feature_statistics`` for scoring to reuse.
     """
     folder = files.output_folder(spark, out_dir)
-    TrainingSet.prepare(load_panel(spark, data_dir)).store(folder)
+    is_stored = not holds_sources(spark, data_dir)
+    features.store_training_set(load_panel(spark, data_dir), folder, is_stored)
     return TrainingSet.load(spark, folder).rows
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import COUNTY_MONTH
 from hearthcast.functions.statistics import error_metrics
-from hearthcast.model.features import SCALED_FEATURES, SEED, TrainingSet
+from hearthcast.model.features import SCALED_FEATURES, SEED
 from hearthcast.model.linear import Moments
-from hearthcast.plans.inputs import load_panel
+from hearthcast.plans.inputs import load_training_set
 from hearthcast.sources import files
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 
@@ -23,7 +23,7 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     One row, with the coefficients in standardised units and the errors on both sides. Among equally
     good fits, the one with the smallest coefficients is taken.
     """
-    data = TrainingSet.prepare(load_panel(spark, data_dir))
+    data = load_training_set(spark, data_dir)
     inputs = [f"z_{feature}" for feature in PANEL_FEATURES]
     moments = Moments.by_group(data.side("train"), F.col("side"), [*inputs, TARGET])
     if not moments:
@@ -50,7 +50,7 @@ def tree_model_challenger(
     Saves the fitted ``forest_model`` with its feature statistics, and returns its predictions for
     the validation rows.
     """
-    data = TrainingSet.prepare(load_panel(spark, data_dir))
+    data = load_training_set(spark, data_dir)
     assembler = VectorAssembler(inputCols=SCALED_FEATURES, outputCol="features")
     forest = RandomForestRegressor(labelCol=TARGET, seed=SEED, **FOREST)
     model = Pipeline(stages=[assembler, forest]).fit(data.side("train"))

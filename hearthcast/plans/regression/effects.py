@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.statistics import correlation, varies
 from hearthcast.model.fixed_effects import fit_fixed_effects
 from hearthcast.model.linear import effects_with_errors
-from hearthcast.operators.panel import county_histories
-from hearthcast.plans.inputs import load_panel
-from hearthcast.sources.catalog import load_sources
+from hearthcast.plans.inputs import load_county_histories, load_panel
 from hearthcast.sources.schemas import PANEL_FEATURES, TARGET
 from hearthcast.sources.tables import materialize, small_table
 
@@ -91,8 +89,7 @@ def clustered_effect_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _complete_months(spark: SparkSession, folder: str) -> DataFrame:
     """The county-months that have a temperature, a precipitation and a price change."""
-    sources = load_sources(spark, folder, ["avg_temperature", "precipitation", "home_values"])
-    return county_histories(sources).dropna()
+    return load_county_histories(spark, folder, _WEATHER).dropna()
 
 
 def county_climate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

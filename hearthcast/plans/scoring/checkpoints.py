@@ -1,4 +1,4 @@
-"""Jobs that apply, compare and adapt the networks in ``model_checkpoints``."""
+"""Jobs that apply, compare and adapt the networks of ``model_checkpoints`` or another ``model``."""
 
 from dataclasses import replace
 
@@ -12,11 +12,10 @@ from hearthcast.model.features import SCALED_FEATURES, labelled_rows
 from hearthcast.model.scoring import prediction, score
 from hearthcast.model.training import fine_tune
 from hearthcast.operators.profiling import summarize
-from hearthcast.plans.inputs import load_panel, load_panel_and_network
+from hearthcast.plans.inputs import load_checkpoints, load_panel, load_panel_and_network
 from hearthcast.sources import files
-from hearthcast.sources.catalog import read_source
 from hearthcast.sources.schemas import TARGET
-from hearthcast.sources.tables import materialize, small_table, write_table
+from hearthcast.sources.tables import materialize, small_table, temporarily_stored, write_table
 
 SCORE_COLUMNS = [*COUNTY_MONTH, "avg_temp_f", TARGET, "prediction"]
 
@@ -28,24 +27,28 @@ _METRICS_SCHEMA = (
 )
 
 
-def checkpoint_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def checkpoint_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str | None = None
+) -> DataFrame:
     """Predict every panel row's price change with the latest network, into ``panel_scores``.
 
     Rows without a target are scored too. Features are filled and scaled with the values that are
     stored in the checkpoint, which is refused unless it has the network's shapes.
     """
-    scored = score(*load_panel_and_network(spark, data_dir))
+    scored = score(*load_panel_and_network(spark, data_dir, model))
     folder = files.output_folder(spark, out_dir)
     return write_table(scored.select(*SCORE_COLUMNS), f"{folder}/panel_scores")
 
 
-def checkpoint_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def checkpoint_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str | None = None
+) -> DataFrame:
     """Evaluate every saved network in one pass, and store the best as ``current_model``.
 
     One row per epoch, over all panel rows with a target. The best has the least mean squared error,
     and is the earliest of those that tie.
     """
-    checkpoints = read_source(spark, data_dir, "model_checkpoints")
+    checkpoints = load_checkpoints(spark, data_dir, model)
     # Checkpoints come one per epoch at most; their number does not grow with the data.
     saved = [Checkpoint.from_row(row) for row in checkpoints.collect()]
     if not saved:
@@ -74,20 +77,24 @@ def checkpoint_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
     return small_table(spark, rows, _METRICS_SCHEMA)
 
 
+def fine_tuned(start: Checkpoint, panel: DataFrame) -> tuple[Checkpoint, list[tuple]]:
+    """The network, one epoch later, after exact steps over the labelled rows; and their losses."""
+    scaled = labelled_rows(panel).select(*start.scaling.standardised(), TARGET)
+    with temporarily_stored(scaled.toDF(*SCALED_FEATURES, TARGET)) as rows:
+        weights, losses = fine_tune(rows, start.weights, FINE_TUNING_STEPS)
+    return replace(start, epoch=start.epoch + 1, weights=weights), losses
+
+
 def checkpoint_fine_tuning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Adapt the latest network to this panel with ten exact steps over all labelled rows.
 
     ``fine_tuned_checkpoints`` holds the old checkpoints and, one epoch later, the new one.
     """
-    checkpoints = read_source(spark, data_dir, "model_checkpoints")
-    start = latest_checkpoint(checkpoints)
-    labelled = labelled_rows(load_panel(spark, data_dir))
-    scaled = labelled.select(*start.scaling.standardised(), TARGET).toDF(*SCALED_FEATURES, TARGET)
-    weights, losses = fine_tune(materialize(scaled), start.weights, FINE_TUNING_STEPS)
-
-    tuned = replace(start, epoch=start.epoch + 1, weights=weights).to_table(spark)
-    kept = checkpoints.unionByName(tuned, allowMissingColumns=True)
+    checkpoints = load_checkpoints(spark, data_dir, model)
+    tuned, losses = fine_tuned(latest_checkpoint(checkpoints), load_panel(spark, data_dir))
+    # Stored first, since ``model`` may be the very table that is about to be replaced.
+    kept = materialize(checkpoints.unionByName(tuned.to_table(spark), allowMissingColumns=True))
     write_table(kept, f"{files.output_folder(spark, out_dir)}/fine_tuned_checkpoints")
     return small_table(spark, losses, "step int, n_rows bigint, mse double")

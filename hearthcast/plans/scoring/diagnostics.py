@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import state_code
 from hearthcast.functions.statistics import error_metrics
+from hearthcast.model.checkpoints import latest_checkpoint
 from hearthcast.model.features import FEATURES, SEED, filled, labelled_rows, with_features
 from hearthcast.model.scoring import prediction, score
+from hearthcast.operators.panel import spine_rows
 from hearthcast.operators.profiling import summarize
 from hearthcast.operators.sampling import uniform_sample
-from hearthcast.plans.inputs import load_panel_and_network
+from hearthcast.plans.inputs import (
+    complete_few_rows,
+    load_checkpoints,
+    load_panel,
+    load_panel_and_network,
+)
 from hearthcast.plans.scoring.checkpoints import SCORE_COLUMNS
 from hearthcast.sources.schemas import TARGET, TEMPERATURES
 from hearthcast.sources.tables import materialize
@@ -20,13 +27,13 @@ SAMPLE_ROWS = 2000
 WARMINGS_F = [1, 2, 4]
 
 
-def residual_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_breakdown(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Show the network's errors by state and year. A subtotal has -1 for its state or year.
 
     A good overall figure can hide a state or a year in which the network is always off. ``bias`` is
     the mean of prediction minus actual change.
     """
-    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir, model)
     metrics = error_metrics(F.col("prediction"), F.col(TARGET), "bias", "mae", "rmse", "r2")
     return (
         score(panel.where(F.isnotnull(TARGET)), checkpoint)
@@ -37,12 +44,14 @@ def residual_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_scatter_grid(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """Count actual against predicted values on a grid, so the chart can be drawn at any size.
 
     ``line_start`` and ``line_end`` are the ends of the diagonal on which predictions are exact.
     """
-    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir, model)
     cells = materialize(
         score(panel.where(F.isnotnull(TARGET)), checkpoint)
         .groupBy(
@@ -63,23 +72,25 @@ def prediction_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable uniform sample of 2000 labelled rows, and score only those.
+def prediction_sample(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Draw a repeatable uniform sample of 2000 labelled rows, and complete and score only those.
 
     The sample is small enough to plot, and does not depend on the order or files of the rows.
     """
-    panel, checkpoint = load_panel_and_network(spark, data_dir)
-    sample = uniform_sample(panel.where(F.isnotnull(TARGET)), SAMPLE_ROWS, SEED)
+    checkpoint = latest_checkpoint(load_checkpoints(spark, data_dir, model))
+    panel = load_panel(spark, data_dir, ["avg_temperature", "home_values"])
+    drawn = uniform_sample(spine_rows(panel.where(F.isnotnull(TARGET))), SAMPLE_ROWS, SEED)
+    sample = complete_few_rows(data_dir, drawn)
     return score(sample, checkpoint).select(*SCORE_COLUMNS)
 
 
-def warming_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def warming_scenarios(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Predict each county's mean price change if every month were 1, 2 or 4 degrees warmer.
 
     All three temperatures rise, after missing ones are filled. ``effect`` is what the network has
     learnt to expect, which is no proof of a cause.
     """
-    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir, model)
     inputs = filled(checkpoint.scaling.fills)
     scenarios = {
         f"warmer_{warming}": prediction(checkpoint, {t: inputs[t] + warming for t in TEMPERATURES})
@@ -100,13 +111,13 @@ def warming_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(scored, lines, by=["fips"])
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Measure how far error and predictions move when a feature is set to its stand-in value.
 
     One row per feature, over the rows with a target. A feature on which the network leans has a
     large ``mean_abs_shift``; one that helps it has a positive ``mse_increase``.
     """
-    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir, model)
     masked = {
         feature: prediction(checkpoint, {feature: F.lit(fill)})
         for feature, fill in zip(FEATURES, checkpoint.scaling.fills, strict=True)

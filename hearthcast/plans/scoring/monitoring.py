@@ -31,49 +31,57 @@ def _share(count: str) -> Column:
     return smoothed / F.sum(smoothed).over(Window.partitionBy("feature", "year"))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Measure how far each year's features have moved from those of all earlier years.
 
     ``psi`` is the population stability index over bins in the network's own scale: 0 for equal
     distributions, and above about 0.25 when the network meets inputs unlike the earlier ones.
+
+    Earlier years are weighted to the year's own mix of months, so an unfinished year is not taken
+    for a cold one. ``n_rows`` and ``n_earlier`` count the rows of the months that both sides have.
     """
-    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir, model)
     bins = map(_bin_of, FEATURES, checkpoint.scaling.centers, checkpoint.scaling.spreads)
+    month = ["feature", "year", "month"]
     counts = (
         with_features(panel)
-        .select("year", *bins)
-        .unpivot("year", PANEL_FEATURES, "feature", "bin")
-        .groupBy("feature", "year", "bin")
+        .select("year", "month", *bins)
+        .unpivot(["year", "month"], PANEL_FEATURES, "feature", "bin")
+        .groupBy(*month, "bin")
         .count()
     )
-    histograms = counts.groupBy("feature", "year").agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts")
+    histograms = counts.groupBy(*month).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"),
+        F.sum("count").alias("in_month"),
     )
-    so_far = Window.partitionBy("feature", "bin").orderBy("year")
+    so_far = Window.partitionBy("feature", "month", "bin").orderBy("year")
     cells = (
         histograms.withColumn("bin", F.explode(F.lit(_BINS)))
         .withColumn("n", F.expr("coalesce(counts[bin], 0)"))
-        .withColumn("n_earlier", F.sum("n").over(so_far) - F.col("n"))
-        .withColumns({"share": _share("n"), "earlier_share": _share("n_earlier")})
-    )
-    return (
-        cells.groupBy("feature", "year")
+        .withColumns({f"{c}_earlier": F.sum(c).over(so_far) - F.col(c) for c in ("n", "in_month")})
+        .where("in_month_earlier > 0")
+        .groupBy("feature", "year", "bin")
         .agg(
-            F.sum("n").alias("n_rows"),
+            F.sum("n").alias("n"),
             F.sum("n_earlier").alias("n_earlier"),
-            F.expr("sum((share - earlier_share) * ln(share / earlier_share))").alias("psi"),
+            F.expr("sum(n_earlier / in_month_earlier * in_month)").alias("expected"),
         )
-        .where("n_earlier > 0")
+        .withColumns({"share": _share("n"), "expected_share": _share("expected")})
+    )
+    return cells.groupBy("feature", "year").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_earlier").alias("n_earlier"),
+        F.expr("sum((share - expected_share) * ln(share / expected_share))").alias("psi"),
     )
 
 
-def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_intervals(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Give each year's predictions a margin from the year before, and check how often it holds.
 
     ``margin`` is the percentile of the preceding year's absolute errors, and ``coverage`` the
     percentage of the year's own rows within it. The two percentages agree while errors are stable.
     """
-    panel, checkpoint = load_panel_and_network(spark, data_dir)
+    panel, checkpoint = load_panel_and_network(spark, data_dir, model)
     scored = score(panel.where(F.isnotnull(TARGET)), checkpoint)
     errors = materialize(scored.selectExpr("year", f"abs(prediction - {TARGET}) AS error"))
 

@@ -13,7 +13,7 @@ from hearthcast.sources import files
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.panel_files import panel_table
 from hearthcast.sources.schemas import FEEDS, PANEL_SOURCES
-from hearthcast.sources.tables import materialize
+from hearthcast.sources.tables import distinct_years, materialize
 
 
 def feature_panel_refresh(
@@ -50,6 +50,10 @@ def feature_panel_as_of(
         is_known = F.col("issued_at") < before
     known = sources | {feed: sources[feed].where(is_known) for feed in FEEDS}
 
-    lookups = Lookups.of(sources)
-    panel = materialize(lookups.complete(sources["avg_temperature"]))
-    return apply_patch(panel, materialize(panel_patch(known)), lookups)
+    lookups, spine = Lookups.of(sources), sources["avg_temperature"]
+    patch = materialize(panel_patch(known))
+    years = distinct_years(patch)
+    is_patched = F.col("year").isin(years)
+    outdated = materialize(lookups.in_years(years).complete(spine.where(is_patched)))
+    untouched = lookups.complete(spine.where(~is_patched))
+    return untouched.unionByName(apply_patch(outdated, patch, lookups))

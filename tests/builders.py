@@ -81,3 +81,14 @@ def data_files(table: str) -> dict[str, int]:
     """A stored table's files and when each was written, by path within the table."""
     files = Path(table).glob("year=*/*.parquet")
     return {str(path.relative_to(table)): path.stat().st_mtime_ns for path in files}
+
+
+def plain_network(epoch: int = 1, bias: float = 0.0) -> dict:
+    """A network that predicts a tenth of a positive average temperature, plus ``bias``.
+
+    A missing input is taken as 20, and all inputs are divided by 10.
+    """
+    sizes = {"w1": 512, "b1": 64, "w2": 2048, "b2": 32, "w3": 32}
+    weights = {name: [float(name[0] == "w")] + [0.0] * (size - 1) for name, size in sizes.items()}
+    scaling = {"fills": [20.0] * 8, "centers": [0.0] * 8, "spreads": [10.0] * 8}
+    return {"epoch": epoch, "b3": bias} | scaling | weights

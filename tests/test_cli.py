@@ -2,6 +2,9 @@ import pytest
 
 from hearthcast import jobs
 from hearthcast.cli import main
+from hearthcast.model.checkpoints import load_model
+from hearthcast.model.scoring import score
+from hearthcast.plans.inputs import load_panel
 from tests.awkward import awkward_sources
 from tests.comparison import assert_same_rows, defined_result
 
@@ -26,6 +29,22 @@ def test_training_command_takes_a_number_of_epochs(spark, awkward, out_dir):
     assert spark.read.parquet(f"{out_dir}/loss_history").count() == 2
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        (["price_model_tuning", "--epochs", "1", "--rows-per-network", "200"], "tuned_model"),
+        (["checkpoint_fine_tuning"], "fine_tuned_checkpoints"),
+        (["checkpoint_metrics"], "current_model"),
+    ],
+)
+def test_a_stored_model_scores_another_folder(spark, awkward, sample, out_dir, command, table):
+    main([*command, awkward, out_dir])
+    main(["checkpoint_scores", sample, out_dir, "--model", f"{out_dir}/{table}"])
+    scores = spark.read.parquet(f"{out_dir}/panel_scores")
+    expected = score(load_panel(spark, sample), load_model(spark, f"{out_dir}/{table}"))
+    assert_same_rows(scores, expected.select(*scores.columns))
+
+
 def test_a_moment_is_given_in_iso_format(spark, awkward, out_dir):
     main(["feature_panel_as_of", awkward, out_dir, "--before", "2020-01-01T00:00Z"])
     stored = spark.read.parquet(f"{out_dir}/feature_panel_as_of")
