@@ -1,5 +1,6 @@
 """Audits of the keys on which the sources are joined."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from hearthcast.operators.prices import county_price_changes, month_columns, reg
 from hearthcast.operators.relational import union_all
 from hearthcast.sources.catalog import Sources, load_sources
 from hearthcast.sources.schemas import CLIMATE_SOURCES
+from hearthcast.sources.tables import materialize
 
 ALL_YEARS = -1
 
@@ -21,6 +23,8 @@ _LARGEST_COUNT = 2**63 - 1
 # 2 ** 14 registers give a distinct count a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+log = logging.getLogger(__name__)
+
 
 def _source_keys(sources: Sources) -> dict[str, DataFrame]:
     """The key columns of each of the six panel sources."""
@@ -75,7 +79,8 @@ def _times_matches(n_rows: Column, n_matches: Column | str) -> Column:
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the counties whose rows would multiply if repeated keys were joined unresolved.
 
-    Only counts are multiplied; the rows are never made. A count stops at the largest bigint.
+    Only counts are multiplied; the rows are never made. A count stops at the largest bigint, and
+    the log then says for how many counties.
     """
     sources = load_sources(spark, data_dir)
     counts = {name: rows.where("fips IS NOT NULL") for name, rows in _key_counts(sources).items()}
@@ -102,7 +107,10 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     with_prices = F.try_add(_times_matches(F.col("priced"), "home_rows"), "unpriced")
     joined_rows = _times_matches(with_prices, "risk_rows").alias("joined_rows")
     report = counties.select("fips", "spine_rows", joined_rows, "risk_rows", "home_rows")
-    return report.where("joined_rows > spine_rows")
+    multiplied = materialize(report.where("joined_rows > spine_rows"))
+    if n_beyond := multiplied.where(F.col("joined_rows") == _LARGEST_COUNT).count():
+        log.warning("joined_rows is only a lower bound for %d counties", n_beyond)
+    return multiplied
 
 
 def county_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

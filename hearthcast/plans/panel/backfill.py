@@ -22,11 +22,17 @@ _FINISHED_SCHEMA = "year int, run_no int"
 log = logging.getLogger(__name__)
 
 
-def finished_years(spark: SparkSession, folder: str) -> DataFrame:
-    """The years that are completely stored, and the run that wrote each."""
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{folder}/finished_years", _FINISHED_SCHEMA)
 
 
+def finished_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The years that are both recorded and still stored, and the run that last wrote each."""
+    is_stored = F.col("year").isin(*panel_table(spark, folder).stored_years())
+    recorded = _ledger(spark, folder).groupBy("year").agg(F.max("run_no").alias("run_no"))
+    return recorded.where(is_stored)
+
+
 def store_missing_years(
     spark: SparkSession,
     sources: Sources,
@@ -34,12 +40,13 @@ def store_missing_years(
     years: Sequence[int],
     years_per_step: int = YEARS_PER_STEP,
 ) -> list[int]:
-    """One run: stores those of ``years`` that are not recorded as finished, and returns them.
+    """One run: stores those of ``years`` that are not finished, and returns them.
 
-    A year is recorded only after it is written, so a half-written one is written again.
+    A year is recorded only after it is written, so a half-written one is written again. So is a
+    recorded year that has since vanished from the table.
     """
     finished = dict(finished_years(spark, folder).collect())
-    run_no = max(finished.values(), default=0) + 1
+    run_no = max((row.run_no for row in _ledger(spark, folder).collect()), default=0) + 1
     missing = [year for year in years if year not in finished]
 
     for step in batched(missing, years_per_step):
