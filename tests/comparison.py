@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from hearthcast.definitions import sql_definition
@@ -74,3 +75,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_rows(rows: DataFrame, expected: list[tuple]) -> None:
+    """The rows, sorted by all their columns, are these. Numbers may differ by rounding."""
+    found = tuples(rows, *rows.columns)
+    assert found == [pytest.approx(row, abs=TOLERANCE) for row in expected], found

@@ -1,9 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.session import session_builder, settings_changed
 from tests.awkward import awkward_sources
@@ -46,15 +46,21 @@ def as_if_large(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The smallest of the generated sets of tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +84,9 @@ def folder(request) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def run_on(spark, tmp_path) -> Callable[..., DataFrame]:
+    """A function that runs a job on the given rows of some sources."""
+    return lambda job, **sources: job(spark, write_sources(tmp_path / job.__name__, **sources))
