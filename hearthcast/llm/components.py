@@ -31,8 +31,8 @@ def _roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
 def merge_components(rows: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Replaces each row's ``component`` by the least one that links ``a``, ``b`` connect it to.
 
-    In each round every node points at its least neighbour, and each tree of pointers becomes one
-    node. Two rounds at least halve the nodes that still have links. All joins are between stored
+    In each pass every node points at its least neighbour, and each tree of pointers becomes one
+    node. Two passes at least halve the nodes that still have links. All joins are between stored
     tables, so Spark can split the links of a hub among tasks.
     """
     while True:

@@ -126,7 +126,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Say where each piece of each document lies among the packed sequences, with its checksum."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_documents(read_documents(spark, data_dir), tokenizer, PACKING_END_ID)

@@ -158,7 +158,9 @@ def pack_documents(
     return place_pieces(cut_documents(docs, tokenizer, end_id, capacity), capacity)
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """One row per sequence: its ``doc_ids``, the ``lengths`` of their pieces, and its ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two and so already a

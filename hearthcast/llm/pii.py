@@ -8,6 +8,7 @@ classifier on shape and context, which also decides the spans on which every lab
 
 import json
 import logging
+import math
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -133,7 +134,8 @@ def train_span_model(found: DataFrame, max_training_spans: int = MAX_TRAINING_SP
         label_models[kind] = fit_label_model(votes, is_base, counts)
         accuracies = zip(LABELERS, label_models[kind].accuracies, strict=True)
         log.info("%s: %s", kind, ", ".join(f"{f.__name__} {right:.2f}" for f, right in accuracies))
-        step = F.when(span.kind == kind, -(-int(counts.sum()) // max_training_spans)).otherwise(step)
+        one_in = math.ceil(counts.sum() / max_training_spans)
+        step = F.when(span.kind == kind, one_in).otherwise(step)
 
     drawn = voted.where(F.xxhash64("doc_id", "span") % step == 0)
     sample = drawn.select("kind", "votes", "is_base", _features(span).alias("features"))

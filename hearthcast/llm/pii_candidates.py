@@ -55,7 +55,8 @@ def _is_card(value: str) -> bool:
 
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
-    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+    digits = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
+    return int(digits) % 97 == 1
 
 
 def _has_digits(least: int, most: int) -> Callable[[str], bool]:

@@ -35,10 +35,11 @@ _LOOKALIKES = {
 
 # Gazetteers: mail providers and top-level domains, card issuers' prefixes, country calling codes,
 # countries that use IBANs, and the prefixes of well-known access keys.
-_MAIL_DOMAINS = _any_of("gmail gmx hotmail icloud outlook proton yahoo com de edu es fr gov net org")
+_MAIL_PROVIDERS = _any_of("gmail gmx hotmail icloud outlook proton yahoo")
+_TOP_DOMAINS = _any_of("com de edu es fr gov net org uk")
 _CALLING_CODES = _any_of("1 7 20 27 31 32 33 34 39 41 43 44 46 48 49 52 54 55 61 81 82 86 90 91")
 _KNOWN_VALUES = {
-    "email": rf"(?i)\b{_MAIL_DOMAINS}\b",
+    "email": rf"(?i)\b{_MAIL_PROVIDERS}\b|\b{_TOP_DOMAINS}$",
     "card": "^" + _any_of("2[2-7] 3[4-7] 4 5[1-5] 6011 62 65"),
     "phone": rf"^\+{_CALLING_CODES}",
     "iban": "^" + _any_of("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE"),

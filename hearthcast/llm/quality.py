@@ -126,9 +126,8 @@ def judge_hosts(ruled: DataFrame, max_failure_rate: float = MAX_HOST_FAILURE_RAT
     posterior deviations above the rate of the usual domain.
     """
     failed = F.count_if(F.size("failed_rules") > 0).alias("n_failed")
-    hosts = keep(
-        ruled.where("domain IS NOT NULL").groupBy("domain").agg(F.count("*").alias("n_docs"), failed)
-    )
+    by_domain = ruled.where("domain IS NOT NULL").groupBy("domain")
+    hosts = keep(by_domain.agg(F.count("*").alias("n_docs"), failed))
     prior = fit_prior(hosts)
     evidence = F.col("n_docs") + prior.strength
     rate = (F.col("n_failed") + prior.mean * prior.strength) / evidence

@@ -69,14 +69,17 @@ class Words:
 
     def count_bytes(self, classes: np.ndarray) -> np.ndarray:
         """Each text's number of bytes by class, given the class of each of the 256 byte values."""
-        width, n_texts = int(classes.max()) + 1, len(self.text_offsets) - 1
-        cells = np.repeat(np.arange(n_texts) * width, np.diff(self.text_offsets))
-        cells += classes.take(self.content)
-        return np.bincount(cells, minlength=n_texts * width).reshape(n_texts, width)
+        kinds = np.frombuffer(self.content.tobytes().translate(classes.tobytes()), np.uint8)
+        filled = np.flatnonzero(np.diff(self.text_offsets))
+        starts = self.text_offsets[filled]
+        counts = np.zeros((len(self.text_offsets) - 1, classes.max() + 1), np.int64)
+        for kind in range(counts.shape[1]):
+            counts[filled, kind] = np.add.reduceat(kinds == kind, starts, dtype=np.int32)
+        return counts
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each word, a hash of the ``width`` words that end with it, wrapping round the array."""
+    """For each word, a hash of the ``width`` words that end with it, wrapping at the array's start."""
     windows = hashes
     for _ in range(width - 1):
         windows = np.roll(windows, 1)

@@ -24,7 +24,7 @@ def weights_of(spark, **weights: float):
 
 
 def test_sources_come_near_their_targets(spark, corpus):
-    expected = [(doc_id, source, len(words_of(text))) for doc_id, text, source in stored_rows(corpus)]
+    expected = [(n, source, len(words_of(text))) for n, text, source in stored_rows(corpus)]
     found = source_mix(spark, corpus).collect()
     assert Counter((row.doc_id, row.source, row.size) for row in found) == Counter(expected)
 

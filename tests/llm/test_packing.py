@@ -64,8 +64,10 @@ def test_patterns_hold_the_histogram_and_stay_few(histogram):
 
 def test_a_very_common_length_fills_sequences_and_only_odd_ones_are_padded(spark, as_if_large):
     rows = [*((n, "a b c") for n in range(3001)), (-1, " ".join("abcdefghijklmn"))]
-    placed = pack_documents(documents(spark, rows), tokenizer_path(PACKING_TOKENIZER), 0, capacity=16)
+    tokenizer = tokenizer_path(PACKING_TOKENIZER)
+    placed = pack_documents(documents(spark, rows), tokenizer, end_id=0, capacity=16)
     short, long = (plain_ids(text, PACKING_TOKENIZER, 0) for _, text in rows[-2:])
     sequences = assemble_sequences(placed, pad_id=258, capacity=16).collect()
-    assert Counter(row.ids for row in sequences) == {short * 4: 750, short: 1, long + b"\2\1\0\0": 1}
+    padded = long + (258).to_bytes(4, "little")
+    assert Counter(row.ids for row in sequences) == {short * 4: 750, short: 1, padded: 1}
     assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(-1, 3001))

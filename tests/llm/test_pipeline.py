@@ -13,7 +13,8 @@ from tests.llm.test_token_files import plain_ids
 def test_every_stage_takes_effect(spark):
     texts = {1: prose(1, 100), 3: prose(3, 100), 5: prose(5, 100), 6: prose(6, 100)}
     rows = [(1, texts[1], "a"), (3, texts[3], "a"), (5, texts[5], None), (6, texts[6], None)]
-    rows += [(0, texts[1], "a"), (4, texts[3] + " more", "a"), (7, "too short", "a"), (8, None, "a")]
+    rows += [(0, texts[1], "a"), (4, texts[3] + " more", "a")]
+    rows += [(7, "too short", "a"), (8, None, "a")]
     docs, ids = documents(spark, rows), []
     *filters, (_, packing) = corpus_pipeline.STAGES
     for _, stage in filters:
@@ -31,8 +32,9 @@ def test_every_stage_takes_effect(spark):
 
 def test_near_copies_without_an_id_or_with_the_same_one_leave_one_row(spark):
     text, other = prose(1, 60), prose(2, 60)
-    rows = [(1, text), (1, text), (1, text + " a"), (None, text), (None, other), (None, other + " b")]
-    kept = corpus_pipeline.near_dedup(spark, documents(spark, [*rows, (2, None), (3, "")]), "")
+    rows = [(1, text), (1, text), (1, text + " a"), (None, text)]
+    rows += [(None, other), (None, other + " b"), (2, None), (3, "")]
+    kept = corpus_pipeline.near_dedup(spark, documents(spark, rows), "")
     assert bag(kept, "doc_id") == {(1,): 1, (None,): 1, (2,): 1, (3,): 1}
 
 

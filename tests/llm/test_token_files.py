@@ -49,7 +49,7 @@ def bits_per_id(ids: np.ndarray) -> float:
 
 
 @pytest.mark.parametrize("name", [STORAGE_TOKENIZER, PACKING_TOKENIZER])
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1, max_size=4))
 def test_encoding_by_pieces_equals_the_library(name, texts):
     ids, offsets = encoder(name).encode(pa.array(texts))
@@ -87,8 +87,8 @@ def test_files_hold_the_ids_of_the_library_in_order(spark, corpus):
     rows = sorted(stored_rows(corpus), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     contents = [plain_ids(text) for _, text, _ in rows]
     lengths = [len(content) // 4 for content in contents]
-    starts = accumulate(lengths, initial=0)
-    expected = zip((row[0] for row in rows), starts, lengths, map(zlib.crc32, contents), strict=False)
+    doc_ids, starts = (row[0] for row in rows), accumulate(lengths, initial=0)
+    expected = zip(doc_ids, starts, lengths, map(zlib.crc32, contents), strict=False)
     assert coded_token_ids(spark, corpus).orderBy("start").collect() == list(expected)
 
 
@@ -110,7 +110,8 @@ def test_many_files_and_blocks_and_a_lost_block(spark, out_dir, as_if_large):
 
 @pytest.mark.parametrize("place", [0, 4, 28, 32, 36, 60, -1])
 def test_a_changed_byte_is_noticed(place):
-    stored = bytearray(encode_block(Block(pa.array([7]), np.array([99]), np.arange(99, dtype="<u4"))))
+    block = Block(pa.array([7]), np.array([99]), np.arange(99, dtype="<u4"))
+    stored = bytearray(encode_block(block))
     stored[place] ^= 1
     with pytest.raises(DamagedFileError):
         list(read_blocks(pa.BufferReader(stored)))

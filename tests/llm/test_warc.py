@@ -94,9 +94,11 @@ def test_revisits_of_other_writers_are_resolved_by_digest(spark, tmp_path):
         return gzip.decompress(record_bytes(headers, payload if kind == "response" else b""))
 
     (tmp_path / "old.warc").write_bytes(record("a", "response", b"page"))
-    (tmp_path / "new.warc").write_bytes(record("b", "revisit", b"page") + record("c", "revisit", b"?"))
+    revisits = record("b", "revisit", b"page") + record("c", "revisit", b"lost")
+    (tmp_path / "new.warc").write_bytes(revisits)
     resolved = resolve_revisits(read_archives(spark, str(tmp_path)))
-    assert set(bag(resolved, "record_id", "payload")) == {("a", b"page"), ("b", b"page"), ("c", None)}
+    payloads = dict(resolved.select("record_id", "payload").collect())
+    assert payloads == {"a": b"page", "b": b"page", "c": None}
 
 
 def test_damage_is_noticed():
