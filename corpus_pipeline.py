@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to a folder's documents. Each is stored as Parquet and read by the next."""
+    """Applies the stages to a folder's documents. Each result is stored as Parquet for the next."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir))
