@@ -11,6 +11,11 @@ from tests.builders import write_sources
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -42,8 +47,8 @@ def configure(spark) -> Iterator:
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Plans small inputs like large ones: many partitions, and nothing broadcast unasked."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 def _generated(name: str) -> str:
