@@ -5,7 +5,6 @@ out here. All weights and biases lie in one flat vector, layer by layer, so that
 tasks can be combined by adding vectors.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import pairwise
