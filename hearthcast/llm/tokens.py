@@ -20,22 +20,32 @@ from tokenizers import Tokenizer
 from hearthcast.llm.arrays import binary_rows, flat_values
 
 # Larger slices repeat more of their words, so fewer are looked up.
-ENCODE_SLICE_BYTES = 2 << 20
+ENCODE_SLICE_BYTES = 3 << 20
 
-# About 150 MB for each Python worker.
-MAX_CACHED_PIECES = 1_000_000
+# About 200 MB for each Python worker.
+MAX_CACHED_PIECES = 1_300_000
 
 # The letters of ASCII and Latin-1, which normalisation changes one by one or not at all.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LETTER_STARTS = sorted({letter.encode()[0] for letter in _LETTERS})
 _PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 
-# The bytes in which a white-space character can end in UTF-8.
-_SPACE_ENDS = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
-
-# A cut lies between two bytes if the first may end, and the second may begin, the same kind of gap.
+# A text is cut before white space that follows anything else, and before common punctuation that
+# follows a letter.
 _BEFORE_SPACE, _BEFORE_PUNCTUATION = 1, 2
-_MAY_END = np.array([0 if byte in _SPACE_ENDS else _BEFORE_SPACE for byte in range(256)], np.uint8)
-_MAY_END[[*string.ascii_letters.encode()]] |= _BEFORE_PUNCTUATION
+
+
+def _cuts_allowed_after() -> np.ndarray:
+    """The kinds of cut that may follow a character, by the last two bytes up to its end."""
+    allowed = np.full((256, 256), _BEFORE_SPACE, np.uint8)
+    spaces = filter(str.isspace, map(chr, range(0x3001)))
+    for characters, kinds in ((spaces, 0), (_LETTERS, _BEFORE_SPACE | _BEFORE_PUNCTUATION)):
+        for *earlier, last in map(str.encode, characters):
+            allowed[earlier[-1] if earlier else slice(None), last] = kinds
+    return allowed.ravel()
+
+
+_MAY_END = _cuts_allowed_after()
 _MAY_BEGIN = np.zeros(256, np.uint8)
 _MAY_BEGIN[[*string.whitespace.encode()]] = _BEFORE_SPACE
 _MAY_BEGIN[[*b'.,;:!?"()#$%&*']] = _BEFORE_PUNCTUATION
@@ -48,6 +58,19 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
+def _cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts that no token spans, and on whose far side no token depends."""
+    is_cut = np.zeros(len(content) + 1, bool)
+    last_two = content.astype(np.uint16)
+    last_two[1:] |= last_two[:-1] << 8
+    is_cut[1:-1] = _MAY_END.take(last_two[:-1]) & _MAY_BEGIN.take(content[1:])
+    is_cut[text_offsets] = True
+    # A line break between a word and a letter is a token of its own.
+    breaks = np.flatnonzero((content[:-1] == ord("\n")) & is_cut[:-2])
+    is_cut[breaks + 1] |= np.isin(content[breaks + 1], _LETTER_STARTS)
+    return np.flatnonzero(is_cut)
+
+
 class Encoder:
     """Encodes texts, adding no special token but ``end_id`` after each."""
 
@@ -61,11 +84,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and the offsets that divide them by text."""
         content, text_offsets = flat_values(texts, np.uint8)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = _MAY_END.take(content[:-1]) & _MAY_BEGIN.take(content[1:])
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _cuts(content, text_offsets)
         pieces = pc.dictionary_encode(binary_rows(content, cuts))
         ids, id_offsets = flat_values(self._look_up(pieces.dictionary).take(pieces.indices), "<u4")
         offsets = id_offsets[np.searchsorted(cuts, text_offsets)]
