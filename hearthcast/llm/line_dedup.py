@@ -3,7 +3,7 @@
 A line's key is the line without white space at its ends and with A to Z in lower case; it is
 known by a 128-bit hash. Each shard of the index is one row: a perfect hash function and three
 arrays with each key's fingerprint, number of documents and largest document id, about 17 bytes a
-key. Documents send their line hashes to probe those arrays. No line is ever joined or shuffled.
+key. Documents send their line hashes to probe those arrays. Only the hits return to the texts.
 """
 
 from collections.abc import Callable
@@ -157,7 +157,8 @@ def drop_repeated_lines(
         hits = probe_index(lines, build_index(lines, scratch.store), scratch, min_documents)
         dropped = keep(hits.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped")))
 
-    rows = docs.select(row_key(docs), text_of(docs)).join(dropped, "row_key", "left")
+    # The hits grow with the corpus and unpack to many times their stored size: never broadcast.
+    rows = docs.select(row_key(docs), text_of(docs)).join(dropped.hint("merge"), "row_key", "left")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
     return rows.withColumn("lines", F.split("text", "\n")).select(
