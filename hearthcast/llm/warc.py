@@ -38,6 +38,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _NO_URI = "about:blank"
 
+_PAGE_TYPE = "struct<page_id: long, url: string, digest: string, n_bytes: int>"
 _RECORD_SCHEMA = (
     "record_id string, record_type string, page_id long, url string, date string,"
     " payload_digest string, refers_to_record string, payload binary"
@@ -91,12 +92,7 @@ def _page_record(row: dict, date: str) -> bytes:
 def _assign_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each row's header ``page`` with either its ``payload`` or the header of its ``original``."""
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
-    page = F.struct(
-        pages["page_id"].cast("long").alias("page_id"),
-        pages["url"].cast("string").alias("url"),
-        F.sha1(payload).alias("digest"),
-        F.length(payload).alias("n_bytes"),
-    )
+    page = F.struct("page_id", "url", F.sha1(payload), F.length(payload)).cast(_PAGE_TYPE)
     rows = pages.select(page.alias("page"), payload.alias("payload"))
 
     content = ["digest", "n_bytes"]
@@ -108,10 +104,11 @@ def _assign_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
         .where("n_pages > 1")
     )
     # Both sides are stored, so Spark can split the headers of a common payload among tasks.
-    copies = headers.join(originals, content).select("page", "original").distinct()
+    copies = keep(headers.join(originals, content).select("page", "original").distinct())
 
+    # Numbering comes first, so that its shuffle also serves the join, however that is planned.
     repeat = F.row_number().over(Window.partitionBy("page").orderBy("page"))
-    numbered = rows.join(copies, "page", "left").withColumn("repeat", repeat)
+    numbered = rows.withColumn("repeat", repeat).join(copies, "page", "left")
     is_revisit = F.expr("original IS NOT NULL AND (original <> page OR repeat > 1)")
     return numbered.withColumns(
         {
@@ -174,9 +171,9 @@ def _as_row(record: Record) -> dict:
 
 def _read_archive(path: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     with open_file(path) as stored:
-        stream = gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else io.BufferedReader(stored)
+        unpack = gzip.open if path.endswith(".gz") else io.BufferedReader
         rows, n_bytes = [], 0
-        for record in read_records(stream):
+        for record in read_records(unpack(stored)):
             if record.headers.get("warc-type") in ("response", "revisit"):
                 rows.append(_as_row(record))
                 n_bytes += len(record.block)
@@ -224,6 +221,8 @@ def resolve_revisits(records: DataFrame, content: Sequence[str] = ("payload",))
     named = revisits.where("refers_to_record IS NOT NULL").unionByName(
         unnamed.join(by_digest, "payload_digest", "left")
     )
-    originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *content)
+    originals = responses.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", *content
+    )
     resolved = named.join(originals, "refers_to_record", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
