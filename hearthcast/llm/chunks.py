@@ -4,7 +4,7 @@ N-gram jobs go over the words several times. A stored chunk is split and hashed
 three bytes a word, and has an id to which other tasks can reply, also after a task was retried.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -27,20 +27,27 @@ _SCHEMA = (
 )
 
 
-class Chunk(NamedTuple):
+class Chunk:
     """Whole documents. ``id`` plus a document's place in the chunk is unique in the table."""
 
-    id: int
+    def __init__(self, row: Mapping[str, pa.Scalar]):
+        self.id = row["chunk"].as_py()
+        self.row_keys = row["row_keys"].values
+        self.lengths = decompress(row["lengths"].as_py(), np.int64)
+        self.offsets = offsets_of(self.lengths)
+        self.vocabulary = np.frombuffer(row["vocabulary"].as_py(), np.uint64)
+        self.codes = decompress(row["codes"].as_py(), np.int32)
+        self.hashes = self.vocabulary.take(self.codes)
+
+
+class _Part(NamedTuple):
+    first_row: int
     row_keys: pa.Array
     lengths: np.ndarray
     hashes: np.ndarray
 
-    @property
-    def offsets(self) -> np.ndarray:
-        return offsets_of(self.lengths)
-
 
-def _as_row(parts: list[Chunk]) -> pa.RecordBatch:
+def _as_row(parts: list[_Part]) -> pa.RecordBatch:
     ids, row_keys, lengths, hashes = zip(*parts, strict=True)
     row_keys = pa.concat_arrays(row_keys)
     codes, vocabulary = pd.factorize(np.concatenate(hashes))
@@ -66,7 +73,7 @@ def chunk_words(
     """The words of every row, with A to Z in lower case, and ``end_hash`` after each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Chunk] = []
+        held: list[_Part] = []
         for batch in batches:
             for part in slices(batch["text"], min(SLICE_BYTES, chunk_size)):
                 rows = batch[part]
@@ -74,8 +81,8 @@ def chunk_words(
                 hashes, lengths = words.hashes(), np.diff(words.offsets)
                 if end_hash is not None:
                     hashes, lengths = np.insert(hashes, words.offsets[1:], end_hash), lengths + 1
-                held.append(Chunk(rows["row"][0].as_py(), rows["row_key"], lengths, hashes))
-                if sum(len(chunk.hashes) + len(chunk.lengths) for chunk in held) >= chunk_size:
+                held.append(_Part(rows["row"][0].as_py(), rows["row_key"], lengths, hashes))
+                if sum(len(each.hashes) + len(each.lengths) for each in held) >= chunk_size:
                     yield _as_row(held)
                     held = []
         if held:
@@ -87,14 +94,7 @@ def chunk_words(
 
 def read_chunks(rows: pa.RecordBatch | pa.Table) -> Iterator[Chunk]:
     for place in range(len(rows)):
-        row = {name: rows[name][place] for name in rows.column_names}
-        vocabulary = np.frombuffer(row["vocabulary"].as_py(), np.uint64)
-        yield Chunk(
-            row["chunk"].as_py(),
-            row["row_keys"].values,
-            decompress(row["lengths"].as_py(), np.int64),
-            vocabulary.take(decompress(row["codes"].as_py(), np.int32)),
-        )
+        yield Chunk({name: rows[name][place] for name in rows.column_names})
 
 
 def total_words(chunks: DataFrame) -> int:

@@ -15,6 +15,7 @@ context of the first word. N-grams are known by 64-bit hashes. A model is a fold
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from hearthcast.llm.arrays import dense_ranks, flat_values, run_starts, sort_hashes
 from hearthcast.llm.chunks import CHUNK_WORDS, Chunk, chunk_words, total_words
 from hearthcast.llm.ngram_shards import (
+    SHARD_WAVES,
     SPECTRUM_END,
     TABLE_SCHEMA,
     count_keys,
     look_up,
     map_replies,
+    replied_values,
     shards_for,
     table_row,
     to_shards,
@@ -41,7 +44,7 @@ from hearthcast.operators.relational import union_all
 from hearthcast.sources import files
 
 # The least count with which an n-gram of each order enters the model. As Katz advises, trigrams
-# that were seen once hand all their mass to the backoff, so the model does not learn texts by heart.
+# that were seen once hand all their mass to the backoff, so that no text is learnt by heart.
 MIN_COUNTS = (1, 1, 2)
 
 # Counts up to this are discounted by Good-Turing.
@@ -87,7 +90,22 @@ def katz_discounts(spectrum: Sequence[int]) -> list[float]:
 
 def _ngram_keys(chunk: Chunk, order: int) -> np.ndarray:
     """The n-grams that end at each token and begin no earlier than the end of the text before."""
-    return window_hashes(chunk.hashes, order)[has_predecessors(chunk.offsets, order - 2)]
+    keys = window_hashes(chunk.hashes, order)
+    return keys[has_predecessors(chunk.offsets, order - 2)] if order > 2 else keys
+
+
+def _ngram_ranks(chunk: Chunk, order: int) -> np.ndarray:
+    """For each token, the place of its n-gram among the chunk's distinct ones; -1 without one."""
+    if order == 1:
+        return dense_ranks(chunk.vocabulary).take(chunk.codes)
+    ranks = np.full(len(chunk.hashes), -1, np.int32)
+    ranks[has_predecessors(chunk.offsets, order - 2)] = dense_ranks(_ngram_keys(chunk, order))
+    return ranks
+
+
+def _n_waves(order: int) -> int:
+    """A chunk has so few distinct words that they all travel at once."""
+    return SHARD_WAVES if order > 1 else 1
 
 
 class _Tokens:
@@ -97,16 +115,15 @@ class _Tokens:
         self._replies, self._model = replies, model
         self.ranks, self.counts = {}, {}
         for order in range(1, model.order + 1):
-            ranks = np.full(len(chunk.hashes), -1, np.int32)
-            has_ngram = has_predecessors(chunk.offsets, order - 2)
-            ranks[has_ngram] = dense_ranks(_ngram_keys(chunk, order))
-            self.ranks[order] = ranks
-            self.counts[order] = np.append(self.replied(order, "counts", np.int64), 0)
+            self.ranks[order] = _ngram_ranks(chunk, order)
+            self.counts[order] = self._by_rank(order, "counts", np.int64)
+
+    def replied(self, order: int, column: str) -> pa.ChunkedArray:
+        return self._replies[column].filter(pc.equal(self._replies["order"], order))
 
-    def replied(self, order: int, column: str, dtype) -> np.ndarray:
-        """One value for each distinct n-gram."""
-        rows = self._replies[column].filter(pc.equal(self._replies["order"], order))
-        return flat_values(rows, dtype)[0]
+    def _by_rank(self, order: int, column: str, dtype) -> np.ndarray:
+        """One value for each distinct n-gram, and a last 0 for tokens that end no such n-gram."""
+        return np.append(replied_values(self.replied(order, column), dtype), 0)
 
     def count(self, order: int, places: np.ndarray) -> np.ndarray:
         return self.counts[order][self.ranks[order][places]]
@@ -125,7 +142,7 @@ class _Tokens:
         unseen = places[~seen]
         backed_off = self.log_probability(order - 1, unseen)
         if order > 1:
-            weights = np.append(self.replied(order - 1, "backoffs", np.float64), 0.0)
+            weights = self._by_rank(order - 1, "backoffs", np.float64)
             backed_off += weights[self.ranks[order - 1][unseen - 1]]
         result = np.empty(len(places))
         result[seen] = np.log10(self.seen_probability(order, places[seen]))
@@ -145,7 +162,7 @@ def _context_masses(chunk: Chunk, replies: pa.Table, model: KatzModel) -> pa.Tab
     for order in range(2, model.order + 1):
         place_of = np.empty(len(tokens.counts[order]), np.int64)
         place_of[tokens.ranks[order]] = np.arange(len(chunk.hashes))
-        places = place_of[:-1][tokens.replied(order, "is_first", bool)]
+        places = place_of[:-1][flat_values(tokens.replied(order, "is_first"), bool)[0]]
         contexts, own, lower = _sum_by_key(
             window_hashes(chunk.hashes, order - 1)[places - 1],
             tokens.seen_probability(order, places),
@@ -168,7 +185,9 @@ def _backoff_weights(masses: pa.Table) -> pa.Table:
     return with_constant(row, "order", masses["order"][0].as_py())
 
 
-def _estimate(counts: DataFrame, order: int, folder: str, n_shards: int, n_tokens: int) -> KatzModel:
+def _estimate(
+    counts: DataFrame, order: int, folder: str, n_shards: int, n_tokens: int
+) -> KatzModel:
     spectra = [[0] * (SPECTRUM_END + 1) for _ in range(order)]
     entries = counts.select("order", F.posexplode("spectrum").alias("count", "n"))
     for own_order, count, n in entries.groupBy("order", "count").agg(F.sum("n")).collect():
@@ -201,7 +220,8 @@ def train_model(
             n_shards, tables, replies = shards_for(chunks), [], []
             for order in range(len(min_counts), 0, -1):
                 keys_of, least = partial(_ngram_keys, order=order), min_counts[order - 1]
-                table, reply = count_keys(chunks, keys_of, n_shards, least, scratch.new_path())
+                path = scratch.new_path()
+                table, reply = count_keys(chunks, keys_of, n_shards, least, path, _n_waves(order))
                 tables.append(table.withColumn("order", F.lit(order)))
                 replies.append(reply.withColumn("order", F.lit(order)))
             counts = union_all(tables)
@@ -256,8 +276,9 @@ def score_documents(docs: DataFrame, model: KatzModel, chunk_size: int = CHUNK_W
                 name: reader.parquet(f"{model.folder}/{name}").where(F.col("order") == order)
                 for name in (["counts"] if order == model.order else ["counts", "backoffs"])
             }
-            keys_of = partial(_ngram_keys, order=order)
-            reply = look_up(chunks, keys_of, model.n_shards, tables, scratch.new_path())
+            keys_of = partial(_ngram_keys, order=order) if order > 1 else attrgetter("vocabulary")
+            path = scratch.new_path()
+            reply = look_up(chunks, keys_of, model.n_shards, tables, path, _n_waves(order))
             replies.append(reply.withColumn("order", F.lit(order)))
         score, path = partial(_score_chunk, model=model), files.scratch_folder(spark)
         return map_replies(chunks, union_all(replies), score, _SCORE_SCHEMA, path)

@@ -25,20 +25,23 @@ _MIN_SHARDS = 48
 
 # Shards and chunks are handled in this many jobs, one after the other, so that only a part of the
 # shuffle files is on disk at any time.
-_SHARD_WAVES = 2
-_CHUNK_WAVES = 3
+SHARD_WAVES = 2
+_CHUNK_WAVES = 4
 
 # A shard reports how many of its keys have each count below this, and how many have any other.
 SPECTRUM_END = 7
 
 TABLE_SCHEMA = "shard long, keys binary, values binary"
 
+# Most values of a reply are tiny. Each takes one byte, and the others follow in full.
+_VALUES_TYPE = "struct<small: binary, large: binary>"
+_IS_LARGE = 255
+
 KeysOf = Callable[[Chunk], np.ndarray]
 
 
 def shards_for(chunks: DataFrame) -> int:
-    wanted = max(-(-total_words(chunks) // KEYS_PER_SHARD), _MIN_SHARDS)
-    return wanted + -wanted % _SHARD_WAVES
+    return max(-(-total_words(chunks) // KEYS_PER_SHARD), _MIN_SHARDS)
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -71,12 +74,32 @@ def _values_at(row: dict, wanted: np.ndarray) -> np.ndarray:
     return decompress(row["values"], np.uint64).take(places) * (keys.take(places) == wanted)
 
 
-def _requests(chunks: DataFrame, keys_of: KeysOf, n_shards: int, wave: int) -> DataFrame:
+def _reply_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    small = np.minimum(values.view(np.uint64), _IS_LARGE).astype(np.uint8)
+    large = np.flatnonzero(small == _IS_LARGE)
+    parts = binary_rows(small, offsets), binary_rows(values[large], np.searchsorted(large, offsets))
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
+def replied_values(rows: pa.ChunkedArray, dtype) -> np.ndarray:
+    """The values in a column of a chunk's replies."""
+    small, large = rows.flatten()
+    values = flat_values(small, np.uint8)[0].astype(np.uint64)
+    values[values == _IS_LARGE] = flat_values(large, np.uint64)[0]
+    return values.view(dtype)
+
+
+def _waves(end: int, n_waves: int) -> list[range]:
+    return [range(end * n // n_waves, end * (n + 1) // n_waves) for n in range(n_waves)]
+
+
+def _requests(chunks: DataFrame, keys_of: KeysOf, n_shards: int, wave: range) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in read_chunks(batch):
                 keys = keys_of(chunk)
-                due = keys.compress(_shard_of(keys, _SHARD_WAVES) == wave)
+                shards = _shard_of(keys, n_shards)
+                due = keys.compress((shards >= wave.start) & (shards < wave.stop))
                 keys, counts = np.unique(due, return_counts=True)
                 rows = to_shards(keys, n_shards, occurrences=counts.astype(np.uint32))
                 yield from with_constant(rows, "chunk", chunk.id).to_batches()
@@ -101,7 +124,7 @@ def _count_shard(requests: pa.Table, min_count: int) -> pa.Table:
     replies = {
         "shard": requests["shard"],
         "chunk": requests["chunk"],
-        "counts": binary_rows(counts, offsets),
+        "counts": _reply_rows(counts, offsets),
         "is_first": binary_rows(is_first, offsets),
     }
     stored = table_row(requests["shard"][0].as_py(), ordered[starts[frequent]], totals[frequent])
@@ -110,15 +133,21 @@ def _count_shard(requests: pa.Table, min_count: int) -> pa.Table:
 
 
 def count_keys(
-    chunks: DataFrame, keys_of: KeysOf, n_shards: int, min_count: int, path: str
+    chunks: DataFrame,
+    keys_of: KeysOf,
+    n_shards: int,
+    min_count: int,
+    path: str,
+    n_waves: int = SHARD_WAVES,
 ) -> tuple[DataFrame, DataFrame]:
     """The table of the keys that occur at least ``min_count`` times, and the replies to chunks.
 
     The table also has the ``spectrum`` of all counts. A reply has the ``counts`` of the chunk's
     keys, 0 for rarer ones. Each key of the table is marked ``is_first`` in exactly one reply.
     """
-    schema = f"{TABLE_SCHEMA}, spectrum array<long>, chunk long, counts binary, is_first binary"
-    for wave in range(_SHARD_WAVES):
+    reply_schema = f"chunk long, counts {_VALUES_TYPE}, is_first binary"
+    schema = f"{TABLE_SCHEMA}, spectrum array<long>, {reply_schema}"
+    for wave in _waves(n_shards, n_waves):
         shards = _requests(chunks, keys_of, n_shards, wave).groupBy("shard")
         counted = shards.applyInArrow(lambda requests: _count_shard(requests, min_count), schema)
         both = append(counted, path)
@@ -129,7 +158,12 @@ def count_keys(
 
 
 def look_up(
-    chunks: DataFrame, keys_of: KeysOf, n_shards: int, tables: Mapping[str, DataFrame], path: str
+    chunks: DataFrame,
+    keys_of: KeysOf,
+    n_shards: int,
+    tables: Mapping[str, DataFrame],
+    path: str,
+    n_waves: int = SHARD_WAVES,
 ) -> DataFrame:
     """Replies with a column for each table: the values of the chunk's keys, or 0 if it lacks them.
 
@@ -137,13 +171,16 @@ def look_up(
     tasks, which share its requests.
     """
     names = list(tables)
-    schema = ", ".join(["shard long, chunk long", *(f"{name} binary" for name in names)])
+    schema = ", ".join(["shard long, chunk long", *(f"{name} {_VALUES_TYPE}" for name in names)])
 
     def answer(requests: pa.Table, rows: pa.Table) -> pa.Table:
         asked, offsets = flat_values(requests["keys"], np.uint64)
-        values = dict.fromkeys(names, np.zeros_like(asked))
-        values |= {row["name"]: _values_at(row, asked) for row in rows.to_pylist()}
-        columns = {name: binary_rows(found, offsets) for name, found in values.items()}
+        # Merging the sorted requests is cheap, and searching in order spares the cache.
+        order = np.argsort(asked, kind="stable")
+        ordered, values = asked.take(order), {name: np.zeros_like(asked) for name in names}
+        for row in rows.to_pylist():
+            values[row["name"]][order] = _values_at(row, ordered)
+        columns = {name: _reply_rows(found, offsets) for name, found in values.items()}
         return pa.table({"shard": requests["shard"], "chunk": requests["chunk"], **columns})
 
     copies = max(round(shards_for(chunks) / n_shards), 1)
@@ -153,10 +190,10 @@ def look_up(
         table.select("shard", "keys", "values", F.lit(name).alias("name"), each_copy)
         for name, table in tables.items()
     )
-    per_wave = n_shards // _SHARD_WAVES
-    for wave in range(_SHARD_WAVES):
-        asking = _requests(chunks, keys_of, n_shards, wave).select("shard", "chunk", "keys", own_copy)
-        due = stored.where(F.col("shard").between(wave * per_wave, (wave + 1) * per_wave - 1))
+    for wave in _waves(n_shards, n_waves):
+        requests = _requests(chunks, keys_of, n_shards, wave)
+        asking = requests.select("shard", "chunk", "keys", own_copy)
+        due = stored.where(F.col("shard").between(wave.start, wave.stop - 1))
         shards = asking.groupBy("shard", "copy").cogroup(due.groupBy("shard", "copy"))
         replies = append(shards.applyInArrow(answer, schema), path)
     return replies
@@ -178,8 +215,10 @@ def map_replies(
         [chunk] = read_chunks(stored)
         return function(chunk, received.sort_by("shard"))
 
-    for wave in range(_CHUNK_WAVES):
-        due = F.pmod(F.xxhash64("chunk"), F.lit(_CHUNK_WAVES)) == wave
+    # Chunks are stored in the order of their ids, so a range of ids reads only its own files.
+    last_chunk = chunks.agg(F.max("chunk")).first()[0] or 0
+    for wave in filter(None, _waves(last_chunk + 1, _CHUNK_WAVES)):
+        due = F.col("chunk").between(wave.start, wave.stop - 1)
         pairs = chunks.where(due).groupBy("chunk").cogroup(replies.where(due).groupBy("chunk"))
         results = append(pairs.applyInArrow(apply, schema), path)
     return results

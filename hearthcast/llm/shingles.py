@@ -8,17 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from hearthcast.llm.arrays import (
-    flat_values,
-    list_rows,
-    offsets_of,
-    row_numbers,
-    run_starts,
-    sort_hashes,
-)
+from hearthcast.llm.arrays import list_rows, offsets_of, row_numbers, run_starts, sort_hashes
 from hearthcast.llm.chunks import CHUNK_WORDS, Chunk, chunk_words
 from hearthcast.llm.corpus import ROW_KEY_TYPE
-from hearthcast.llm.ngram_shards import count_keys, map_replies, shards_for
+from hearthcast.llm.ngram_shards import count_keys, map_replies, replied_values, shards_for
 from hearthcast.llm.storage import scratch_space
 from hearthcast.llm.words import has_predecessors, window_hashes
 
@@ -68,7 +61,7 @@ def _describe(chunk: Chunk, replies: pa.Table, similarity: Similarity) -> pa.Tab
     keys, order = sort_hashes(keys)
     text_no = row_numbers(chunk.offsets).astype(np.int32)[is_last][order]
     is_new_key = run_starts(keys)
-    counts = flat_values(replies["counts"], np.int64)[0][np.cumsum(is_new_key) - 1]
+    counts = replied_values(replies["counts"], np.int64)[np.cumsum(is_new_key) - 1]
 
     in_set = is_new_key | run_starts(text_no)
     is_shared = in_set & (counts > 0)

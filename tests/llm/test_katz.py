@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from hearthcast.llm import ngram_shards
 from hearthcast.llm.jobs import katz_scores
 from hearthcast.llm.katz import MIN_COUNTS, katz_discounts, load_model, score_documents, train_model
 from tests.llm.corpora import documents, lower, prose, stored_rows, words_of
@@ -81,7 +82,7 @@ def test_discounts_follow_good_turing_and_free_the_mass_of_the_singletons():
     assert sum(lost[count] * spectrum[count] for count in range(1, 6)) == pytest.approx(1000)
 
 
-def test_a_stored_model_over_many_chunks_is_normalised_and_beats_unigrams(spark, out_dir):
+def test_a_model_over_many_chunks_is_normalised_and_beats_unigrams(spark, out_dir, monkeypatch):
     def phrases(seed: int) -> str:
         return " ".join(prose(word, 3, 300) for word in prose(seed, 15, 200).split())
 
@@ -93,6 +94,8 @@ def test_a_stored_model_over_many_chunks_is_normalised_and_beats_unigrams(spark,
         total = sum(plain.probability(context, word) for word in [*plain.seen[()], "unknown"])
         assert total == pytest.approx(1, abs=1e-12)
 
+    # As if the scored corpus were much larger, so that each shard serves from several copies.
+    monkeypatch.setattr(ngram_shards, "KEYS_PER_SHARD", 10)
     held_out = documents(spark, enumerate(unseen))
     found = score_documents(held_out, load_model(spark, out_dir), 200).orderBy("doc_id").collect()
     assert [row.score for row in found] == pytest.approx(list(map(plain.score, unseen)), rel=1e-10)
