@@ -25,9 +25,10 @@ def text_of(docs: DataFrame) -> Column:
 def row_key(docs: DataFrame) -> Column:
     """The document's id, with a hash that tells texts apart where ids are repeated or missing.
 
-    It is a struct, so that joins on it also match a null id.
+    It is a struct, so that joins on it also match a null id. Its fields are nullable, as those of a
+    stored key are; a join would otherwise cast it and shuffle the rows a second time.
     """
-    return F.struct(id_of(docs), F.xxhash64(text_of(docs)).alias("text_hash")).alias("row_key")
+    return F.struct(id_of(docs), F.xxhash64(text_of(docs))).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def whole_row(docs: DataFrame) -> Column:
@@ -35,6 +36,8 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(docs["*"]).alias("document")
 
 
-def is_first_repeat() -> Column:
-    """True for exactly one of the rows that share a ``row_key``."""
-    return F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")) == 1
+def with_first_repeat(rows: DataFrame) -> DataFrame:
+    """Marks one row of each ``row_key``. The shuffle also serves a later join on that key."""
+    # A filter on a row number would make Spark sort all rows before the shuffle as well.
+    earlier = F.lag("row_key").over(Window.partitionBy("row_key").orderBy("row_key"))
+    return rows.withColumn("is_first_repeat", earlier.isNull())

@@ -11,14 +11,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.llm.corpus import is_first_repeat, row_key, text_of, whole_row
+from hearthcast.llm.corpus import row_key, text_of, whole_row, with_first_repeat
 from hearthcast.llm.storage import keep, scratch_space
 from hearthcast.operators.relational import union_all
 
 BLOCK_BYTES = 1024
 
-# At most this many values, of one block each, are broadcast. Any other value then holds no more
-# than about one in as many rows.
+# A value is common if more than one in this many sampled rows hold it. So fewer values than this,
+# of one block each, are ever broadcast.
 MAX_COMMON_VALUES = 8192
 
 # One in this many rows is looked at to find the common values.
@@ -34,7 +34,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     last = F.expr(f"CAST(greatest(length(bytes) - 1, 0) DIV {block_bytes} AS INT)")
     start = F.col("position") * block_bytes + 1
     return (
-        texts.withColumn("last", last)
+        texts.withColumns({"last": last, "n_rows": F.lit(1).cast("long")})
         .withColumn("position", F.explode(F.sequence(F.lit(0), "last")))
         .withColumn("value", F.substring("bytes", start, F.lit(block_bytes)))
         .drop("bytes")
@@ -42,18 +42,20 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _pairs(named: DataFrame) -> DataFrame:
-    """The next level, whose values are pairs of adjacent names."""
+    """The next level, whose values are pairs of adjacent names. Repeated rows merge here."""
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
     pair = F.struct(left.alias("left"), F.coalesce(right, F.lit(_NO_NAME)).alias("right"))
     halved = [F.shiftright(column, 1).alias(column) for column in ("position", "last")]
-    return named.groupBy("row_key", *halved).agg(pair.alias("value"))
+    n_rows = F.sum(F.when(F.col("position") % 2 == 0, F.col("n_rows"))).alias("n_rows")
+    return named.groupBy("row_key", *halved).agg(pair.alias("value"), n_rows)
 
 
 def _common_names(rows: DataFrame) -> DataFrame:
     """Negative names for the most frequent values. They decide a row's route, never its result."""
     sample = rows.where(F.xxhash64("row_key", "position") % _SAMPLE_STEP == 0)
-    counts = sample.groupBy("value").count().where("count > 1")
-    common = counts.orderBy(F.desc("count"), "value").limit(MAX_COMMON_VALUES)
+    counts = sample.groupBy("value").count()
+    least = counts.agg(F.sum("count") / MAX_COMMON_VALUES).scalar()
+    common = counts.where(F.col("count") > F.greatest(least, F.lit(1)))
     listed = common.agg(F.sort_array(F.collect_list("value")).alias("values"))
     ranked = listed.select(F.posexplode("values").alias("rank", "value"))
     return ranked.select("value", (-1 - F.col("rank")).cast("long").alias("common_name"))
@@ -73,11 +75,11 @@ def _name(rows: DataFrame) -> DataFrame:
     )
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
     name = F.coalesce("common_name", F.shiftleft("bucket", 32) + rank)
-    return routed.select("row_key", "position", "last", name.alias("name"))
+    return routed.select("row_key", "position", "last", "n_rows", name.alias("name"))
 
 
 def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each distinct ``row_key`` with the ``level`` and ``name`` that together identify its text."""
+    """Each ``row_key`` with its ``n_rows``, and the ``level`` and ``name`` that identify it."""
     with scratch_space(docs.sparkSession) as scratch:
         finished, values = [], _blocks(docs, block_bytes)
         for level in count():
@@ -85,7 +87,8 @@ def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             finished.append(named.where("last = 0").withColumn("level", F.lit(level)))
             unfinished = named.where("last > 0")
             if unfinished.isEmpty():
-                return keep(union_all(finished).select("row_key", "level", "name").distinct())
+                texts = union_all(finished).groupBy("row_key", "level", "name")
+                return keep(texts.agg(F.sum("n_rows").alias("n_rows")))
             values = _pairs(unfinished)
 
 
@@ -97,23 +100,23 @@ def mark_copies(docs: DataFrame, *carried: Column, block_bytes: int = BLOCK_BYTE
     most one of them is kept. An empty table gives an empty result.
     """
     identity = ["level", "name"]
-    named = keep(docs.select(row_key(docs)).join(name_texts(docs, block_bytes), "row_key"))
+    named = name_texts(docs, block_bytes)
     groups = keep(
         named.groupBy(*identity)
-        .agg(F.max("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max("row_key.doc_id").alias("keep_id"), F.sum("n_rows").alias("group_size"))
         .where("group_size > 1")
     )
     # Both sides are stored, so Spark can split a large group among several tasks.
-    copies = named.join(groups, identity).drop(*identity).distinct()
+    copies = named.join(groups, identity).select("row_key", "keep_id", "group_size")
 
     rows = docs.select(row_key(docs), *carried)
     doc_id = F.col("row_key.doc_id")
     keep_id = F.coalesce("keep_id", doc_id)
-    return rows.join(copies, "row_key", "left").select(
+    return with_first_repeat(rows).join(copies, "row_key", "left").select(
         doc_id,
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (doc_id.eqNullSafe(keep_id) & is_first_repeat()).alias("kept"),
+        (doc_id.eqNullSafe(keep_id) & F.col("is_first_repeat")).alias("kept"),
         *rows.columns[1:],
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.chunks import CHUNK_WORDS
 from hearthcast.llm.components import merge_components, relabel
-from hearthcast.llm.corpus import is_first_repeat, row_key, whole_row
+from hearthcast.llm.corpus import row_key, whole_row, with_first_repeat
 from hearthcast.llm.shingles import Similarity, describe_sets
 from hearthcast.llm.storage import Scratch, keep, scratch_space
 
@@ -55,17 +55,19 @@ class _GroupJoin:
         ).selectExpr("col AS shingle", "group", "size", "n - pos AS rest")
         return entries.where(self._similarity.may_link(F.col("rest").cast("long"), F.col("size")))
 
-    def _passes_filter(self, a: Column, b: Column) -> Column:
-        """Sets that first meet at this shingle share at most what either has left."""
+    def _passes_filter(self) -> Column:
+        """Sets ``a`` and ``b`` that first meet here share at most what either has left."""
+        a, b = F.col("a"), F.col("b")
         return self._similarity.links(F.least(a.rest, b.rest).cast("long"), a.size, b.size)
 
     def likely_pairs(self) -> DataFrame:
         """Each member with its group's leader, and each leader with the central ones it meets."""
         entry = F.struct((F.col("rest") / F.col("size")).alias("share"), "group", "size", "rest")
-        lists = self._postings.groupBy("shingle").agg(F.max(entry).alias("b"), F.count("*"))
-        centres = self._store(lists.where("`count(1)` > 1").select("shingle", "b"))
-        met = self._postings.select("shingle", entry.alias("a")).join(centres, "shingle")
-        leaders = met.where(self._passes_filter(F.col("a"), F.col("b"))).select("a.group", "b.group")
+        entries = self._postings.select("shingle", entry.alias("a"))
+        lists = entries.groupBy("shingle").agg(F.max("a").alias("b"), F.count("*").alias("n"))
+        centres = self._store(lists.where("n > 1").drop("n"))
+        met = entries.join(centres, "shingle")
+        leaders = met.where(self._passes_filter()).select("a.group", "b.group")
         pairs = self.members.select("node", "group").union(leaders).toDF("a", "b")
         return pairs.where("a <> b").distinct()
 
@@ -101,9 +103,10 @@ class _GroupJoin:
             .withColumn("is_main", F.explode(F.array_distinct(F.array(F.lit(False), ~in_main))))
             .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         )
-        cell, a, b = ["shingle", "is_main", "block"], F.col("a"), F.col("b")
-        met = smaller.select(*cell, entry.alias("a")).join(larger.select(*cell, entry.alias("b")), cell)
-        passing = met.where((a.part.component != b.part.component) & (a < b) & self._passes_filter(a, b))
+        cell = ["shingle", "is_main", "block"]
+        a, b = smaller.select(*cell, entry.alias("a")), larger.select(*cell, entry.alias("b"))
+        met = a.join(b, cell).where("a.part.component <> b.part.component AND a < b")
+        passing = met.where(self._passes_filter())
         pairs = self._store(passing.selectExpr("a.part AS part_a", "b.part AS part_b").distinct())
         for side in "ab":
             nodes = members.select(part.alias(f"part_{side}"), F.col("node").alias(side))
@@ -163,9 +166,9 @@ def find_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
     """Every link between different sets, for callers that need more than the components.
 
     Documents with equal sets form a class, named by its least id. ``membership`` has each row's
-    ``doc_id`` and ``class_id``; ``pairs`` has ``class_id``, ``other_id`` and ``jaccard``, the lesser
-    id first. Odd rows are treated as in ``find_components``. A family of n near copies can have n²
-    links, so use that function to remove duplicates.
+    ``doc_id`` and ``class_id``; ``pairs`` has ``class_id``, ``other_id`` and ``jaccard``, the
+    lesser id first. Odd rows are treated as in ``find_components``. A family of n near copies can
+    have n² links, so use that function to remove duplicates.
     """
     with scratch_space(docs.sparkSession) as scratch:
         join = _GroupJoin(docs, similarity, scratch, CHUNK_WORDS)
@@ -188,5 +191,5 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     components = find_components(docs, similarity)
     dropped = keep(components.where("row_key <> keeper").select("row_key"))
-    rows = docs.select(row_key(docs), whole_row(docs)).join(dropped, "row_key", "left_anti")
-    return rows.withColumn("stays", is_first_repeat()).where("stays").select("document.*")
+    rows = with_first_repeat(docs.select(row_key(docs), whole_row(docs))).where("is_first_repeat")
+    return rows.join(dropped, "row_key", "left_anti").select("document.*")

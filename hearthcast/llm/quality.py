@@ -154,6 +154,7 @@ def judge_documents(docs: DataFrame, max_failure_rate: float = MAX_HOST_FAILURE_
 def drop_low_quality(docs: DataFrame, max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """The rows, with all their columns, that ``judge_documents`` keeps."""
     judged = judge_documents(docs, max_failure_rate)
-    rejected = keep(judged.where("NOT kept").select("row_key", "domain"))
+    # The rejected rows grow with the corpus, so they are never broadcast.
+    rejected = keep(judged.where("NOT kept").select("row_key", "domain")).hint("merge")
     same_domain = domain_of(docs["source"].cast("string")).eqNullSafe(rejected["domain"])
     return docs.join(rejected, (row_key(docs) == rejected["row_key"]) & same_domain, "left_anti")

@@ -4,7 +4,7 @@ from itertools import product
 
 from hearthcast.llm.exact_dedup import drop_exact_copies, mark_copies, name_texts
 from hearthcast.llm.jobs import exact_copies
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plan
 from tests.llm.corpora import bag, defined_result, documents, stored_rows
 
 COLUMNS = ["doc_id", "keep_id", "group_size", "kept"]
@@ -53,3 +53,9 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "text", "kept") == Counter(
         [(2, "a", "extra"), (3, None, "extra"), (None, "b", "extra")]
     )
+
+
+def test_the_texts_return_to_their_verdicts_in_one_shuffle(spark, as_if_large):
+    plan = executed_plan(drop_exact_copies(documents(spark, [(1, "a"), (2, "a")])))
+    assert plan.count("Exchange hashpartitioning(row_key") == 2
+    assert "hashpartitioning(cast" not in plan and "WindowGroupLimit" not in plan
