@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hearthcast.llm.chunks import CHUNK_WORDS
 from hearthcast.llm.components import merge_components, relabel
 from hearthcast.llm.corpus import row_key, whole_row, with_first_repeat
-from hearthcast.llm.shingles import Similarity, describe_sets
+from hearthcast.llm.shingles import SIGNATURE_WORDS, Similarity, describe_sets
 from hearthcast.llm.storage import Scratch, keep, scratch_space
 
 # The groups under one shingle are compared in blocks of about this many, each in its own task.
@@ -39,7 +39,7 @@ class _GroupJoin:
         self._linkable = self.rows.where("set_key IS NOT NULL")
 
         first = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key")).alias("first")
-        by_set = self._linkable.groupBy("set_key", "group_key")
+        by_set = self._linkable.groupBy("set_key", "group_key", "signature")
         sets = self._store(by_set.agg(F.min("row").alias("node"), first))
         groups = self._store(sets.groupBy("group_key").agg(F.min("node").alias("group")))
         self.members = self._store(
@@ -51,15 +51,24 @@ class _GroupJoin:
         """A row per group and prefix ``shingle``, with the ``rest`` of the set from there on."""
         leaders = self._linkable.withColumnRenamed("row", "group").join(groups, "group", "semi")
         entries = leaders.select(
-            "group", "size", F.size("shared").alias("n"), F.posexplode("shared")
-        ).selectExpr("col AS shingle", "group", "size", "n - pos AS rest")
+            "group", "size", F.size("shared").alias("n_shared"), F.posexplode("shared")
+        ).selectExpr("col AS shingle", "group", "size", "n_shared", "n_shared - pos AS rest")
         return entries.where(self._similarity.may_link(F.col("rest").cast("long"), F.col("size")))
 
-    def _passes_filter(self) -> Column:
+    def _has_enough_left(self) -> Column:
         """Sets ``a`` and ``b`` that first meet here share at most what either has left."""
         a, b = F.col("a"), F.col("b")
         return self._similarity.links(F.least(a.rest, b.rest).cast("long"), a.size, b.size)
 
+    def _signatures_agree(self) -> Column:
+        """A bit set in all of ``a`` and none of ``b``, or the reverse, is an unshared shingle."""
+        differing = " + ".join(
+            f"bit_count(a.in_all[{n}] & ~b.in_any[{n}] | b.in_all[{n}] & ~a.in_any[{n}])"
+            for n in range(SIGNATURE_WORDS)
+        )
+        overlap = F.expr(f"(a.n_shared + b.n_shared - ({differing})) DIV 2")
+        return self._similarity.links(overlap, F.col("a.size"), F.col("b.size"))
+
     def likely_pairs(self) -> DataFrame:
         """Each member with its group's leader, and each leader with the central ones it meets."""
         entry = F.struct((F.col("rest") / F.col("size")).alias("share"), "group", "size", "rest")
@@ -67,7 +76,7 @@ class _GroupJoin:
         lists = entries.groupBy("shingle").agg(F.max("a").alias("b"), F.count("*").alias("n"))
         centres = self._store(lists.where("n > 1").drop("n"))
         met = entries.join(centres, "shingle")
-        leaders = met.where(self._passes_filter()).select("a.group", "b.group")
+        leaders = met.where(self._has_enough_left()).select("a.group", "b.group")
         pairs = self.members.select("node", "group").union(leaders).toDF("a", "b")
         return pairs.where("a <> b").distinct()
 
@@ -85,10 +94,16 @@ class _GroupJoin:
 
     def open_pairs(self, members: DataFrame) -> DataFrame:
         """All candidate pairs of nodes that lie in different components."""
-        parts = self._store(members.select("group", "component").distinct())
+        words = [F.col("signature")[n] for n in range(SIGNATURE_WORDS)]
+        parts = self._store(
+            members.groupBy("group", "component").agg(
+                F.array(*map(F.bit_and, words)).alias("in_all"),
+                F.array(*map(F.bit_or, words)).alias("in_any"),
+            )
+        )
         contested = self._contested(parts)
         part = F.struct("group", "component")
-        entry = F.struct("size", part.alias("part"), "rest")
+        entry = F.struct("size", part.alias("part"), "rest", "n_shared", "in_all", "in_any")
         in_main = F.col("component") == F.col("main")
         n_blocks = F.ceil(F.expr("if(is_main, n_main, n_others)") / _BLOCK_GROUPS)
 
@@ -105,8 +120,9 @@ class _GroupJoin:
         )
         cell = ["shingle", "is_main", "block"]
         a, b = smaller.select(*cell, entry.alias("a")), larger.select(*cell, entry.alias("b"))
-        met = a.join(b, cell).where("a.part.component <> b.part.component AND a < b")
-        passing = met.where(self._passes_filter())
+        is_open = F.expr("a.part.component <> b.part.component AND a < b")
+        is_candidate = self._has_enough_left() & is_open & self._signatures_agree()
+        passing = a.join(b, cell).where(is_candidate)
         pairs = self._store(passing.selectExpr("a.part AS part_a", "b.part AS part_b").distinct())
         for side in "ab":
             nodes = members.select(part.alias(f"part_{side}"), F.col("node").alias(side))

@@ -15,9 +15,11 @@ from hearthcast.llm.ngram_shards import count_keys, map_replies, replied_values,
 from hearthcast.llm.storage import scratch_space
 from hearthcast.llm.words import has_predecessors, window_hashes
 
+SIGNATURE_WORDS = 8
+
 _SCHEMA = (
     f"row long, row_key {ROW_KEY_TYPE}, size long,"
-    " shared array<long>, set_key binary, group_key binary"
+    " shared array<long>, signature array<long>, set_key binary, group_key binary"
 )
 
 
@@ -55,6 +57,16 @@ def _shingles(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[is_last], is_last
 
 
+def _signatures(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    n_words = SIGNATURE_WORDS * (np.diff(offsets) > 0)
+    starts = offsets_of(n_words)
+    word, bit = np.divmod((shingles % (64 * SIGNATURE_WORDS)).view(np.int64), 64)
+    signatures = np.zeros(starts[-1], np.int64)
+    np.bitwise_xor.at(signatures, starts[row_numbers(offsets)] + word, 1 << bit)
+    return list_rows(signatures, starts)
+
+
 def _describe(chunk: Chunk, replies: pa.Table, similarity: Similarity) -> pa.Table:
     n_texts = len(chunk.lengths)
     keys, is_last = _shingles(chunk, similarity.width)
@@ -85,6 +97,7 @@ def _describe(chunk: Chunk, replies: pa.Table, similarity: Similarity) -> pa.Tab
             "row_key": chunk.row_keys,
             "size": sizes,
             "shared": list_rows(shared.view(np.int64), offsets),
+            "signature": _signatures(shared, offsets),
             "set_key": pa.array(set_keys, pa.binary()),
             "group_key": pa.array(group_keys, pa.binary()),
         }
@@ -97,9 +110,10 @@ def describe_sets(
     """Stores each row's unique ``row`` number, its ``row_key`` and the ``size`` of its set.
 
     A shingle that occurs once in the corpus is in no intersection, so only its count is kept. The
-    others are listed in ``shared``, rarest first. Equal sets have the same ``set_key``, and sets of
-    equal size and prefix the same ``group_key``. The prefix ends where too few shingles are left
-    for any link. A set that shares too few to begin with has an empty list and null keys.
+    others are listed in ``shared``, rarest first, and summed up in a bit ``signature``. Equal sets
+    have the same ``set_key``, and sets of equal size and prefix the same ``group_key``. The prefix
+    ends where too few shingles are left for any link. A set that shares too few to begin with has
+    empty lists and null keys.
     """
     with scratch_space(docs.sparkSession) as scratch:
         chunks = scratch.store(chunk_words(docs, chunk_size))

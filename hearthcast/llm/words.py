@@ -79,7 +79,7 @@ class Words:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each word, a hash of the ``width`` words that end with it, wrapping at the array's start."""
+    """For each word, a hash of the ``width`` words that end with it, wrapping at the start."""
     windows = hashes
     for _ in range(width - 1):
         windows = np.roll(windows, 1)

@@ -2,8 +2,6 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
-import pytest
-
 from hearthcast.llm import jaccard_join
 from hearthcast.llm.components import merge_components
 from hearthcast.llm.jaccard_join import find_components, find_links
