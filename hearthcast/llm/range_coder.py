@@ -59,24 +59,24 @@ class _Model:
             self._symbol_at = np.repeat(np.arange(len(self._counts), dtype="i4"), self._frequencies)
         (guess1, guess2), (weight0, mass1, mass2) = self._guesses, self._mix
         # Cutting out the mass of each guess leaves a point in the order-0 distribution.
-        start1 = weight0 * self._starts.take(guess1) + mass2 * (guess2 < guess1)
+        start1 = weight0 * self._starts[guess1] + mass2 * (guess2 < guess1)
         points = np.maximum(np.minimum(points, start1), points - mass1)
-        points = np.maximum(np.minimum(points, weight0 * self._starts.take(guess2)), points - mass2)
-        return self._symbol_at.take(points // weight0).astype(np.intp)
+        points = np.maximum(np.minimum(points, weight0 * self._starts[guess2]), points - mass2)
+        return self._symbol_at[(points // weight0).astype(np.intp)].astype(np.intp)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Returns the start and width of these symbols' intervals, and learns from them."""
         narrow = symbols.astype(np.int32)
         weight0, *masses = self._mix
-        start = weight0 * self._starts.take(symbols)
-        shares = [weight0 * self._frequencies.take(symbols)]
+        start = weight0 * self._starts[symbols]
+        shares = [weight0 * self._frequencies[symbols]]
         for order, (guess, mass) in enumerate(zip(self._guesses, masses, strict=True)):
             right = (guess == narrow).astype(np.int32)
             start += mass * (guess < narrow)
             shares.append(mass * right)
             streak = self._streaks[order] + 1
             streak -= streak >> 2
-            self._tables[order].put(self._contexts[order], (narrow << 2) | (streak * right))
+            self._tables[order][self._contexts[order]] = (narrow << 2) | (streak * right)
         width = shares[0] + shares[1] + shares[2]
 
         self._step += 1
@@ -91,12 +91,12 @@ class _Model:
         return start.astype(np.uint64), width.astype(np.uint64)
 
     def _predict(self) -> None:
-        entries = [table.take(at) for table, at in zip(self._tables, self._contexts, strict=True)]
+        entries = [table[at] for table, at in zip(self._tables, self._contexts, strict=True)]
         self._guesses = [entry >> 2 for entry in entries]
         self._streaks = [entry & 3 for entry in entries]
         agree = self._guesses[0] == self._guesses[1]
         self._state = (self._streaks[0] * 8 + self._streaks[1] * 2 + agree).astype(np.intp)
-        self._mix = [weights.take(self._state) for weights in self._weights]
+        self._mix = [weights[self._state] for weights in self._weights]
 
     def _count(self) -> None:
         self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
@@ -153,7 +153,7 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
         span[lanes] <<= 32
 
     for step in np.resize(ids, (n_lanes, n_steps)).T.copy():
-        start, width = model.advance(symbol_of.take(step))
+        start, width = model.advance(symbol_of[step])
         span >>= _TOTAL_BITS
         start *= span
         low += start
@@ -186,7 +186,7 @@ def decode_ids(coded: CodedIds, n_ids: int) -> np.ndarray:
     for step in steps:
         span >>= _TOTAL_BITS
         symbols = model.find((rest // span).astype(np.int32))
-        step[:] = alphabet.take(symbols)
+        step[:] = alphabet[symbols]
         start, width = model.advance(symbols)
         rest -= start * span
         span *= width

@@ -60,10 +60,12 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 def _cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places in UTF-8 texts that no token spans, and on whose far side no token depends."""
+    stored = content.tobytes()
+    kinds = np.frombuffer(stored.translate(_MAY_BEGIN.tobytes()), np.uint8)
+    places = np.flatnonzero(kinds > 0)
+    two_before = np.ndarray(len(content), ">u2", bytes(2) + stored, strides=(1,))
     is_cut = np.zeros(len(content) + 1, bool)
-    last_two = content.astype(np.uint16)
-    last_two[1:] |= last_two[:-1] << 8
-    is_cut[1:-1] = _MAY_END.take(last_two[:-1]) & _MAY_BEGIN.take(content[1:])
+    is_cut[places] = _MAY_END.take(two_before[places]) & kinds.take(places)
     is_cut[text_offsets] = True
     # A line break between a word and a letter is a token of its own.
     breaks = np.flatnonzero((content[:-1] == ord("\n")) & is_cut[:-2])
@@ -103,21 +105,22 @@ class Encoder:
         """The ids of distinct pieces, as bytes."""
         if len(self._known) > MAX_CACHED_PIECES:
             self._known.clear()
-        contents = pieces.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, contents))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        new_pieces = pieces.take(pa.array(new, pa.int64())).view(pa.string())
-        plain = pc.match_substring_regex(new_pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        merge = self._tokenizer.model.tokenize
-        for place, is_plain in zip(new, plain.tolist(), strict=True):
-            piece = contents[place].decode(errors="replace")
+        contents = pieces.to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self._known.get, contents)), pa.binary())
+        is_new = encoded.is_null()
+        new = contents[is_new.to_numpy(zero_copy_only=False)].tolist()
+        plain = pc.match_substring_regex(pieces.filter(is_new).view(pa.string()), _PLAIN_WORD)
+        merge, added = self._tokenizer.model.tokenize, []
+        for content, is_plain in zip(new, plain.to_numpy(zero_copy_only=False), strict=True):
+            piece = content.decode(errors="replace")
             # A single word needs no splitting, which is most of the library's work on it.
             if is_plain:
                 ids = [token.id for token in merge(piece.translate(self._spelling))]
             else:
                 ids = self.encode_whole(piece)
-            encoded[place] = self._known[contents[place]] = array("I", ids).tobytes()
-        return pa.array(encoded, pa.binary())
+            added.append(array("I", ids).tobytes())
+        self._known.update(zip(new, added, strict=True))
+        return pc.replace_with_mask(encoded, is_new, pa.array(added, pa.binary()))
 
 
 def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
