@@ -97,7 +97,7 @@ class Lookups:
 
     def _join_counties(self, county_years: DataFrame) -> DataFrame:
         if self.hazards is not None:
-            county_years = county_years.join(self.hazards, "fips", "left")
+            county_years = county_years.join(self.hazards.hint("merge"), "fips", "left")
         if self.series is not None:
             county_years = prices.cut_to_year(prices.join_series(county_years, self.series, "fips"))
         return county_years

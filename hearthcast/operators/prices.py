@@ -86,9 +86,14 @@ def series_by_year(series: DataFrame) -> DataFrame:
     return cut_to_year(series.withColumn("year", F.explode(years.cast("array<int>"))))
 
 
-def join_series(rows: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    """Gives rows with a ``year`` the series of their key, be it whole or cut by year."""
-    return rows.join(series, [key, "year"] if "year" in series.columns else key, "left")
+def join_series(rows: DataFrame, series: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Gives rows with a ``year`` the series of their key, be it whole or cut by year.
+
+    Spark estimates an array at the size of one value, so left to itself it would gather all series
+    in one process to broadcast them.
+    """
+    keys = [key, "year"] if "year" in series.columns else [key]
+    return rows.join(series.hint("merge"), keys, how)
 
 
 def monthly_values(series: DataFrame, *ids: str) -> DataFrame:

@@ -148,7 +148,7 @@ def wet_month_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.avg(TARGET).alias("market_change"))
     )
     found = (
-        events.join(series, "fips")
+        prices.join_series(events, series, "fips", "inner")
         .withColumn("offset_months", F.explode(F.lit(list(EVENT_OFFSETS))))
         .withColumn("period", month_index() + F.col("offset_months"))
         # One row for each month column of the home values.
