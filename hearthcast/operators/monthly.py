@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
 from hearthcast.functions.months import MONTHS_OF_YEAR, each_month, month_index, year_and_month
 from hearthcast.functions.numbers import nan_to_null
+from hearthcast.operators.relational import spread_by
 
 
 def pack_months(rows: DataFrame, column: str, resolve: str) -> DataFrame:
@@ -52,8 +53,11 @@ def unpack_months(packed: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def county_months(rows: DataFrame, column: str, resolve: str) -> DataFrame:
-    """One row per county-month that has a value, partitioned by county for the windows to come."""
-    packed = pack_months(rows, column, resolve).repartition("fips")
+    """One row per county-month that has a value, partitioned by county for the windows to come.
+
+    The rows are counted at once, so that more of them make more tasks instead of larger ones.
+    """
+    packed = spread_by(pack_months(rows, column, resolve), "fips", rows.count())
     return unpack_months(packed, [column]).select(*COUNTY_MONTH, column).dropna()
 
 

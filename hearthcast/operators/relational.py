@@ -1,5 +1,6 @@
 """Joins, unions and de-duplication that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -19,12 +20,24 @@ USUAL_ROW_BYTES = 1000
 # How many rows a key at the threshold has in the sample that finds the hot keys.
 _SAMPLED_ROWS = 100
 
+# About this many narrow rows are sorted in one task.
+ROWS_PER_TASK = 1_000_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def spread_by(rows: DataFrame, key: str, n_unpacked: int) -> DataFrame:
+    """Partitions packed rows by key, into enough tasks for the ``n_unpacked`` rows they stand for.
+
+    Spark sizes tasks by compressed shuffle bytes, a small part of what the unpacked rows take.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_unpacked / ROWS_PER_TASK), n_cores), key)
+
+
 def latest_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
