@@ -1,9 +1,10 @@
 """Streams of average-temperature rows. Of the other sources, a batch reads only its own years."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.functions.keys import COUNTY_MONTH
+from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
+from hearthcast.functions.months import MONTHS_OF_YEAR
 from hearthcast.model.checkpoints import latest_checkpoint
 from hearthcast.model.scoring import score
 from hearthcast.operators.panel import spine_rows
@@ -20,6 +21,13 @@ _TEMPERATURE_TOTALS_SCHEMA = (
     "fips bigint, year int, month int, n_rows bigint, n_readings bigint, total_f double, "
     "lowest_temp_f double, highest_temp_f double"
 )
+_TOTALS = {
+    "n_rows": "count(*)",
+    "n_readings": "count(avg_temp_f)",
+    "total_f": "sum(avg_temp_f)",
+    "lowest_temp_f": "min(avg_temp_f)",
+    "highest_temp_f": "max(avg_temp_f)",
+}
 _MONTHLY_ERRORS_SCHEMA = (
     "year int, month int, n_scored bigint, mean_prediction double, "
     "n_labelled bigint, bias double, rmse double"
@@ -44,14 +52,16 @@ def stream_feature_panel(
 
 
 def _batch_totals(batch: DataFrame) -> DataFrame:
+    """The totals of each county-month. They are gathered by year, in a twelfth as many groups."""
+
+    def totals_of(month: int) -> Column:
+        totals = (f"{total} FILTER (WHERE month = {month}) AS {c}" for c, total in _TOTALS.items())
+        return F.struct(F.lit(month).alias("month"), *map(F.expr, totals))
+
     readings = spine_rows(batch).where("fips IS NOT NULL")
-    return readings.groupBy(*COUNTY_MONTH).agg(
-        F.count("*").alias("n_rows"),
-        F.count("avg_temp_f").alias("n_readings"),
-        F.sum("avg_temp_f").alias("total_f"),
-        F.min("avg_temp_f").alias("lowest_temp_f"),
-        F.max("avg_temp_f").alias("highest_temp_f"),
-    )
+    months = F.array(*map(totals_of, MONTHS_OF_YEAR)).alias("months")
+    packed = readings.groupBy(*COUNTY_YEAR).agg(months)
+    return packed.select(*COUNTY_YEAR, F.inline("months")).where("n_rows > 0")
 
 
 def temperature_totals(spark: SparkSession, folder: str) -> BatchTable:
