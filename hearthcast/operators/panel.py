@@ -40,6 +40,7 @@ class Lookups:
     monthly: Mapping[str, DataFrame]
     hazards: DataFrame | None = None
     series: DataFrame | None = None
+    are_stored: bool = False
 
     @classmethod
     def of(cls, sources: Sources) -> "Lookups":
@@ -65,7 +66,8 @@ class Lookups:
         county_years = spine.select(*COUNTY_YEAR).where("fips IS NOT NULL").distinct()
         # The counties go first, while the rows that change partitioning are still narrow.
         found = self._join_monthly(self._join_counties(county_years))
-        rows = pick_month(lookup_join(spine, found, COUNTY_YEAR), self.monthly)
+        joined = lookup_join(spine, found, COUNTY_YEAR, store_lookup=not self.are_stored)
+        rows = pick_month(joined, self.monthly)
         return self._with_target(rows).select(*spine.columns, *self.columns)
 
     def complete_in_own_years(self, avg_temperature: DataFrame, *carried: str) -> DataFrame:
@@ -89,7 +91,8 @@ class Lookups:
         return self._each(lambda rows: rows.where(wanted))
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> "Lookups":
-        return Lookups(
+        return replace(
+            self,
             monthly={column: change(rows) for column, rows in self.monthly.items()},
             hazards=None if self.hazards is None else change(self.hazards),
             series=None if self.series is None else change(self.series),

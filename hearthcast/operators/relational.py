@@ -63,13 +63,15 @@ def lookup_join(
     keys: Sequence[str],
     hot_key_rows: int = HOT_KEY_ROWS,
     row_bytes: int = USUAL_ROW_BYTES,
+    store_lookup: bool = True,
 ) -> DataFrame:
     """Left-joins a lookup of any size, unique in ``keys``, to rows whose keys may be skewed.
 
     A sample, taken at once, finds the hot keys; a null key can be one. Their rows are not shuffled
     at all: they meet a broadcast of just their lookup rows in the tasks that read them. The other
     rows take a sort-merge join. The sample decides a row's route, never its result.
-    ``row_bytes`` is the most that one lookup row takes.
+    ``row_bytes`` is the most that one lookup row takes. Turn ``store_lookup`` off for a lookup
+    that is cheaper to read twice than to store and shuffle again.
     """
     keys = list(keys)
     hot_keys = _hot_keys(rows, keys, hot_key_rows, MAX_BROADCAST_BYTES // row_bytes)
@@ -77,7 +79,8 @@ def lookup_join(
         return rows.join(lookup.hint("merge"), keys, "left")
 
     # Both routes read the lookup, which may be a chain of joins.
-    lookup = materialize(lookup)
+    if store_lookup:
+        lookup = materialize(lookup)
     # Keys are compared as structs, in which null equals null.
     hot = small_table(rows.sparkSession, hot_keys, rows.select(*keys).schema)
     hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot_key")))

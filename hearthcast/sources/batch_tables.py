@@ -34,10 +34,10 @@ class BatchTable:
     def is_written(self) -> bool:
         return bool(self._parts())
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def add(self, rows: DataFrame, batch_id: int, gather_years: bool = True) -> DataFrame:
         """Stores rows that are resolved among themselves, and returns them from storage."""
         part = self._part(f"batch={batch_id}")
-        part.write(rows)
+        part.write(rows, gather_years)
         return part.read()
 
     def read(self, before: float = float("inf")) -> DataFrame:

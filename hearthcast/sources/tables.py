@@ -117,9 +117,13 @@ class YearlyTable:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replaces the whole table."""
-        write_partitioned(self._by_year(rows), self.path, "year")
+    def write(self, rows: DataFrame, gather_years: bool = True) -> None:
+        """Replaces the whole table.
+
+        Without ``gather_years`` nothing is shuffled: each task writes a file for each of its years.
+        """
+        laid_out = self._by_year(rows) if gather_years else rows.select(*self.schema.names)
+        write_partitioned(laid_out, self.path, "year")
 
     def write_years(self, rows: DataFrame) -> None:
         """Replaces the years that occur in ``rows`` and leaves the others alone."""

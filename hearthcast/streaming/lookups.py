@@ -26,7 +26,7 @@ def _stored(
     def write(name: str) -> None:
         rows, path = tables[name], f"{folder}/{name}"
         if "year" in rows.columns:
-            YearlyTable(spark, path, rows.schema).write(rows)
+            YearlyTable(spark, path, rows.schema).write(rows, gather_years=False)
         else:
             write_table(rows, path)
 
@@ -45,7 +45,8 @@ def stored_panel_lookups(spark: SparkSession, data_dir: str, folder: str) -> Loo
     fresh = Lookups.of(load_sources(spark, data_dir, standing))
     tables = {**fresh.monthly, "hazards": fresh.hazards, "series": series_by_year(fresh.series)}
     stored = _stored(spark, tables, folder, data_dir, standing)
-    return Lookups(hazards=stored.pop("hazards"), series=stored.pop("series"), monthly=stored)
+    hazards, series = stored.pop("hazards"), stored.pop("series")
+    return Lookups(monthly=stored, hazards=hazards, series=series, are_stored=True)
 
 
 def stored_region_years(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -45,7 +45,8 @@ def stream_feature_panel(
     lookups = stored_panel_lookups(spark, data_dir, f"{table.path}_lookups")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.add(lookups.complete_in_own_years(batch), batch_id)
+        # The join leaves the rows evenly spread and at their widest, so they are written there.
+        table.add(lookups.complete_in_own_years(batch), batch_id, gather_years=False)
 
     consume(arriving(spark, data_dir, "avg_temperature", pace), store, table.path, pace, table)
     return table.read()
