@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthcast.functions.keys import COUNTY_MONTH, COUNTY_YEAR
-from hearthcast.functions.months import each_month, month_index, month_start
+from hearthcast.functions.keys import COUNTY_MONTH
+from hearthcast.functions.months import month_index, month_start
 from hearthcast.operators.climate import valid_readings
 from hearthcast.operators.panel import build_panel
 from hearthcast.operators.profiling import summarize
-from hearthcast.operators.relational import union_all
+from hearthcast.operators.relational import spread_by, union_all
 from hearthcast.plans.inputs import load_panel
 from hearthcast.sources.catalog import load_sources
 from hearthcast.sources.schemas import CLIMATE_SOURCES, PANEL_FEATURES, TARGET
@@ -21,6 +21,9 @@ _PROBLEMS = {
     "date_mismatch": "year(date) <> year OR month(date) <> month",
 }
 
+# The months whose bits share one 64-bit number, with a spare bit at either end.
+_BLOCK_MONTHS = 62
+
 _PERCENTS = [1, 5, 25, 50, 75, 95, 99]
 
 # An estimated quantile's rank is off by at most one in this many values.
@@ -51,19 +54,25 @@ def climate_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     last are no gap.
     """
     sources = load_sources(spark, data_dir, CLIMATE_SOURCES)
-    county_years = union_all(
-        valid_readings(sources[name], measure)
-        .groupBy(*COUNTY_YEAR)
-        .agg(F.expr("bit_or(shiftleft(1, month))").alias("months_seen"))
-        .withColumn("source_name", F.lit(name))
+    observed = union_all(
+        valid_readings(sources[name], measure).select(
+            F.lit(name).alias("source_name"), "fips", month_index().alias("at")
+        )
         for name, measure in CLIMATE_SOURCES.items()
     )
+    blocks = (
+        observed.withColumn("bit", F.pmod("at", _BLOCK_MONTHS).cast("int") + 1)
+        .groupBy("source_name", "fips", F.expr("at - bit").alias("origin"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("months_seen"))
+    )
+    n_readings = union_all(rows.select("fips") for rows in sources.values()).count()
     # Only the first and last month of an unbroken run can border on a gap.
-    before, own, after = (F.expr(f"getbit(months_seen, month + {n}) = 1") for n in (-1, 0, 1))
+    before, own, after = (F.expr(f"getbit(months_seen, bit + {n}) = 1") for n in (-1, 0, 1))
     borders = (
-        county_years.withColumn("month", each_month())
+        spread_by(blocks, "fips", n_readings)
+        .withColumn("bit", F.expr(f"explode(sequence(1, {_BLOCK_MONTHS}))"))
         .where(own & ~(before & after))
-        .select("source_name", "fips", month_index().alias("at"), after.alias("goes_on"))
+        .select("source_name", "fips", F.expr("origin + bit").alias("at"), after.alias("goes_on"))
     )
     following = F.lead("at").over(Window.partitionBy("fips", "source_name").orderBy("at"))
     return (
