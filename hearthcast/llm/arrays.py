@@ -44,15 +44,33 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits. The few hashes that agree in all other bits are put right afterwards.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64))
-    order = (tagged & low).view(np.int64)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.min_scalar_type(low))
+    tagged.sort()
+    order = np.bitwise_and(tagged, low, out=tagged).view(np.int64)
     ordered = hashes.take(order)
-    if (ordered[1:] < ordered[:-1]).any():
-        repair = np.argsort(ordered, kind="stable")
-        return ordered[repair], order[repair]
+    mixed = np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low)
+    # The high bits are in order, which is all that these two searches compare.
+    starts = ordered.searchsorted(mixed)
+    lengths = ordered.searchsorted(mixed | low, "right") - starts
+    places = np.repeat(starts - offsets_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
+    repair = places[np.argsort(ordered[places], kind="stable")]
+    ordered[places], order[places] = ordered[repair], order[repair]
     return ordered, order
 
 
+def unsort(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Takes eight-byte values from beside sorted hashes to where each hash came from.
+
+    Values below 256 are moved as single bytes, of which far more fit the processor's cache.
+    """
+    bits, low_bytes = values.view(np.uint64), np.empty(len(order), np.uint8)
+    low_bytes[order] = bits.astype(np.uint8)
+    placed, large = low_bytes.astype(np.uint64), np.flatnonzero(bits > 0xFF)
+    placed[order.take(large)] = bits.take(large)
+    return placed.view(values.dtype)
+
+
 def dense_ranks(hashes: np.ndarray) -> np.ndarray:
     """For each hash, its place among the sorted distinct hashes."""
     ordered, order = sort_hashes(hashes)

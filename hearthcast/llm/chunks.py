@@ -4,7 +4,9 @@ N-gram jobs go over the words several times. A stored chunk is split and hashed
 three bytes a word, and has an id to which other tasks can reply, also after a task was retried.
 """
 
+import gc
 from collections.abc import Iterator, Mapping
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +38,15 @@ class Chunk:
         self.lengths = decompress(row["lengths"].as_py(), np.int64)
         self.offsets = offsets_of(self.lengths)
         self.vocabulary = np.frombuffer(row["vocabulary"].as_py(), np.uint64)
-        self.codes = decompress(row["codes"].as_py(), np.int32)
-        self.hashes = self.vocabulary.take(self.codes)
+        self._codes = row["codes"]
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        return decompress(self._codes.as_py(), np.int32).astype(np.intp)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.vocabulary.take(self.codes)
 
 
 class _Part(NamedTuple):
@@ -50,7 +59,8 @@ class _Part(NamedTuple):
 def _as_row(parts: list[_Part]) -> pa.RecordBatch:
     ids, row_keys, lengths, hashes = zip(*parts, strict=True)
     row_keys = pa.concat_arrays(row_keys)
-    codes, vocabulary = pd.factorize(np.concatenate(hashes))
+    # Words repeat, so a hash table that grows as needed stays far smaller than one sized for all.
+    codes, vocabulary = pd.factorize(np.concatenate(hashes), size_hint=1)
     # Frequent words get the small codes, whose high bytes are zero.
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     ranks = np.empty(len(vocabulary), np.int32)
@@ -92,7 +102,14 @@ def chunk_words(
     return docs.select(row, row_key(docs), text_of(docs)).mapInArrow(cut, _SCHEMA)
 
 
+@cache
+def _freeze_loaded_modules() -> None:
+    """A worker collects garbage after every task. It need not search its libraries each time."""
+    gc.freeze()
+
+
 def read_chunks(rows: pa.RecordBatch | pa.Table) -> Iterator[Chunk]:
+    _freeze_loaded_modules()
     for place in range(len(rows)):
         yield Chunk({name: rows[name][place] for name in rows.column_names})
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.llm.arrays import dense_ranks, flat_values, run_starts, sort_hashes
+from hearthcast.llm.arrays import flat_values, run_starts, sort_hashes, unsort
 from hearthcast.llm.chunks import CHUNK_WORDS, Chunk, chunk_words, total_words
 from hearthcast.llm.ngram_shards import (
     SHARD_WAVES,
@@ -94,13 +94,35 @@ def _ngram_keys(chunk: Chunk, order: int) -> np.ndarray:
     return keys[has_predecessors(chunk.offsets, order - 2)] if order > 2 else keys
 
 
-def _ngram_ranks(chunk: Chunk, order: int) -> np.ndarray:
-    """For each token, the place of its n-gram among the chunk's distinct ones; -1 without one."""
-    if order == 1:
-        return dense_ranks(chunk.vocabulary).take(chunk.codes)
-    ranks = np.full(len(chunk.hashes), -1, np.int32)
-    ranks[has_predecessors(chunk.offsets, order - 2)] = dense_ranks(_ngram_keys(chunk, order))
-    return ranks
+class _Ngrams:
+    """Leads from a chunk's sorted distinct n-grams of one order to the tokens that end them."""
+
+    def __init__(self, chunk: Chunk, order: int):
+        self._chunk, self._order = chunk, order
+        keys = _ngram_keys(chunk, order) if order > 1 else chunk.vocabulary
+        keys, self._origins = sort_hashes(keys)
+        self._is_new = run_starts(keys)
+        self._ranks = np.cumsum(self._is_new.astype(np.intp))
+        self._ranks -= 1
+
+    def by_token(self, values: np.ndarray) -> np.ndarray:
+        """Gives each token the value of its n-gram, or 0 if it ends none."""
+        return self._over_all_tokens(unsort(values.take(self._ranks), self._origins))
+
+    def first_places(self, chosen: np.ndarray) -> np.ndarray:
+        """In text order, the first token that ends each chosen n-gram of two or more words."""
+        marks = np.zeros(len(self._origins), bool)
+        marks[self._origins.compress(self._is_new & chosen.take(self._ranks))] = True
+        return np.flatnonzero(self._over_all_tokens(marks))
+
+    def _over_all_tokens(self, placed: np.ndarray) -> np.ndarray:
+        if self._order == 1:
+            return placed.take(self._chunk.codes)
+        if self._order == 2:
+            return placed
+        padded = np.zeros(len(self._chunk.codes), placed.dtype)
+        padded[has_predecessors(self._chunk.offsets, self._order - 2)] = placed
+        return padded
 
 
 def _n_waves(order: int) -> int:
@@ -113,20 +135,19 @@ class _Tokens:
 
     def __init__(self, chunk: Chunk, replies: pa.Table, model: KatzModel):
         self._replies, self._model = replies, model
-        self.ranks, self.counts = {}, {}
-        for order in range(1, model.order + 1):
-            self.ranks[order] = _ngram_ranks(chunk, order)
-            self.counts[order] = self._by_rank(order, "counts", np.int64)
+        orders = range(1, model.order + 1)
+        self.ngrams = {order: _Ngrams(chunk, order) for order in orders}
+        self._counts = {order: self._by_token(order, "counts", np.int64) for order in orders}
 
     def replied(self, order: int, column: str) -> pa.ChunkedArray:
         return self._replies[column].filter(pc.equal(self._replies["order"], order))
 
-    def _by_rank(self, order: int, column: str, dtype) -> np.ndarray:
-        """One value for each distinct n-gram, and a last 0 for tokens that end no such n-gram."""
-        return np.append(replied_values(self.replied(order, column), dtype), 0)
+    def _by_token(self, order: int, column: str, dtype) -> np.ndarray:
+        """Replies are put into text order once, so that all later steps read memory in sequence."""
+        return self.ngrams[order].by_token(replied_values(self.replied(order, column), dtype))
 
     def count(self, order: int, places: np.ndarray) -> np.ndarray:
-        return self.counts[order][self.ranks[order][places]]
+        return self._counts[order].take(places)
 
     def seen_probability(self, order: int, places: np.ndarray) -> np.ndarray:
         """The probability of tokens whose n-gram of this order the model holds."""
@@ -138,15 +159,15 @@ class _Tokens:
         """Katz's recursion: the tokens that this order does not know go on to the one below."""
         if order == 0:
             return np.full(len(places), np.log10(self._model.unknown_mass))
-        seen = self.count(order, places) > 0
-        unseen = places[~seen]
-        backed_off = self.log_probability(order - 1, unseen)
+        is_seen = self.count(order, places) > 0
+        seen, unseen = np.flatnonzero(is_seen), np.flatnonzero(~is_seen)
+        passed_on = places.take(unseen)
+        backed_off = self.log_probability(order - 1, passed_on)
         if order > 1:
-            weights = self._by_rank(order - 1, "backoffs", np.float64)
-            backed_off += weights[self.ranks[order - 1][unseen - 1]]
+            backed_off += self._by_token(order - 1, "backoffs", np.float64).take(passed_on - 1)
         result = np.empty(len(places))
-        result[seen] = np.log10(self.seen_probability(order, places[seen]))
-        result[~seen] = backed_off
+        result[seen] = np.log10(self.seen_probability(order, places.take(seen)))
+        result[unseen] = backed_off
         return result
 
 
@@ -160,9 +181,8 @@ def _context_masses(chunk: Chunk, replies: pa.Table, model: KatzModel) -> pa.Tab
     """The mass of this chunk's n-grams in their own and the shorter context, summed by context."""
     tokens, rows = _Tokens(chunk, replies, model), []
     for order in range(2, model.order + 1):
-        place_of = np.empty(len(tokens.counts[order]), np.int64)
-        place_of[tokens.ranks[order]] = np.arange(len(chunk.hashes))
-        places = place_of[:-1][flat_values(tokens.replied(order, "is_first"), bool)[0]]
+        is_first = flat_values(tokens.replied(order, "is_first"), bool)[0]
+        places = tokens.ngrams[order].first_places(is_first)
         contexts, own, lower = _sum_by_key(
             window_hashes(chunk.hashes, order - 1)[places - 1],
             tokens.seen_probability(order, places),

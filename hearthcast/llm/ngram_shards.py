@@ -10,11 +10,21 @@ A stored table has one row per shard, with its sorted keys and their eight-byte
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.arrays import binary_rows, compress, decompress, flat_values, run_starts
+from hearthcast.llm.arrays import (
+    binary_rows,
+    compress,
+    decompress,
+    flat_values,
+    offsets_of,
+    run_starts,
+    sort_hashes,
+    unsort,
+)
 from hearthcast.llm.chunks import Chunk, read_chunks, total_words
 from hearthcast.llm.storage import append
 from hearthcast.operators.relational import union_all
@@ -44,17 +54,22 @@ def shards_for(chunks: DataFrame) -> int:
     return max(-(-total_words(chunks) // KEYS_PER_SHARD), _MIN_SHARDS)
 
 
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((keys >> 32) * n_shards >> 32).view(np.int64)
+def _first_prefix(shard: int | np.ndarray, n_shards: int) -> int | np.ndarray:
+    """The high 32 bits with which a shard begins. The shards divide those bits evenly."""
+    return -(-(shard << 32) // n_shards)
+
+
+def _run_offsets(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(run_starts(keys), True))
 
 
 def to_shards(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> pa.Table:
     """Divides sorted keys, and values beside them, into one row for each ``shard``."""
-    shards = _shard_of(keys, n_shards)
-    starts = np.flatnonzero(run_starts(shards))
-    offsets = np.append(starts, len(keys))
+    starts = keys.searchsorted(_first_prefix(np.arange(n_shards), n_shards).view(np.uint64) << 32)
+    shards = np.flatnonzero(np.diff(starts, append=len(keys)))
+    offsets = np.append(starts[shards], len(keys))
     arrays = {name: binary_rows(array, offsets) for name, array in {"keys": keys, **values}.items()}
-    return pa.table({"shard": shards[starts], **arrays})
+    return pa.table({"shard": shards, **arrays})
 
 
 def with_constant(rows: pa.Table, name: str, value: int) -> pa.Table:
@@ -68,10 +83,12 @@ def table_row(shard: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
 
 def _values_at(row: dict, wanted: np.ndarray) -> np.ndarray:
     keys = np.cumsum(decompress(row["keys"], np.uint64))
-    if not len(keys):
-        return np.zeros_like(wanted)
-    places = np.searchsorted(keys[:-1], wanted)
-    return decompress(row["values"], np.uint64).take(places) * (keys.take(places) == wanted)
+    values, runs = decompress(row["values"], np.uint64), _run_offsets(wanted)
+    # Both sides are sorted and distinct, so this is one merge. A missing key gets the place -1.
+    distinct = pd.Index(wanted.take(runs[:-1]))
+    _, _, places = distinct.join(pd.Index(keys), how="left", return_indexers=True)
+    found = values if places is None else np.append(values, np.uint64(0)).take(places)
+    return np.repeat(found, np.diff(runs))
 
 
 def _reply_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -84,8 +101,9 @@ def _reply_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def replied_values(rows: pa.ChunkedArray, dtype) -> np.ndarray:
     """The values in a column of a chunk's replies."""
     small, large = rows.flatten()
-    values = flat_values(small, np.uint8)[0].astype(np.uint64)
-    values[values == _IS_LARGE] = flat_values(large, np.uint64)[0]
+    small = flat_values(small, np.uint8)[0]
+    values = small.astype(np.uint64)
+    values[np.flatnonzero(small == _IS_LARGE)] = flat_values(large, np.uint64)[0]
     return values.view(dtype)
 
 
@@ -93,41 +111,48 @@ def _waves(end: int, n_waves: int) -> list[range]:
     return [range(end * n // n_waves, end * (n + 1) // n_waves) for n in range(n_waves)]
 
 
-def _requests(chunks: DataFrame, keys_of: KeysOf, n_shards: int, wave: range) -> DataFrame:
+def _requests(
+    chunks: DataFrame, keys_of: KeysOf, n_shards: int, wave: range, counted: bool = False
+) -> DataFrame:
+    """Each chunk's distinct keys for the shards of a wave; if ``counted``, with ``occurrences``."""
+    first, end = (_first_prefix(shard, n_shards) << 32 for shard in (wave.start, wave.stop))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in read_chunks(batch):
                 keys = keys_of(chunk)
-                shards = _shard_of(keys, n_shards)
-                due = keys.compress((shards >= wave.start) & (shards < wave.stop))
-                keys, counts = np.unique(due, return_counts=True)
-                rows = to_shards(keys, n_shards, occurrences=counts.astype(np.uint32))
+                keys = keys.compress((keys >= first) & (keys < end))
+                keys.sort()
+                runs = _run_offsets(keys)
+                counts = {"occurrences": np.diff(runs).astype(np.uint32)} if counted else {}
+                rows = to_shards(keys.take(runs[:-1]), n_shards, **counts)
                 yield from with_constant(rows, "chunk", chunk.id).to_batches()
 
-    return chunks.mapInArrow(send, "shard long, keys binary, occurrences binary, chunk long")
+    sent = "keys binary, occurrences binary" if counted else "keys binary"
+    return chunks.mapInArrow(send, f"shard long, {sent}, chunk long")
 
 
 def _count_shard(requests: pa.Table, min_count: int) -> pa.Table:
     requests = requests.sort_by("chunk")
     asked, offsets = flat_values(requests["keys"], np.uint64)
-    order = np.argsort(asked, kind="stable")
-    ordered = asked.take(order)
-    starts = np.flatnonzero(run_starts(ordered))
+    ordered, order = sort_hashes(asked)
+    runs = _run_offsets(ordered)
     occurrences = flat_values(requests["occurrences"], np.uint32)[0].take(order)
-    totals = np.add.reduceat(occurrences, starts, dtype=np.int64)
+    totals = np.diff(offsets_of(occurrences.astype(np.int64)).take(runs))
     spectrum = np.bincount(np.minimum(totals, SPECTRUM_END), minlength=SPECTRUM_END + 1)
 
     frequent = totals >= min_count
-    counts, is_first = np.empty(len(asked), np.int64), np.zeros(len(asked), bool)
-    counts[order] = np.repeat(totals * frequent, np.diff(starts, append=len(asked)))
-    is_first[order[starts[frequent]]] = True
+    starts = runs[:-1].compress(frequent)
+    counts = unsort(np.repeat(totals * frequent, np.diff(runs)), order)
+    is_first = np.zeros(len(asked), bool)
+    is_first[order.take(starts)] = True
     replies = {
         "shard": requests["shard"],
         "chunk": requests["chunk"],
         "counts": _reply_rows(counts, offsets),
         "is_first": binary_rows(is_first, offsets),
     }
-    stored = table_row(requests["shard"][0].as_py(), ordered[starts[frequent]], totals[frequent])
+    stored = table_row(requests["shard"][0].as_py(), ordered[starts], totals.compress(frequent))
     stored = stored.append_column("spectrum", pa.array([spectrum]))
     return pa.concat_tables([stored, pa.table(replies)], promote_options="default")
 
@@ -148,7 +173,7 @@ def count_keys(
     reply_schema = f"chunk long, counts {_VALUES_TYPE}, is_first binary"
     schema = f"{TABLE_SCHEMA}, spectrum array<long>, {reply_schema}"
     for wave in _waves(n_shards, n_waves):
-        shards = _requests(chunks, keys_of, n_shards, wave).groupBy("shard")
+        shards = _requests(chunks, keys_of, n_shards, wave, counted=True).groupBy("shard")
         counted = shards.applyInArrow(lambda requests: _count_shard(requests, min_count), schema)
         both = append(counted, path)
     return (
@@ -175,11 +200,10 @@ def look_up(
 
     def answer(requests: pa.Table, rows: pa.Table) -> pa.Table:
         asked, offsets = flat_values(requests["keys"], np.uint64)
-        # Merging the sorted requests is cheap, and searching in order spares the cache.
-        order = np.argsort(asked, kind="stable")
-        ordered, values = asked.take(order), {name: np.zeros_like(asked) for name in names}
+        ordered, order = sort_hashes(asked)
+        values = {name: np.zeros_like(asked) for name in names}
         for row in rows.to_pylist():
-            values[row["name"]][order] = _values_at(row, ordered)
+            values[row["name"]] = unsort(_values_at(row, ordered), order)
         columns = {name: _reply_rows(found, offsets) for name, found in values.items()}
         return pa.table({"shard": requests["shard"], "chunk": requests["chunk"], **columns})
 

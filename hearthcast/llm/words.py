@@ -82,8 +82,9 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each word, a hash of the ``width`` words that end with it, wrapping at the start."""
     windows = hashes
     for _ in range(width - 1):
-        windows = np.roll(windows, 1)
-        windows *= GOLDEN
+        shorter, windows = windows, np.empty_like(hashes)
+        np.multiply(shorter[-1:], GOLDEN, out=windows[:1])
+        np.multiply(shorter[:-1], GOLDEN, out=windows[1:])
         windows += hashes
     return windows
 
