@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import Row
 
 from hearthcast import jobs
-from hearthcast.model import network
+from hearthcast.model import network, training
 from hearthcast.model.checkpoints import Checkpoint, load_model, save_model
+from hearthcast.model.features import SCALED_FEATURES
 from hearthcast.model.shards import sharded, sum_over_batches, task_count
-from hearthcast.sources.schemas import SchemaError
+from hearthcast.sources.schemas import TARGET, SchemaError
+from hearthcast.sources.tables import materialize
 from tests.awkward import awkward_sources
 from tests.builders import NAN
-from tests.comparison import defined_frame, tuples
+from tests.comparison import defined_frame, executed_plan, tuples
 
 
 def parts_of(weights):
@@ -121,6 +123,25 @@ def test_fine_tuning_equals_textbook_adam(spark, awkward, out_dir):
     assert load_model(spark, stored).weights == pytest.approx(weights, abs=1e-9)
 
 
+def test_fine_tuning_neither_shuffles_nor_holds_its_rows(spark, rows, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    stored = materialize(spark.createDataFrame(rows.tolist(), [*SCALED_FEATURES, TARGET]))
+    plans, collect = [], type(stored).collect
+
+    def record(table):
+        plans.append(executed_plan(table))
+        return collect(table)
+
+    monkeypatch.setattr(type(stored), "collect", record)
+    start = network.initial_weights(1)
+    weights, steps = training.fine_tune(stored, start, n_steps=2)
+
+    expected, losses = textbook_adam(start, [(rows[:, :8], rows[:, 8])] * 2)
+    assert weights == pytest.approx(expected, abs=1e-9)
+    assert steps[:2] == [(n, len(rows), pytest.approx(mse)) for n, mse in enumerate(losses)]
+    assert plans and not any("Exchange" in plan or "InMemoryTableScan" in plan for plan in plans)
+
+
 def test_the_best_checkpoint_becomes_the_current_model(spark, awkward, out_dir):
     (best,) = jobs.checkpoint_metrics(spark, awkward, out_dir).where("is_best").collect()
     assert load_model(spark, f"{out_dir}/current_model").epoch == best.epoch
